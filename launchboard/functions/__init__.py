@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for ``select``, which a later filter then tests without computing it again.
+
+    Spark pushes a filter below a plain alias by copying the aliased expression into it. It cannot
+    push one below a generator.
+    """
+    return F.explode(F.array(value))

@@ -32,27 +32,33 @@ class TagList:
 
     def elements(self) -> Column:
         """The list as it was sent, with null and repeated elements."""
-        return self._read(_TAG, self.details)
+        return self._read(self.column, _TAG, self.details)
 
     def tag_of(self, element: Column) -> Column:
         """The ``id``, ``name`` and ``slug`` of one element, or of each in an array of them."""
         return element[self.kind] if self.wrapped else element
 
-    def names(self) -> Column:
-        """The distinct non-empty names, untrimmed and sorted by code point. Never null."""
-        listed = self.tag_of(self._read(_NAME_ONLY, ()))["name"]
+    def names(self, within: str | None = None) -> Column:
+        """The distinct non-empty names, untrimmed and sorted by code point. Never null.
+
+        The list is taken from the struct column ``within``, if one is named.
+        """
+        text = f"{within}.{self.column}" if within else self.column
+        listed = self.tag_of(self._read(text, _NAME_ONLY, ()))["name"]
         distinct = F.array_except(listed, F.array(F.lit(""), F.lit(None)))
         return F.coalesce(F.sort_array(distinct), F.array())
 
-    def _read(self, tag: str, details: tuple[str, ...]) -> Column:
+    def _read(self, text: str, tag: str, details: tuple[str, ...]) -> Column:
         fields = ", ".join([f"{self.kind}: {tag}", *(f"{name}: string" for name in details)])
         element = f"struct<{fields}>" if self.wrapped else tag
-        return read_json(self.column, f"array<{element}>")
+        return read_json(text, f"array<{element}>")
 
 
 PLATFORMS = TagList("platform", "platforms_json", wrapped=True, details=("released_at",))
 GENRES = TagList("genre", "genres_json", wrapped=False)
 STORES = TagList("store", "stores_json", wrapped=True)
+TAG_LISTS = (PLATFORMS, GENRES, STORES)
+LIST_COLUMNS = tuple(tags.column for tags in TAG_LISTS)
 
 
 def age_rating() -> Column:

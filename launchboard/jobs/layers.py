@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.operators import models, rankings
+from launchboard.session import side_by_side
 from launchboard.storage.warehouse import Warehouse
 
 LAYERS = ("base", "intermediate", "marts")
@@ -34,10 +35,12 @@ def intermediate_models(games: DataFrame) -> dict[str, DataFrame]:
 
 def rebuild_marts(warehouse: Warehouse, games: DataFrame) -> dict[str, DataFrame]:
     """Rebuild both marts in full from one date's base games, and return them as read back."""
-    return {
-        "release_calendar": warehouse.calendar.rebuild(models.release_calendar(games)),
-        "top_titles": warehouse.top_titles.rebuild(rankings.top_titles(games)),
-    }
+    calendar, top_titles = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.calendar.rebuild(models.release_calendar(games)),
+        lambda: warehouse.top_titles.rebuild(rankings.top_titles(games)),
+    )
+    return {"release_calendar": calendar, "top_titles": top_titles}
 
 
 def current_games(warehouse: Warehouse) -> DataFrame:
@@ -66,6 +69,19 @@ def build_layer(
     return built
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Make the raw tables and all models available to ``spark.sql``, without rebuilding any."""
+    games, runs = current_games(warehouse), warehouse.runs()
+    stored = {
+        "game_snapshots": warehouse.history.read(),
+        "ingestion_runs": runs,
+        "release_calendar": warehouse.calendar.read(),
+        "top_titles": warehouse.top_titles.read(),
+    }
+    for name, rows in (stored | base_models(games, runs) | intermediate_models(games)).items():
+        rows.createOrReplaceTempView(name)
+
+
 def model_sizes(layers: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """The rows and distinct titles of every model of the built layers, in one aggregation."""
     labels, tallies = [], []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from launchboard.jobs import QualityGateFailed
 from launchboard.operators import models, quality
 from launchboard.operators.rules import GATE_RULES
+from launchboard.session import side_by_side
 from launchboard.sinks.calendar_csv import export_calendar
 from launchboard.sinks.digest import export_digest
 from launchboard.storage.warehouse import Warehouse
@@ -54,7 +55,10 @@ def enforce_gate(warehouse: Warehouse, games: DataFrame) -> None:
 
 def export_reports(warehouse: Warehouse, reports_dir: str, as_of: date) -> Reports:
     """Publish the stored marts as the CSV calendar and the digest, both named by ``as_of``."""
-    calendar = warehouse.calendar.read()
-    csv = export_calendar(calendar, reports_dir, as_of)
-    digest = export_digest(calendar, warehouse.top_titles.read(), reports_dir, as_of)
+    calendar, top_titles = warehouse.calendar.read(), warehouse.top_titles.read()
+    csv, digest = side_by_side(
+        warehouse.spark,
+        lambda: export_calendar(calendar, reports_dir, as_of),
+        lambda: export_digest(calendar, top_titles, reports_dir, as_of),
+    )
     return Reports(csv.path, digest.path, csv.rows)

@@ -42,7 +42,8 @@ def suggest_genres(snapshot: DataFrame) -> DataFrame:
         titles = NaiveBayes().fit(examples).transform(titles)
         suggestion = F.get(known, F.col("prediction").cast("int"))
 
-    is_hit = F.when(F.size("genres") > 0, F.array_contains("genres", F.col("suggested_genre")))
+    is_own = F.coalesce(F.array_contains("genres", F.col("suggested_genre")), F.lit(False))
+    is_hit = F.when(F.size("genres") > 0, is_own)
     return titles.withColumn("suggested_genre", suggestion).select(
         "game_id", "split", "suggested_genre", is_hit.alias("is_hit")
     )

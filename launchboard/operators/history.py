@@ -2,18 +2,23 @@
 
 A title has at most one row per stored date, so a window over one title stays small however many
 titles there are. Most operators here need that one shuffle only.
+
+Parsing a list costs several times as much as shuffling its text, and the text rarely changes. So
+lists are compared as text first, and parsed once per change instead of once per date.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from launchboard import schemas
+from launchboard.functions import computed_once
 from launchboard.functions.dates import days_between, is_upcoming, move_kind, release_bucket
 from launchboard.functions.measures import positive, positive_count
 from launchboard.functions.tags import (
     GENRES,
+    LIST_COLUMNS,
     PLATFORMS,
-    STORES,
+    TAG_LISTS,
     UNKNOWN_PLATFORM,
     age_rating,
     joined_names,
@@ -99,30 +104,26 @@ def snapshot_diff(snapshots: DataFrame) -> DataFrame:
 
     Lists are compared as sets of names. Measures move every day and never count as a change.
     """
-    compared = {
-        "slug": F.col("slug"),
-        "name": F.col("name"),
-        "released": F.col("released"),
-        "tba": F.coalesce("tba", F.lit(False)),
-        "platforms": PLATFORMS.names(),
-        "genres": GENRES.names(),
-        "stores": STORES.names(),
-    }
-    state = F.struct(*(value.alias(name) for name, value in compared.items()))
-    differing = F.concat_ws(
-        ",", *(F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in compared)
-    )
+    scalars = ("slug", "name", "released", "tba")
+
+    def differs(column: str) -> Column:
+        return ~F.equal_null(f"old.{column}", f"new.{column}")
+
+    fields = {name: differs(name) for name in scalars}
+    for tags in TAG_LISTS:
+        fields[f"{tags.kind}s"] = differs(tags.column) & (tags.names("old") != tags.names("new"))
+    differing = F.concat_ws(",", *(F.when(changed, name) for name, changed in fields.items()))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
     return (
-        _steps(snapshots, state)
-        .where(~F.equal_null("old", "new"))
+        _steps(snapshots.fillna(False, ["tba"]), F.struct(*scalars, *LIST_COLUMNS))
         .select(
             "snapshot_date",
             "previous_date",
             "game_id",
             change.otherwise("changed").alias("change"),
-            F.when(change.isNull(), differing).alias("changed_fields"),
+            computed_once(F.when(change.isNull(), differing)).alias("changed_fields"),
         )
+        .where(~F.equal_null("changed_fields", F.lit("")))
     )
 
 
@@ -147,28 +148,23 @@ def title_versions(snapshots: DataFrame) -> DataFrame:
 
     A version ends when the name, release date, flag or platforms change, or the title is absent.
     """
-    tracked = F.struct(
+    raw = F.struct(
         F.col("name").alias("game_name"),
         "released",
         F.coalesce("tba", F.lit(False)).alias("is_tba"),
-        joined_names(PLATFORMS.names()).alias("platform_names"),
-    )
-    timeline = _timeline()
-    continues = (F.lag("snapshot_date").over(timeline) == F.col("previous_date")) & (
-        F.lag("tracked").over(timeline) == F.col("tracked")
+        PLATFORMS.column,
     )
-    return (
-        with_stored_dates(snapshots.select(*TITLE_KEY, tracked.alias("tracked")), snapshots)
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("version_no", F.sum("starts").over(timeline).cast("int"))
-        .groupBy("game_id", "version_no", "tracked")
-        .agg(
-            F.min("snapshot_date").alias("valid_from"),
-            F.max_by("next_date", "snapshot_date").alias("valid_to"),
-            F.count("*").cast("int").alias("snapshots"),
-        )
-        .select("game_id", "version_no", "valid_from", "valid_to", "snapshots", "tracked.*")
+    days = with_stored_dates(snapshots, snapshots).select(
+        "game_id",
+        F.col("snapshot_date").alias("valid_from"),
+        F.col("next_date").alias("valid_to"),
+        F.lit(1).alias("snapshots"),
+        raw.alias("tracked"),
     )
+    names = joined_names(PLATFORMS.names("tracked"))
+    parsed = F.col("tracked").withField("platform_names", names).dropFields(PLATFORMS.column)
+    versions = _merge_periods(_merge_periods(days).withColumn("tracked", parsed))
+    return versions.select("*", "tracked.*").drop("tracked")
 
 
 def release_date_moves(snapshots: DataFrame) -> DataFrame:
@@ -292,33 +288,46 @@ def tag_dimensions(snapshots: DataFrame) -> DataFrame:
 
     An id may carry several names. The one on the most titles is its main name.
     """
-    lists = {tags.kind: tags.tag_of(tags.elements()) for tags in (PLATFORMS, GENRES, STORES)}
+    lists = {tags.kind: tags.tag_of(tags.elements()) for tags in TAG_LISTS}
     lists["age_rating"] = F.array(age_rating())
     by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
     tag_key = ("kind", "tag_id", "tag_name")
+    seen = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     names_of_id = Window.partitionBy("kind", "tag_id")
+    by_reach = names_of_id.orderBy(F.desc("titles"), "tag_name")
     return (
-        snapshots.select(*TITLE_KEY, F.explode(by_kind).alias("kind", "tags"))
-        .select(*TITLE_KEY, "kind", F.inline("tags"))
+        snapshots.withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("snapshot_date")))
+        .groupBy("game_id", *LIST_COLUMNS, "esrb_rating_json")
+        .agg(*seen)
+        .select("game_id", "first_seen", "last_seen", F.explode(by_kind).alias("kind", "tags"))
+        .select("*", F.inline("tags"))
         .withColumns({"tag_id": strict_integer("id"), "tag_name": F.col("name")})
         .where(F.isnotnull("tag_id") & (F.col("tag_name") != ""))
         .groupBy(*tag_key)
+        .agg(F.count_distinct("game_id").alias("titles"), *seen)
+        .withColumn("names_for_id", F.count("*").over(names_of_id))
+        .withColumn("is_main", F.row_number().over(by_reach) == 1)
+    )
+
+
+def _merge_periods(periods: DataFrame) -> DataFrame:
+    """Join a title's periods that touch and agree in ``tracked``, and number what remains."""
+    in_order = Window.partitionBy("game_id").orderBy("valid_from")
+    touches = F.lag("valid_to").over(in_order) == F.col("valid_from")
+    agrees = F.lag("tracked").over(in_order) == F.col("tracked")
+    return (
+        periods.withColumn("starts", F.when(touches & agrees, 0).otherwise(1))
+        .withColumn("version_no", F.sum("starts").over(in_order).cast("int"))
+        .groupBy("game_id", "version_no", "tracked")
         .agg(
-            F.count_distinct("game_id").alias("titles"),
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
-        )
-        .withColumns(
-            {
-                "names_for_id": F.count("*").over(names_of_id),
-                "is_main": F.row_number().over(names_of_id.orderBy(F.desc("titles"), "tag_name"))
-                == 1,
-            }
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("snapshots").cast("int").alias("snapshots"),
         )
     )
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     return Window.partitionBy("game_id").orderBy("snapshot_date")
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard import schemas
+from launchboard.functions import computed_once
 from launchboard.functions.dates import days_between, release_bucket
 from launchboard.functions.tags import (
     GENRES,
+    LIST_COLUMNS,
     PLATFORMS,
     STORES,
     TagList,
@@ -38,7 +40,6 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def base_games(snapshot: DataFrame, page_prefix: str = TITLE_PAGE_PREFIX) -> DataFrame:
     """Raw rows with clean names and types, defaults, a link to the title and its age rating."""
-    lists = (PLATFORMS.column, GENRES.column, STORES.column)
     return snapshot.select(
         *WINDOW_COLUMNS,
         "run_id",
@@ -52,7 +53,7 @@ def base_games(snapshot: DataFrame, page_prefix: str = TITLE_PAGE_PREFIX) -> Dat
         F.coalesce("tba", F.lit(False)).alias("is_tba"),
         strict_timestamp("updated_at").alias("updated_at"),
         *MEASURES,
-        *(F.coalesce(name, F.lit("[]")).alias(name) for name in lists),
+        *(F.coalesce(name, F.lit("[]")).alias(name) for name in LIST_COLUMNS),
         "esrb_rating_json",
         empty_as_null(age_rating()["name"]).alias("esrb_rating_name"),
         "background_image_url",
@@ -175,6 +176,5 @@ def _bridge(titles: DataFrame, tags: TagList, *details: Column) -> DataFrame:
 
 
 def _titles_with_names(titles: DataFrame, tags: TagList) -> DataFrame:
-    # A filter on a plain alias would be pushed below it and parse the JSON a second time.
-    names = F.explode(F.array(tags.names())).alias("names")
+    names = computed_once(tags.names()).alias("names")
     return titles.select(*TITLE_KEY, names).where(F.size("names") > 0)

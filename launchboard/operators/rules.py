@@ -1,6 +1,7 @@
 """The declared data tests of the raw tables and the models."""
 
 from launchboard.functions.dates import RELEASE_BUCKETS, SEGMENTS
+from launchboard.functions.tags import LIST_COLUMNS
 from launchboard.operators.ledger import COUNTERS, STATUSES
 from launchboard.operators.models import TITLE_KEY
 from launchboard.operators.quality import Rule, rules_for
@@ -9,7 +10,6 @@ from launchboard.schemas import WINDOW_COLUMNS
 
 _LINEAGE = (*WINDOW_COLUMNS, "run_id", "segment", "page_number")
 _RUN_FACTS = (*WINDOW_COLUMNS, "run_id", "started_at", "status")
-_LISTS = ("platforms_json", "genres_json", "stores_json")
 
 
 def _bridge_rules(kind: str) -> list[Rule]:
@@ -42,7 +42,7 @@ SOURCE_RULES = [
 MODEL_RULES = [
     *rules_for(
         "base_games",
-        not_null=[*_LINEAGE, "game_id", "game_name", "is_tba", *_LISTS],
+        not_null=[*_LINEAGE, "game_id", "game_name", "is_tba", *LIST_COLUMNS],
         unique=["game_id"],
         accepted_values={"segment": SEGMENTS},
         relationships={"run_id": "base_runs"},

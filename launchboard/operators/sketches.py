@@ -13,6 +13,8 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 COMMON_LINEUP_SHARE = 0.0015
 
+_TASKS_PER_BRANCH = 1000
+
 
 def title_reach(snapshots: DataFrame, precision: int = REACH_PRECISION) -> DataFrame:
     """Per platform, its exact listings and estimated distinct titles, by month and over ``all``."""
@@ -48,29 +50,26 @@ def interest_quantiles(snapshots: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 def common_lineups(snapshots: DataFrame, min_share: float = COMMON_LINEUP_SHARE) -> DataFrame:
     """The combinations of platforms and genres on about ``min_share`` of all rows, or more.
 
-    Counts are too high by at most a quarter of that share.
+    A count is off by at most a third of that share.
     """
     lineup = F.to_json(
         F.array(*(F.array_join(tags.names(), NAME_SEPARATOR) for tags in (PLATFORMS, GENRES)))
     )
-    # A frequent-items sketch of size m errs by at most 3.5 / m of all rows.
-    tracked, reported = F.lit(int(14 / min_share)), F.lit(int(2 / min_share))
-    accumulate = F.call_function("approx_top_k_accumulate", F.col("lineup"), tracked)
-    combine = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    # Sketches are merged in two levels, so that no single task has to read those of all others.
-    branch = F.floor(F.spark_partition_id() / 1000)
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+    # A sketch of m counters errs by at most 3.5 / m of its rows, and reporting only its first k
+    # lineups loses at most 1 / k of them for any other.
+    reported, tracked = F.lit(int(12 / min_share)), F.lit(int(14 / min_share))
+    frequent = F.call_function("approx_top_k", F.col("lineup"), reported, tracked)
+    # Sketches are merged per branch, so that no single task has to read those of all others.
+    branch = F.floor(F.spark_partition_id() / _TASKS_PER_BRANCH)
+    all_rows = snapshots.agg(F.count("*")).scalar()
     names = F.from_json("item", "array<string>")
     return (
         snapshots.select(branch.alias("branch"), lineup.alias("lineup"))
         .groupBy("branch")
-        .agg(accumulate.alias("sketch"), F.count("*").alias("rows"))
-        .agg(combine.alias("sketch"), F.sum("rows").alias("rows"))
-        .select("rows", F.inline(estimates))
-        .where(F.col("count") >= F.col("rows") * min_share)
-        .select(
-            names[0].alias("platform_names"),
-            names[1].alias("genre_names"),
-            F.col("count").alias("approx_listings"),
-        )
+        .agg(frequent.alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_listings"))
+        .where(F.col("approx_listings") >= all_rows * min_share)
+        .select(names[0].alias("platform_names"), names[1].alias("genre_names"), "approx_listings")
     )

@@ -1,10 +1,12 @@
 """Queries on the full catalog and its edits."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchboard.jobs import LoadRejected
 from launchboard.jobs.ingest import ingest_catalog
 from launchboard.operators import catalog
 from launchboard.plans import inputs
@@ -13,6 +15,8 @@ from launchboard.sources.tables import read_table
 
 DEFAULT_AS_OF = date(2024, 3, 4)
 
+logger = logging.getLogger(__name__)
+
 
 def catalog_segments(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The recent and upcoming segments of a date, cut straight from the catalog."""
@@ -38,7 +42,10 @@ def catalog_snapshot_load(
     """Load a date's whole snapshot from the catalog instead of the service, and read it back."""
     warehouse = inputs.empty_warehouse(spark)
     titles = read_table(spark, data_dir, "title_catalog")
-    ingest_catalog(warehouse, titles, as_of, run_id=f"catalog-{as_of}")
+    try:
+        ingest_catalog(warehouse, titles, as_of, run_id=f"catalog-{as_of}")
+    except LoadRejected as rejection:
+        logger.warning("Nothing was loaded for %s: %s", as_of, rejection)
     return warehouse.history.read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from launchboard.operators import models
+from launchboard.session import side_by_side
 from launchboard.sources.tables import read_table
 from launchboard.storage.scratch import scratch_path
 from launchboard.storage.warehouse import Warehouse
@@ -36,6 +37,9 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def copied_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that starts from copies of the history and the ledger."""
     warehouse = empty_warehouse(spark)
-    warehouse.import_history(snapshots(spark, data_dir))
-    warehouse.import_ledger(read_table(spark, data_dir, "ingestion_runs"))
+    side_by_side(
+        spark,
+        lambda: warehouse.import_history(snapshots(spark, data_dir)),
+        lambda: warehouse.import_ledger(read_table(spark, data_dir, "ingestion_runs")),
+    )
     return warehouse

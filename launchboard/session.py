@@ -1,7 +1,9 @@
 """Spark sessions for the jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +32,13 @@ def accept_repeated_json_keys(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. An error is raised only after every step has ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -74,7 +74,8 @@ class CatalogService:
             .withColumn("first_page", F.explode(starts))
             .withColumn("last_page", end)
         )
-        return checkpointed(transport.distribute(spans, policy).mapInArrow(fetch_spans, ATTEMPT_LOG))
+        tasks = transport.distribute(spans, range(first_page, last_page + 1), policy)
+        return checkpointed(tasks.mapInArrow(fetch_spans, ATTEMPT_LOG))
 
 
 def page_log(attempts: DataFrame) -> DataFrame:

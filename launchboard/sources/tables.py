@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchboard.schemas import INPUT_TABLES
 from launchboard.session import accept_repeated_json_keys
+from launchboard.storage.files import exists
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,6 +19,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, including those that are added later."""
+    if not exists(spark, f"{data_dir}/{table}.parquet"):
+        raise FileNotFoundError(f"There is no table {table} in {data_dir}.")
     reader = accept_repeated_json_keys(spark).readStream.schema(INPUT_TABLES[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -65,8 +65,8 @@ class PageRequest:
 class Transport(ABC):
     """The way to the service. A *span* is the stretch of one chain's pages that a task fetches."""
 
-    def distribute(self, spans: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """Lay the spans out for the tasks, with any columns that :meth:`get` needs."""
+    def distribute(self, spans: DataFrame, pages: range, policy: FetchPolicy) -> DataFrame:
+        """Lay out the spans of some ``pages`` for the tasks, with any columns :meth:`get` needs."""
         return spans
 
     @abstractmethod
@@ -100,7 +100,7 @@ class HttpTransport(Transport):
         """Take the key from the environment, to keep it off the command line."""
         return cls(base_url, os.environ.get(KEY_VARIABLE), connections)
 
-    def distribute(self, spans: DataFrame, policy: FetchPolicy) -> DataFrame:
+    def distribute(self, spans: DataFrame, pages: range, policy: FetchPolicy) -> DataFrame:
         return spans.repartition(self._connections)
 
     def get(self, request: PageRequest, span: Mapping) -> Answer:
@@ -137,12 +137,13 @@ class RecordedTransport(Transport):
         # Tasks find their answers in their spans; the table itself stays behind.
         return {}
 
-    def distribute(self, spans: DataFrame, policy: FetchPolicy) -> DataFrame:
+    def distribute(self, spans: DataFrame, pages: range, policy: FetchPolicy) -> DataFrame:
         page = F.col("page_number")
         span_key = ["snapshot_date", "run_id", "segment", "first_page"]
         # A set of at most span_pages times attempts answers, however long the chain is.
         recorded = (
-            self._responses.where((page >= 1) & F.col("attempt").between(1, policy.attempts))
+            self._responses.where(page.between(pages[0], pages[-1]))
+            .where(F.col("attempt").between(1, policy.attempts))
             .withColumn("first_page", page - (page - 1) % policy.span_pages)
             .groupBy(*span_key)
             .agg(F.collect_set(F.struct(page, "attempt", "http_status", "body")).alias("recorded"))
