@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from launchboard.plans.cross_check import with_shared_relations
 from launchboard.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -23,6 +24,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def shared_rows(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a statement that may use the shared relations of the cross-check SQL."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_relations(select)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, types and rows. Doubles may differ in the last digits, and JSON in spelling."""
     with connect(data_dir) as connection:
