@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from launchboard.jobs import JobFailed, layers
 from launchboard.jobs.backfill import backfill_calendar
 from launchboard.jobs.daily import TASKS, DailyJob
+from launchboard.operators.models import TITLE_PAGE_PREFIX
 from launchboard.plans.registry import named_queries
 from launchboard.session import build_session
+from launchboard.sinks.digest import DEFAULT_SOURCE
 from launchboard.sources.page_files import read_page_files, read_run_folder
 from launchboard.sources.service import CatalogService
 from launchboard.sources.tables import read_table, stream_table
 from launchboard.sources.transport import KEY_VARIABLE, FetchPolicy, HttpTransport
+from launchboard.storage.tables import DEFAULT_BUCKETS
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.edits import ReleaseDateStream, TrendingStream
 from launchboard.streaming.monitoring import FetchHealthStream, LedgerStream, StalledRunStream
@@ -70,6 +73,13 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     job.task_log().orderBy("task_no").show()
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a warehouse from an existing history and ledger."""
+    warehouse = Warehouse(spark, options.warehouse, options.buckets)
+    warehouse.import_history(read_table(spark, options.data_dir, "game_snapshots"))
+    warehouse.import_ledger(read_table(spark, options.data_dir, "ingestion_runs"))
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the calendar of past dates."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -78,7 +88,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
-    job = STREAMS[options.stream](Warehouse(spark, options.warehouse))
+    job = STREAMS[options.stream](Warehouse(spark, options.warehouse, options.buckets))
     rows = stream_table(spark, options.data_dir, job.input_table, options.files_per_batch)
     if options.every:
         job.start(rows, processingTime=options.every).awaitTermination()
@@ -105,9 +115,15 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _daily_job(spark: SparkSession, options: argparse.Namespace) -> DailyJob:
-    reports_dir = options.reports_dir or f"{options.warehouse}/reports"
-    warehouse, source = Warehouse(spark, options.warehouse), _source(spark, options)
-    return DailyJob(warehouse, options.as_of, source, reports_dir, options.max_pages)
+    return DailyJob(
+        Warehouse(spark, options.warehouse, options.buckets),
+        options.as_of,
+        _source(spark, options),
+        options.reports_dir or f"{options.warehouse}/reports",
+        options.max_pages,
+        page_prefix=options.page_prefix,
+        source_line=options.source_line,
+    )
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | CatalogService | None:
@@ -128,6 +144,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Cat
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    stored.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for new keyed tables")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
     daily = _daily_options()
@@ -145,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("task", _task, stored, daily).add_argument("task", choices=TASKS)
     command("resume", _resume, stored, daily)
     command("sql", _sql, stored, shown).add_argument("statement")
+    command("import", _import, stored).add_argument("--data-dir", required=True)
 
     backfill = command("backfill", _backfill, stored)
     backfill.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all")
@@ -167,6 +185,8 @@ def _daily_options() -> argparse.ArgumentParser:
     options.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
     options.add_argument("--reports-dir", help="default: <warehouse>/reports")
     options.add_argument("--max-pages", type=int, help="cap per segment; default: none")
+    options.add_argument("--page-prefix", default=TITLE_PAGE_PREFIX, help="start of a title's link")
+    options.add_argument("--source-line", default=DEFAULT_SOURCE, help="credit in the digest")
 
     source = options.add_mutually_exclusive_group()
     source.add_argument("--data-dir", help="load from the table api_pages in this folder")

@@ -2,7 +2,7 @@
 
 
 class JobFailed(RuntimeError):
-    """The data does not allow a job to go on. ``row_count`` measures the failure, if anything does."""
+    """The data does not allow a job to go on. ``row_count`` tells how many rows are at fault."""
 
     def __init__(self, message: str, row_count: int | None = None):
         super().__init__(message)

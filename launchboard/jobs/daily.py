@@ -1,7 +1,7 @@
 """The daily job: load a date, rebuild the models, pass the gate and publish.
 
-It runs in one go, or as six tasks that share nothing but stored tables and files, so that an outside
-scheduler can call each in a Spark application of its own.
+It runs in one go, or as six tasks that share nothing but stored tables and files, so that an
+outside scheduler can call each in a Spark application of its own.
 """
 
 import json
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from launchboard import schemas
 from launchboard.jobs import LoadRejected, ingest, layers, publish
 from launchboard.operators.loads import succeeded_runs
+from launchboard.operators.models import TITLE_PAGE_PREFIX, base_games
+from launchboard.sinks.digest import DEFAULT_SOURCE
 from launchboard.sources.service import CatalogService
 from launchboard.storage import files
 from launchboard.storage.warehouse import Warehouse
@@ -33,7 +35,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyJob:
-    """One as-of date's work. ``source`` is a table of landed responses or the live service."""
+    """One as-of date's work.
+
+    ``source`` is a table of landed responses, cut at ``max_pages``, or the live service. Only the
+    load needs it. Title links start with ``page_prefix``, and the digest credits ``source_line``.
+    """
 
     warehouse: Warehouse
     as_of: date
@@ -41,14 +47,16 @@ class DailyJob:
     reports_dir: str
     max_pages: int | None = None
     retries: int = 1
+    page_prefix: str = TITLE_PAGE_PREFIX
+    source_line: str = DEFAULT_SOURCE
 
     def run(self) -> publish.Reports:
-        """Do the whole job. Raises :class:`JobFailed` before publishing if the load or gate fails."""
+        """Do the whole job. If the load or the gate fails, it raises and publishes nothing."""
         self.load()
-        games = layers.current_games(self.warehouse)
+        games = self._games()
         layers.rebuild_marts(self.warehouse, games)
         publish.enforce_gate(self.warehouse, games)
-        return publish.export_reports(self.warehouse, self.reports_dir, self.as_of)
+        return self._export()
 
     def load(self) -> DataFrame:
         """Load the date's runs and return their verdicts. At least one must succeed."""
@@ -98,14 +106,22 @@ class DailyJob:
             self.load()
             return self.warehouse.history.read().count()
         if task == "quality":
-            publish.enforce_gate(self.warehouse, layers.current_games(self.warehouse))
+            publish.enforce_gate(self.warehouse, self._games())
             return 0
         if task == "export":
-            return publish.export_reports(self.warehouse, self.reports_dir, self.as_of).calendar_rows
-        built = layers.build_layer(self.warehouse, task)
-        derived = [rows.select() for name, rows in built.items() if name not in _PASS_THROUGH_MODELS]
+            return self._export().calendar_rows
+        built = layers.build_layer(self.warehouse, task, self._games())
+        derived = [built[name].select() for name in built if name not in _PASS_THROUGH_MODELS]
         return reduce(DataFrame.union, derived).count()
 
+    def _games(self) -> DataFrame:
+        return base_games(self.warehouse.history.latest(), self.page_prefix)
+
+    def _export(self) -> publish.Reports:
+        return publish.export_reports(
+            self.warehouse, self.reports_dir, self.as_of, self.source_line
+        )
+
     @property
     def _log_folder(self) -> str:
         return f"{self.warehouse.root}/task_log/{self.as_of}"

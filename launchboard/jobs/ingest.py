@@ -12,7 +12,8 @@ from launchboard import schemas
 from launchboard.jobs import LoadRejected
 from launchboard.operators import catalog as catalog_ops
 from launchboard.operators import ledger, loads, quality
-from launchboard.operators.pages import MAX_ATTEMPTS, RUN_KEY
+from launchboard.operators.groups import replacing
+from launchboard.operators.pages import MAX_ATTEMPTS, RUN_KEY, chain_stops, up_to_stop
 from launchboard.operators.rules import LOAD_RULES
 from launchboard.sources.page_files import read_page_files
 from launchboard.sources.service import CatalogService
@@ -50,9 +51,8 @@ def load_pages(
     A date whose runs all failed keeps its rows.
     """
     with staged(history.spark, loads.candidate_rows(responses, max_attempts)) as candidates:
-        reached = loads.reached_rows(candidates, max_pages)
-        verdicts = checkpointed(loads.judge_runs(reached))
-        history.replace_dates(loads.accepted_rows(reached, verdicts))
+        verdicts, accepted = loads.settle_runs(candidates, max_pages)
+        history.replace_dates(accepted)
     return verdicts
 
 
@@ -99,7 +99,7 @@ def ingest_catalog(
     def cut_and_load() -> DataFrame:
         titles = catalog_ops.paged(catalog_ops.in_segments(catalog, as_of), max_pages=max_pages)
         load_rows(warehouse.history, catalog_ops.as_snapshot_rows(titles, run_id))
-        return checkpointed(loads.count_loaded_runs(warehouse.history.read_dates(as_of)))
+        return checkpointed(loads.count_loaded_runs(warehouse.history.read_dates([as_of])))
 
     return _recorded(warehouse, _single_run(warehouse.spark, as_of, run_id), cut_and_load)
 
@@ -107,22 +107,23 @@ def ingest_catalog(
 def land_page_files(spark: SparkSession, pages_dir: str, output_dir: str) -> LandedFiles:
     """Store the results of recorded page files as a table, for inspection before any load.
 
-    Malformed and repeated results are kept. A folder gives none if a chain reaches an unreadable file.
+    Malformed and repeated results are kept. A folder gives none if a chain reaches a broken file.
     """
     results = Table(spark, output_dir, "page_results", PAGE_RESULTS)
     failed = Table(spark, output_dir, "failed_folders", UNREADABLE_PAGES)
     with staged(spark, loads.candidate_rows(read_page_files(spark, pages_dir))) as candidates:
-        reached = loads.reached_rows(candidates)
-        failed_folders = failed.rebuild(reached.where(F.col("outcome") == "failed"))
-        sound = reached.join(failed_folders, list(RUN_KEY), "left_anti")
-        return LandedFiles(results.rebuild(sound.where(F.isnotnull("result_no"))), failed_folders)
+        stops = checkpointed(chain_stops(loads.one_per_page(candidates)))
+        unreadable = candidates.where(F.col("outcome") == "failed")
+        failed_folders = failed.rebuild(up_to_stop(unreadable, stops))
+        sound = stops.join(failed_folders, list(RUN_KEY), "left_anti")
+        return LandedFiles(results.rebuild(loads.kept_results(candidates, sound)), failed_folders)
 
 
 def _recorded(warehouse: Warehouse, runs: DataFrame, load: Callable[[], DataFrame]) -> DataFrame:
     """Open the runs in the ledger, load them, and close them whichever way that ends."""
 
     def record(entries: DataFrame) -> None:
-        warehouse.ledger.merge(entries, ledger.replace_entries)
+        warehouse.ledger.merge(entries, replacing("run_id"))
 
     started_at = _now()
     record(ledger.opened_entries(runs, started_at))

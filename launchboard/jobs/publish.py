@@ -11,7 +11,7 @@ from launchboard.operators import models, quality
 from launchboard.operators.rules import GATE_RULES
 from launchboard.session import side_by_side
 from launchboard.sinks.calendar_csv import export_calendar
-from launchboard.sinks.digest import export_digest
+from launchboard.sinks.digest import DEFAULT_SOURCE, export_digest
 from launchboard.storage.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ class Reports:
 
 
 def gated_relations(warehouse: Warehouse, games: DataFrame) -> dict[str, DataFrame]:
-    """What the gate looks at: the stored marts, and models of the base games they were built from."""
+    """What the gate looks at: the stored marts, and models of the games they were built from."""
     return {
         "release_calendar": warehouse.calendar.read(),
         "top_titles": warehouse.top_titles.read(),
@@ -53,12 +53,14 @@ def enforce_gate(warehouse: Warehouse, games: DataFrame) -> None:
         raise QualityGateFailed(message, row_count=sum(rule.failures for rule in broken))
 
 
-def export_reports(warehouse: Warehouse, reports_dir: str, as_of: date) -> Reports:
+def export_reports(
+    warehouse: Warehouse, reports_dir: str, as_of: date, source: str = DEFAULT_SOURCE
+) -> Reports:
     """Publish the stored marts as the CSV calendar and the digest, both named by ``as_of``."""
     calendar, top_titles = warehouse.calendar.read(), warehouse.top_titles.read()
     csv, digest = side_by_side(
         warehouse.spark,
         lambda: export_calendar(calendar, reports_dir, as_of),
-        lambda: export_digest(calendar, top_titles, reports_dir, as_of),
+        lambda: export_digest(calendar, top_titles, reports_dir, as_of, source),
     )
     return Reports(csv.path, digest.path, csv.rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from launchboard.functions.measures import log_count, positive
 from launchboard.functions.tags import GENRES, PLATFORMS, qualified_names
 from launchboard.learning import features
+from launchboard.operators.groups import most_common
 from launchboard.storage.scratch import checkpointed
 
 UNINFORMED_SCORE = 50.0
@@ -16,11 +17,12 @@ MIN_TITLES_PER_TAG = 30
 
 # A rating from this many users is given half the weight of one from very many.
 _HALF_TRUST_VOTES = 5
-_RIDGE_TITLES = 5.0
+# Divided by the number of examples, so that it fades as evidence grows.
+_PENALTY = 50.0
 
 
 def predict_critic_scores(snapshot: DataFrame) -> DataFrame:
-    """Every title's critic score as estimated by a ridge regression on ratings, interest and tags."""
+    """Every title's critic score, by a ridge regression on ratings, interest and tags."""
     numbers = _numbers()
     titles = checkpointed(
         snapshot.select(
@@ -38,11 +40,9 @@ def predict_critic_scores(snapshot: DataFrame) -> DataFrame:
     if least == greatest:
         scored = titles.withColumn("prediction", F.lit(float(least) if count else UNINFORMED_SCORE))
     else:
-        tags = features.most_common(training, "tokens", MAX_TAGS, MIN_TITLES_PER_TAG)
+        tags = most_common(training, "tokens", MAX_TAGS, MIN_TITLES_PER_TAG)
         titles = features.with_features(titles, numbers, tags)
-        regression = LinearRegression(
-            labelCol="metacritic", regParam=10 * _RIDGE_TITLES / count, solver="normal"
-        )
+        regression = LinearRegression(labelCol="metacritic", regParam=_PENALTY / count)
         scored = regression.fit(features.training_rows(titles)).transform(titles)
     score = F.greatest(F.lit(0.0), F.least("prediction", F.lit(100.0)))
     return scored.select(
@@ -55,7 +55,7 @@ def predict_critic_scores(snapshot: DataFrame) -> DataFrame:
 
 def _numbers() -> dict[str, Column]:
     is_rated = F.isnotnull(positive("rating"))
-    shortfall = F.when(is_rated, F.greatest(TOP_RATING - F.col("rating"), F.lit(0.0))).otherwise(0.0)
+    shortfall = F.greatest(TOP_RATING - positive("rating"), F.lit(0.0))
     votes = F.when(is_rated, F.greatest("ratings_count", F.lit(0.0))).otherwise(0.0)
     trust = votes / (votes + _HALF_TRUST_VOTES)
     return {

@@ -1,6 +1,6 @@
 """The hold-out split and the feature vectors that the models share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -23,17 +23,10 @@ def training_rows(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("split") == "train")
 
 
-def most_common(rows: DataFrame, tokens: str, limit: int, min_rows: int = 1) -> list[str]:
-    """The up to ``limit`` most frequent elements of an array column. The limit bounds a model."""
-    counts = rows.select(F.explode(tokens).alias("token")).groupBy("token").count()
-    common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "token").limit(limit)
-    return [row.token for row in common.collect()]
-
-
-def with_features(titles: DataFrame, numbers: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``features``: the ``numbers``, then a flag for each known word in the column ``tokens``."""
+def with_features(titles: DataFrame, numbers: Iterable[str], vocabulary: list[str]) -> DataFrame:
+    """Add ``features``: the ``numbers``, then a flag for each known word in ``tokens``."""
     parts = list(numbers)
     if vocabulary:
-        flags = CountVectorizerModel.from_vocabulary(list(vocabulary), "tokens", "flags", binary=True)
+        flags = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "flags", binary=True)
         titles, parts = flags.transform(titles), [*parts, "flags"]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(titles)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from launchboard.functions.tags import GENRES, PLATFORMS, STORES, qualified_names
 from launchboard.learning import features
+from launchboard.operators.groups import most_common
 from launchboard.storage.scratch import checkpointed
 
 # The model has a weight for each genre and word, so these two bound what every task is sent.
@@ -25,8 +26,8 @@ def suggest_genres(snapshot: DataFrame) -> DataFrame:
     ).withColumn("split", features.split_of(F.size("genres") > 0))
 
     training = features.training_rows(titles)
-    genres = features.most_common(training, "genres", MAX_GENRES)
-    vocabulary = features.most_common(training, "tokens", MAX_WORDS, MIN_TITLES_PER_WORD)
+    genres = most_common(training, "genres", MAX_GENRES)
+    vocabulary = most_common(training, "tokens", MAX_WORDS, MIN_TITLES_PER_WORD)
     known = F.lit(genres).cast("array<string>")
     if len(genres) < 2 or not vocabulary:
         suggestion = F.get(known, 0)

@@ -19,7 +19,7 @@ _MAX_LOG_GROWTH = 20.0
 
 
 def backtest_interest(snapshots: DataFrame, min_lead_days: int = MIN_LEAD_DAYS) -> DataFrame:
-    """Forecast the newest snapshot from the last one at least ``min_lead_days`` older, and compare."""
+    """Forecast the newest snapshot from the last that is ``min_lead_days`` older, and compare."""
     dates = snapshots.agg(F.collect_set("snapshot_date")).first()[0]
     target = max(dates, default=date.max)
     # Without an old enough snapshot the cutoff matches no row, and there is nothing to forecast.
@@ -47,8 +47,9 @@ def forecast_interest(snapshots: DataFrame, cutoff: date | None, lead_days: int)
     growth = F.when(F.isnull("released"), undated_growth * lead_days).otherwise(
         F.get(F.lit(by_age), F.greatest(F.lit(0), F.least(index, F.lit(len(by_age) - 1))))
     )
+    factor = F.exp(F.least(growth, F.lit(_MAX_LOG_GROWTH)))
     # Rounding to a whole count keeps a small count where it most likely stays.
-    predicted = F.rint(F.greatest("added", F.lit(0)) * F.exp(F.least(growth, F.lit(_MAX_LOG_GROWTH))))
+    predicted = F.rint(F.greatest("added", F.lit(0)) * factor)
     return known.where(F.col("snapshot_date") == F.lit(cutoff)).select(
         "game_id",
         F.col("snapshot_date").alias("cutoff_date"),
@@ -61,11 +62,12 @@ def _learn_growth(known: DataFrame) -> tuple[np.ndarray, float]:
     """Daily log growth at every age from the curve's first day to its last, and without a date."""
     timeline = Window.partitionBy("game_id").orderBy("snapshot_date")
     days = F.datediff("snapshot_date", F.lag("snapshot_date").over(timeline))
+    earlier = F.lag("added", default=0).over(timeline)
     steps = known.select(
         days.alias("days"),
         (F.datediff("snapshot_date", "released") - days / 2).alias("age"),
-        (log_count("added") - F.lag(log_count("added")).over(timeline)).alias("growth"),
-        F.least(F.lag("added", default=0).over(timeline), F.lit(_FULL_WEIGHT_COUNT)).alias("weight"),
+        (log_count("added") - log_count(earlier)).alias("growth"),
+        F.least(earlier, F.lit(_FULL_WEIGHT_COUNT)).alias("weight"),
     ).where(F.col("weight") > 0)
     age, weight = F.col("age"), F.col("weight")
     week = F.rint(F.signum(age) * F.least(F.abs(age), F.lit(_CURVE_DAYS)) / 7)

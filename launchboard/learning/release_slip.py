@@ -9,6 +9,7 @@ from launchboard.functions.dates import is_upcoming
 from launchboard.functions.measures import log_count
 from launchboard.functions.tags import GENRES, PLATFORMS, qualified_names
 from launchboard.learning import features
+from launchboard.operators.groups import most_common
 from launchboard.storage.scratch import checkpointed
 
 UNINFORMED_PROBABILITY = 0.5
@@ -16,7 +17,8 @@ MAX_TAGS = 500
 MIN_TITLES_PER_TAG = 200
 
 _KNOWN_AT_FIRST = ("snapshot_date", "released", "tba", "added", PLATFORMS.column, GENRES.column)
-_RIDGE_TITLES = 10.0
+# Divided by the number of examples, so that it fades as evidence grows.
+_PENALTY = 10.0
 
 
 def announcements(snapshots: DataFrame) -> DataFrame:
@@ -52,16 +54,16 @@ def predict_slips(snapshots: DataFrame) -> DataFrame:
     if not count or slip_rate in (0.0, 1.0):
         probability = F.lit(slip_rate if count else UNINFORMED_PROBABILITY)
     else:
-        tags = features.most_common(training, "tokens", MAX_TAGS, MIN_TITLES_PER_TAG)
+        tags = most_common(training, "tokens", MAX_TAGS, MIN_TITLES_PER_TAG)
         titles = features.with_features(titles, numbers, tags)
-        regression = LogisticRegression(regParam=_RIDGE_TITLES / count, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(regParam=_PENALTY / count, maxIter=30, tol=1e-4)
         model = regression.fit(features.training_rows(titles))
         probability = F.round(_probability(model), features.STABLE_DECIMALS)
     return titles.select("game_id", "split", "slipped", probability.alias("slip_probability"))
 
 
 def _probability(model: LogisticRegressionModel) -> Column:
-    """The model's formula. The model itself refers to its session, which cannot always be shipped."""
+    """The model's formula. The model itself holds on to its session and may not serialize."""
     weights = F.lit(model.coefficients.toArray())
     terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
     margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
@@ -69,11 +71,13 @@ def _probability(model: LogisticRegressionModel) -> Column:
 
 
 def _numbers() -> dict[str, Column]:
-    lead_time = log_count(F.datediff("released", "snapshot_date"))
+    lead_days = F.datediff("released", "snapshot_date")
     return {
         "is_tba": F.coalesce("tba", F.lit(False)),
-        "log_lead_days": lead_time,
-        "is_imminent": F.datediff("released", "snapshot_date") <= 30,
+        "log_lead_days": log_count(lead_days),
+        "is_imminent": lead_days <= 30,
+        # A title that appeared lately has had little time to slip.
+        "first_seen": F.unix_date("snapshot_date"),
         # The last day of a month often stands in for "some time that quarter".
         "is_month_end": F.col("released") == F.last_day("released"),
         "log_platforms": log_count(F.size(PLATFORMS.names())),

@@ -13,14 +13,15 @@ from launchboard.functions.tags import PLATFORMS
 from launchboard.storage.scratch import checkpointed
 
 SEGMENTS = 6
-SEED = 20240304
+SEED = 7
 
 _FEATURES = ("rating", "log_added", "log_votes", "log_platforms")
-_TITLES_PER_TASK = 250_000
+_TITLES_PER_TASK = 20_000
+_MAX_TASKS = 4096
 
 
 def segment_titles(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each rated title's k-means segment, the largest first, and its distance from the segment's mean.
+    """Each rated title's k-means segment, numbered by size, and its distance from that one's mean.
 
     Features are scaled to mean 0 and deviation 1, so that each counts alike.
     """
@@ -37,7 +38,7 @@ def segment_titles(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if count == 0:
         return _described(scaled.withColumn("prediction", F.lit(0)))
     # The seeding samples by position, so rows are laid out in a way that depends on nothing else.
-    laid_out = scaled.repartition(count // _TITLES_PER_TASK + 1, "game_id")
+    laid_out = scaled.repartition(min(count // _TITLES_PER_TASK + 1, _MAX_TASKS), "game_id")
     points = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
         checkpointed(laid_out.sortWithinPartitions("game_id"))
     )

@@ -25,8 +25,8 @@ def adjusted_ratings(
 ) -> DataFrame:
     """Per tag, its titles' mean rating, and the overall mean plus the tag's own effect.
 
-    ``penalty`` pulls the effect of a rare tag towards zero, as would that many average titles. Up to
-    ``max_direct`` tags the equations are solved at once, beyond that by iterating on the cluster.
+    ``penalty`` pulls the effect of a rare tag towards zero, as would that many average titles. Up
+    to ``max_direct`` tags the equations are solved at once, beyond it by iterating on the cluster.
     """
     lineups = checkpointed(
         newest_rows(snapshots, "rating", GENRES.column, PLATFORMS.column)
@@ -73,7 +73,7 @@ def _solve_iteratively(matrix: DataFrame, targets: DataFrame) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal. Each step is one join and one aggregation."""
     matrix = checkpointed(matrix)
     residual, direction, scale = F.col("residual"), F.col("direction"), F.col("scale")
-    scales = matrix.where(F.col("tag") == F.col("other")).select("tag", F.col("weight").alias("scale"))
+    scales = matrix.where("tag = other").select("tag", F.col("weight").alias("scale"))
     state = targets.toDF("tag", "residual").join(scales, "tag")
     state = state.withColumns({"effect": F.lit(0.0), "direction": residual / scale})
 

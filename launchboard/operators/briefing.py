@@ -160,7 +160,7 @@ def platform_mix(calendar: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
 def genre_mix(calendar: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
     """The most frequent genres among the releases of the next 90 days.
 
-    Genres are read off the joined text, as a reader of the calendar would: a comma always parts two.
+    Genres are read off the joined text, as a reader of the calendar would: every comma parts two.
     """
     return _most_frequent(
         calendar, F.explode(comma_separated_tokens("genre_names")), "genre", limit

@@ -33,7 +33,8 @@ def in_segments(catalog: DataFrame, as_of: date, horizon_days: int = HORIZON_DAY
     is_covered = F.col("released").between(*(day.cast("string") for day in window.values()))
     return (
         catalog.where(is_covered)
-        .withColumns({"snapshot_date": snapshot_date, **window, "released": strict_date("released")})
+        .withColumns({"snapshot_date": snapshot_date, **window})
+        .withColumn("released", strict_date("released"))
         .where(F.isnotnull("released"))
         .withColumns(
             {

@@ -4,9 +4,9 @@ A rival has the same primary platform, a genre in common and a release within a
 agree in platform, release date and genres are interchangeable, so they are counted as one *cell*,
 and a crowded date costs no more than a quiet one.
 
-The titles that share any of a cell's genres follow by inclusion and exclusion from counts per subset
-of genres. That is linear in the cells but exponential in a cell's genres, so the rare cells with
-very many genres are compared directly with the cells of their fortnight instead.
+The titles that share any of a cell's genres follow by inclusion and exclusion from counts per
+subset of genres. That is linear in the cells but exponential in a cell's genres, so the rare cells
+with very many genres are compared directly with the cells of their fortnight instead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from launchboard.functions.dates import is_upcoming
 from launchboard.functions.tags import GENRES, PLATFORMS, primary_platform
+from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
 RIVAL_DAYS = 7
@@ -54,17 +55,13 @@ def release_competition(
         .agg(*(F.sum(name).alias(name) for name in ("near", "same_day", "near_added")))
     )
     # A cell's field includes the title itself. Titles without genres have no cell and no rivals.
-    return (
-        titles.where("is_upcoming")
-        .join(fields, list(_CELL), "left")
-        .select(
-            "game_id",
-            "released",
-            "primary_platform",
-            F.zeroifnull(F.col("near") - 1).alias("rivals"),
-            F.zeroifnull(F.col("same_day") - 1).alias("same_day_rivals"),
-            F.zeroifnull(F.col("near_added") - F.col("own_added")).alias("rival_added"),
-        )
+    return join_hot_keys(titles.where("is_upcoming"), fields, _CELL, "left").select(
+        "game_id",
+        "released",
+        "primary_platform",
+        F.zeroifnull(F.col("near") - 1).alias("rivals"),
+        F.zeroifnull(F.col("same_day") - 1).alias("same_day_rivals"),
+        F.zeroifnull(F.col("near_added") - F.col("own_added")).alias("rival_added"),
     )
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
 
@@ -51,10 +52,10 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
-    """The large-star step: move each edge from its root to the least node that the root points at."""
+    """The large-star step: move each edge on to the least node that its root points at."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "grandparent")
     return (
-        edges.join(onward, "root", "left")
+        join_hot_keys(edges, onward, ["root"], "left")
         .select("node", F.coalesce("grandparent", "root").alias("root"))
         .distinct()
     )

@@ -1,6 +1,6 @@
-"""Choosing rows within groups, where one group may hold a large share of all rows."""
+"""Choosing and joining rows by group, where one group may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +20,16 @@ def greatest_per_key(
     return rows.groupBy(*keys).agg(best).select(*keys, "best.*").select(*rows.columns)
 
 
-def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows, with ``changes`` added or put in place of those with the same keys."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        changes.withColumn("is_new", F.lit(True))
-    )
-    return greatest_per_key(both, keys, ["is_new"]).drop("is_new")
+def replacing(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A way to merge: changes are added, or put in place of the stored rows with the same keys."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(
+            changes.withColumn("is_new", F.lit(True))
+        )
+        return greatest_per_key(both, keys, ["is_new"]).drop("is_new")
+
+    return combine
 
 
 def first_per_group(
@@ -38,3 +42,22 @@ def first_per_group(
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= limit)
+
+
+def most_common(rows: DataFrame, array: str, limit: int, min_rows: int = 1) -> list:
+    """The most frequent elements of an array column, at most ``limit`` of them."""
+    counts = rows.select(F.explode(array).alias("element")).groupBy("element").count()
+    common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "element")
+    return [row.element for row in common.limit(limit).collect()]
+
+
+def join_hot_keys(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold a large share, to a table with one row per key.
+
+    Adaptive execution broadcasts that table if it proves small, and otherwise splits the oversized
+    partitions of ``rows``. But it splits only a join that reads both sides straight from a shuffle,
+    and an aggregate by the same keys would be joined where it lies. So it is shuffled anew.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys), how)

@@ -25,7 +25,7 @@ from launchboard.functions.tags import (
 )
 from launchboard.functions.text import strict_integer
 from launchboard.operators.briefing import range_figures
-from launchboard.operators.groups import greatest_per_key
+from launchboard.operators.groups import greatest_per_key, join_hot_keys
 from launchboard.operators.models import TITLE_KEY, latest_date, timed_titles, with_lineup
 from launchboard.operators.ordering import cumulative_counts, exact_percentiles
 from launchboard.operators.rankings import leaders, near_term
@@ -42,7 +42,7 @@ def newest_rows(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_stored_dates(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the ``date_no`` of a row's date in the history, its ``previous_date`` and ``next_date``."""
+    """Add a date's place in the history: ``date_no``, ``previous_date`` and ``next_date``."""
     # At most one row per calendar day, whatever the size of the history.
     dates = (
         snapshots.select("snapshot_date")
@@ -193,7 +193,7 @@ def release_date_moves(snapshots: DataFrame) -> DataFrame:
 
 
 def slip_rates(snapshots: DataFrame) -> DataFrame:
-    """Per platform, how the dates of titles first seen as upcoming stood when they were last seen."""
+    """Per platform, how the dates of titles first seen as upcoming stood when last seen."""
     announcement = F.when(is_upcoming(), F.struct("released", PLATFORMS.column))
     announced = (
         snapshots.groupBy("game_id")
@@ -248,14 +248,14 @@ def interest_momentum(snapshots: DataFrame, min_age_days: int = BASELINE_AGE_DAY
         *gain, (F.col("total") - F.col("below") - F.col("count") + 1).alias("momentum_rank")
     )
     return (
-        titles.join(ranks, gain, "left")
+        join_hot_keys(titles, ranks, gain, "left")
         .select(*titles.columns, "momentum_rank")
         .drop("snapshot_date")
     )
 
 
 def launch_curve(snapshots: DataFrame, span_days: int = LAUNCH_SPAN_DAYS) -> DataFrame:
-    """Median interest and mean rating per genre and week since release; negative weeks precede it."""
+    """Median interest and mean rating per genre and week, counted from the release."""
     age = days_between("released", "snapshot_date")
     around_release = snapshots.where(age.between(-span_days, span_days)).select(
         *TITLE_KEY, F.floor(age / 7).cast("int").alias("week_no"), "added", "rating", GENRES.column

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchboard import schemas
-from launchboard.operators.pages import MAX_ATTEMPTS, RUN_KEY, page_outcomes, with_chain_stop
+from launchboard.operators.groups import join_hot_keys
+from launchboard.operators.pages import (
+    MAX_ATTEMPTS,
+    RUN_KEY,
+    chain_stops,
+    page_outcomes,
+    up_to_stop,
+)
 from launchboard.operators.records import first_fault, result_type, snapshot_fields
+from launchboard.storage.scratch import checkpointed
 
 # Why a run is rejected, in the order of precedence, and the message that the ledger gets.
 FAILURE_MESSAGES = {
@@ -15,6 +23,14 @@ FAILURE_MESSAGES = {
     "duplicate": "A title was listed more than once for the snapshot date.",
 }
 
+CANDIDATES = schemas.struct_of(
+    schemas.GAME_SNAPSHOTS,
+    attempt=schemas.INT,
+    outcome=schemas.STRING,
+    result_no=schemas.INT,
+    is_malformed=schemas.BOOLEAN,
+)
+
 
 def candidate_rows(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Each page's results as snapshot rows, with the page's ``outcome`` and ``is_malformed``.
@@ -27,27 +43,28 @@ def candidate_rows(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
         .select("*", F.posexplode_outer("results").alias("index", "result"))
         .withColumns(
             {
+                "page_number": F.col("page_number").try_cast("int"),
                 "result_no": F.col("index") + 1,
                 "is_malformed": F.isnotnull("index") & first_fault().isNotNull(),
                 **snapshot_fields(),
             }
         )
-        .drop("results", "index", "result")
+        .select(*CANDIDATES.names)
     )
 
 
-def reached_rows(candidates: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """The candidates on the pages that their chain leads to, up to the one where it stops."""
-    return with_chain_stop(candidates, max_pages).where("is_reached")
+def one_per_page(candidates: DataFrame) -> DataFrame:
+    """The first candidate row of every page."""
+    return candidates.where(F.coalesce("result_no", F.lit(1)) == 1)
 
 
-def judge_runs(reached: DataFrame) -> DataFrame:
+def judge_runs(candidates: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per run: its ``status``, its ``failure`` and, if it succeeded, its counters.
 
     A title listed twice for a date fails every run that lists it, since neither copy is known to be
     the right one.
     """
-    title = ["snapshot_date", "game_id"]
+    reached, title = up_to_stop(candidates, stops), ["snapshot_date", "game_id"]
     repeated = (
         reached.where(F.isnotnull("game_id") & ~F.col("is_malformed"))
         .groupBy(*title)
@@ -68,7 +85,7 @@ def judge_runs(reached: DataFrame) -> DataFrame:
     )
     succeeded = failure.isNull()
     return (
-        reached.join(repeated, title, "left")
+        join_hot_keys(reached, repeated, title, "left")
         .groupBy(*RUN_KEY)
         .agg(
             F.when(succeeded, "succeeded").otherwise("failed").alias("status"),
@@ -102,10 +119,14 @@ def succeeded_runs(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") == "succeeded")
 
 
-def accepted_rows(reached: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The snapshot rows of the runs that passed. No title comes twice for a date."""
-    return (
-        reached.where(F.isnotnull("result_no"))
-        .join(succeeded_runs(verdicts), list(RUN_KEY), "left_semi")
-        .to(schemas.GAME_SNAPSHOTS)
-    )
+def kept_results(candidates: DataFrame, stops: DataFrame) -> DataFrame:
+    """The results that the chains in ``stops`` lead to."""
+    return up_to_stop(candidates.where(F.isnotnull("result_no")), stops)
+
+
+def settle_runs(candidates: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The verdicts, and the rows of the runs that passed. Those hold a title once per date."""
+    stops = checkpointed(chain_stops(one_per_page(candidates), max_pages))
+    verdicts = checkpointed(judge_runs(candidates, stops))
+    accepted_chains = stops.join(succeeded_runs(verdicts), list(RUN_KEY), "left_semi")
+    return verdicts, kept_results(candidates, accepted_chains)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.json_values import read_json
+from launchboard.storage.scratch import checkpointed
 
 RUN_KEY = ("snapshot_date", "run_id")
 CHAIN_KEY = (*RUN_KEY, "segment")
@@ -23,9 +24,11 @@ HTTP_OK = 200
 # The cheapest type to read results as, where only their number matters.
 UNREAD_RESULT = "boolean"
 
+_PAGES_PER_STRETCH = 1000
+
 
 def page_content(result_type: str = UNREAD_RESULT) -> Column:
-    """A response's ``next`` link and ``results``; null unless it is a JSON object with status 200."""
+    """A response's ``next`` and ``results``; null unless it is a JSON object with status 200."""
     content = read_json("body", f"struct<next: string, results: array<{result_type}>>")
     return F.when(F.col("http_status") == HTTP_OK, content)
 
@@ -47,11 +50,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def page_outcomes(
     responses: DataFrame, result_type: str = UNREAD_RESULT, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
-    """One row per page, with the ``results`` of its first usable attempt and its ``outcome``.
+    """One row per page: its first usable ``attempt``, that one's ``results`` and an ``outcome``.
 
-    The outcome is ``failed`` without a usable attempt, ``empty`` without results, ``last`` without a
-    link to a next page, else ``more``. Page 1 and the successor of every landed page get a row even
-    if they never landed, with the outcome ``missing``. So each chain has a page where it stops.
+    The outcome is ``failed`` without a usable attempt, ``empty`` without results, ``last`` without
+    a link to a next page, else ``more``. Page 1 and the successor of every landed page get a row
+    even if they never landed, with the outcome ``missing``. So each chain has a page to stop at.
     """
     page, has_landed = F.col("page_number").cast("bigint"), F.col("role") == 0
     is_counted = F.col("attempt").between(1, max_attempts)
@@ -75,38 +78,53 @@ def page_outcomes(
         mentions.groupBy(*PAGE_KEY)
         .agg(
             F.bool_or(has_landed).alias("has_landed"),
+            F.min(usable_attempt).alias("attempt"),
             F.min_by("content", usable_attempt).alias("content"),
         )
-        .select(*PAGE_KEY, outcome.alias("outcome"), "content.results")
+        .select(*PAGE_KEY, "attempt", outcome.alias("outcome"), "content.results")
+    )
+
+
+def chain_stops(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """Each chain's ``stop_page`` and ``pages_landed``, from one row per page with its outcome."""
+    page, outcome = F.col("page_number"), F.col("outcome")
+    stop_page = F.min(F.when((page >= 1) & (outcome != "more"), page))
+    return pages.groupBy(*CHAIN_KEY).agg(
+        F.least(stop_page, F.lit(max_pages)).alias("stop_page"),
+        F.count_if(outcome != "missing").alias("pages_landed"),
     )
 
 
-def with_chain_stop(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """Add ``stop_page``, where the row's chain ends, and whether the row's page ``is_reached``.
+def up_to_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows on pages 1 to ``stop_page`` of the chains in ``stops``, with the columns of both.
 
-    ``pages`` has one or more rows for each row of :func:`page_outcomes`.
+    Chains are joined in stretches of pages, which spreads a very long one over many tasks.
     """
-    page = F.col("page_number")
-    stop_page = F.min(F.when((page >= 1) & (F.col("outcome") != "more"), page))
-    if max_pages is not None:
-        stop_page = F.least(stop_page, F.lit(max_pages))
-    stops = pages.groupBy(*CHAIN_KEY).agg(stop_page.alias("stop_page"))
-    return pages.join(stops, list(CHAIN_KEY)).withColumn(
-        "is_reached", page.between(1, F.col("stop_page"))
+
+    def stretch(page: str) -> Column:
+        return F.floor(F.col(page) / _PAGES_PER_STRETCH)
+
+    stretches = stops.withColumn("stretch", F.explode(F.sequence(F.lit(0), stretch("stop_page"))))
+    return (
+        rows.withColumn("stretch", stretch("page_number"))
+        .join(stretches, [*CHAIN_KEY, "stretch"])
+        .where(F.col("page_number").between(1, F.col("stop_page")))
+        .drop("stretch")
     )
 
 
 def page_chains(responses: DataFrame) -> DataFrame:
     """How far each chain can be followed, why it ends, and how many landed pages are left over."""
-    outcome = F.col("outcome")
-    is_kept = F.col("is_reached") & outcome.isin("more", "last")
+    results = F.zeroifnull(F.array_size("results"))
+    pages = checkpointed(page_outcomes(responses).withColumn("results", results))
+    pages_kept = F.count_if(F.col("results") > 0)
     return (
-        with_chain_stop(page_outcomes(responses))
+        up_to_stop(pages, chain_stops(pages))
         .groupBy(*CHAIN_KEY)
         .agg(
-            F.count_if(is_kept).alias("pages_kept"),
-            F.sum(F.when(is_kept, F.array_size("results")).otherwise(0)).alias("results_kept"),
-            F.count_if(~is_kept & (outcome != "missing")).alias("pages_unused"),
-            F.max(F.when(F.col("page_number") == F.col("stop_page"), outcome)).alias("stop_reason"),
+            pages_kept.alias("pages_kept"),
+            F.sum("results").alias("results_kept"),
+            (F.max("pages_landed") - pages_kept).alias("pages_unused"),
+            F.max_by("outcome", "page_number").alias("stop_reason"),
         )
     )

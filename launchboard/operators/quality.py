@@ -103,7 +103,8 @@ def offending_values(rules: Sequence[Rule], relations: Mapping[str, DataFrame])
 def describe_failures(results: Sequence[Row]) -> str:
     """Collected rows of :func:`evaluate` as one line for an error message."""
     return ", ".join(
-        f"{row.rule} on {row.relation}.{row.column_name} ({row.failures})" for row in sorted(results)
+        f"{row.rule} on {row.relation}.{row.column_name} ({row.failures})"
+        for row in sorted(results)
     )
 
 

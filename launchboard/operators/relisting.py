@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.operators.components import connected_components
-from launchboard.operators.groups import first_per_group
+from launchboard.operators.groups import first_per_group, join_hot_keys
 
 IDENTIFYING_COLUMNS = ("slug", "background_image_url")
 MAX_IDS_PER_VALUE = 5
@@ -36,7 +36,7 @@ def relisted_groups(snapshots: DataFrame, max_ids: int = MAX_IDS_PER_VALUE) -> D
     """Every id with the least id and the size of the group that chains of links connect it to."""
     leaves = connected_components(relisting_links(snapshots, max_ids)).toDF("game_id", "group_id")
     groups = leaves.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = leaves.join(groups, "group_id").unionByName(
+    members = join_hot_keys(leaves, groups, ["group_id"]).unionByName(
         groups.withColumn("game_id", F.col("group_id"))
     )
     return (

@@ -1,30 +1,30 @@
 """The rated releases most like each upcoming title, by Jaccard similarity of their tags.
 
-Nearly all titles share some tag, so a join on tags would pair everything with everything. The search
-works on subsets of tags instead, and is exact:
+Nearly all titles share some tag, so a join on tags would pair everything with everything. The
+search works on subsets of tags instead, and is exact:
 
-1. Of the candidates that contain a given subset, those with the fewest tags are the most similar to
-   any title that shares just this subset with them. So every subset keeps a shortlist, and a title's
-   best matches are on the shortlists of its own subsets. The work is linear in the tag sets.
-2. A long tag set has too many subsets, so only its first tags are expanded, and step 1 may miss
+1. Of the candidates that contain a given subset, those with the fewest tags are the most similar
+   to any title that shares just this subset with them. So every subset keeps a shortlist, and a
+   title's best matches are on the shortlists of its own subsets. This is linear in the tag sets.
+2. A long tag set has too many subsets, so only its rarest tags are expanded, and step 1 may miss
    matches that involve one. But its results tell how many tags a better match would have to share.
    A second join on subsets of that size finds all such matches (prefix filtering; Bayardo, Ma and
    Srikant, "Scaling Up All Pairs Similarity Search", 2007).
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.dates import is_upcoming
 from launchboard.functions.measures import positive
-from launchboard.functions.tags import GENRES, PLATFORMS, STORES, qualified_names
-from launchboard.operators.groups import first_per_group
+from launchboard.functions.tags import TAG_LISTS, qualified_names
+from launchboard.operators.groups import first_per_group, join_hot_keys, most_common
 from launchboard.storage.scratch import checkpointed
 
 MATCHES_PER_TITLE = 5
-MAX_EXPANDED_TAGS = 10
+MAX_EXPANDED_TAGS = 12
+
+_TAGS_ORDERED_BY_FREQUENCY = 48
 
 
 def comparable_titles(
@@ -35,55 +35,81 @@ def comparable_titles(
     ``max_expanded`` shifts work between the two steps; the similarities found are the same.
     """
     is_candidate = ~is_upcoming() & F.isnotnull(positive("rating"))
-    # Stores say least about a title, so they come last and are the first to be left unexpanded.
-    tags = qualified_names(GENRES, PLATFORMS, STORES)
     titles = checkpointed(
         snapshot.where(is_upcoming() | is_candidate).select(
-            "game_id", "rating", is_candidate.alias("is_candidate"), tags.alias("tags")
+            "game_id",
+            "rating",
+            is_candidate.alias("is_candidate"),
+            qualified_names(*TAG_LISTS).alias("tags"),
         )
     ).where(F.size("tags") > 0)
 
-    # Titles with equal tags are searched for once, and only a few of them can ever be matches.
-    upcoming = titles.where(~F.col("is_candidate")).select("game_id", "tags")
-    sought = upcoming.groupBy("tags").agg(F.min("game_id").alias("set_id"))
-    candidates = first_per_group(
-        titles.where("is_candidate"), ["tags"], ["game_id"], matches, "place"
-    ).select(
-        F.col("game_id").alias("match_id"),
-        F.col("rating").alias("match_rating"),
-        F.col("tags").alias("match_tags"),
+    sets = _distinct_tag_sets(titles, matches)
+    sought = sets.where("NOT is_candidate AND copy = 1").select(
+        F.col("game_id").alias("set_id"), "tags", "hashes", "size"
     )
-    index = _subsets(candidates, "match_tags", max_expanded).select(
-        "subset", "match_id", F.size("match_tags").alias("match_size")
+    candidates = sets.where("is_candidate").select(
+        F.col("game_id").alias("match_id"),
+        *(F.col(name).alias(f"match_{name}") for name in ("rating", "tags", "size")),
+        "hashes",
     )
+    index = _subsets(candidates, max_expanded).select("subset", "match_id", "match_size")
 
     def best_of(pairs: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("tags", "match_tags"))
         scored = (
-            pairs.join(candidates, "match_id")
+            pairs.join(candidates.drop("hashes"), "match_id")
             .join(sought, "set_id")
-            .withColumn("similarity", _jaccard(shared, F.size("tags"), F.size("match_tags")))
+            .withColumn("similarity", _jaccard(F.size(F.array_intersect("tags", "match_tags"))))
         )
-        return _most_similar(scored.drop("match_tags"), matches)
+        return _most_similar(scored.drop("match_tags", "match_size"), matches)
 
     found = checkpointed(best_of(_shortlisted_pairs(sought, index, matches, max_expanded)))
     pairs = found.select("set_id", "match_id").union(
         _possibly_better_pairs(found.where(F.col("place") == matches), index, max_expanded)
     )
-    return upcoming.join(best_of(pairs.distinct()), "tags").select(
-        "game_id", "place", "match_id", "similarity", "match_rating"
+    return (
+        titles.where("NOT is_candidate")
+        .join(best_of(pairs.distinct()), "tags")
+        .select("game_id", "place", "match_id", "similarity", "match_rating")
+    )
+
+
+def _distinct_tag_sets(titles: DataFrame, copies: int) -> DataFrame:
+    """The first few titles with each set of tags, with the tags' ``hashes``, rarest first.
+
+    Titles with equal tags are equally similar to all others, so no further copy is ever needed.
+    """
+    common = F.lit(most_common(titles, "tags", _TAGS_ORDERED_BY_FREQUENCY)[::-1])
+    rarest_first = F.concat(F.array_except("tags", common), F.array_intersect(common, "tags"))
+    # Each row is about to become dozens, which adaptive execution cannot foresee.
+    tasks = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(
+        first_per_group(titles, ["is_candidate", "tags"], ["game_id"], copies, "copy")
+        .repartition(tasks, "game_id")
+        .withColumn("hashes", F.transform(rarest_first, lambda tag: F.xxhash64(tag)))
+        .withColumn("size", F.size("tags"))
     )
 
 
 def _shortlisted_pairs(
     sought: DataFrame, index: DataFrame, matches: int, max_expanded: int
 ) -> DataFrame:
+    """Each tag set's best candidates among the shortlists of its subsets."""
     shortlists = first_per_group(index, ["subset"], ["match_size", "match_id"], matches, "place")
-    at_least = _jaccard(F.col("subset_size"), F.col("size"), F.col("match_size"))
+    at_least = _jaccard(F.col("subset_size"))
+    # The last entry of any full shortlist sets a bar, which rules out most of the other lists.
+    last_entries = shortlists.where(F.col("place") == matches)
+    bars = (
+        join_hot_keys(_subsets(sought, max_expanded), last_entries, ["subset"])
+        .groupBy("set_id")
+        .agg(F.max(at_least).alias("bar"))
+    )
+    bar = F.coalesce("bar", F.lit(0.0))
     bounds = (
-        _subsets(sought, "tags", max_expanded)
-        .select("set_id", "subset", "subset_size", F.size("tags").alias("size"))
+        _subsets(sought.join(bars, "set_id", "left"), max_expanded)
+        .where(F.col("subset_size") / F.col("size") >= bar)
         .join(shortlists, "subset")
+        .where(at_least >= bar)
         .groupBy("set_id", "match_id")
         .agg(F.max(at_least).alias("similarity"))
     )
@@ -91,57 +117,50 @@ def _shortlisted_pairs(
 
 
 def _possibly_better_pairs(last_found: DataFrame, index: DataFrame, max_expanded: int) -> DataFrame:
-    """The pairs with a long tag set that share enough tags to beat the last match found."""
-    size, match_size, bar = F.size("tags"), F.col("match_size"), F.col("similarity")
+    """The pairs with a long tag set that may share enough tags to beat the last match found."""
+    size, match_size, bar = F.col("size"), F.col("match_size"), F.col("similarity")
     sizes = F.sequence(F.lit(1), F.ceil(size / bar).cast("int"))
     # The least overlap whose similarity exceeds the bar; the margin absorbs rounding at a tie.
     needed = F.floor(bar * (size + match_size) / (1 + bar) + 1e-9) + 1
-    # Both sets are in one order, so at most this many shared tags lie beyond either's expanded part.
+    # All sets are in one order, so at most this many shared tags lie beyond an expanded part.
     unexpanded = F.greatest(size, match_size) - max_expanded
     targets = (
-        last_found.select("set_id", "tags", "similarity", F.explode(sizes).alias("match_size"))
+        last_found.drop("match_id")
+        .withColumn("match_size", F.explode(sizes))
         .where((unexpanded > 0) & (needed <= F.least(size, match_size)))
         .withColumn("probe_size", F.greatest(needed - unexpanded, F.lit(1)))
     )
     return (
-        _subsets(targets, "tags", max_expanded)
+        _subsets(targets, max_expanded)
         .where(F.col("subset_size") == F.col("probe_size"))
         .join(index, ["subset", "match_size"])
         .select("set_id", "match_id")
     )
 
 
-def _subsets(rows: DataFrame, tags: str, max_expanded: int) -> DataFrame:
+def _subsets(sets: DataFrame, max_expanded: int) -> DataFrame:
     """One row for each non-empty subset of the first tags, and for each further tag alone.
 
     ``subset`` is a 64-bit fingerprint. It only proposes pairs, which are scored on the tags.
     """
-    size, choice, hashes = F.size(tags), F.col("choice"), F.col("hashes")
-    expanded = F.least(size, F.lit(max_expanded))
+    expanded = f"least(size(hashes), {max_expanded})"
     # A positive choice is a bit mask of the first tags; a negative one counts from the last tag.
-    choices = F.sequence(expanded - size, F.pow(F.lit(2), expanded).cast("int") - 1)
-    chosen = (
-        F.when(choice.bitwiseAND(1 << bit) != 0, hashes[bit]).otherwise(0)
-        for bit in range(max_expanded)
-    )
-    is_mask = choice > 0
+    choices = f"sequence({expanded} - size(hashes), shiftleft(1, {expanded}) - 1)"
+    bits = range(max_expanded)
+    chosen = " ^ ".join(f"if(choice & {1 << bit} = 0, 0, hashes[{bit}])" for bit in bits)
+    # Spark would repeat the whole formula in a null check of the join key, were it nullable.
+    fingerprint = f"coalesce(if(choice > 0, {chosen}, element_at(hashes, choice)), 0)"
     return (
-        rows.withColumn("hashes", F.transform(tags, lambda tag: F.xxhash64(tag)))
-        .withColumn("choice", F.explode(choices))
-        .where(choice != 0)
-        .withColumns(
-            {
-                "subset": F.when(is_mask, reduce(Column.bitwiseXOR, chosen)).otherwise(
-                    F.element_at(hashes, choice)
-                ),
-                "subset_size": F.when(is_mask, F.bit_count(choice)).otherwise(1),
-            }
+        sets.selectExpr("*", f"explode({choices}) AS choice")
+        .where("choice != 0")
+        .selectExpr(
+            "*", f"{fingerprint} AS subset", "if(choice > 0, bit_count(choice), 1) AS subset_size"
         )
     )
 
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("match_size") - shared)
 
 
 def _most_similar(pairs: DataFrame, matches: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The named queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 A query never changes its input. One that stores tables or publishes files does so in a fresh folder
-under ``spark.checkpoint.dir``; use :mod:`launchboard.jobs` to do the same work on a lasting warehouse.
+under ``spark.checkpoint.dir``; :mod:`launchboard.jobs` does the same work on a lasting warehouse.
 
 Where SQL can say what a query returns, ``sql/<query>.sql`` says it for DuckDB, as an independent
 check of the Spark code.

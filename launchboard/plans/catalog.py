@@ -29,7 +29,7 @@ def catalog_segments(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def catalog_segment_cap(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The first three pages of each segment: the titles nearest the date, as the service pages them."""
+    """The first three pages of each segment, as the service would page them."""
     segments = catalog.in_segments(read_table(spark, data_dir, "title_catalog"), as_of)
     return catalog.paged(segments).select(
         "segment", "place", "page_number", "game_id", "name", "released"

@@ -29,7 +29,7 @@ def daily_release_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job as six tasks, stop after the third, resume from storage alone, and give the log."""
+    """Run the job as six tasks, stop after the third, resume from storage, and give the log."""
     job = _job(inputs.copied_warehouse(spark, data_dir), data_dir)
     try:
         job.resume(until="intermediate")

@@ -11,7 +11,7 @@ from launchboard.sources.transport import RecordedTransport
 
 
 def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every recorded chain page by page with retries, and log each page that was asked for."""
+    """Fetch every recorded chain page by page with retries, and log each page asked for."""
     recorded = read_table(spark, data_dir, "api_pages")
     chains = recorded.select(*pages.CHAIN_KEY).distinct()
     return page_log(CatalogService(RecordedTransport(recorded)).fetch(chains))

@@ -39,7 +39,7 @@ def store_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current title as recent, upcoming or unannounced, with its month and distance in days."""
+    """Each current title as recent, upcoming or unannounced, with its month and day offset."""
     return models.release_cohorts(inputs.current_games(spark, data_dir))
 
 
@@ -59,7 +59,7 @@ def platform_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the calendar mart: every current title with its bucket, offset, platforms and genres."""
+    """Build the calendar mart: each current title with its bucket, offset, platforms and genres."""
     calendar = models.release_calendar(inputs.current_games(spark, data_dir))
     return inputs.empty_warehouse(spark).calendar.rebuild(calendar)
 

@@ -44,7 +44,8 @@ def column_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in ("game_snapshots", "ingestion_runs")}
+    names = ("game_snapshots", "ingestion_runs")
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def _views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

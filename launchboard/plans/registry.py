@@ -20,7 +20,18 @@ from launchboard.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (daily, ingestion, catalog, models, quality, reports, history, market, predictions, streams)
+_AREAS = (
+    daily,
+    ingestion,
+    catalog,
+    models,
+    quality,
+    reports,
+    history,
+    market,
+    predictions,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from launchboard.operators import briefing, models, rankings
 from launchboard.plans import inputs
+from launchboard.schemas import CALENDAR_CSV
 from launchboard.sinks.calendar_csv import export_calendar, read_numbered_calendar
 from launchboard.sinks.digest import export_digest
-from launchboard.storage.scratch import scratch_path
+from launchboard.storage.scratch import checkpointed, scratch_path
 
 
 def calendar_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the calendar as ordered CSV, and read it back with row numbers."""
     as_of, games = _dated_games(spark, data_dir)
-    export = export_calendar(models.release_calendar(games), scratch_path(spark, "reports"), as_of)
+    # Sorting reads its input twice, once to choose the ranges.
+    calendar = checkpointed(models.release_calendar(games).select(*CALENDAR_CSV.names))
+    export = export_calendar(calendar, scratch_path(spark, "reports"), as_of)
     return read_numbered_calendar(spark, export.path)
 
 

@@ -6,22 +6,33 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # A hot key is split even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON text compresses so well that even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams never expire their state, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job runs dozens of queries. These three cut the time to plan and compile each of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "launchboard", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        # A hot run or tag set is split even where that costs the next step a shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the Python call site of every expression triples the time to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return accept_repeated_json_keys(builder.getOrCreate())
 
 

@@ -1,7 +1,7 @@
 """The release calendar as ordered CSV.
 
-An export is a folder of part files, written in parallel. Each has the header, and the order of their
-names continues the order of the rows.
+An export is a folder of part files, written in parallel. Each has the header, and the order of
+their names continues the order of the rows.
 """
 
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ class CsvExport:
 
 
 def calendar_order() -> list[Column]:
-    """Upcoming, recent, then unannounced titles; by date, and the best rated first within a date."""
+    """Upcoming, recent, then unannounced titles; by date, and the best rated first in a date."""
     return [
         F.array_position(F.lit(list(RELEASE_BUCKETS)), F.col("release_bucket")).asc_nulls_last(),
         F.asc_nulls_last("released"),

@@ -61,7 +61,7 @@ def export_digest(
 
 
 def digest_lines(calendar: DataFrame, top_titles: DataFrame) -> DataFrame:
-    """Every computed ``line`` with its ``section`` and ``row_no``; table rows also have a header."""
+    """Every computed ``line`` with its ``section`` and ``row_no``; in tables, also the header."""
     placeholders = calendar.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(TABLE_SECTIONS))).alias("section"),
         F.lit(1).alias("row_no"),

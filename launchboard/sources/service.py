@@ -1,9 +1,9 @@
 """Fetching chains of pages from the catalog service, on the executors.
 
-A chain's length is unknown until its last page arrives. Chains are therefore fetched in waves: first
-one span of pages each, then twice as many spans at once for the chains that go on, and so forth. Most
-chains end in the first wave. A very long one is spread over many tasks and takes few waves, at the
-price of one page asked for in vain by each span beyond its end.
+A chain's length is unknown until its last page arrives. Chains are therefore fetched in waves:
+first one span of pages each, then ever more spans at once for the chains that go on. Most chains
+end in the first wave. A very long one is spread over many tasks and takes few waves, at the price
+of one page asked for in vain by each span beyond its end.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from launchboard import schemas
 from launchboard.functions.dates import SEGMENTS, snapshot_window
-from launchboard.operators.pages import CHAIN_KEY, PAGE_KEY
+from launchboard.operators.pages import CHAIN_KEY, PAGE_KEY, up_to_stop
 from launchboard.sources.transport import FetchPolicy, Transport, fetch_span
 from launchboard.storage.scratch import checkpointed
 
 ATTEMPT_LOG = schemas.struct_of(
-    schemas.API_PAGES, waited_seconds=schemas.DOUBLE, result_count=schemas.INT, outcome=schemas.STRING
+    schemas.API_PAGES,
+    waited_seconds=schemas.DOUBLE,
+    result_count=schemas.INT,
+    outcome=schemas.STRING,
 )
+_GROWTH_PER_WAVE = 4
 _RESPONSES_PER_BATCH = 256
 
 
@@ -48,11 +52,13 @@ class CatalogService:
         waves, fetched_pages = [], 0
         while True:
             first_page = fetched_pages + 1
-            fetched_pages = 2 * fetched_pages + span_pages
+            fetched_pages = max(span_pages, _GROWTH_PER_WAVE * fetched_pages)
             last_page = fetched_pages if cap is None else min(fetched_pages, cap)
             wave = self._fetch_pages(chains, first_page, last_page)
             stops = _stop_pages(wave)
-            waves.append(_up_to_stop(wave, stops) if waves else wave)
+            # After the first wave, spans beyond a chain's end may have found pages of their own.
+            reached = up_to_stop(wave, stops.fillna(last_page)) if waves else wave
+            waves.append(reached.select(*ATTEMPT_LOG.names))
             chains = stops.where(F.isnull("stop_page"))
             if last_page == cap or chains.isEmpty():
                 return reduce(DataFrame.unionByName, waves)
@@ -90,7 +96,7 @@ def page_log(attempts: DataFrame) -> DataFrame:
 
 
 def _with_date_range(chains: DataFrame) -> DataFrame:
-    """Add what a segment asks for. Titles nearest the snapshot date come first, to survive a cap."""
+    """Add what a segment asks for. The nearest releases come first, so that they survive a cap."""
     window, is_upcoming = snapshot_window(), F.col("segment") == "upcoming"
     as_of = F.col("snapshot_date")
     return chains.withColumns(
@@ -106,8 +112,3 @@ def _stop_pages(wave: DataFrame) -> DataFrame:
     ends_chain = ~F.col("outcome").isin("more", "retry")
     stop_page = F.min(F.when(ends_chain, F.col("page_number")))
     return wave.groupBy(*CHAIN_KEY).agg(stop_page.alias("stop_page"))
-
-
-def _up_to_stop(wave: DataFrame, stops: DataFrame) -> DataFrame:
-    is_reached = F.isnull("stop_page") | (F.col("page_number") <= F.col("stop_page"))
-    return wave.join(stops, list(CHAIN_KEY)).where(is_reached).drop("stop_page")

@@ -113,9 +113,9 @@ class HttpTransport(Transport):
             }
         )
         url = f"{self._games_url}?{self._key_parameter}&{query}"
-        headers = {"Accept": "application/json", "User-Agent": "launchboard"}
+        call = Request(url, headers={"Accept": "application/json", "User-Agent": "launchboard"})
         try:
-            with self._open(Request(url, headers=headers), timeout=request.timeout_seconds) as reply:
+            with self._open(call, timeout=request.timeout_seconds) as reply:
                 status, content = reply.status, reply.read()
         except HTTPError as refusal:
             return refusal.code, None

@@ -1,7 +1,7 @@
 """Stored tables. Each is a plain Parquet folder that any engine can read, with a single writer."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,12 +15,11 @@ DEFAULT_BUCKETS = 4
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
-class Table:
-    """A table that is always rebuilt in full."""
+class _StoredTable:
+    """The folder ``name`` under ``root``, read with a declared schema."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
         self.spark = spark
@@ -31,32 +30,40 @@ class Table:
         """The stored rows; none before the first write."""
         return self._scan([self.path] if files.exists(self.spark, self.path) else [])
 
+    def _scan(self, folders: list[str], **options: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
+
+
+class Table(_StoredTable):
+    """A table that is always rebuilt in full."""
+
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the old ones, and return them as read back."""
         rows.to(self.schema).write.mode("overwrite").parquet(self.path)
         return self.read()
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
-
 
-class _PartitionedTable(Table):
-    """A table whose partitions are replaced one by one."""
+class _PartitionedTable(_StoredTable):
+    """A table whose partitions are replaced one by one, and never all at once."""
 
     partition_column: str
+    inner_columns: tuple[str, ...] = ()
 
-    def rebuild(self, rows: DataFrame) -> DataFrame:
-        self._writer(rows, overwrite="static").parquet(self.path)
-        return self.read()
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows. A table that already has some is left alone, and this fails."""
+        if self._partition_values(self.path):
+            raise FileExistsError(f"The table {self.path} already exists.")
+        self._writer(rows, "append").parquet(self.path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
 
-    def _writer(self, rows: DataFrame, overwrite: str = "dynamic") -> DataFrameWriter:
-        writer = self._laid_out(rows).write.partitionBy(self.partition_column)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        writer = self._laid_out(rows).write.partitionBy(self.partition_column, *self.inner_columns)
+        return writer.mode(mode).option("partitionOverwriteMode", "dynamic")
 
     def _partition_path(self, value: object) -> str:
         return f"{self.path}/{self.partition_column}={value}"
@@ -66,9 +73,13 @@ class _PartitionedTable(Table):
         names = files.list_names(self.spark, folder)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def _read_partitions(self, values: Iterable[str]) -> DataFrame:
+        stored = set(values).intersection(self._partition_values(self.path))
+        return self._scan([self._partition_path(value) for value in stored], basePath=self.path)
+
     def _write_empty_partition(self, value: object) -> None:
-        no_rows = self._scan([]).drop(self.partition_column)
-        no_rows.write.mode("overwrite").parquet(self._partition_path(value))
+        nothing = self._scan([]).drop(self.partition_column, *self.inner_columns)
+        nothing.write.mode("overwrite").parquet(self._partition_path(value))
 
 
 class DatedTable(_PartitionedTable):
@@ -80,33 +91,37 @@ class DatedTable(_PartitionedTable):
         """The dates that have a folder, oldest first. No data is read."""
         return [date.fromisoformat(value) for value in self._partition_values(self.path)]
 
-    def read_dates(self, *days: date) -> DataFrame:
-        """The rows of some stored dates, without listing the files of any other."""
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._partition_path, days)).select(*self.schema.names)
+    def read_dates(self, days: Collection[date]) -> DataFrame:
+        """The rows of some dates, without listing the files of any other."""
+        return self._read_partitions(map(str, days))
 
     def latest(self) -> DataFrame:
-        """The rows of the greatest date that has any."""
-        for day in reversed(self.dates()):
-            rows = self.read_dates(day)
-            if not rows.isEmpty():
-                return rows
-        return self._scan([])
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their dates."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """The rows of the greatest date."""
+        return self.read_dates(self.dates()[-1:])
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace every date that occurs in ``rows`` as a whole, and leave all others unwritten.
 
         Old rows go only after all new files are complete, so a stopped load can be run again.
         """
-        self._writer(rows).parquet(self.path)
+        self._writer(rows, "overwrite").parquet(self.path)
+
+
+class SlicedTable(_PartitionedTable):
+    """A table with a folder per snapshot date, and in it a slice per ``batch`` of a stream."""
+
+    partition_column = "snapshot_date"
+    inner_columns = ("batch",)
+
+    def read_dates(self, days: Collection[date]) -> DataFrame:
+        """All slices of some dates."""
+        return self._read_partitions(map(str, days))
 
-    def replace_with_nothing(self, day: date) -> None:
-        """Replace a date with no rows, which :meth:`replace_dates` cannot express."""
-        self._write_empty_partition(day)
+    def replace_slices(self, rows: DataFrame, emptied: Iterable[tuple[date, int]] = ()) -> None:
+        """Replace the slices that occur in ``rows``, and leave no rows in those ``emptied``."""
+        for day, batch in emptied:
+            self._write_empty_partition(f"{day}/batch={batch}")
+        self._writer(rows, "overwrite").parquet(self.path)
 
 
 class BucketedTable(_PartitionedTable):
@@ -138,10 +153,9 @@ class BucketedTable(_PartitionedTable):
         # This is the hash that shuffles use, so a task that grouped by key writes to few buckets.
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
-    def rebuild(self, rows: DataFrame) -> DataFrame:
-        self._publish_pending()
+    def create(self, rows: DataFrame) -> None:
         files.write_text(self.spark, self._buckets_note, str(self.buckets))
-        return super().rebuild(rows)
+        super().create(rows)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -153,28 +167,24 @@ class BucketedTable(_PartitionedTable):
         """
         self._publish_pending()
         if not self._partition_values(self.path):
-            self.rebuild(combine(self._scan([]), changes))
+            self.create(combine(self._scan([]), changes))
             return
         touched = changes.agg(F.collect_set(self.bucket().cast("string"))).first()[0]
         if not touched:
             return
         with files.staging_folder(self.spark, self._work_folder) as staged:
-            combined = combine(self._read_buckets(touched), changes)
-            self._writer(combined, overwrite="static").parquet(staged)
+            combined = combine(self._read_partitions(touched), changes)
+            self._writer(combined, "error").parquet(staged)
             files.write_text(self.spark, self._pending_note, json.dumps([staged, touched]))
             self._publish_pending()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(self.partition_column, self.bucket())
 
-    def _read_buckets(self, buckets: Collection[str]) -> DataFrame:
-        stored = set(buckets).intersection(self._partition_values(self.path))
-        return self._scan([self._partition_path(bucket) for bucket in sorted(stored)])
-
     def _publish_pending(self) -> None:
         if note := files.read_text(self.spark, self._pending_note):
             staged, touched = json.loads(note)
-            self._writer(self._scan([staged])).parquet(self.path)
+            self._writer(self._scan([staged]), "overwrite").parquet(self.path)
             for emptied in set(touched).difference(self._partition_values(staged)):
                 self._write_empty_partition(emptied)
             files.write_text(self.spark, self._pending_note, "")
@@ -188,5 +198,5 @@ class MonthlyTable(BucketedTable):
 
     def read_dates(self, days: Collection[date]) -> DataFrame:
         """The rows whose key lies on one of the given days, read from their months only."""
-        rows = self._read_buckets({str(day.year * 100 + day.month) for day in days})
+        rows = self._read_partitions({str(day.year * 100 + day.month) for day in days})
         return rows.where(F.col(self.key).cast("date").isin(list(days)))

@@ -42,14 +42,14 @@ class Warehouse:
 
     def import_history(self, snapshots: DataFrame) -> None:
         """Start the history from snapshots that were stored elsewhere."""
-        self.history.rebuild(snapshots)
+        self.history.create(snapshots)
 
     def import_ledger(self, runs: DataFrame) -> None:
         """Start the ledger from one that was kept elsewhere."""
-        self.ledger.rebuild(runs.withColumn("event_id", F.lit(None)))
+        self.ledger.create(runs.withColumn("event_id", F.lit(None)))
 
     def import_catalog(self, catalog: DataFrame) -> None:
         """Start the catalog from a full copy of the service's titles."""
-        self.catalog.rebuild(
+        self.catalog.create(
             catalog.withColumns({"update_id": F.lit(None), "action": F.lit("kept")})
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from launchboard.functions.dates import move_kind
 from launchboard.functions.text import strict_date
-from launchboard.operators.groups import first_per_group, replace_by_key
+from launchboard.operators.groups import first_per_group, join_hot_keys, replacing
 from launchboard.operators.ordering import with_previous
 from launchboard.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct_of
 from launchboard.storage.tables import BucketedTable, MonthlyTable
@@ -47,7 +47,7 @@ class ReleaseDateStream(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("new_released", strict_date("released")).select(*self._EDIT)
 
-    def store(self, changes: DataFrame) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         self.edits.merge(changes, self._combine)
 
     def result(self) -> DataFrame:
@@ -55,11 +55,11 @@ class ReleaseDateStream(StreamJob):
 
     def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         titles = arrived.select("game_id").distinct()
-        known = stored.join(titles, "game_id", "left_semi").select(*self._EDIT)
+        known = join_hot_keys(stored, titles, ["game_id"], "left_semi").select(*self._EDIT)
         edits = known.union(arrived).distinct()
         old = F.col("previous.new_released")
         compared = with_previous(edits, ["game_id"], ["updated", "update_id"], ["new_released"])
-        return stored.join(titles, "game_id", "left_anti").unionByName(
+        return join_hot_keys(stored, titles, ["game_id"], "left_anti").unionByName(
             compared.select(
                 *self._EDIT,
                 old.alias("old_released"),
@@ -103,11 +103,11 @@ class TrendingStream(StreamJob):
             )
         )
 
-    def store(self, changes: DataFrame) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         changed_days = changes.agg(F.collect_set("day")).first()[0]
         if not changed_days:
             return
-        self.days.merge(changes, lambda stored, rows: replace_by_key(stored, rows, ["game_id", "day"]))
+        self.days.merge(changes, replacing("game_id", "day"))
 
         offsets = [timedelta(days) for days in range(TREND_DAYS)]
         starts = sorted({day - offset for day in changed_days for offset in offsets})

@@ -26,7 +26,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def store(self, changes: DataFrame) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         """Take one batch of changes into the stored tables. Must be safe to repeat."""
 
     @abstractmethod
@@ -36,13 +36,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start where the job last stopped. ``trigger`` is as for ``DataStreamWriter.trigger``."""
 
-        def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
             if not self.is_stateful:
-                self.store(batch)
+                self.store(batch, batch_id)
                 return
             # Each use of the batch would otherwise load and update the state again.
             with staged(self.spark, batch) as changes:
-                self.store(changes)
+                self.store(changes, batch_id)
 
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(store_batch)
         writer = writer.trigger(**trigger) if trigger else writer

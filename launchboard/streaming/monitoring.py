@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from launchboard.functions.dates import seconds_between
 from launchboard.operators import ledger
-from launchboard.operators.groups import replace_by_key
+from launchboard.operators.groups import replacing
 from launchboard.operators.pages import HTTP_OK, page_content
 from launchboard.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
 from launchboard.storage.tables import BucketedTable, MonthlyTable
@@ -22,7 +22,7 @@ class LedgerStream(StreamJob):
     name = "run_ledger"
     input_table = "run_events"
 
-    def store(self, changes: DataFrame) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         self.warehouse.ledger.merge(changes, ledger.apply_events)
 
     def result(self) -> DataFrame:
@@ -31,7 +31,7 @@ class LedgerStream(StreamJob):
 
 
 class StalledRunStream(StreamJob):
-    """Flags attempts that took too long (``slow``) or have gone on too long without an end (``open``).
+    """Flags attempts that ended late (``slow``) or are overdue without an end (``open``).
 
     Spark's state pairs starts with ends in whatever order they come. The stored table is a watch
     list: attempts that ended in time are dropped from it, so it does not grow with the history.
@@ -64,12 +64,12 @@ class StalledRunStream(StreamJob):
             F.max("received_at").alias("last_heard"),
         )
 
-    def store(self, changes: DataFrame) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
             is_slow = seconds_between("started_at", "ended_at") > self.stall_seconds
             is_watched = F.col("has_started") & (F.isnull("ended_at") | is_slow)
             keeps_clock = F.col("last_heard") == self._clock(stored)
-            return replace_by_key(stored.where(is_watched | keeps_clock), changed, self._KEY)
+            return replacing(*self._KEY)(stored.where(is_watched | keeps_clock), changed)
 
         self.attempts.merge(changes, combine)
 
@@ -102,7 +102,9 @@ class FetchHealthStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.windows = MonthlyTable(self.spark, self.folder, "windows", self._SCHEMA, "window_start")
+        self.windows = MonthlyTable(
+            self.spark, self.folder, "windows", self._SCHEMA, "window_start"
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         request, status = ["run_id", "segment", "page_number", "attempt"], F.col("http_status")
@@ -128,8 +130,8 @@ class FetchHealthStream(StreamJob):
             .select(F.col("window.start").alias("window_start"), "segment", *self._COUNTS)
         )
 
-    def store(self, changes: DataFrame) -> None:
-        self.windows.merge(changes, lambda stored, rows: replace_by_key(stored, rows, self._KEY))
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self.windows.merge(changes, replacing(*self._KEY))
 
     def result(self) -> DataFrame:
         return self.windows.read()

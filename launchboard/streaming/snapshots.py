@@ -1,24 +1,31 @@
 """Streams that keep snapshots and the calendar current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchboard import schemas
-from launchboard.jobs.ingest import load_pages
+from launchboard.operators import loads
 from launchboard.operators.groups import greatest_per_key
 from launchboard.operators.history import calendar_history
-from launchboard.operators.loads import succeeded_runs
-from launchboard.operators.models import latest_date
-from launchboard.storage.tables import BucketedTable, DatedTable
+from launchboard.operators.models import TITLE_KEY, latest_date
+from launchboard.operators.pages import PAGE_KEY
+from launchboard.schemas import CALENDAR_HISTORY, GAME_SNAPSHOTS, LONG, MEASURES, struct_of
+from launchboard.storage.scratch import checkpointed
+from launchboard.storage.tables import BucketedTable, SlicedTable
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.job import StreamJob
 
+_SLICE = ("snapshot_date", "batch")
+
 
 class SnapshotIngestStream(StreamJob):
-    """Loads pages as they land, and always holds what the batch load would make of them.
+    """Loads pages as they land, and after each batch holds what the batch load would make of them.
 
     One late page can complete a chain, or fail a run that looked sound and any other run that lists
-    the same title. So landed pages are kept, and each date that a batch touches is judged anew.
+    the same title. So each date that a batch touches is judged anew, from page numbers and ids
+    alone. A page is parsed only once, and its rows stay in the slice of the batch that brought it,
+    which is rewritten only if the verdict on one of its pages changes.
     """
 
     name = "snapshot_ingest"
@@ -26,25 +33,26 @@ class SnapshotIngestStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.landed = DatedTable(self.spark, self.folder, "api_pages", schemas.API_PAGES)
-        self.snapshots = DatedTable(
-            self.spark, self.folder, "game_snapshots", schemas.GAME_SNAPSHOTS
+        self.candidates = SlicedTable(
+            self.spark, self.folder, "candidates", struct_of(loads.CANDIDATES, batch=LONG)
         )
+        self.snapshots = SlicedTable(
+            self.spark, self.folder, "game_snapshots", struct_of(GAME_SNAPSHOTS, batch=LONG)
+        )
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        days = changes.agg(F.collect_set("snapshot_date")).first()[0]
+        arrived = loads.candidate_rows(changes).withColumn("batch", F.lit(batch_id))
+        self.candidates.replace_slices(arrived)
+        _, accepted = loads.settle_runs(_best_copies(self.candidates.read_dates(days)))
 
-    def store(self, changes: DataFrame) -> None:
-        touched = _dates_of(changes)
-        if not touched:
-            return
-        # A replayed batch lands twice, which is harmless: repeated responses count once.
-        self.landed.append(changes)
-        loaded_before = touched.intersection(self.snapshots.dates())
-        verdicts = load_pages(self.snapshots, self.landed.read_dates(*touched))
-        if loaded_before:
-            for day in loaded_before - _dates_of(succeeded_runs(verdicts)):
-                self.snapshots.replace_with_nothing(day)
+        outdated = _outdated_slices(self.snapshots.read_dates(days), accepted)
+        is_outdated = F.concat_ws("/", *_SLICE).isin([f"{day}/{batch}" for day, batch in outdated])
+        emptied = [key for key, rows in outdated.items() if rows == 0]
+        self.snapshots.replace_slices(accepted.where(is_outdated), emptied)
 
     def result(self) -> DataFrame:
-        return self.snapshots.read()
+        return self.snapshots.read().drop("batch")
 
 
 class CalendarStream(StreamJob):
@@ -56,14 +64,14 @@ class CalendarStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.titles = BucketedTable(
-            self.spark, self.folder, "titles", schemas.CALENDAR_HISTORY, "game_id", warehouse.buckets
+            self.spark, self.folder, "titles", CALENDAR_HISTORY, "game_id", warehouse.buckets
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         lists = ("platforms_json", "genres_json")
-        return stream.select("snapshot_date", "game_id", "name", "released", *schemas.MEASURES, *lists)
+        return stream.select(*TITLE_KEY, "name", "released", *MEASURES, *lists)
 
-    def store(self, changes: DataFrame) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         def newest(rows: DataFrame) -> DataFrame:
             return greatest_per_key(rows, ["game_id"], ["snapshot_date"])
 
@@ -78,5 +86,30 @@ class CalendarStream(StreamJob):
         return titles.withColumn("is_current", F.col("snapshot_date") == latest_date(titles))
 
 
-def _dates_of(rows: DataFrame) -> set:
-    return set(rows.agg(F.collect_set("snapshot_date")).first()[0])
+def _best_copies(candidates: DataFrame) -> DataFrame:
+    """Each page from one batch: that with its first usable attempt, else one in which it landed."""
+    preference = F.struct(F.isnull("attempt"), "attempt", F.col("outcome") == "missing", "batch")
+    chosen = (
+        loads.one_per_page(candidates)
+        .groupBy(*PAGE_KEY)
+        .agg(F.min_by("batch", preference).alias("batch"))
+    )
+    return candidates.join(checkpointed(chosen), [*PAGE_KEY, "batch"], "left_semi")
+
+
+def _outdated_slices(stored: DataFrame, accepted: DataFrame) -> dict[tuple[date, int], int]:
+    """The slices whose stored pages are not the accepted ones, and how many rows each should have.
+
+    Comparing with what is stored also repairs a write that was interrupted.
+    """
+    page = [*PAGE_KEY, "batch"]
+    rows = stored.select(*page, F.lit(False).alias("is_wanted")).union(
+        accepted.select(*page, F.lit(True))
+    )
+    slices = (
+        rows.groupBy(*page)
+        .agg(F.count_if("is_wanted").alias("wanted"), F.count_if(~rows.is_wanted).alias("held"))
+        .groupBy(*_SLICE)
+        .agg(F.sum("wanted"), F.bool_or(F.col("wanted") != F.col("held")).alias("differs"))
+    )
+    return {(day, batch): wanted for day, batch, wanted, _ in slices.where("differs").collect()}

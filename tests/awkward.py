@@ -33,7 +33,8 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
 
 def _tag(draw: random.Random, names: list[str]):
     good = tag(draw.choice(names))
-    odd = [{"id": str(good["id"])}, {"id": 1.5}, {"id": 7}, {"slug": ""}, {"name": ""}, {"name": None}]
+    odd = [{"id": value} for value in (str(good["id"]), 1.5, 7)]
+    odd += [{"slug": ""}, {"name": ""}, {"name": None}]
     return good | draw.choice([{}] * 12 + odd)
 
 
@@ -52,8 +53,8 @@ def _list(draw: random.Random, kind: str | None, names: list[str]) -> str | None
 
 
 def _payload(draw: random.Random) -> dict:
-    offsets = [None, -367, -366, -92, -91, -32, -31, -8, -2, -1, -1, 0, 0, 6, 7, 29, 30, 89, 90, 365]
-    offset = draw.choice(offsets)
+    past, future = [-367, -366, -92, -91, -32, -31, -8, -2, -1, -1], [6, 7, 29, 30, 89, 90, 365]
+    offset = draw.choice([None, *past, 0, 0, *future])
     genre_names = ["Cozy", "cozy", "Hack, Slash", "\tSlash ", " ", ",", *"ABCDEFG"]
     return {
         "run_id": f"run-{draw.randrange(20, 34)}",
@@ -145,7 +146,7 @@ def _pages(draw: random.Random) -> list[dict]:
         }
         sound = {key: value for key, value in sound.items() if key == "id" or draw.random() < 0.8}
         faults = [{"id": 1.5}, {"id": None}, {"released": "2025"}, {"added": "1,204", "rating": ""}]
-        broken = [None, 5, [], {}, sound | {"ratings_count": True}, *(sound | bad for bad in faults)]
+        broken = [None, 5, [], {}, *(sound | bad for bad in [{"ratings_count": True}, *faults])]
         return draw.choice(broken) if draw.random() < 0.04 else sound
 
     def answer() -> dict:

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
@@ -8,6 +9,7 @@ from launchboard.session import build_session
 from launchboard.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
+from tests.settings import MANY_TASKS, changed_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -22,8 +24,6 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        # On tiny inputs the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("launchboard-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -56,14 +56,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Keep small shuffles spread over several tasks and joins unbroadcast, as on a cluster."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def configure(spark):
+    """Change settings of the session until the test ends."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
+
+
+@pytest.fixture
+def many_tasks(configure) -> None:
+    configure(MANY_TASKS)

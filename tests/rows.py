@@ -54,7 +54,8 @@ def title(game_id: int, days: int | None = 0, on: date = AS_OF, **columns) -> di
 
 def result(game_id, days: int = 0, **fields) -> dict:
     """A title as the service sends it."""
-    return {"id": game_id, "name": f"Title {game_id}", "released": str(day(days))} | fields
+    names = {"slug": f"title-{game_id}", "name": f"Title {game_id}"}
+    return {"id": game_id, **names, "released": str(day(days))} | fields
 
 
 def page(run_id: str, number: int, results: list, more: bool = False, **columns) -> dict:
@@ -74,7 +75,8 @@ def page(run_id: str, number: int, results: list, more: bool = False, **columns)
 
 def run(run_id: str, status: str = "succeeded", **columns) -> dict:
     """A ledger row."""
-    return {"run_id": run_id, "snapshot_date": AS_OF, "started_at": NOON, "status": status} | columns
+    entry = {"run_id": run_id, "snapshot_date": AS_OF, "started_at": NOON, "status": status}
+    return entry | columns
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:

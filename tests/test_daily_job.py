@@ -102,11 +102,14 @@ def loaded_dir(sample_dir, tmp_path_factory) -> str:
     """The sample's history and ledger after DuckDB has loaded the newest landed date."""
     folder = tmp_path_factory.mktemp("loaded")
     history = """
-        WITH newest AS (FROM loaded_rows WHERE snapshot_date = (SELECT max(snapshot_date) FROM api_pages))
+        WITH newest AS (
+            FROM loaded_rows WHERE snapshot_date = (SELECT max(snapshot_date) FROM api_pages)
+        )
         FROM game_snapshots ANTI JOIN newest USING (snapshot_date) UNION ALL BY NAME FROM newest
     """
     with connect(sample_dir) as connection:
-        connection.sql(with_shared_relations(history)).write_parquet(f"{folder}/game_snapshots.parquet")
+        loaded = connection.sql(with_shared_relations(history))
+        loaded.write_parquet(f"{folder}/game_snapshots.parquet")
         connection.sql("FROM ingestion_runs").write_parquet(f"{folder}/ingestion_runs.parquet")
     return str(folder)
 
@@ -123,7 +126,8 @@ def test_the_sample_day_counts_the_rows_of_each_task(spark, sample_dir, loaded_d
     """
     by_date = "SELECT count(*) FROM game_snapshots GROUP BY snapshot_date ORDER BY snapshot_date"
     with connect(loaded_dir) as connection:
-        layer_rows, date_rows = ([n for (n,) in connection.sql(sql).fetchall()] for sql in (sizes, by_date))
+        layer_rows = [count for (count,) in connection.sql(sizes).fetchall()]
+        date_rows = [count for (count,) in connection.sql(by_date).fetchall()]
     expected = zip(TASKS, [sum(date_rows), *layer_rows, 0, date_rows[-1]], strict=True)
     assert sorted(daily.scheduled_run_restart(spark, sample_dir).collect()) == [
         (number, task, "succeeded", rows) for number, (task, rows) in enumerate(expected, start=1)
@@ -132,14 +136,18 @@ def test_the_sample_day_counts_the_rows_of_each_task(spark, sample_dir, loaded_d
 
 def test_command_line_runs_a_folder_of_pages_and_answers_sql(spark, tmp_path, capsys):
     for landed in PAGES:
-        (tmp_path / f"{landed['segment']}_page_{landed['page_number']}.json").write_text(landed["body"])
+        name = f"{landed['segment']}_page_{landed['page_number']}.json"
+        (tmp_path / name).write_text(landed["body"])
     stored = ["--warehouse", str(tmp_path / "warehouse")]
-    assert cli.main(["run", *stored, "--as-of", str(AS_OF), "--run-folder", str(tmp_path)], spark) == 0
+    source = ["--as-of", str(AS_OF), "--run-folder", str(tmp_path)]
+    assert cli.main(["run", *stored, *source, "--page-prefix", "/games/"], spark) == 0
     assert capsys.readouterr().out.startswith("5 titles in ")
 
-    statement = "SELECT genre_name FROM genre_bridge JOIN top_titles USING (game_id) WHERE added = 5"
+    statement = "SELECT source_url, genre_name FROM genre_bridge JOIN top_titles USING (game_id)"
     assert cli.main(["sql", *stored, statement, "--output", str(tmp_path / "answer")], spark) == 0
-    assert values(spark.read.parquet(str(tmp_path / "answer")), "genre_name") == ["Cozy", "Logic"]
+    assert values(spark.read.parquet(str(tmp_path / "answer")), "source_url", "genre_name") == [
+        (f"/games/title-{game_id}", genre) for game_id in (1, 4) for genre in ("Cozy", "Logic")
+    ]
 
 
 def test_command_line_signals_a_failed_task(spark, tmp_path, capsys):

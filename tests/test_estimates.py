@@ -70,9 +70,9 @@ def test_common_lineups_has_all_frequent_and_no_rare_ones(spark, data_dir):
 def test_common_lineups_among_far_more_than_a_sketch_holds(spark):
     number = F.col("id")
     name = F.when(number % 500 == 0, "common").when(number % 1100 == 1, "rare")
+    listed = F.format_string('[{"name": "%s"}]', name.otherwise(number.cast("string")))
     listings = spark.range(100_000).select(
-        F.format_string('[{"name": "%s"}]', name.otherwise(number.cast("string"))).alias("genres_json"),
-        F.lit("[]").alias("platforms_json"),
+        listed.alias("genres_json"), F.lit("[]").alias("platforms_json")
     )
     (found,) = sketches.common_lineups(listings).collect()
     assert found[:2] == ("", "common")
@@ -91,7 +91,7 @@ def assert_best_matches(found: list, data_dir: str) -> None:
         game_id: {(kind, name) for kind, names in enumerate(lists) for name in names}
         for game_id, _, _, lists in titles
     }
-    ratings = {game_id: rating for game_id, upcoming, rating, _ in titles if rating and not upcoming}
+    ratings = {game_id: rating for game_id, is_due, rating, _ in titles if rating and not is_due}
     matches = defaultdict(list)
     for row in sorted(found):
         matches[row.game_id].append(row)

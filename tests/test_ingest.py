@@ -49,7 +49,8 @@ def test_results_get_defaults_and_lenient_numbers(spark):
 
 def test_only_dates_with_a_good_run_are_replaced(spark, warehouse):
     warehouse.import_history(snapshots(spark, *(title(99, on=day(-age)) for age in range(3))))
-    other_dates = {path for path in data_files(warehouse.history.path) if str(AS_OF) not in str(path)}
+    stored = data_files(warehouse.history.path)
+    other_dates = {path for path in stored if str(AS_OF) not in path.parent.name}
     landed = responses(
         spark,
         page("good", 1, [result(1)], more=True),
@@ -118,7 +119,9 @@ def test_a_zero_byte_file_fails_its_folder_and_a_missing_one_does_not(spark, tmp
         path.write_bytes(content)
 
     landed = ingest.land_page_files(spark, str(tmp_path / "pages"), str(tmp_path / "tables"))
-    assert values(landed.results, "snapshot_date", "run_id", "name") == [(AS_OF, "a+b/c", "Éclair\n")]
+    assert values(landed.results, "snapshot_date", "run_id", "name") == [
+        (AS_OF, "a+b/c", "Éclair\n")
+    ]
     assert values(landed.failed_folders, "run_id", "page_number") == [("hollow", 2), ("latin", 1)]
 
 

@@ -1,4 +1,4 @@
-"""The operators that split a large group over tasks, against the plain way of computing the same."""
+"""The operators that split a large group over tasks, against the plain way to the same result."""
 
 import random
 
@@ -32,11 +32,11 @@ def skewed(spark):
 
 def test_number_rows(skewed):
     order, group = [F.desc_nulls_last("value"), "id"], Window.partitionBy("key")
-    expected = skewed.withColumns(
-        {"position": F.row_number().over(group.orderBy(*order)), "group_size": F.count("*").over(group)}
-    )
+    position, size = F.row_number().over(group.orderBy(*order)), F.count("*").over(group)
+    expected = skewed.withColumns({"position": position, "group_size": size})
+    found = ordering.number_rows(skewed, ["key"], order)
     columns = ("id", "position", "group_size")
-    assert values(ordering.number_rows(skewed, ["key"], order), *columns) == values(expected, *columns)
+    assert values(found, *columns) == values(expected, *columns)
 
 
 def test_with_previous(skewed):
@@ -63,7 +63,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
         *zip(ring, ring[1:] + ring[:1], strict=True),
     ]
     table = pa.table(dict(zip(("one", "other"), zip(*links, strict=True), strict=True)))
-    expected = {node: min(part) for part in (chain, hub, ring) for node in part if node != min(part)}
+    expected = {node: min(part) for part in (chain, hub, ring) for node in sorted(part)[1:]}
     found = connected_components(spark.createDataFrame(table))
     assert values(found, "node", "root") == sorted(expected.items())
 

@@ -52,15 +52,19 @@ def test_critic_scores_stay_in_range_on_awkward_rows(spark, awkward_dir):
     assert scores.predicted_score.between(0, 100).all()
 
 
-@pytest.mark.parametrize("labels, expected", [({5: 90}, 50.0), ({1: 80, 2: 80}, 80.0), ({1: 250}, 100.0)])
+@pytest.mark.parametrize(
+    "labels, expected", [({5: 90}, 50.0), ({1: 80, 2: 80}, 80.0), ({1: 250}, 100.0)]
+)
 def test_critic_scores_with_next_to_nothing_to_learn(spark, labels, expected):
     rows = [title(game_id, metacritic=labels.get(game_id)) for game_id in range(1, 7)]
-    assert set(values(predict_critic_scores(snapshots(spark, *rows)), "predicted_score")) == {expected}
+    scores = predict_critic_scores(snapshots(spark, *rows))
+    assert set(values(scores, "predicted_score")) == {expected}
 
 
 def test_slip_probabilities_rank_held_out_titles(spark, sample_dir):
     test = predictions.release_slip_model(spark, sample_dir).where("split = 'test'").toPandas()
-    slipped, kept = (test[test.slipped == flag].slip_probability.to_numpy() for flag in (True, False))
+    slipped = test[test.slipped].slip_probability.to_numpy()
+    kept = test[~test.slipped].slip_probability.to_numpy()
     area_under_curve = (np.sign(slipped[:, None] - kept[None, :]).mean() + 1) / 2
     assert area_under_curve >= 0.62
 
@@ -69,8 +73,12 @@ def test_slip_labels_and_probabilities(spark, data_dir):
     expected = shared_rows(
         data_dir,
         """
-        SELECT a.game_id, bool_or(b.released IS NULL OR b.released > a.released) FILTER (b.game_id IS NOT NULL)
-        FROM (FROM history QUALIFY snapshot_date = min(snapshot_date) OVER (PARTITION BY game_id)) AS a
+        SELECT
+            a.game_id,
+            bool_or(b.released IS NULL OR b.released > a.released) FILTER (b.game_id IS NOT NULL)
+        FROM (
+            FROM history QUALIFY snapshot_date = min(snapshot_date) OVER (PARTITION BY game_id)
+        ) AS a
         LEFT JOIN history AS b ON a.game_id = b.game_id AND b.snapshot_date > a.snapshot_date
         WHERE a.released > a.snapshot_date GROUP BY ALL
         """,
@@ -135,7 +143,7 @@ def test_interest_forecast_needs_an_old_enough_snapshot(spark):
 def test_genre_suggestions_beat_the_commonest_genre(spark, sample_dir):
     own = dict(shared_rows(sample_dir, "SELECT game_id, genres FROM current_titles"))
     rows = predictions.genre_suggestion_model(spark, sample_dir).collect()
-    trained = pd.Series([genre for row in rows if row.split == "train" for genre in own[row.game_id]])
+    trained = pd.Series([own[row.game_id] for row in rows if row.split == "train"]).explode()
     test = [row for row in rows if row.split == "test"]
     baseline = np.mean([trained.mode()[0] in own[row.game_id] for row in test])
     assert np.mean([row.is_hit for row in test]) >= baseline + 0.1
@@ -214,7 +222,12 @@ def test_tag_effects_are_the_ridge_solution(spark, data_dir):
 
 
 def test_tag_effects_for_a_vocabulary_too_large_to_solve_directly(spark):
-    titles = [(["Deck"], ["A: B"], 4.5), (["Deck"], [], 3.0), ([], ["A: B", "Deck"], 2.0), ([], [], 1.0)]
+    titles = [
+        (["Deck"], ["A: B"], 4.5),
+        (["Deck"], [], 3.0),
+        ([], ["A: B", "Deck"], 2.0),
+        ([], [], 1.0),
+    ]
     rows = [
         title(game_id, platforms_json=platforms(*on), genres_json=genres(*kinds), rating=rating)
         for game_id, (on, kinds, rating) in enumerate(titles)

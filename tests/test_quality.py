@@ -27,9 +27,10 @@ RULES = [
 
 @pytest.fixture
 def relations(spark):
-    child = {"id": [1, 1, 1, 2, 9, 9, None, None], "kind": ["a", "a", "A", None, "", "A", "a", None]}
+    ids, kinds = [1, 1, 1, 2, 9, 9, None, None], ["a", "a", "A", None, "", "A", "a", None]
+    child = spark.createDataFrame(pa.table({"id": ids, "kind": kinds}))
     parent = spark.createDataFrame(pa.table({"id": [1, 2, 2, 3, None]}))
-    return {"child": spark.createDataFrame(pa.table(child)), "parent": parent, "nothing": parent.limit(0)}
+    return {"child": child, "parent": parent, "nothing": parent.limit(0)}
 
 
 def test_failures_and_affected_rows(relations):

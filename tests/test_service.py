@@ -1,4 +1,4 @@
-"""Fetching from the service, without a network. The key and the answers are made up for the tests."""
+"""Fetching without a network. The key and the service's answers are made up for the tests."""
 
 import json
 from io import BytesIO
@@ -37,7 +37,7 @@ SPAN = {
 
 
 def fetch_scripted(monkeypatch, script: list, policy: FetchPolicy) -> tuple[list[dict], list]:
-    """Fetch a span from a service that gives the scripted bodies and errors. Also gives the pauses."""
+    """The attempts and pauses of a fetch that is given the scripted bodies and errors."""
     answers, pauses = iter(script), []
 
     def open_url(request, timeout):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from launchboard import schemas
 from launchboard.operators import catalog, ledger
-from launchboard.operators.groups import replace_by_key
+from launchboard.operators.groups import replacing
 from launchboard.sources.tables import read_table
 from launchboard.storage.scratch import shared_folder, staged
 from launchboard.storage.tables import BucketedTable
@@ -22,20 +22,16 @@ def counts(spark, ids: range, count: int):
     return spark.range(ids.start, ids.stop).withColumn("count", F.lit(count))
 
 
-def upsert(stored, changes):
-    return replace_by_key(stored, changes, ["id"])
-
-
 @pytest.fixture
 def table(spark, tmp_path) -> BucketedTable:
     table = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=4)
-    table.rebuild(counts(spark, range(40), 0))
+    table.create(counts(spark, range(40), 0))
     return table
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, table):
     before = data_files(table.path)
-    table.merge(counts(spark, range(7, 8), 1), upsert)
+    table.merge(counts(spark, range(7, 8), 1), replacing("id"))
     assert len({path.parent for path in before ^ data_files(table.path)}) == 1
     assert values(table.read(), "id", "count") == [(key, int(key == 7)) for key in range(40)]
 
@@ -45,37 +41,42 @@ def test_a_table_keeps_the_number_of_buckets_it_was_made_with(spark, tmp_path, t
     assert reopened.buckets == table.buckets
 
 
+def test_creating_a_table_never_replaces_one(spark, table):
+    with pytest.raises(FileExistsError):
+        table.create(counts(spark, range(1), 1))
+    assert table.read().count() == 40
+
+
 def test_a_merge_can_empty_buckets(spark, table):
-    table.merge(counts(spark, range(1, 40), 0), lambda stored, gone: stored.join(gone, "id", "anti"))
+    gone = counts(spark, range(1, 40), 0)
+    table.merge(gone, lambda stored, changes: stored.join(changes, "id", "anti"))
     assert values(table.read(), "id") == [0]
 
 
 def test_an_interrupted_merge_loses_no_rows(spark, tmp_path, table, monkeypatch):
     write = table._writer
 
-    def stop_between_two_folders(rows, overwrite="dynamic"):
-        if overwrite == "dynamic":
+    def stop_between_two_folders(rows, mode):
+        if mode == "overwrite":
             table._write_empty_partition(0)
             raise OSError("stopped")
-        return write(rows, overwrite)
+        return write(rows, mode)
 
     monkeypatch.setattr(table, "_writer", stop_between_two_folders)
     with pytest.raises(OSError):
-        table.merge(counts(spark, range(20), 1), upsert)
+        table.merge(counts(spark, range(20), 1), replacing("id"))
 
     restarted = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id")
-    restarted.merge(counts(spark, range(20), 1), upsert)
+    restarted.merge(counts(spark, range(20), 1), replacing("id"))
     assert values(restarted.read(), "id", "count") == [(key, int(key < 20)) for key in range(40)]
 
 
-def test_the_latest_date_is_the_greatest_with_rows(spark, warehouse):
+def test_the_latest_date_is_the_greatest_and_not_the_last_loaded(spark, warehouse):
     history = warehouse.history
     assert history.latest().isEmpty()
     history.replace_dates(snapshots(spark, title(1, on=day(0)), title(2, on=day(1))))
     history.replace_dates(snapshots(spark, title(3, on=day(-9))))
     assert values(history.latest(), "game_id") == [2]
-    history.replace_with_nothing(day(1))
-    assert values(history.latest(), "game_id") == [1]
 
 
 def test_edits_can_be_merged_in_any_order_and_again(spark, warehouse, awkward_dir):

@@ -13,7 +13,7 @@ from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.snapshots import SnapshotIngestStream
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, connect
-from tests.rows import arrow_table, page, result, values
+from tests.rows import arrow_table, data_files, page, result, values
 
 
 @pytest.fixture
@@ -32,7 +32,9 @@ def land(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_crash_give_the_batch_answer(spark, warehouse, awkward_dir, land, name):
+def test_shuffled_batches_with_a_crash_give_the_batch_answer(
+    spark, warehouse, awkward_dir, land, name
+):
     job_type = STREAMS[name]
     rows = awkward_tables()[job_type.input_table]
     random.Random(name).shuffle(rows)
@@ -42,8 +44,8 @@ def test_shuffled_batches_with_a_crash_give_the_batch_answer(spark, warehouse, a
     job.catch_up(stream)
 
     class CrashesBeforeCommit(job_type):
-        def store(self, changes):
-            super().store(changes)
+        def store(self, changes, batch_id):
+            super().store(changes, batch_id)
             raise OSError("stopped")
 
     job, stream = land(CrashesBeforeCommit, rows[11::2])
@@ -67,6 +69,16 @@ def test_late_pages_complete_a_run_and_then_fail_it(land):
     assert loaded_after(page("b", 1, [result(3)])) == []
 
 
+def test_a_batch_rewrites_only_the_earlier_pages_that_it_overrules(land):
+    job, stream = land(SnapshotIngestStream, [page("a", 1, [result(1)])])
+    job.catch_up(stream)
+    first_files = data_files(job.snapshots.path)
+    land(SnapshotIngestStream, [page("b", 1, [result(2)], attempt=2)])
+    job, stream = land(SnapshotIngestStream, [page("b", 1, [result(3)]), page("a", 1, [result(1)])])
+    assert values(job.catch_up(stream), "game_id") == [1, 3]
+    assert first_files < data_files(job.snapshots.path)
+
+
 def test_a_missing_table_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "api_pages")
