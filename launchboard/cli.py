@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
     try:
-        options.command(spark or build_session(), options)
+        options.command(spark or build_session(settings=dict(options.conf)), options)
     except JobFailed as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -150,6 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     daily = _daily_options()
 
     parser = argparse.ArgumentParser(prog="launchboard", description="Release analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="NAME=VALUE",
+        help="a Spark setting that overrides the library's default",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

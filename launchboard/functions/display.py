@@ -31,7 +31,7 @@ def display_if_present(value: ColumnOrName, data_type: T.DataType) -> Column:
     """
     value = as_column(value)
     if isinstance(data_type, T.BooleanType):
-        return F.initcap(value.cast("string"))
+        return F.when(value, "True").when(~value, "False")
     if isinstance(data_type, T.IntegralType):
         return F.format_number(value, 0)
     if isinstance(data_type, T.FractionalType):

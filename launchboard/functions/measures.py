@@ -29,6 +29,16 @@ def positive_mean(value: ColumnOrName) -> Column:
     return F.avg(positive(value).try_cast("decimal(28, 18)")).cast("double")
 
 
+def rating_sums() -> list[Column]:
+    """Aggregates ``rated`` and ``rating_sum``, which can be added up across groups."""
+    return [positive_count("rating").alias("rated"), F.sum(positive("rating")).alias("rating_sum")]
+
+
+def pooled_rating() -> Column:
+    """Aggregate: the mean rating of several groups, from their :func:`rating_sums`."""
+    return F.try_divide(F.sum("rating_sum"), F.sum("rated"))
+
+
 def log_count(count: ColumnOrName) -> Column:
     """``ln(1 + count)``, taking a null or negative count as 0."""
     return F.log1p(F.greatest(count, F.lit(0)))

@@ -16,6 +16,13 @@ NAME_SEPARATOR = ", "
 _TAG = "struct<id: string, name: string, slug: string>"
 _NAME_ONLY = "struct<name: string>"
 
+# Nearly every list is plain: complete tags with sorted keys, as the load writes them, and no
+# escapes. Checking for that and picking out the names takes little more than half the time of
+# parsing, which is the greatest cost of most queries. All other text goes to the parser.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
+_PLAIN_TAG = rf'\{{"id": ?[1-9]\d{{0,18}}, ?"name": ?{_PLAIN_TEXT}, ?"slug": ?{_PLAIN_TEXT}\}}'
+_PLAIN_NAME = '"name": ?"([^"]*)"'
+
 
 @dataclass(frozen=True)
 class TagList:
@@ -44,10 +51,17 @@ class TagList:
         The list is taken from the struct column ``within``, if one is named.
         """
         text = f"{within}.{self.column}" if within else self.column
-        listed = self.tag_of(self._read(text, _NAME_ONLY, ()))["name"]
+        picked = F.regexp_extract_all(text, F.lit(_PLAIN_NAME))
+        parsed = self.tag_of(self._read(text, _NAME_ONLY, ()))["name"]
+        listed = F.when(F.rlike(text, F.lit(self._plain_list())), picked).otherwise(parsed)
         distinct = F.array_except(listed, F.array(F.lit(""), F.lit(None)))
         return F.coalesce(F.sort_array(distinct), F.array())
 
+    def _plain_list(self) -> str:
+        details = "".join(f'(?:, ?"{name}": ?(?:{_PLAIN_TEXT}|null))?' for name in self.details)
+        element = rf'\{{"{self.kind}": ?{_PLAIN_TAG}{details}\}}' if self.wrapped else _PLAIN_TAG
+        return rf"\A\[(?:{element}(?:, ?{element})*+)?\]\z"
+
     def _read(self, text: str, tag: str, details: tuple[str, ...]) -> Column:
         fields = ", ".join([f"{self.kind}: {tag}", *(f"{name}: string" for name in details)])
         element = f"struct<{fields}>" if self.wrapped else tag

@@ -19,7 +19,9 @@ _WORD = r"[\p{L}\p{N}]+"
 
 def suggest_genres(snapshot: DataFrame) -> DataFrame:
     """Every title's most likely genre by naive Bayes, and whether it is one of its own."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(_WORD), 0)
+    # Going through upper case also folds letters whose capital is two letters, such as ß.
+    folded = F.lower(F.upper(F.coalesce("name", F.lit(""))))
+    words = F.regexp_extract_all(folded, F.lit(_WORD), 0)
     tokens = F.concat(F.array_distinct(words), qualified_names(PLATFORMS, STORES))
     titles = checkpointed(
         snapshot.select("game_id", GENRES.names().alias("genres"), tokens.alias("tokens"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from launchboard import schemas
 from launchboard.functions import computed_once
 from launchboard.functions.dates import days_between, is_upcoming, move_kind, release_bucket
-from launchboard.functions.measures import positive, positive_count
+from launchboard.functions.measures import pooled_rating, rating_sums
 from launchboard.functions.tags import (
     GENRES,
     LIST_COLUMNS,
@@ -265,18 +265,14 @@ def launch_curve(snapshots: DataFrame, span_days: int = LAUNCH_SPAN_DAYS) -> Dat
         greatest_per_key(around_release, ["game_id", "week_no"], ["snapshot_date"])
         .withColumn("genre", F.explode(GENRES.names()))
         .groupBy(*point, "added")
-        .agg(
-            F.count("*").alias("count"),
-            positive_count("rating").alias("rated"),
-            F.sum(positive("rating")).alias("rating_sum"),
-        )
+        .agg(F.count("*").alias("count"), *rating_sums())
     )
     return (
         histogram.groupBy(*point)
         .agg(
             F.sum("count").alias("titles"),
             F.sum("rated").alias("rated_titles"),
-            F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+            pooled_rating().alias("avg_rating"),
         )
         .join(exact_percentiles(histogram, point, "added", {"median_added": 0.5}), point, "left")
         .select(*point, "titles", "median_added", "rated_titles", "avg_rating")

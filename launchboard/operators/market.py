@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchboard.functions.dates import HORIZON_DAYS, days_between, is_upcoming
-from launchboard.functions.measures import positive, positive_count
+from launchboard.functions.measures import pooled_rating, positive, positive_count, rating_sums
 from launchboard.functions.tags import GENRES, PLATFORMS, STORES, UNKNOWN_PLATFORM, primary_platform
 from launchboard.functions.text import strict_date
 from launchboard.operators.history import newest_rows
@@ -28,8 +28,7 @@ def monthly_rollup(snapshot: DataFrame) -> DataFrame:
         month.alias("month"), primary_platform(PLATFORMS.names()).alias("platform")
     ).agg(
         F.count("*").alias("titles"),
-        positive_count("rating").alias("rated"),
-        F.sum(positive("rating")).alias("rating_sum"),
+        *rating_sums(),
         positive_count("metacritic").alias("scored"),
         F.sum(positive("metacritic")).alias("score_sum"),
         F.sum(F.zeroifnull("added")).alias("added"),
@@ -41,7 +40,7 @@ def monthly_rollup(snapshot: DataFrame) -> DataFrame:
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             F.sum("titles").alias("titles"),
             F.sum("rated").alias("rated_titles"),
-            F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+            pooled_rating().alias("avg_rating"),
             F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_metacritic"),
             F.sum("added").alias("total_added"),
         )
@@ -84,14 +83,16 @@ def genre_affinity(snapshot: DataFrame) -> DataFrame:
     # A genre paired with itself counts its own titles, and each title has one first genre.
     rest = F.slice("genres", F.col("index") + 1, F.size("genres"))
     pairs = checkpointed(
-        snapshot.select(GENRES.names().alias("genres"), "rating")
+        snapshot.groupBy(GENRES.column)
+        .agg(F.count("*").alias("titles"), *rating_sums())
+        .withColumn("genres", GENRES.names())
         .select("*", F.posexplode_outer("genres").alias("index", "genre_a"))
         .withColumn("genre_b", F.explode(rest))
         .groupBy("genre_a", "genre_b")
         .agg(
-            F.count("*").alias("titles"),
-            F.count_if(F.col("index") == 0).alias("as_first"),
-            F.avg(positive("rating")).alias("avg_rating"),
+            F.sum(F.when(F.col("index") == 0, F.col("titles"))).alias("as_first"),
+            F.sum("titles").alias("titles"),
+            pooled_rating().alias("avg_rating"),
         )
     )
     singles = pairs.where(F.col("genre_a") == F.col("genre_b"))

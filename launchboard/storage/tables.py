@@ -12,6 +12,8 @@ from launchboard.storage import files
 
 DEFAULT_BUCKETS = 4
 
+_FILES_PER_TASK = 8
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -146,7 +148,12 @@ class BucketedTable(_PartitionedTable):
         self._work_folder = f"{self.path}.work"
         self._buckets_note = f"{self._work_folder}/buckets"
         self._pending_note = f"{self._work_folder}/pending"
-        self.buckets = int(files.read_text(spark, self._buckets_note) or buckets)
+        self._buckets_if_new = buckets
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets that the table has, or will have."""
+        return int(files.read_text(self.spark, self._buckets_note) or self._buckets_if_new)
 
     def bucket(self) -> Column:
         """The bucket of a row."""
@@ -155,7 +162,7 @@ class BucketedTable(_PartitionedTable):
 
     def create(self, rows: DataFrame) -> None:
         files.write_text(self.spark, self._buckets_note, str(self.buckets))
-        super().create(rows)
+        super().create(self._gathered(rows))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -174,13 +181,19 @@ class BucketedTable(_PartitionedTable):
             return
         with files.staging_folder(self.spark, self._work_folder) as staged:
             combined = combine(self._read_partitions(touched), changes)
-            self._writer(combined, "error").parquet(staged)
+            self._writer(self._gathered(combined), "error").parquet(staged)
             files.write_text(self.spark, self._pending_note, json.dumps([staged, touched]))
             self._publish_pending()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(self.partition_column, self.bucket())
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled by bucket, if there are too many for each task to write a file to each."""
+        if self.buckets <= _FILES_PER_TASK:
+            return rows
+        return self._laid_out(rows).hint("rebalance", self.partition_column)
+
     def _publish_pending(self) -> None:
         if note := files.read_text(self.spark, self._pending_note):
             staged, touched = json.loads(note)

@@ -1,28 +1,67 @@
-"""Every query that SQL can state, against DuckDB."""
+"""Every query that SQL can state against DuckDB, and all queries on empty tables.
+
+On inputs this small a query spends its time planning, on one core. So a fixture checks them
+side by side, and each test reports the outcome for one.
+"""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from launchboard.plans.cross_check import sql_for, stated_queries
 from launchboard.plans.registry import named_queries
 from tests.compare import assert_matches_sql
+from tests.settings import MANY_TASKS, changed_settings
 
 QUERIES = named_queries()
+ROWS_WITHOUT_INPUT = {"scheduled_run_restart": 6, "release_digest": 9}
+
+
+def check_selected(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run the check for the query of each selected test that uses the requesting fixture."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(check, name) for name in names}
+
+
+def compare(spark, name: str, data_dir: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return check_selected(request, lambda name: compare(spark, name, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with changed_settings(spark, MANY_TASKS):
+        return check_selected(request, lambda name: compare(spark, name, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    def check(name: str) -> None:
+        if name in stated_queries():
+            compare(spark, name, empty_dir)
+        else:
+            assert QUERIES[name](spark, empty_dir).count() == ROWS_WITHOUT_INPUT.get(name, 0)
+
+    return check_selected(request, check)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_matches_sql_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_for(name), sample_dir)
+def test_matches_sql_on_the_sample_tables(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_matches_sql_on_awkward_rows_in_many_tasks(spark, awkward_dir, many_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
+def test_matches_sql_on_awkward_rows_in_many_tasks(on_awkward, name):
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in stated_queries():
-        assert_matches_sql(result, sql_for(name), empty_dir)
-    else:
-        assert result.count() == {"scheduled_run_restart": 6, "release_digest": 9}.get(name, 0)
+def test_copes_with_empty_tables(on_empty, name):
+    on_empty[name].result()

@@ -1,7 +1,9 @@
 """Column expressions, value by value. Broken texts are made up for the tests."""
 
+import json
 import random
 from datetime import date, datetime
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from launchboard import schemas
 from launchboard.functions import dates, json_values, measures, tags, text
 from launchboard.functions.display import display
+from tests.rows import tag
 
 
 @pytest.fixture
@@ -65,6 +68,25 @@ def test_text_that_is_no_json_array_holds_no_names(check):
     check(tags.GENRES.names(), {value: [] for value in texts})
 
 
+@pytest.mark.parametrize("tag_list", tags.TAG_LISTS, ids=lambda tag_list: tag_list.kind)
+def test_names_equal_the_parsed_ones_in_plain_lists_and_near_misses(spark, tag_list):
+    def element(name: str) -> dict:
+        wrapper = {tag_list.kind: tag(name)} | dict.fromkeys(tag_list.details, "name")
+        return wrapper if tag_list.wrapped else tag(name)
+
+    elements = [element(name) for name in ("name", "É, {x}: ]", "")]
+    plain = json.dumps(elements, ensure_ascii=False)
+    texts = [json.dumps(elements), json.dumps(elements * 5000, ensure_ascii=False)]
+    for spelling in (plain, plain.replace(", ", ",").replace(": ", ":")):
+        for position, change, dropped in product(range(len(spelling) + 1), ' "\\,]}0\n', (0, 1, 2)):
+            texts.append(spelling[:position] + change + spelling[position + dropped :])
+
+    rows = spark.createDataFrame(pa.table({tag_list.column: texts}))
+    found = rows.select(tag_list.names(), tag_list.tag_of(tag_list.elements())["name"]).collect()
+    for names, parsed in found:
+        assert names == sorted(set(filter(None, parsed or [])))
+
+
 def test_canonical_json_sorts_keys_at_every_depth(check):
     cases = {'[{"b": {"z": 1, "a": 2}, "a": "é"}, 1]': '[{"a":"é","b":{"a":2,"z":1}},1]'}
     expression = json_values.canonical_json(F.parse_json("value"), "[]")

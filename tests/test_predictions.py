@@ -215,10 +215,15 @@ def ridge_solution(titles: list[tuple]) -> dict[tuple[str, str], float]:
 
 def test_tag_effects_are_the_ridge_solution(spark, data_dir):
     rated = "SELECT platforms, genres, rating FROM last_seen_titles WHERE positive_rating > 0"
+    titles = shared_rows(data_dir, rated)
     found = predictions.adjusted_tag_ratings(spark, data_dir).collect()
     assert {(row.kind, row.tag_name): row.adjusted_rating for row in found} == pytest.approx(
-        ridge_solution(shared_rows(data_dir, rated)), abs=1e-9
+        ridge_solution(titles), abs=1e-9
     )
+    for row in found:
+        column = ("platform", "genre").index(row.kind)
+        ratings = [tagged[2] for tagged in titles if row.tag_name in tagged[column]]
+        assert (row.titles, row.raw_rating) == pytest.approx((len(ratings), np.mean(ratings)))
 
 
 def test_tag_effects_for_a_vocabulary_too_large_to_solve_directly(spark):

@@ -41,6 +41,13 @@ def test_a_table_keeps_the_number_of_buckets_it_was_made_with(spark, tmp_path, t
     assert reopened.buckets == table.buckets
 
 
+def test_many_buckets_are_written_as_one_file_each(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=11)
+    table.create(counts(spark, range(900), 0).repartition(5))
+    table.merge(counts(spark, range(800, 1000), 1), replacing("id"))
+    assert (len(data_files(table.path)), table.read().count()) == (11, 1000)
+
+
 def test_creating_a_table_never_replaces_one(spark, table):
     with pytest.raises(FileExistsError):
         table.create(counts(spark, range(1), 1))
