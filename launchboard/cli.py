@@ -18,7 +18,7 @@ from launchboard.sources.page_files import read_page_files, read_run_folder
 from launchboard.sources.service import CatalogService
 from launchboard.sources.tables import read_table, stream_table
 from launchboard.sources.transport import KEY_VARIABLE, FetchPolicy, HttpTransport
-from launchboard.storage.tables import DEFAULT_BUCKETS
+from launchboard.storage.merging import DEFAULT_BUCKETS
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.edits import ReleaseDateStream, TrendingStream
 from launchboard.streaming.monitoring import FetchHealthStream, LedgerStream, StalledRunStream
@@ -144,7 +144,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Cat
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    stored.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for new keyed tables")
+    stored.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for new title tables")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
     daily = _daily_options()

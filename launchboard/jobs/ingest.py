@@ -46,7 +46,7 @@ def load_pages(
     max_pages: int | None = None,
     max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
-    """Judge the landed runs, then replace each date that has a good one. Returns the verdicts.
+    """Validate the landed runs, then replace each date that has a good one. Returns the verdicts.
 
     A date whose runs all failed keeps its rows.
     """

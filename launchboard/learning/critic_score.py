@@ -25,7 +25,7 @@ def predict_critic_scores(snapshot: DataFrame) -> DataFrame:
     """Every title's critic score, by a ridge regression on ratings, interest and tags."""
     numbers = _numbers()
     titles = checkpointed(
-        snapshot.select(
+        features.evenly_spread(snapshot).select(
             "game_id",
             features.split_of(F.isnotnull("metacritic")).alias("split"),
             "metacritic",

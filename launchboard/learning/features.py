@@ -18,6 +18,11 @@ def split_of(is_labelled: Column) -> Column:
     return F.when(~is_labelled, "unlabelled").when(is_held_out, "test").otherwise("train")
 
 
+def evenly_spread(snapshot: DataFrame) -> DataFrame:
+    """One date's rows dealt out to all tasks. They lie in few files, and training rereads them."""
+    return snapshot.repartition("game_id")
+
+
 def training_rows(titles: DataFrame) -> DataFrame:
     """The titles that a model may learn from."""
     return titles.where(F.col("split") == "train")

@@ -24,7 +24,9 @@ def suggest_genres(snapshot: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(folded, F.lit(_WORD), 0)
     tokens = F.concat(F.array_distinct(words), qualified_names(PLATFORMS, STORES))
     titles = checkpointed(
-        snapshot.select("game_id", GENRES.names().alias("genres"), tokens.alias("tokens"))
+        features.evenly_spread(snapshot).select(
+            "game_id", GENRES.names().alias("genres"), tokens.alias("tokens")
+        )
     ).withColumn("split", features.split_of(F.size("genres") > 0))
 
     training = features.training_rows(titles)

@@ -60,7 +60,7 @@ def with_stored_dates(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def calendar_history(snapshots: DataFrame) -> DataFrame:
-    """The release calendar of every date, each row judged by its own snapshot date."""
+    """The release calendar of every date, each row seen from its own snapshot date."""
     return with_lineup(timed_titles(snapshots)).select(*schemas.CALENDAR_HISTORY.names)
 
 

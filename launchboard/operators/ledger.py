@@ -21,7 +21,7 @@ def opened_entries(runs: DataFrame, started_at: datetime) -> DataFrame:
 
 
 def closed_entries(verdicts: DataFrame, started_at: datetime, completed_at: datetime) -> DataFrame:
-    """Ledger rows for judged runs: their counters, or the message for their failure."""
+    """Ledger rows for validated runs: their counters, or the message for their failure."""
     messages = F.create_map(*(F.lit(text) for pair in FAILURE_MESSAGES.items() for text in pair))
     return _entries(verdicts, started_at, completed_at, messages[F.col("failure")])
 

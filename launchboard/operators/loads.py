@@ -58,7 +58,7 @@ def one_per_page(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.coalesce("result_no", F.lit(1)) == 1)
 
 
-def judge_runs(candidates: DataFrame, stops: DataFrame) -> DataFrame:
+def validate_runs(candidates: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per run: its ``status``, its ``failure`` and, if it succeeded, its counters.
 
     A title listed twice for a date fails every run that lists it, since neither copy is known to be
@@ -127,6 +127,6 @@ def kept_results(candidates: DataFrame, stops: DataFrame) -> DataFrame:
 def settle_runs(candidates: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The verdicts, and the rows of the runs that passed. Those hold a title once per date."""
     stops = checkpointed(chain_stops(one_per_page(candidates), max_pages))
-    verdicts = checkpointed(judge_runs(candidates, stops))
+    verdicts = checkpointed(validate_runs(candidates, stops))
     accepted_chains = stops.join(succeeded_runs(verdicts), list(RUN_KEY), "left_semi")
     return verdicts, kept_results(candidates, accepted_chains)

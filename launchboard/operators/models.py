@@ -1,7 +1,7 @@
 """From raw snapshot rows to the release calendar.
 
 A snapshot holds each title once and carries its lists with it, so every model here is computed row
-by row, without a shuffle. Each row is judged by its own snapshot date, so the same models serve
+by row, without a shuffle. Each row is seen from its own snapshot date, so the same models serve
 one date or the whole history.
 """
 

@@ -24,7 +24,7 @@ HTTP_OK = 200
 # The cheapest type to read results as, where only their number matters.
 UNREAD_RESULT = "boolean"
 
-_PAGES_PER_STRETCH = 1000
+_PAGES_PER_STRETCH = 256
 
 
 def page_content(result_type: str = UNREAD_RESULT) -> Column:

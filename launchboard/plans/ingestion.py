@@ -43,7 +43,7 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each landed run, load the good ones and record all in the ledger. One row per run."""
+    """Validate each landed run, load the good ones and record all of them. One row per run."""
     warehouse = inputs.copied_warehouse(spark, data_dir)
     return ingest.ingest_pages(warehouse, read_table(spark, data_dir, "api_pages"))
 

@@ -1,26 +1,21 @@
 """Stored tables. Each is a plain Parquet folder that any engine can read, with a single writer."""
 
-import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from launchboard.storage import files
 
-DEFAULT_BUCKETS = 4
-
-_FILES_PER_TASK = 8
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
-class _StoredTable:
+class StoredTable:
     """The folder ``name`` under ``root``, read with a declared schema."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
@@ -39,7 +34,7 @@ class _StoredTable:
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
 
-class Table(_StoredTable):
+class Table(StoredTable):
     """A table that is always rebuilt in full."""
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ class Table(_StoredTable):
         return self.read()
 
 
-class _PartitionedTable(_StoredTable):
+class PartitionedTable(StoredTable):
     """A table whose partitions are replaced one by one, and never all at once."""
 
     partition_column: str
@@ -84,7 +79,7 @@ class _PartitionedTable(_StoredTable):
         nothing.write.mode("overwrite").parquet(self._partition_path(value))
 
 
-class DatedTable(_PartitionedTable):
+class DatedTable(PartitionedTable):
     """A table with one folder per snapshot date, so that a date can be replaced alone."""
 
     partition_column = "snapshot_date"
@@ -109,7 +104,7 @@ class DatedTable(_PartitionedTable):
         self._writer(rows, "overwrite").parquet(self.path)
 
 
-class SlicedTable(_PartitionedTable):
+class SlicedTable(PartitionedTable):
     """A table with a folder per snapshot date, and in it a slice per ``batch`` of a stream."""
 
     partition_column = "snapshot_date"
@@ -124,92 +119,3 @@ class SlicedTable(_PartitionedTable):
         for day, batch in emptied:
             self._write_empty_partition(f"{day}/batch={batch}")
         self._writer(rows, "overwrite").parquet(self.path)
-
-
-class BucketedTable(_PartitionedTable):
-    """A table that takes in changes by rewriting only the buckets they fall into.
-
-    Rows are bucketed by a hash of ``key``. The number of buckets is fixed by the first write.
-    """
-
-    partition_column = "bucket"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        name: str,
-        schema: StructType,
-        key: str,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        super().__init__(spark, root, name, schema)
-        self.key = key
-        self._work_folder = f"{self.path}.work"
-        self._buckets_note = f"{self._work_folder}/buckets"
-        self._pending_note = f"{self._work_folder}/pending"
-        self._buckets_if_new = buckets
-
-    @property
-    def buckets(self) -> int:
-        """The number of buckets that the table has, or will have."""
-        return int(files.read_text(self.spark, self._buckets_note) or self._buckets_if_new)
-
-    def bucket(self) -> Column:
-        """The bucket of a row."""
-        # This is the hash that shuffles use, so a task that grouped by key writes to few buckets.
-        return F.pmod(F.hash(self.key), F.lit(self.buckets))
-
-    def create(self, rows: DataFrame) -> None:
-        files.write_text(self.spark, self._buckets_note, str(self.buckets))
-        super().create(self._gathered(rows))
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the buckets that ``changes`` touch with ``combine(their rows, changes)``.
-
-        Replacing folders is not atomic. The combined rows are therefore staged and noted first, and
-        a replacement that was interrupted is finished by the next merge. ``changes`` is read twice.
-        """
-        self._publish_pending()
-        if not self._partition_values(self.path):
-            self.create(combine(self._scan([]), changes))
-            return
-        touched = changes.agg(F.collect_set(self.bucket().cast("string"))).first()[0]
-        if not touched:
-            return
-        with files.staging_folder(self.spark, self._work_folder) as staged:
-            combined = combine(self._read_partitions(touched), changes)
-            self._writer(self._gathered(combined), "error").parquet(staged)
-            files.write_text(self.spark, self._pending_note, json.dumps([staged, touched]))
-            self._publish_pending()
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema).withColumn(self.partition_column, self.bucket())
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows shuffled by bucket, if there are too many for each task to write a file to each."""
-        if self.buckets <= _FILES_PER_TASK:
-            return rows
-        return self._laid_out(rows).hint("rebalance", self.partition_column)
-
-    def _publish_pending(self) -> None:
-        if note := files.read_text(self.spark, self._pending_note):
-            staged, touched = json.loads(note)
-            self._writer(self._scan([staged]), "overwrite").parquet(self.path)
-            for emptied in set(touched).difference(self._partition_values(staged)):
-                self._write_empty_partition(emptied)
-            files.write_text(self.spark, self._pending_note, "")
-
-
-class MonthlyTable(BucketedTable):
-    """A table bucketed by the month of its ``key``, so that changes leave older months alone."""
-
-    def bucket(self) -> Column:
-        return F.year(self.key) * 100 + F.month(self.key)
-
-    def read_dates(self, days: Collection[date]) -> DataFrame:
-        """The rows whose key lies on one of the given days, read from their months only."""
-        rows = self._read_partitions({str(day.year * 100 + day.month) for day in days})
-        return rows.where(F.col(self.key).cast("date").isin(list(days)))

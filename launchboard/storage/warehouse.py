@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from launchboard import schemas
 from launchboard.session import accept_repeated_json_keys
-from launchboard.storage.tables import DEFAULT_BUCKETS, BucketedTable, DatedTable, Table
+from launchboard.storage.merging import DEFAULT_BUCKETS, HashedTable, PeriodTable
+from launchboard.storage.tables import DatedTable, Table
 
 
 class Warehouse:
     """Raw tables and marts. Tables come into being on their first write.
 
-    ``buckets`` sizes new tables that take in changes; about one bucket per gigabyte works well.
+    ``buckets`` sizes new tables that are keyed by title; about one bucket per gigabyte works well.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
@@ -21,10 +22,16 @@ class Warehouse:
 
         raw = f"{root}/raw"
         self.history = DatedTable(spark, raw, "game_snapshots", schemas.GAME_SNAPSHOTS)
-        self.ledger = BucketedTable(
-            spark, raw, "ingestion_runs", schemas.STORED_LEDGER, "run_id", buckets
+        self.ledger = PeriodTable(
+            spark,
+            raw,
+            "ingestion_runs",
+            schemas.STORED_LEDGER,
+            time="snapshot_date",
+            days=1,
+            moving_key="run_id",
         )
-        self.catalog = BucketedTable(
+        self.catalog = HashedTable(
             spark, raw, "title_catalog", schemas.STORED_CATALOG, "game_id", buckets
         )
 

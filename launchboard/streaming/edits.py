@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from launchboard.functions.dates import move_kind
 from launchboard.functions.text import strict_date
-from launchboard.operators.groups import first_per_group, join_hot_keys, replacing
+from launchboard.operators.groups import first_per_group, greatest_per_key, join_hot_keys, replacing
 from launchboard.operators.ordering import with_previous
 from launchboard.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct_of
-from launchboard.storage.tables import BucketedTable, MonthlyTable
+from launchboard.storage.merging import PeriodTable
+from launchboard.storage.scratch import checkpointed
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.job import StreamJob
 
@@ -22,7 +23,8 @@ class ReleaseDateStream(StreamJob):
     """Reports the edits that changed a title's release date, in the order they were made.
 
     A late edit takes its place between two others and changes what the later one means. So every
-    edit's date is stored, and the titles that a batch touches are compared anew.
+    edit's date is stored, and the titles that a batch touches are compared anew. Only the weeks
+    with a new edit or a changed comparison are rewritten.
     """
 
     name = "release_date_changes"
@@ -40,33 +42,32 @@ class ReleaseDateStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.edits = BucketedTable(
-            self.spark, self.folder, "edits", self._SCHEMA, "game_id", warehouse.buckets
-        )
+        self.edits = PeriodTable(self.spark, self.folder, "edits", self._SCHEMA, "updated", days=7)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("new_released", strict_date("released")).select(*self._EDIT)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.edits.merge(changes, self._combine)
+        titles = changes.select("game_id").distinct()
+        known = join_hot_keys(self.edits.read(), titles, ["game_id"], "left_semi")
+        comparison = F.struct("old_released", "kind")
+        copies = known.select(*self._EDIT, comparison.alias("stored")).unionByName(
+            changes, allowMissingColumns=True
+        )
+        # Of an edit that came again, the stored copy is kept.
+        edits = greatest_per_key(copies, ["update_id"], ["stored"])
+        old = F.col("previous.new_released")
+        kind = F.when(F.isnotnull("previous"), move_kind(old, "new_released"))
+        new_or_altered = (
+            with_previous(edits, ["game_id"], ["updated", "update_id"], ["new_released"])
+            .withColumns({"old_released": old, "kind": kind})
+            .where(~F.equal_null("stored", comparison))
+        )
+        self.edits.merge(checkpointed(new_or_altered.to(self._SCHEMA)), replacing("update_id"))
 
     def result(self) -> DataFrame:
         return self.edits.read().where(F.isnotnull("kind"))
 
-    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        titles = arrived.select("game_id").distinct()
-        known = join_hot_keys(stored, titles, ["game_id"], "left_semi").select(*self._EDIT)
-        edits = known.union(arrived).distinct()
-        old = F.col("previous.new_released")
-        compared = with_previous(edits, ["game_id"], ["updated", "update_id"], ["new_released"])
-        return join_hot_keys(stored, titles, ["game_id"], "left_anti").unionByName(
-            compared.select(
-                *self._EDIT,
-                old.alias("old_released"),
-                F.when(F.isnotnull("previous"), move_kind(old, "new_released")).alias("kind"),
-            )
-        )
-
 
 class TrendingStream(StreamJob):
     """Keeps the titles that gained most interest in each seven-day window, one starting every day.
@@ -86,8 +87,10 @@ class TrendingStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.days = MonthlyTable(self.spark, self.folder, "days", self._DAYS, "day")
-        self.charts = MonthlyTable(self.spark, self.folder, "charts", self._CHARTS, "window_start")
+        self.days = PeriodTable(self.spark, self.folder, "days", self._DAYS, "day", days=7)
+        self.charts = PeriodTable(
+            self.spark, self.folder, "charts", self._CHARTS, "window_start", days=364
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         reading = F.struct(*self._READING.names)

@@ -8,7 +8,7 @@ from launchboard.operators import ledger
 from launchboard.operators.groups import replacing
 from launchboard.operators.pages import HTTP_OK, page_content
 from launchboard.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
-from launchboard.storage.tables import BucketedTable, MonthlyTable
+from launchboard.storage.merging import PeriodTable
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.job import StreamJob
 
@@ -34,7 +34,7 @@ class StalledRunStream(StreamJob):
     """Flags attempts that ended late (``slow``) or are overdue without an end (``open``).
 
     Spark's state pairs starts with ends in whatever order they come. The stored table is a watch
-    list: attempts that ended in time are dropped from it, so it does not grow with the history.
+    list: attempts that ended in time are dropped from it whenever their week is rewritten.
     """
 
     name = "stalled_runs"
@@ -53,8 +53,8 @@ class StalledRunStream(StreamJob):
     def __init__(self, warehouse: Warehouse, stall_seconds: int = STALL_SECONDS):
         super().__init__(warehouse)
         self.stall_seconds = stall_seconds
-        self.attempts = BucketedTable(
-            self.spark, self.folder, "attempts", self._SCHEMA, "run_id", warehouse.buckets
+        self.attempts = PeriodTable(
+            self.spark, self.folder, "attempts", self._SCHEMA, "started_at", days=7
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -102,13 +102,13 @@ class FetchHealthStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.windows = MonthlyTable(
-            self.spark, self.folder, "windows", self._SCHEMA, "window_start"
+        self.windows = PeriodTable(
+            self.spark, self.folder, "windows", self._SCHEMA, "window_start", days=28
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         request, status = ["run_id", "segment", "page_number", "attempt"], F.col("http_status")
-        # Bodies are judged and dropped first, so that they enter neither a shuffle nor the state.
+        # Bodies are measured and dropped first, so that they enter neither a shuffle nor the state.
         return (
             stream.select(
                 *request,

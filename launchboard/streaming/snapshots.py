@@ -11,8 +11,9 @@ from launchboard.operators.history import calendar_history
 from launchboard.operators.models import TITLE_KEY, latest_date
 from launchboard.operators.pages import PAGE_KEY
 from launchboard.schemas import CALENDAR_HISTORY, GAME_SNAPSHOTS, LONG, MEASURES, struct_of
+from launchboard.storage.merging import HashedTable
 from launchboard.storage.scratch import checkpointed
-from launchboard.storage.tables import BucketedTable, SlicedTable
+from launchboard.storage.tables import SlicedTable
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.job import StreamJob
 
@@ -23,7 +24,7 @@ class SnapshotIngestStream(StreamJob):
     """Loads pages as they land, and after each batch holds what the batch load would make of them.
 
     One late page can complete a chain, or fail a run that looked sound and any other run that lists
-    the same title. So each date that a batch touches is judged anew, from page numbers and ids
+    the same title. So each date that a batch touches is settled anew, from page numbers and ids
     alone. A page is parsed only once, and its rows stay in the slice of the batch that brought it,
     which is rewritten only if the verdict on one of its pages changes.
     """
@@ -63,7 +64,7 @@ class CalendarStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.titles = BucketedTable(
+        self.titles = HashedTable(
             self.spark, self.folder, "titles", CALENDAR_HISTORY, "game_id", warehouse.buckets
         )
 

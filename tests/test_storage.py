@@ -10,10 +10,10 @@ from launchboard import schemas
 from launchboard.operators import catalog, ledger
 from launchboard.operators.groups import replacing
 from launchboard.sources.tables import read_table
+from launchboard.storage.merging import HashedTable
 from launchboard.storage.scratch import shared_folder, staged
-from launchboard.storage.tables import BucketedTable
 from tests.compare import assert_same_rows
-from tests.rows import data_files, day, snapshots, title, values
+from tests.rows import data_files, day, frame, run, snapshots, title, values
 
 COUNTS = schemas.struct_of(id=schemas.LONG, count=schemas.INT)
 
@@ -23,8 +23,8 @@ def counts(spark, ids: range, count: int):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> BucketedTable:
-    table = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=4)
+def table(spark, tmp_path) -> HashedTable:
+    table = HashedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=4)
     table.create(counts(spark, range(40), 0))
     return table
 
@@ -37,12 +37,12 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, table):
 
 
 def test_a_table_keeps_the_number_of_buckets_it_was_made_with(spark, tmp_path, table):
-    reopened = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=7)
+    reopened = HashedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=7)
     assert reopened.buckets == table.buckets
 
 
 def test_many_buckets_are_written_as_one_file_each(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=11)
+    table = HashedTable(spark, str(tmp_path), "counts", COUNTS, "id", buckets=11)
     table.create(counts(spark, range(900), 0).repartition(5))
     table.merge(counts(spark, range(800, 1000), 1), replacing("id"))
     assert (len(data_files(table.path)), table.read().count()) == (11, 1000)
@@ -73,9 +73,21 @@ def test_an_interrupted_merge_loses_no_rows(spark, tmp_path, table, monkeypatch)
     with pytest.raises(OSError):
         table.merge(counts(spark, range(20), 1), replacing("id"))
 
-    restarted = BucketedTable(spark, str(tmp_path), "counts", COUNTS, "id")
-    restarted.merge(counts(spark, range(20), 1), replacing("id"))
-    assert values(restarted.read(), "id", "count") == [(key, int(key < 20)) for key in range(40)]
+    restarted = HashedTable(spark, str(tmp_path), "counts", COUNTS, "id")
+    merged = [(key, int(key < 20)) for key in range(40)]
+    assert values(restarted.read(), "id", "count") == merged
+    restarted.merge(counts(spark, range(1), 1), replacing("id"))
+    assert values(spark.read.parquet(table.path), "id", "count") == merged
+
+
+def test_the_ledger_rewrites_only_the_days_that_a_run_leaves_and_enters(spark, warehouse):
+    stored = [run("idle", snapshot_date=day(-9)), run("moved", snapshot_date=day(-1))]
+    warehouse.import_ledger(frame(spark, "ingestion_runs", stored))
+    idle_files = data_files(f"{warehouse.ledger.path}/bucket={day(-9)}")
+    event = run("moved", snapshot_date=day(0), event_id=1)
+    warehouse.ledger.merge(frame(spark, "run_events", [event]), ledger.apply_events)
+    assert values(warehouse.runs(), "snapshot_date") == [day(-9), day(0)]
+    assert len(idle_files & data_files(warehouse.ledger.path)) == 1
 
 
 def test_the_latest_date_is_the_greatest_and_not_the_last_loaded(spark, warehouse):
