@@ -1,14 +1,17 @@
-"""Each kind of rule finds the violations planted for it."""
+"""Rules and audits find the faults planted for them, which are made up for the tests."""
+
+import json
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pytest
 
-from launchboard.operators import quality
+from launchboard.operators import profiling, quality
 from launchboard.operators.rules import GATE_RULES, MODEL_RULES, SOURCE_RULES
 from launchboard.plans.cross_check import sql_for
 from launchboard.plans.quality import data_test_failures
 from tests.compare import connect
-from tests.rows import values
+from tests.rows import frame, snapshots, title, values
 
 RULES = [
     *quality.rules_for(
@@ -74,3 +77,18 @@ def test_every_failed_data_test_has_its_values_listed(spark, data_dir):
         ]
     listed = values(data_test_failures(spark, data_dir), "relation", "rule", "column_name")
     assert set(listed) == {row[:3] for row in results if row[3] > 0}
+
+
+def test_the_cast_audit_finds_every_impossible_platform_date(spark):
+    texts = [
+        f"{year}-{month:02}-{day:02}"
+        for year in ("0000", "2023", "2024")
+        for month in range(14)
+        for day in range(33)
+    ]
+    lists = [json.dumps([{"released_at": text}]) for text in texts]
+    lists += ['[{"released\\u005fat": "escaped"}]', '[{"released_at" :\n7}]']
+    history = snapshots(spark, *(title(no, platforms_json=text) for no, text in enumerate(lists)))
+    real = {str(date(2023, 1, 1) + timedelta(days)) for days in range(731)}
+    found = profiling.cast_audit(history, frame(spark, "title_catalog", []))
+    assert set(values(found, "bad_value")) == {*texts, "escaped", "7"} - real
