@@ -5,7 +5,7 @@ from operator import add
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.measures import log_count, positive
@@ -47,7 +47,7 @@ def segment_titles(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardized(titles: DataFrame) -> tuple[DataFrame, int]:
-    def summary(name: str):
+    def summary(name: str) -> Column:
         return F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name))
 
     count, *summaries = titles.agg(F.count("*"), *map(summary, _FEATURES)).first()

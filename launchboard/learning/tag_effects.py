@@ -6,7 +6,7 @@ per pair of tags, which one aggregation gives, however many titles there are.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.measures import positive
@@ -77,7 +77,7 @@ def _solve_iteratively(matrix: DataFrame, targets: DataFrame) -> DataFrame:
     state = targets.toDF("tag", "residual").join(scales, "tag")
     state = state.withColumns({"effect": F.lit(0.0), "direction": residual / scale})
 
-    def total(rows: DataFrame, term) -> float:
+    def total(rows: DataFrame, term: Column) -> float:
         return rows.agg(F.sum(term)).first()[0]
 
     error = total(state, residual * residual / scale)

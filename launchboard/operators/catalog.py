@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchboard import schemas
@@ -69,16 +69,14 @@ def paged(
 def as_snapshot_rows(paged_titles: DataFrame, run_id: str) -> DataFrame:
     """Paged catalog titles as raw snapshot rows, like those that a fetch would have given."""
 
-    def nested(name: str, default: str | None):
+    def nested(name: str, default: str | None) -> Column:
         return canonical_json(F.to_variant_object(name), default)
 
     return paged_titles.withColumns(
         {
             "run_id": F.lit(run_id),
             "tba": F.coalesce("tba", F.lit(False)),
-            "updated_at": F.regexp_replace(
-                F.col("updated").cast("string"), r" ([\d:]+).*", "T$1"
-            ),
+            "updated_at": F.regexp_replace(F.col("updated").cast("string"), r" ([\d:]+).*", "T$1"),
             **{f"{name}_json": nested(name, "[]") for name in ("platforms", "genres", "stores")},
             "esrb_rating_json": nested("esrb_rating", None),
             "background_image_url": F.col("background_image"),

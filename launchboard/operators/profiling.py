@@ -11,10 +11,9 @@ from launchboard.functions.text import is_malformed_date, strict_timestamp
 _SNAPSHOT_COLUMNS = schemas.GAME_SNAPSHOTS.names
 PAYLOAD_COLUMNS = _SNAPSHOT_COLUMNS[_SNAPSHOT_COLUMNS.index("game_id") + 1 :]
 
-# A list is worth parsing only if it has a released_at that is not plainly fine, or an escape that
-# might spell that key. Leap days count as doubtful.
-_DAY_OF_EVERY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)(?<!02-29|02-30)|(?:0[13578]|1[02])-31"
-_DOUBTFUL_LIST = rf'"released_at"(?!: ?(?:null|""|"[12]\d{{3}}-(?:{_DAY_OF_EVERY_YEAR})"))|\\u'
+# A platform date that is not plainly fine. Leap days count as doubtful.
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)(?<!02-29|02-30)|(?:0[13578]|1[02])-31"
+_DOUBTFUL_DATE = rf'"released_at"(?!: ?(?:null|""|"[12]\d{{3}}-(?:{_DAY_OF_ANY_YEAR})"))'
 
 
 def column_fill(snapshots: DataFrame) -> DataFrame:
@@ -40,7 +39,9 @@ def cast_audit(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     is_bad_time = text.isNotNull() & strict_timestamp(text).isNull()
     is_bad_date = is_malformed_date(text)
     platform_dates = F.explode(PLATFORMS.elements()["released_at"])
-    doubtful = snapshots.where(F.col(PLATFORMS.column).rlike(_DOUBTFUL_LIST))
+    # Only lists with a doubtful date are parsed, and those where an escape might spell its key.
+    listed = F.col(PLATFORMS.column)
+    doubtful = snapshots.where(listed.rlike(_DOUBTFUL_DATE) | listed.contains("\\u"))
     return (
         rejected(snapshots, "updated_at", F.col("updated_at"), is_bad_time)
         .union(rejected(doubtful, "platform_released_at", platform_dates, is_bad_date))

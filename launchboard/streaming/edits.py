@@ -72,51 +72,39 @@ class ReleaseDateStream(StreamJob):
 class TrendingStream(StreamJob):
     """Keeps the titles that gained most interest in each seven-day window, one starting every day.
 
-    Spark's state holds a title's first and last edit of each day. Windows are put together from
-    those days, so an edit is counted once and not seven times, and a batch ranks only the windows
-    that it changed.
+    Any edit may come again at any time, so all have to be remembered. They are kept in a table by
+    week and not in the executors' state, and a batch ranks only the windows that it falls into.
     """
 
     name = "trending_titles"
     input_table = "title_updates"
-    is_stateful = True
 
-    _READING = struct_of(updated=TIMESTAMP, update_id=LONG, added=INT)
-    _DAYS = struct_of(game_id=LONG, day=DATE, first=_READING, last=_READING, updates=LONG)
+    _READINGS = struct_of(update_id=LONG, game_id=LONG, updated=TIMESTAMP, added=INT)
     _CHARTS = struct_of(window_start=DATE, place=INT, game_id=LONG, gain=LONG, updates=LONG)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.days = PeriodTable(self.spark, self.folder, "days", self._DAYS, "day", days=7)
+        self.readings = PeriodTable(
+            self.spark, self.folder, "readings", self._READINGS, "updated", days=7
+        )
         self.charts = PeriodTable(
             self.spark, self.folder, "charts", self._CHARTS, "window_start", days=364
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        reading = F.struct(*self._READING.names)
-        return (
-            stream.where(F.isnotnull("added"))
-            .select("game_id", *self._READING.names)
-            .dropDuplicates(["update_id"])
-            .groupBy("game_id", F.col("updated").cast("date").alias("day"))
-            .agg(
-                F.min(reading).alias("first"),
-                F.max(reading).alias("last"),
-                F.count("*").alias("updates"),
-            )
-        )
+        return stream.where(F.isnotnull("added")).select(*self._READINGS.names)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        changed_days = changes.agg(F.collect_set("day")).first()[0]
+        changed_days = changes.agg(F.collect_set(F.col("updated").cast("date"))).first()[0]
         if not changed_days:
             return
-        self.days.merge(changes, replacing("game_id", "day"))
+        self.readings.merge(changes, lambda stored, arrived: stored.unionByName(arrived).distinct())
 
         offsets = [timedelta(days) for days in range(TREND_DAYS)]
         starts = sorted({day - offset for day in changed_days for offset in offsets})
         needed = sorted({start + offset for start in starts for offset in offsets})
         is_changed = F.col("window_start").isin(starts)
-        charts = _charts(self.days.read_dates(needed)).where(is_changed)
+        charts = _charts(self.readings.read_dates(needed)).where(is_changed)
         windows = self.spark.range(1).select(F.explode(F.lit(starts)).alias("window_start"))
         self.charts.merge(windows, lambda stored, _: stored.where(~is_changed).unionByName(charts))
 
@@ -124,13 +112,21 @@ class TrendingStream(StreamJob):
         return self.charts.read()
 
 
-def _charts(days: DataFrame) -> DataFrame:
+def _charts(readings: DataFrame) -> DataFrame:
+    """The top gainers of every window. Edits are summed up per day before they enter seven."""
+    reading = F.struct("updated", "update_id", "added")
     starts = F.sequence(F.date_sub("day", TREND_DAYS - 1), "day")
     gain = F.max("last")["added"].cast("bigint") - F.min("first")["added"]
     gainers = (
-        days.withColumn("window_start", F.explode(starts))
+        readings.groupBy("game_id", F.col("updated").cast("date").alias("day"))
+        .agg(
+            F.min(reading).alias("first"),
+            F.max(reading).alias("last"),
+            F.count("*").alias("edits"),
+        )
+        .withColumn("window_start", F.explode(starts))
         .groupBy("window_start", "game_id")
-        .agg(gain.alias("gain"), F.sum("updates").alias("updates"))
+        .agg(gain.alias("gain"), F.sum("edits").alias("updates"))
         .where(F.col("gain") > 0)
     )
     order = [F.desc("gain"), "game_id"]
