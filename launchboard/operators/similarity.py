@@ -81,16 +81,19 @@ def _distinct_tag_sets(titles: DataFrame, copies: int) -> DataFrame:
     """
     common = F.lit(most_common(titles, "tags", _TAGS_ORDERED_BY_FREQUENCY)[::-1])
     rarest_first = F.concat(F.array_except("tags", common), F.array_intersect(common, "tags"))
-    # Each row is about to become dozens, which adaptive execution cannot foresee.
-    tasks = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = first_per_group(titles, ["is_candidate", "tags"], ["game_id"], copies, "copy")
     return checkpointed(
-        first_per_group(titles, ["is_candidate", "tags"], ["game_id"], copies, "copy")
-        .repartition(tasks, "game_id")
+        _on_all_tasks(first, "game_id")
         .withColumn("hashes", F.transform(rarest_first, lambda tag: F.xxhash64(tag)))
         .withColumn("size", F.size("tags"))
     )
 
 
+def _on_all_tasks(sets: DataFrame, key: str) -> DataFrame:
+    """Keep partitions from being merged for being small: each row is about to become dozens."""
+    return sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _shortlisted_pairs(
     sought: DataFrame, index: DataFrame, matches: int, max_expanded: int
 ) -> DataFrame:
@@ -106,7 +109,7 @@ def _shortlisted_pairs(
     )
     bar = F.coalesce("bar", F.lit(0.0))
     bounds = (
-        _subsets(sought.join(bars, "set_id", "left"), max_expanded)
+        _subsets(_on_all_tasks(sought, "set_id").join(bars, "set_id", "left"), max_expanded)
         .where(F.col("subset_size") / F.col("size") >= bar)
         .join(shortlists, "subset")
         .where(at_least >= bar)

@@ -1,2 +1 @@
--- The JSON columns agree as values; here their keys keep the order in which they were sent.
 SELECT * EXCLUDE (fault, bad_value) FROM shaped_results WHERE fault IS NULL

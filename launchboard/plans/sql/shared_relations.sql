@@ -221,10 +221,10 @@ shaped_results AS (
         try_cast(trunc(try_cast(result ->> '$.ratings_count' AS DOUBLE)) AS INT) AS ratings_count,
         try_cast(trunc(try_cast(result ->> '$.metacritic' AS DOUBLE)) AS INT) AS metacritic,
         try_cast(trunc(try_cast(result ->> '$.added' AS DOUBLE)) AS INT) AS added,
-        coalesce(result ->> '$.platforms', '[]') AS platforms_json,
-        coalesce(result ->> '$.genres', '[]') AS genres_json,
-        coalesce(result ->> '$.stores', '[]') AS stores_json,
-        result ->> '$.esrb_rating' AS esrb_rating_json,
+        coalesce(json_normalize(result ->> '$.platforms')::VARCHAR, '[]') AS platforms_json,
+        coalesce(json_normalize(result ->> '$.genres')::VARCHAR, '[]') AS genres_json,
+        coalesce(json_normalize(result ->> '$.stores')::VARCHAR, '[]') AS stores_json,
+        json_normalize(result ->> '$.esrb_rating')::VARCHAR AS esrb_rating_json,
         result ->> '$.background_image' AS background_image_url,
         CASE
             WHEN game_id IS NULL THEN 'id'

@@ -1,4 +1,3 @@
--- The JSON columns agree as values; here their keys keep the order in which they were sent.
 SELECT * FROM game_snapshots ANTI JOIN loaded_rows USING (snapshot_date)
 UNION ALL BY NAME
 SELECT * FROM loaded_rows

@@ -1,6 +1,5 @@
 """Comparing a DataFrame with what DuckDB computes from the same tables."""
 
-import json
 import math
 from pathlib import Path
 
@@ -31,7 +30,7 @@ def shared_rows(data_dir: str, select: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same columns, types and rows. Doubles may differ in the last digits, and JSON in spelling."""
+    """Same columns, types and rows. Doubles may differ in the last digits."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
@@ -41,25 +40,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual: list, expected: list, columns: list[str]) -> None:
     """The same rows in any order."""
-    actual, expected = _in_order(actual, columns), _in_order(expected, columns)
+    actual, expected = _in_order(actual), _in_order(expected)
     for left, right in zip(actual, expected, strict=False):
         assert all(map(_same_value, left, right)), f"{columns}\n{left}\n{right}"
     assert len(actual) == len(expected)
 
 
-def _in_order(rows: list, columns: list[str]) -> list[tuple]:
-    def canonical(name: str, value):
-        if not name.endswith("_json") or value is None:
-            return value
-        try:
-            return json.dumps(json.loads(value), sort_keys=True)
-        except ValueError:
-            return value
-
+def _in_order(rows: list) -> list[tuple]:
     def exact_values_first(row: tuple) -> list[str]:
         return [repr(value) for value in sorted(row, key=lambda value: isinstance(value, float))]
 
-    return sorted((tuple(map(canonical, columns, row)) for row in rows), key=exact_values_first)
+    return sorted(map(tuple, rows), key=exact_values_first)
 
 
 def _same_value(left, right) -> bool:
