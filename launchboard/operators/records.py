@@ -112,8 +112,8 @@ def malformed_records(responses: DataFrame) -> DataFrame:
 def key_conflicts(responses: DataFrame) -> DataFrame:
     """Titles that landed more than once for a date. Retries of a page are no conflict."""
     title = ("snapshot_date", "game_id")
-    ids = F.transform("results", lambda result: strict_integer(result["id"]))
-    is_first_on_page = F.array_position("ids", F.col("game_id")) == F.col("index") + 1
+    ids = F.sort_array(F.transform("results", lambda result: strict_integer(result["id"])))
+    is_first_on_page = ~F.equal_null("game_id", F.get("ids", F.col("index") - 1))
     return (
         page_outcomes(responses, result_type("id"))
         .withColumn("ids", ids)

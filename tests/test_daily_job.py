@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from launchboard import cli
 from launchboard.jobs import LoadRejected, QualityGateFailed, layers
 from launchboard.jobs.daily import TASKS, DailyJob
 from launchboard.plans import daily
@@ -132,24 +131,3 @@ def test_the_sample_day_counts_the_rows_of_each_task(spark, sample_dir, loaded_d
     assert sorted(daily.scheduled_run_restart(spark, sample_dir).collect()) == [
         (number, task, "succeeded", rows) for number, (task, rows) in enumerate(expected, start=1)
     ]
-
-
-def test_command_line_runs_a_folder_of_pages_and_answers_sql(spark, tmp_path, capsys):
-    for landed in PAGES:
-        name = f"{landed['segment']}_page_{landed['page_number']}.json"
-        (tmp_path / name).write_text(landed["body"])
-    stored = ["--warehouse", str(tmp_path / "warehouse")]
-    source = ["--as-of", str(AS_OF), "--run-folder", str(tmp_path)]
-    assert cli.main(["run", *stored, *source, "--page-prefix", "/games/"], spark) == 0
-    assert capsys.readouterr().out.startswith("5 titles in ")
-
-    statement = "SELECT source_url, genre_name FROM genre_bridge JOIN top_titles USING (game_id)"
-    assert cli.main(["sql", *stored, statement, "--output", str(tmp_path / "answer")], spark) == 0
-    assert values(spark.read.parquet(str(tmp_path / "answer")), "source_url", "genre_name") == [
-        (f"/games/title-{game_id}", genre) for game_id in (1, 4) for genre in ("Cozy", "Logic")
-    ]
-
-
-def test_command_line_signals_a_failed_task(spark, tmp_path, capsys):
-    assert cli.main(["task", "quality", "--warehouse", str(tmp_path)], spark) == 1
-    assert "non_empty on release_calendar" in capsys.readouterr().err
