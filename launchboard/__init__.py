@@ -3,4 +3,11 @@
 Dated snapshots of a paged catalog service become a release calendar, rankings and a briefing.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

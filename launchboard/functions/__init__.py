@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions; none runs Python per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,12 @@ def computed_once(value: Column) -> Column:
     push one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it.
+
+    Spark shares no subexpression with the lambdas of array functions, so a costly value that is
+    named inside one would be computed again for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

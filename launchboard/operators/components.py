@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
+EDGES = "node bigint, root bigint"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` but the least of its component, that least node as its ``root``.
@@ -31,24 +33,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _skip_to_grandparents(edges)
 
 
+def as_stars(links: np.ndarray) -> pa.RecordBatch:
+    """At most one edge per node that connect what the links do; ``links`` has a row per end."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, own = ends.reshape(2, -1), np.arange(len(nodes))
+    roots = own.copy()
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    is_leaf = roots != own
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
+
+
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Point every node at the least node that the edges of the same task connect it to."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-        ends, own = ends.reshape(2, -1), np.arange(len(nodes))
-        roots = own.copy()
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        is_leaf = roots != own
-        yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
-
-    return edges.mapInArrow(merge, "node bigint, root bigint")
+        if parts:
+            yield as_stars(np.concatenate(parts, axis=1))
+
+    return edges.mapInArrow(merge, EDGES)
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:

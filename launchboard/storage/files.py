@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it: without a scheme, it lies on ``fs.defaultFS``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path by which tasks reach the place that Spark calls ``path``."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -36,6 +36,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once and keep them as Parquet in the shared folder.
+
+    Spark then knows their true size before it plans a join. It broadcasts them if they are small,
+    without first shuffling the other side.
+    """
+    folder = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them as Parquet in the shared folder until the block ends.
