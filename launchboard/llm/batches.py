@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from launchboard.llm.columns import named
 
@@ -38,15 +38,19 @@ def with_computed(
     """
     new = StructType.fromDDL(added)
     carried = (rows if keep is None else rows.select(*map(named, keep))).drop(*new.names)
-    names = [*carried.columns, *new.names]
+    fields = [*carried.schema, *new]
+    # Columns go by number meanwhile, as ``mapInArrow`` takes a dot in a name for a nested field.
+    numbers = [f"_{number}" for number in range(len(fields))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             *others, values = batch.columns
-            yield pa.record_batch([*others, *compute(values)], names=names)
+            yield pa.record_batch([*others, *compute(values)], names=numbers)
 
-    given = rows.select(*map(named, carried.columns), source.alias(new.names[0]))
-    return given.mapInArrow(run, StructType([*carried.schema, *new]))
+    given = rows.select(*map(named, carried.columns), source)
+    result = StructType(list(map(StructField, numbers, (field.dataType for field in fields))))
+    computed = given.toDF(*numbers[: len(given.columns)]).mapInArrow(run, result)
+    return computed.toDF(*(field.name for field in fields))
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

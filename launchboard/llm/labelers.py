@@ -46,6 +46,7 @@ _CONTEXT_CHARACTERS = 40
 _CONTEXT_WORDS = 3
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGIT = re.compile("[0-9]")
+_ATTACHED_BEFORE = re.compile(rf"(?i)([\w/#][.-]?|\b({'|'.join(sorted(IMPERSONAL_CUES))}) )\Z")
 
 
 class Candidate(NamedTuple):
@@ -230,9 +231,12 @@ def by_cue(span: Candidate) -> int:
 
 
 def by_position(span: Candidate) -> int:
-    """Whether the span stands by itself. A capital that opens a sentence says nothing of a name."""
-    is_fragment = re.search(r"[\w/][.-]?\Z", span.before) or re.match(r"[.-]?[\w/]", span.after)
-    return _vote(span.kind != "name" or re.search(r"[\w,] \Z", span.before), is_fragment)
+    """Whether the span stands by itself: not within a longer token, nor as the number of a thing.
+
+    A capital that opens a sentence says nothing about a name.
+    """
+    is_attached = _ATTACHED_BEFORE.search(span.before) or re.match(r"[.-]?[\w/]", span.after)
+    return _vote(span.kind != "name" or re.search(r"[\w,] \Z", span.before), is_attached)
 
 
 LABELERS = (by_layout, by_validity, by_gazetteer, by_cue, by_position)

@@ -25,6 +25,18 @@ from launchboard.storage.scratch import checkpointed, scratch_path
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 
+# What ``exact_duplicates`` returns, restated for DuckDB by comparing the texts themselves.
+EXACT_DUPLICATES_SQL = """
+    SELECT
+        doc_id,
+        max(doc_id) OVER same_text AS keep_id,
+        count(*) OVER same_text AS group_size,
+        doc_id = max(doc_id) OVER same_text AS kept,
+        sha256(ifnull(text, '')) AS text_sha256
+    FROM documents
+    WINDOW same_text AS (PARTITION BY ifnull(text, ''))
+"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and place each record in the merged index.
