@@ -4,17 +4,26 @@ Unlike ``from_json``, a VARIANT cast turns only the offending element into null,
 object for a list of one, and can tell an absent key from an explicit null.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from launchboard.functions import ColumnOrName
+from launchboard.functions import ColumnOrName, let
+
+_END_MARK = secrets.token_hex(8)
 
 
 def read_json(text: ColumnOrName, data_type: str) -> Column:
     """Parse text as ``data_type``; null if it is no JSON or its top level has another shape."""
-    # The parser stops after the first value. Nesting the text turns trailing junk into an error.
-    nested = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(nested), "$[0].value", data_type)
+
+    def value_of(pair: Column) -> Column:
+        is_one_value = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_one_value, F.try_variant_get(pair, "$[0]", data_type))
+
+    # The parser ignores what follows the first value. So the text is put in a list before a mark
+    # that it cannot know, which comes second only if the text is one value and nothing else.
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), value_of)
 
 
 def canonical_json(value: Column, default: str | None = None) -> Column:
