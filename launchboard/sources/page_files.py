@@ -1,11 +1,10 @@
 """Recorded pages, one JSON file each: ``<snapshot date>/<run id>/<segment>_page_<n>.json``.
 
 Spark's file sources skip zero-byte files, which would make a broken page look like the end of its
-chain, and they hold the list of all files in one process. So executors list the folders level by
-level and read the files themselves, through Arrow's file systems.
+chain, and they hold the list of all files in one process. So executors list the dates and the runs,
+and read the pages by number through Arrow's file systems. A run's folder is never listed.
 """
 
-import os
 from collections.abc import Iterator
 from datetime import date
 
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from launchboard.functions.dates import SEGMENTS
 from launchboard.functions.text import strict_date
 from launchboard.operators.pages import HTTP_OK, PAGE_KEY
+from launchboard.storage.files import arrow_location
 
-_PAGE_FILE = rf"\A({'|'.join(SEGMENTS)})_page_([1-9]\d{{0,8}})\.json\z"
+_PAGES_PER_STRETCH = 64
 
 
 def read_page_files(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
@@ -40,15 +40,8 @@ def read_run_folder(spark: SparkSession, folder: str, as_of: date, run_id: str)
     return _read_runs(run, file_system)
 
 
-def resolve_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a URI or a path on a mounted file system."""
-    if ":" not in location.split("/")[0]:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _open_folder(spark: SparkSession, location: str) -> tuple[fs.FileSystem, DataFrame]:
-    file_system, path = resolve_location(location)
+    file_system, path = arrow_location(spark, location)
     if file_system.get_file_info(path).type != fs.FileType.Directory:
         raise FileNotFoundError(f"There is no folder of page files at {location}.")
     start = spark.range(1, numPartitions=1)
@@ -75,37 +68,59 @@ def _entries(folders: DataFrame, file_system: fs.FileSystem) -> DataFrame:
 
 
 def _read_runs(runs: DataFrame, file_system: fs.FileSystem) -> DataFrame:
+    """Each chain's pages up to its first missing one, and perhaps some of those after it."""
+
+    def is_file(path: str) -> bool:
+        return file_system.get_file_info(path).is_file
+
+    @F.pandas_udf("int")
+    def some_missing_page(prefixes: pd.Series) -> pd.Series:
+        def by_doubling(prefix: str) -> int:
+            page = 1
+            while is_file(f"{prefix}{page}.json"):
+                page *= 2
+            return page
+
+        return prefixes.map(by_doubling)
+
     @F.pandas_udf("binary")
     def content_of(paths: pd.Series) -> pd.Series:
-        def read(path: str) -> bytes:
+        def read(path: str) -> bytes | None:
+            if not is_file(path):
+                return None
             with file_system.open_input_stream(path) as stream:
                 return stream.read()
 
         return paths.map(read)
 
-    pages = _entries(_spread(runs), file_system).where(
-        F.col("is_file") & F.col("name").rlike(_PAGE_FILE)
+    first, gap = F.col("first_page"), F.col("gap")
+    stretches = (
+        _spread(runs.where(~F.col("is_file")))
+        .withColumn("segment", F.explode(F.lit(list(SEGMENTS))))
+        .withColumn("path", F.format_string("%s/%s_page_", "path", "segment"))
+        .withColumn("gap", some_missing_page.asNondeterministic()("path"))
+        .withColumn("first_page", F.explode(F.sequence(F.lit(1), gap, F.lit(_PAGES_PER_STRETCH))))
+        .where(first < gap)
     )
+    pages = F.sequence(first, F.least(first + _PAGES_PER_STRETCH, gap) - 1)
+    file = F.format_string("%s%d.json", "path", "page_number")
     return (
-        _spread(pages)
-        .withColumns(
-            {
-                "segment": F.regexp_extract("name", _PAGE_FILE, 1),
-                "page_number": F.regexp_extract("name", _PAGE_FILE, 2).cast("int"),
-            }
-        )
+        _spread(stretches, "first_page")
+        .withColumn("page_number", F.explode(pages))
+        .withColumn("content", content_of.asNondeterministic()(file))
+        .where(F.isnotnull("content"))
         .select(
             *PAGE_KEY,
             F.lit(1).alias("attempt"),
             F.lit(HTTP_OK).alias("http_status"),
-            F.try_validate_utf8(content_of("path")).alias("body"),
+            F.try_validate_utf8("content").alias("body"),
         )
     )
 
 
-def _spread(entries: DataFrame) -> DataFrame:
+def _spread(entries: DataFrame, *parts: str) -> DataFrame:
     """Deal entries out to all cores. Each stands for far more work than its few bytes suggest."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path", *parts)
 
 
 def _percent_decoded(name: str) -> Column:

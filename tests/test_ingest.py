@@ -6,8 +6,21 @@ import pytest
 
 from launchboard.jobs import LoadRejected, ingest
 from launchboard.operators import loads, pages, records
+from launchboard.plans.registry import named_queries
 from launchboard.sources.page_files import read_page_files
-from tests.rows import AS_OF, data_files, day, page, responses, result, snapshots, title, values
+from tests.rows import (
+    AS_OF,
+    data_files,
+    day,
+    genres,
+    page,
+    responses,
+    result,
+    snapshots,
+    title,
+    values,
+    write_tables,
+)
 
 
 def test_chains_stop_for_four_reasons(spark):
@@ -128,3 +141,31 @@ def test_a_zero_byte_file_fails_its_folder_and_a_missing_one_does_not(spark, tmp
 def test_a_missing_folder_of_page_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_page_files(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_long_chain_of_page_files_is_read_by_many_tasks_up_to_its_gap(spark, tmp_path):
+    folder = tmp_path / str(AS_OF) / "run"
+    folder.mkdir(parents=True)
+    for number in (*range(1, 701), 5000):
+        (folder / f"recent_page_{number}.json").write_text("{}")
+    read = read_page_files(spark, str(tmp_path)).selectExpr("page_number", "spark_partition_id()")
+    numbers, tasks = zip(*read.collect(), strict=True)
+    assert sorted(numbers) == list(range(1, 701)) and len(set(tasks)) > 1
+
+
+def test_json_with_anything_but_white_space_after_it_is_unreadable(spark, tmp_path):
+    endings = [" \n", "}]x", ',"x":1', '},{"y":1', "]", ",{}", ',"x"]', " 1"]
+    sound = page("", 1, [result(1)])["body"]
+    tables = write_tables(
+        tmp_path,
+        api_pages=[page(str(no), 1, [], body=sound + end) for no, end in enumerate(endings)],
+        game_snapshots=[title(no, genres_json=genres("A") + end) for no, end in enumerate(endings)],
+    )
+
+    def answer(query: str, column: str) -> list:
+        return values(named_queries()[query](spark, tables), column)
+
+    assert answer("page_chain", "stop_reason") == ["failed"] * 7 + ["last"]
+    assert answer("ingest_snapshot", "failure") == [None] + ["fetch"] * 7
+    assert answer("stream_fetch_health", "bad_bodies") == [7]
+    assert answer("genre_bridge", "game_id") == [0]
