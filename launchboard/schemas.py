@@ -80,6 +80,15 @@ TITLE_CATALOG = struct_of(
 
 TITLE_UPDATES = struct_of(struct_of(update_id=LONG, received_at=TIMESTAMP), TITLE_CATALOG)
 
+FETCH_ATTEMPTS = struct_of(
+    struct_of(snapshot_date=DATE, run_id=STRING, segment=STRING, first_date=DATE, last_date=DATE),
+    struct_of(page_number=INT, attempt=INT, fetched_at=TIMESTAMP, waited_seconds=DOUBLE),
+    http_status=INT,
+    cause=STRING,
+    result_count=INT,
+    outcome=STRING,
+)
+
 INPUT_TABLES = {
     "game_snapshots": GAME_SNAPSHOTS,
     "ingestion_runs": INGESTION_RUNS,

@@ -52,10 +52,29 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a UTF-8 file, in place of any earlier content."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, True)) as stream:
+    """Write a UTF-8 file, in place of any earlier content. No reader ever sees a part of it."""
+    folder, _, name = path.rpartition("/")
+    file_system, draft = _locate(spark, unused_path(folder, f".{name}"))
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode("utf-8"))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, draft, hadoop.Path(path), options)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}.")
 
 
 def unused_path(parent: str, purpose: str) -> str:

@@ -1,13 +1,12 @@
 """Stored tables that take in changes, by rewriting only the buckets that the changes touch.
 
-Replacing Parquet folders is not atomic, and the old rows of a bucket exist nowhere else. So a merge
-first writes the new buckets to a staging folder and notes that down. If the application stops while
-they are being put in place, readers follow the note and the next merge finishes the work.
+A merge writes the new buckets once, to a staging folder, notes that down and renames them into
+place. If the application stops among the renames, readers follow the note and the next merge
+finishes the work. The buckets that were replaced are kept under ``<table>.work/retired``.
 """
 
-import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,34 +31,58 @@ class BucketedTable(PartitionedTable, ABC):
     def bucket(self) -> Column:
         """The bucket of a row."""
 
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The names of the buckets that some rows belong to."""
+        return rows.agg(F.collect_set(self.bucket().cast("string"))).first()[0]
+
+    def stored_buckets(self) -> set[str]:
+        """The names of the buckets that have a folder."""
+        folders = filter(None, (self.path, self._pending()))
+        return {value for folder in folders for value in self._partition_values(folder)}
+
     def read(self) -> DataFrame:
-        if pending := self._pending():
-            staged, touched = pending
-            untouched = set(self._partition_values(self.path)).difference(touched)
-            return self._read_partitions(untouched).union(self._scan([staged]))
-        return super().read()
+        return self.read_buckets(self.stored_buckets()) if self._pending() else super().read()
+
+    def read_buckets(self, buckets: Iterable[str]) -> DataFrame:
+        """The rows of some buckets, without listing the files of any other."""
+        buckets, staged = set(buckets), self._pending()
+        waiting = buckets.intersection(self._partition_values(staged) if staged else ())
+        rows = self._read_partitions(buckets - waiting)
+        if not waiting:
+            return rows
+        return rows.union(self._scan([self._partition_path(value, staged) for value in waiting]))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        moves_rows: bool = True,
     ) -> None:
         """Replace the touched buckets with ``combine(their rows, changes)``.
 
-        ``changes`` is read more than once, so it should be cheap to read.
+        ``changes`` is read more than once, so it should be cheap to read. A caller who knows that
+        no change takes a row out of its bucket spares the search for such rows by ``moves_rows``.
         """
         self._publish_pending()
         if not self._partition_values(self.path):
             self.create(combine(self._scan([]), changes))
             return
-        buckets = F.collect_set(self.bucket().cast("string"))
-        touched = self._affected_rows(changes).agg(buckets).first()[0]
+        touched = self.buckets_of(self._affected_rows(changes) if moves_rows else changes)
         if not touched:
             return
         with files.staging_folder(self.spark, self._work_folder) as staged:
             combined = combine(self._read_partitions(touched), changes)
             self._writer(self._gathered(combined), "error").parquet(staged)
-            self._note_pending(json.dumps([staged, touched]))
+            for emptied in set(touched).difference(self._partition_values(staged)):
+                files.make_folder(self.spark, self._partition_path(emptied, staged))
+            self._note_pending(staged)
             self._publish_pending()
 
+    def retire(self, folder: str) -> None:
+        """Put aside a folder of this table whose rows now lie elsewhere. Nothing deletes it."""
+        name = folder.rpartition("/")[2]
+        files.move(self.spark, folder, files.unused_path(f"{self._work_folder}/retired", name))
+
     @property
     def _work_folder(self) -> str:
         return f"{self.path}.work"
@@ -75,18 +98,19 @@ class BucketedTable(PartitionedTable, ABC):
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(self.partition_column, self.bucket())
 
-    def _pending(self) -> list | None:
-        return json.loads(files.read_text(self.spark, f"{self._work_folder}/pending") or "null")
+    def _pending(self) -> str:
+        """The staging folder whose buckets are being put in place; empty if there is none."""
+        return files.read_text(self.spark, f"{self._work_folder}/pending")
 
-    def _note_pending(self, note: str) -> None:
-        files.write_text(self.spark, f"{self._work_folder}/pending", note)
+    def _note_pending(self, staged: str) -> None:
+        files.write_text(self.spark, f"{self._work_folder}/pending", staged)
 
     def _publish_pending(self) -> None:
-        if pending := self._pending():
-            staged, touched = pending
-            self._writer(self._scan([staged]), "overwrite").parquet(self.path)
-            for emptied in set(touched).difference(self._partition_values(staged)):
-                self._write_empty_partition(emptied)
+        if staged := self._pending():
+            for value in self._partition_values(staged):
+                if files.exists(self.spark, current := self._partition_path(value)):
+                    self.retire(current)
+                files.move(self.spark, self._partition_path(value, staged), current)
             self._note_pending("")
 
 
@@ -156,7 +180,7 @@ class PeriodTable(BucketedTable):
     def read_dates(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days, read from their periods only."""
         periods = {str(day - timedelta((day - _EPOCH).days % self._days)) for day in days}
-        return self._read_partitions(periods).where(F.col(self._time).cast("date").isin(*days))
+        return self.read_buckets(periods).where(F.col(self._time).cast("date").isin(*days))
 
     def _affected_rows(self, changes: DataFrame) -> DataFrame:
         if self._moving_key is None:

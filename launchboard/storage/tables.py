@@ -62,8 +62,8 @@ class PartitionedTable(StoredTable):
         writer = self._laid_out(rows).write.partitionBy(self.partition_column, *self.inner_columns)
         return writer.mode(mode).option("partitionOverwriteMode", "dynamic")
 
-    def _partition_path(self, value: object) -> str:
-        return f"{self.path}/{self.partition_column}={value}"
+    def _partition_path(self, value: object, folder: str | None = None) -> str:
+        return f"{folder or self.path}/{self.partition_column}={value}"
 
     def _partition_values(self, folder: str) -> list[str]:
         prefix = f"{self.partition_column}="
@@ -74,10 +74,6 @@ class PartitionedTable(StoredTable):
         stored = set(values).intersection(self._partition_values(self.path))
         return self._scan([self._partition_path(value) for value in stored], basePath=self.path)
 
-    def _write_empty_partition(self, value: object) -> None:
-        nothing = self._scan([]).drop(self.partition_column, *self.inner_columns)
-        nothing.write.mode("overwrite").parquet(self._partition_path(value))
-
 
 class DatedTable(PartitionedTable):
     """A table with one folder per snapshot date, so that a date can be replaced alone."""
@@ -114,8 +110,6 @@ class SlicedTable(PartitionedTable):
         """All slices of some dates."""
         return self._read_partitions(map(str, days))
 
-    def replace_slices(self, rows: DataFrame, emptied: Iterable[tuple[date, int]] = ()) -> None:
-        """Replace the slices that occur in ``rows``, and leave no rows in those ``emptied``."""
-        for day, batch in emptied:
-            self._write_empty_partition(f"{day}/batch={batch}")
+    def replace_slices(self, rows: DataFrame) -> None:
+        """Replace the slices that occur in ``rows``."""
         self._writer(rows, "overwrite").parquet(self.path)

@@ -1,5 +1,8 @@
 """The tables that the jobs share, under one root folder."""
 
+from copy import copy
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +34,28 @@ class Warehouse:
             days=1,
             moving_key="run_id",
         )
+        self.fetch_attempts = PeriodTable(
+            spark, raw, "fetch_attempts", schemas.FETCH_ATTEMPTS, time="snapshot_date", days=1
+        )
         self.catalog = HashedTable(
             spark, raw, "title_catalog", schemas.STORED_CATALOG, "game_id", buckets
         )
 
         marts = f"{root}/marts"
-        self.calendar = Table(spark, marts, "release_calendar", schemas.RELEASE_CALENDAR)
-        self.top_titles = Table(spark, marts, "top_titles", schemas.TOP_TITLES)
+        self._keep_marts_in(marts)
         self.title_versions = Table(spark, marts, "title_versions", schemas.TITLE_VERSIONS)
         self.calendar_history = DatedTable(
             spark, marts, "calendar_history", schemas.CALENDAR_HISTORY
         )
 
+    def as_of(self, day: date) -> "Warehouse":
+        """The warehouse with the marts of a date. Those of the greatest are the current marts."""
+        if day >= max(self.history.dates(), default=day):
+            return self
+        earlier = copy(self)
+        earlier._keep_marts_in(f"{self.root}/marts/as_of/{day}")
+        return earlier
+
     def runs(self) -> DataFrame:
         """The current state of every run in the ledger."""
         return self.ledger.read().select(*schemas.INGESTION_RUNS.names)
@@ -60,3 +73,7 @@ class Warehouse:
         self.catalog.create(
             catalog.withColumns({"update_id": F.lit(None), "action": F.lit("kept")})
         )
+
+    def _keep_marts_in(self, folder: str) -> None:
+        self.calendar = Table(self.spark, folder, "release_calendar", schemas.RELEASE_CALENDAR)
+        self.top_titles = Table(self.spark, folder, "top_titles", schemas.TOP_TITLES)

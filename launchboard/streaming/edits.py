@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from launchboard.functions.dates import move_kind
 from launchboard.functions.text import strict_date
-from launchboard.operators.groups import first_per_group, greatest_per_key, join_hot_keys, replacing
+from launchboard.operators.groups import first_per_group, greatest_per_key, join_hot_keys
 from launchboard.operators.ordering import with_previous
-from launchboard.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct_of
+from launchboard.schemas import BOOLEAN, DATE, INT, LONG, TIMESTAMP, struct_of
 from launchboard.storage.merging import PeriodTable
 from launchboard.storage.scratch import checkpointed
 from launchboard.storage.warehouse import Warehouse
@@ -18,93 +18,146 @@ from launchboard.streaming.job import StreamJob
 TREND_DAYS = 7
 TRENDING_TITLES = 10
 
+_EDIT_ORDER = ("updated", "update_id")
+
 
 class ReleaseDateStream(StreamJob):
     """Reports the edits that changed a title's release date, in the order they were made.
 
     A late edit takes its place between two others and changes what the later one means. So every
-    edit's date is stored, and the titles that a batch touches are compared anew. Only the weeks
-    with a new edit or a changed comparison are rewritten.
+    edit is stored with the date that held before it, and a batch is compared with its neighbours
+    only: the stored edits among its own, and the one after them. That one also tells the date
+    before the batch, as does the title's latest edit if there is none. No earlier week is read.
     """
 
     name = "release_date_changes"
     input_table = "title_updates"
 
-    _EDIT = ("update_id", "game_id", "updated", "new_released")
-    _SCHEMA = struct_of(
-        update_id=LONG,
-        game_id=LONG,
-        updated=TIMESTAMP,
-        old_released=DATE,
-        new_released=DATE,
-        kind=STRING,
-    )
+    _EDIT = struct_of(update_id=LONG, game_id=LONG, updated=TIMESTAMP, new_released=DATE)
+    _COMPARED = struct_of(_EDIT, is_first=BOOLEAN, old_released=DATE)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.edits = PeriodTable(self.spark, self.folder, "edits", self._SCHEMA, "updated", days=7)
+        key = ["game_id", *_EDIT_ORDER]
+        self.edits = self.table_by_period("edits", self._COMPARED, key, "updated", days=7)
+        self.latest = self.table_by_title("latest_edits", self._EDIT)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("new_released", strict_date("released")).select(*self._EDIT)
+        return stream.withColumn("new_released", strict_date("released")).select(*self._EDIT.names)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        titles = changes.select("game_id").distinct()
-        known = join_hot_keys(self.edits.read(), titles, ["game_id"], "left_semi")
-        comparison = F.struct("old_released", "kind")
-        copies = known.select(*self._EDIT, comparison.alias("stored")).unionByName(
-            changes, allowMissingColumns=True
+        weeks = self.edits.folded.buckets_of(changes)
+        if not weeks:
+            return
+        latest = self.latest.read(
+            batch_id, self.latest.folded.buckets_of(changes), changes.select("game_id")
+        )
+        self.edits.put(self._compared(changes, latest, min(weeks), batch_id), batch_id)
+        self.latest.put(greatest_per_key(latest.union(changes), ["game_id"], _EDIT_ORDER), batch_id)
+
+    def result(self) -> DataFrame:
+        kind = F.when(~F.col("is_first"), move_kind("old_released", "new_released"))
+        return (
+            self.edits.read()
+            .select("update_id", "game_id", "updated", "old_released", "new_released", "is_first")
+            .withColumn("kind", kind)
+            .where(F.isnotnull("kind"))
+            .drop("is_first")
+        )
+
+    def _compared(
+        self, changes: DataFrame, latest: DataFrame, first_week: str, batch_id: int
+    ) -> DataFrame:
+        """The edits that are new, or whose predecessor is."""
+        comparison = F.struct("is_first", "old_released")
+        neighbours = checkpointed(self._neighbours(changes, first_week, batch_id)).select(
+            *self._EDIT.names, comparison.alias("stored")
+        )
+        after_latest = F.struct(F.lit(False), "new_released").alias("stored")
+        openings = (
+            neighbours.select("game_id", "stored", F.lit(False).alias("is_fallback"), *_EDIT_ORDER)
+            .union(latest.select("game_id", after_latest, F.lit(True), *_EDIT_ORDER))
+            .groupBy("game_id")
+            .agg(F.min_by("stored", F.struct("is_fallback", *_EDIT_ORDER)).alias("opening"))
         )
         # Of an edit that came again, the stored copy is kept.
+        copies = neighbours.unionByName(changes, allowMissingColumns=True)
         edits = greatest_per_key(copies, ["update_id"], ["stored"])
-        old = F.col("previous.new_released")
-        kind = F.when(F.isnotnull("previous"), move_kind(old, "new_released"))
-        new_or_altered = (
-            with_previous(edits, ["game_id"], ["updated", "update_id"], ["new_released"])
-            .withColumns({"old_released": old, "kind": kind})
+        in_order = with_previous(edits, ["game_id"], _EDIT_ORDER, ["new_released"])
+        opens, previous = F.isnull("previous"), F.col("previous.new_released")
+        before = F.when(opens, F.col("opening.old_released")).otherwise(previous)
+        return (
+            join_hot_keys(in_order, openings, ["game_id"], "left")
+            .withColumn("is_first", opens & F.coalesce("opening.is_first", F.lit(True)))
+            .withColumn("old_released", before)
             .where(~F.equal_null("stored", comparison))
         )
-        self.edits.merge(checkpointed(new_or_altered.to(self._SCHEMA)), replacing("update_id"))
 
-    def result(self) -> DataFrame:
-        return self.edits.read().where(F.isnotnull("kind"))
+    def _neighbours(self, changes: DataFrame, first_week: str, batch_id: int) -> DataFrame:
+        """Per title, the stored edits from the batch's first to its last, and the next one."""
+        place = F.struct(*_EDIT_ORDER)
+        ends = F.min(place).alias("low"), F.max(place).alias("high")
+        reach = changes.groupBy("game_id").agg(*ends)
+        weeks = [week for week in self.edits.folded.stored_buckets() if week >= first_week]
+        stored = self.edits.read(batch_id, weeks, changes.select("game_id"))
+        recent = stored.where(F.col("updated") >= F.lit(first_week).cast("timestamp_ntz"))
+        return (
+            join_hot_keys(recent, reach, ["game_id"])
+            .where(place >= F.col("low"))
+            .groupBy("game_id", F.when(place <= F.col("high"), F.col("update_id")))
+            .agg(F.min_by(F.struct(*stored.columns), place).alias("edit"))
+            .select("edit.*")
+        )
 
 
 class TrendingStream(StreamJob):
     """Keeps the titles that gained most interest in each seven-day window, one starting every day.
 
-    Any edit may come again at any time, so all have to be remembered. They are kept in a table by
-    week and not in the executors' state, and a batch ranks only the windows that it falls into.
+    Any edit may come again at any time, so all ids have to be remembered. They are kept in a table
+    and not in the executors' state. Unseen edits update one summary per title and day, and the
+    windows that they fall into are ranked from those summaries.
     """
 
     name = "trending_titles"
     input_table = "title_updates"
 
-    _READINGS = struct_of(update_id=LONG, game_id=LONG, updated=TIMESTAMP, added=INT)
+    _READING = struct_of(updated=TIMESTAMP, update_id=LONG, added=INT)
+    _SEEN = struct_of(day=DATE, update_id=LONG)
+    _DAYS = struct_of(day=DATE, game_id=LONG, first=_READING, last=_READING, edits=LONG)
     _CHARTS = struct_of(window_start=DATE, place=INT, game_id=LONG, gain=LONG, updates=LONG)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.readings = PeriodTable(
-            self.spark, self.folder, "readings", self._READINGS, "updated", days=7
-        )
+        self.seen = self.table_by_period("seen", self._SEEN, self._SEEN.names, "day")
+        self.days = self.table_by_period("days", self._DAYS, ["day", "game_id"], "day")
         self.charts = PeriodTable(
             self.spark, self.folder, "charts", self._CHARTS, "window_start", days=364
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("added")).select(*self._READINGS.names)
+        day = F.col("updated").cast("date").alias("day")
+        return stream.where(F.isnotnull("added")).select(day, "game_id", *self._READING.names)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        changed_days = changes.agg(F.collect_set(F.col("updated").cast("date"))).first()[0]
+        changed_days = changes.agg(F.collect_set("day")).first()[0]
         if not changed_days:
             return
-        self.readings.merge(changes, lambda stored, arrived: stored.unionByName(arrived).distinct())
+        buckets = [str(day) for day in changed_days]
+        seen = self.seen.read(batch_id, buckets, changes.select(*self._SEEN.names))
+        unseen = checkpointed(changes.distinct().join(seen, self._SEEN.names, "left_anti"))
+        reading = F.struct(*self._READING.names)
+        summaries = self.days.read(batch_id, buckets, unseen.select("day", "game_id")).union(
+            unseen.select("day", "game_id", reading, reading, F.lit(1))
+        )
+        self.seen.put(unseen, batch_id)
+        self.days.put(_summed_up(summaries, "day"), batch_id)
 
         offsets = [timedelta(days) for days in range(TREND_DAYS)]
         starts = sorted({day - offset for day in changed_days for offset in offsets})
         needed = sorted({start + offset for start in starts for offset in offsets})
         is_changed = F.col("window_start").isin(starts)
-        charts = _charts(self.readings.read_dates(needed)).where(is_changed)
+        days = self.days.read(buckets=map(str, needed)).where(F.col("day").isin(needed))
+        charts = _charts(days).where(is_changed)
         windows = self.spark.range(1).select(F.explode(F.lit(starts)).alias("window_start"))
         self.charts.merge(windows, lambda stored, _: stored.where(~is_changed).unionByName(charts))
 
@@ -112,21 +165,19 @@ class TrendingStream(StreamJob):
         return self.charts.read()
 
 
-def _charts(readings: DataFrame) -> DataFrame:
-    """The top gainers of every window. Edits are summed up per day before they enter seven."""
-    reading = F.struct("updated", "update_id", "added")
+def _summed_up(summaries: DataFrame, period: str) -> DataFrame:
+    return summaries.groupBy(period, "game_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("edits").alias("edits")
+    )
+
+
+def _charts(days: DataFrame) -> DataFrame:
+    """The top gainers of every window that the daily summaries fall into."""
     starts = F.sequence(F.date_sub("day", TREND_DAYS - 1), "day")
-    gain = F.max("last")["added"].cast("bigint") - F.min("first")["added"]
+    gain = F.col("last.added").cast("bigint") - F.col("first.added")
     gainers = (
-        readings.groupBy("game_id", F.col("updated").cast("date").alias("day"))
-        .agg(
-            F.min(reading).alias("first"),
-            F.max(reading).alias("last"),
-            F.count("*").alias("edits"),
-        )
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("window_start", "game_id")
-        .agg(gain.alias("gain"), F.sum("edits").alias("updates"))
+        _summed_up(days.withColumn("window_start", F.explode(starts)), "window_start")
+        .select("window_start", "game_id", gain.alias("gain"), F.col("edits").alias("updates"))
         .where(F.col("gain") > 0)
     )
     order = [F.desc("gain"), "game_id"]

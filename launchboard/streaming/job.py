@@ -1,10 +1,15 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from launchboard.schemas import LONG, struct_of
+from launchboard.storage.logged import BATCHES_PER_FOLD, LoggedTable
+from launchboard.storage.merging import HashedTable, PeriodTable
 from launchboard.storage.scratch import staged
 from launchboard.storage.warehouse import Warehouse
 
@@ -15,12 +20,27 @@ class StreamJob(ABC):
     name: str
     input_table: str
     is_stateful = False
+    fold_every = BATCHES_PER_FOLD
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.folder = f"{warehouse.root}/streams/{self.name}"
 
+    def table_by_title(self, name: str, schema: StructType) -> LoggedTable:
+        """A table of this job with one row per title."""
+        stored, buckets = struct_of(schema, batch=LONG), self.warehouse.buckets
+        folded = HashedTable(self.spark, self.folder, name, stored, "game_id", buckets)
+        return LoggedTable(folded, ["game_id"], self.fold_every)
+
+    def table_by_period(
+        self, name: str, schema: StructType, key: Sequence[str], time: str, days: int = 1
+    ) -> LoggedTable:
+        """A table of this job with one row per ``key``, of which ``time`` is a part."""
+        stored = struct_of(schema, batch=LONG)
+        folded = PeriodTable(self.spark, self.folder, name, stored, time, days)
+        return LoggedTable(folded, key, self.fold_every)
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregation gives the groups that a batch changed."""
         return stream

@@ -1,59 +1,68 @@
 """Streams that keep snapshots and the calendar current."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.operators import loads
-from launchboard.operators.groups import greatest_per_key
+from launchboard.operators.groups import greatest_per_key, join_hot_keys
 from launchboard.operators.history import calendar_history
 from launchboard.operators.models import TITLE_KEY, latest_date
-from launchboard.operators.pages import PAGE_KEY
-from launchboard.schemas import CALENDAR_HISTORY, GAME_SNAPSHOTS, LONG, MEASURES, struct_of
-from launchboard.storage.merging import HashedTable
+from launchboard.operators.pages import PAGE_KEY, RUN_KEY
+from launchboard.schemas import BOOLEAN, CALENDAR_HISTORY, GAME_SNAPSHOTS, LONG, MEASURES, struct_of
 from launchboard.storage.scratch import checkpointed
 from launchboard.storage.tables import SlicedTable
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.job import StreamJob
 
-_SLICE = ("snapshot_date", "batch")
-
 
 class SnapshotIngestStream(StreamJob):
     """Loads pages as they land, and after each batch holds what the batch load would make of them.
 
     One late page can complete a chain, or fail a run that looked sound and any other run that lists
-    the same title. So each date that a batch touches is settled anew, from page numbers and ids
-    alone. A page is parsed only once, and its rows stay in the slice of the batch that brought it,
-    which is rewritten only if the verdict on one of its pages changes.
+    the same title. So the runs that a batch touches and those that clash with them are settled
+    anew, from page numbers and ids alone. A page is parsed only once, and a batch writes only the
+    rows that it brings in or withdraws.
     """
 
     name = "snapshot_ingest"
     input_table = "api_pages"
 
+    _ROW_KEY = (*RUN_KEY, "game_id")
+    _ROWS = struct_of(GAME_SNAPSHOTS, landed_in=LONG, is_withdrawn=BOOLEAN)
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.candidates = SlicedTable(
             self.spark, self.folder, "candidates", struct_of(loads.CANDIDATES, batch=LONG)
         )
-        self.snapshots = SlicedTable(
-            self.spark, self.folder, "game_snapshots", struct_of(GAME_SNAPSHOTS, batch=LONG)
+        self.snapshots = self.table_by_period(
+            "game_snapshots", self._ROWS, self._ROW_KEY, "snapshot_date"
         )
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         days = changes.agg(F.collect_set("snapshot_date")).first()[0]
         arrived = loads.candidate_rows(changes).withColumn("batch", F.lit(batch_id))
         self.candidates.replace_slices(arrived)
-        _, accepted = loads.settle_runs(_best_copies(self.candidates.read_dates(days)))
-
-        outdated = _outdated_slices(self.snapshots.read_dates(days), accepted)
-        is_outdated = F.concat_ws("/", *_SLICE).isin([f"{day}/{batch}" for day, batch in outdated])
-        emptied = [key for key, rows in outdated.items() if rows == 0]
-        self.snapshots.replace_slices(accepted.where(is_outdated), emptied)
+        candidates = self.candidates.read_dates(days)
+
+        touched = candidates.where(F.col("batch") == batch_id).select(*RUN_KEY).distinct()
+        unsettled = _with_clashing(touched, candidates)
+        # A run that clashes with a touched one may be failed by a third, which must be seen too.
+        involved = _of_runs(candidates, _with_clashing(unsettled, candidates))
+        accepted = _of_runs(loads.settle_runs(_best_copies(involved))[1], unsettled)
+        accepted = accepted.withColumnRenamed("batch", "landed_in")
+
+        held = self.snapshots.read(batch_id, map(str, days), unsettled).where("NOT is_withdrawn")
+        brought_in = accepted.join(held, [*PAGE_KEY, "landed_in", "game_id"], "left_anti")
+        withdrawn = held.join(accepted, list(self._ROW_KEY), "left_anti")
+        altered = brought_in.withColumn("is_withdrawn", F.lit(False)).unionByName(
+            withdrawn.select(*self._ROW_KEY, F.lit(True).alias("is_withdrawn")),
+            allowMissingColumns=True,
+        )
+        self.snapshots.put(altered, batch_id)
 
     def result(self) -> DataFrame:
-        return self.snapshots.read().drop("batch")
+        return self.snapshots.read().where("NOT is_withdrawn").select(*GAME_SNAPSHOTS.names)
 
 
 class CalendarStream(StreamJob):
@@ -64,22 +73,23 @@ class CalendarStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.titles = HashedTable(
-            self.spark, self.folder, "titles", CALENDAR_HISTORY, "game_id", warehouse.buckets
-        )
+        self.titles = self.table_by_title("titles", CALENDAR_HISTORY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         lists = ("platforms_json", "genres_json")
         return stream.select(*TITLE_KEY, "name", "released", *MEASURES, *lists)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            return greatest_per_key(rows, ["game_id"], ["snapshot_date"])
-
-        # A batch is reduced first, so that lists are parsed only for rows that may win.
-        self.titles.merge(
-            changes, lambda stored, rows: newest(stored.unionByName(calendar_history(newest(rows))))
+        known = self.titles.read(
+            batch_id, self.titles.folded.buckets_of(changes), changes.select("game_id")
         )
+        # A batch is reduced first, so that lists are parsed only for rows that win.
+        newer = (
+            greatest_per_key(changes, ["game_id"], ["snapshot_date"])
+            .join(known.select("game_id", F.col("snapshot_date").alias("known")), "game_id", "left")
+            .where(F.isnull("known") | (F.col("snapshot_date") > F.col("known")))
+        )
+        self.titles.put(calendar_history(newer), batch_id)
 
     def result(self) -> DataFrame:
         """Every title ever seen; ``is_current`` if it is in the newest snapshot."""
@@ -87,6 +97,18 @@ class CalendarStream(StreamJob):
         return titles.withColumn("is_current", F.col("snapshot_date") == latest_date(titles))
 
 
+def _of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return join_hot_keys(rows, runs, RUN_KEY, "left_semi")
+
+
+def _with_clashing(runs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The runs, and those that list one of their titles for the same date."""
+    listings = candidates.where(F.isnotnull("game_id")).select(*RUN_KEY, "game_id")
+    titles = _of_runs(listings, runs).select(*TITLE_KEY).distinct()
+    clashing = join_hot_keys(listings, titles, TITLE_KEY, "left_semi").select(*RUN_KEY)
+    return checkpointed(runs.union(clashing).distinct())
+
+
 def _best_copies(candidates: DataFrame) -> DataFrame:
     """Each page from one batch: that with its first usable attempt, else one in which it landed."""
     preference = F.struct(F.isnull("attempt"), "attempt", F.col("outcome") == "missing", "batch")
@@ -96,21 +118,3 @@ def _best_copies(candidates: DataFrame) -> DataFrame:
         .agg(F.min_by("batch", preference).alias("batch"))
     )
     return candidates.join(checkpointed(chosen), [*PAGE_KEY, "batch"], "left_semi")
-
-
-def _outdated_slices(stored: DataFrame, accepted: DataFrame) -> dict[tuple[date, int], int]:
-    """The slices whose stored pages are not the accepted ones, and how many rows each should have.
-
-    Comparing with what is stored also repairs a write that was interrupted.
-    """
-    page = [*PAGE_KEY, "batch"]
-    rows = stored.select(*page, F.lit(False).alias("is_wanted")).union(
-        accepted.select(*page, F.lit(True))
-    )
-    slices = (
-        rows.groupBy(*page)
-        .agg(F.count_if("is_wanted").alias("wanted"), F.count_if(~rows.is_wanted).alias("held"))
-        .groupBy(*_SLICE)
-        .agg(F.sum("wanted"), F.bool_or(F.col("wanted") != F.col("held")).alias("differs"))
-    )
-    return {(day, batch): wanted for day, batch, wanted, _ in slices.where("differs").collect()}

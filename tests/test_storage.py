@@ -10,6 +10,8 @@ from launchboard import schemas
 from launchboard.operators import catalog, ledger
 from launchboard.operators.groups import replacing
 from launchboard.sources.tables import read_table
+from launchboard.storage import files
+from launchboard.storage.logged import LoggedTable
 from launchboard.storage.merging import HashedTable
 from launchboard.storage.scratch import shared_folder, staged
 from tests.compare import assert_same_rows
@@ -60,17 +62,11 @@ def test_a_merge_can_empty_buckets(spark, table):
     assert values(table.read(), "id") == [0]
 
 
-def test_an_interrupted_merge_loses_no_rows(spark, tmp_path, table, monkeypatch):
-    write = table._writer
-
-    def stop_between_two_folders(rows, mode):
-        if mode == "overwrite":
-            table._write_empty_partition(0)
-            raise OSError("stopped")
-        return write(rows, mode)
-
-    monkeypatch.setattr(table, "_writer", stop_between_two_folders)
-    with pytest.raises(OSError):
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_an_interrupted_merge_loses_no_rows(spark, tmp_path, table, monkeypatch, renames):
+    allowed = [files.move] * renames
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(files, "move", lambda *paths: allowed.pop()(*paths))
         table.merge(counts(spark, range(20), 1), replacing("id"))
 
     restarted = HashedTable(spark, str(tmp_path), "counts", COUNTS, "id")
@@ -132,3 +128,33 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_note_that_cannot_be_written_leaves_the_old_one(spark, tmp_path):
+    note = str(tmp_path / "note")
+    for text in ("first", "second"):
+        files.write_text(spark, note, text)
+    with pytest.raises(UnicodeEncodeError):
+        files.write_text(spark, note, "\ud800")
+    assert files.read_text(spark, note) == "second"
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path, monkeypatch):
+    hadoop = spark._jsc.hadoopConfiguration()
+    monkeypatch.setattr(files, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=str)))
+    hadoop.set("fs.viewfs.mounttable.cluster.link./work", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert files.arrow_location(spark, "/work/pages") == "viewfs://cluster/work/pages"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
+def test_a_logged_table_shows_each_batch_and_the_state_before_it(spark, tmp_path):
+    schema = schemas.struct_of(COUNTS, batch=schemas.LONG)
+    logged = LoggedTable(HashedTable(spark, str(tmp_path), "counts", schema, "id"), ["id"], 2)
+    for batch in (0, 1, 2, 2, 3, 4):
+        logged.put(counts(spark, range(batch, 6), batch), batch)
+    assert values(logged.read(), "count") == [0, 1, 2, 3, 4, 4]
+    assert values(logged.read(before=4, among=spark.range(2, 5)), "count") == [2, 3, 3]
+    assert files.list_names(spark, logged.log_path) == ["4"]

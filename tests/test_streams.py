@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the restarts."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.snapshots import SnapshotIngestStream
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, connect
-from tests.rows import arrow_table, data_files, page, result, values
+from tests.rows import NOON, arrow_table, data_files, day, page, result, title, values
 
 
 @pytest.fixture
@@ -33,9 +34,10 @@ def land(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_a_crash_give_the_batch_answer(
-    spark, warehouse, awkward_dir, land, name
+    spark, warehouse, awkward_dir, land, monkeypatch, name
 ):
     job_type = STREAMS[name]
+    monkeypatch.setattr(job_type, "fold_every", 1)
     rows = awkward_tables()[job_type.input_table]
     random.Random(name).shuffle(rows)
     warehouse.import_ledger(read_table(spark, awkward_dir, "ingestion_runs"))
@@ -72,13 +74,43 @@ def test_late_pages_complete_a_run_and_then_fail_it(land):
 def test_a_batch_rewrites_only_the_earlier_pages_that_it_overrules(land):
     job, stream = land(SnapshotIngestStream, [page("a", 1, [result(1)])])
     job.catch_up(stream)
-    first_files = data_files(job.snapshots.path)
+    first_files = data_files(job.folder)
     land(SnapshotIngestStream, [page("b", 1, [result(2)], attempt=2)])
     job, stream = land(SnapshotIngestStream, [page("b", 1, [result(3)]), page("a", 1, [result(1)])])
     assert values(job.catch_up(stream), "game_id") == [1, 3]
-    assert first_files < data_files(job.snapshots.path)
+    assert first_files < data_files(job.folder)
 
 
 def test_a_missing_table_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "api_pages")
+
+
+def edit(number: int) -> dict:
+    """Edits are an hour apart, and every other one is to the same title."""
+    made = NOON + timedelta(hours=number)
+    times = {"updated": made, "received_at": made, "released": str(day(number))}
+    return {"update_id": number, "game_id": number % 2 * number, "added": number} | times
+
+
+ROW_BUILDERS = {
+    "calendar_refresh": title,
+    "snapshot_ingest": lambda number: page(f"run-{number}", 1, [result(number)]),
+    "release_date_changes": edit,
+    "trending_titles": edit,
+}
+
+
+@pytest.mark.parametrize("name", ROW_BUILDERS)
+def test_a_small_late_batch_writes_few_rows_and_rewrites_none(land, name):
+    def stored_files() -> set:
+        return {file for file in data_files(job.folder) if "/charts" not in str(file)}
+
+    rows = list(map(ROW_BUILDERS[name], range(2000)))
+    job, stream = land(STREAMS[name], rows[:700] + rows[704:])
+    job.catch_up(stream)
+    before = stored_files()
+    job, stream = land(STREAMS[name], rows[698:704])
+    job.catch_up(stream)
+    assert before < stored_files()
+    assert sum(pq.read_metadata(file).num_rows for file in stored_files() - before) <= 16
