@@ -1,8 +1,9 @@
 """Declarative data-quality rules, evaluated together in one Spark query.
 
-Each relation is scanned once and gives a short piece of evidence per rule: a key, an offending
-value or a blank mark. The evidence is counted per rule and value, with partial counts taken before
-the shuffle. So no rule needs a join, and a hot key costs no more than any other.
+Each relation is scanned once. A row gives one mark that names the row rules it breaks, which is
+counted before the shuffle, and its value of each key that some rule looks at. All relations then
+meet in one aggregation that counts every key's value per relation, whatever the number of rules on
+it. So no rule needs a join, and a hot key costs no more than any other.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +13,12 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 WHOLE_ROW = "*"
 
+_ROW_RULES = ("not_null", "key_nulls", "non_empty")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -26,6 +30,13 @@ class Rule:
     arguments: tuple[str, ...] = ()
     parent: str | None = None
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The columns whose values the rule counts; none if it judges each row by itself."""
+        if self.kind in _ROW_RULES:
+            return ()
+        return self.arguments if self.kind == "unique_key" else (self.column,)
+
 
 def rules_for(
     relation: str,
@@ -92,11 +103,8 @@ def offending_values(rules: Sequence[Rule], relations: Mapping[str, DataFrame])
     return (
         _findings(rules, relations)
         .where(~_is_of_kind(rules, "non_empty"))
-        .select(
-            *_described(rules),
-            F.when(~is_about_nulls, F.col("value")).alias("bad_value"),
-            F.col("rows").alias("rows_affected"),
-        )
+        .groupBy(*_described(rules), F.when(~is_about_nulls, F.col("value")).alias("bad_value"))
+        .agg(F.sum("rows").alias("rows_affected"))
     )
 
 
@@ -110,54 +118,83 @@ def describe_failures(results: Sequence[Row]) -> str:
 
 def _findings(rules: Sequence[Rule], relations: Mapping[str, DataFrame]) -> DataFrame:
     """The values that count against each rule, with their ``rows`` and ``failures``."""
-    involved = {rule.relation for rule in rules} | {rule.parent for rule in rules if rule.parent}
-    evidence = reduce(
-        DataFrame.union, (_evidence(rules, name, relations[name]) for name in sorted(involved))
-    )
-    is_own, rows = F.col("source").startswith("own"), F.col("rows")
-    counts_against = (
-        F.when(_is_of_kind(rules, "unique", "unique_key"), rows > 1)
-        .when(_is_of_kind(rules, "relationships"), ~F.col("has_parent"))
-        .otherwise(True)
-    )
+    holders: dict[tuple[str, ...], set[str]] = {}
+    for rule in rules:
+        holders.setdefault(rule.key, set()).update(filter(None, (rule.relation, rule.parent)))
+    keys, names = list(holders), sorted(set().union(*holders.values()))
+
+    def evidence(name: str) -> DataFrame:
+        cells = []
+        for key in (key for key in keys if name in holders[key]):
+            number, text = F.lit(None), F.lit(None)
+            if not key:
+                text = _broken_row_rules(rules, name)
+            elif len(key) > 1:
+                text = F.to_json(F.struct(*key))
+            elif all(_is_integral(relations[holder], *key) for holder in holders[key]):
+                number = F.col(*key)
+            else:
+                text = F.col(*key)
+            cells += [F.lit(keys.index(key)), number.cast("long"), text.cast("string")]
+        stacked = F.stack(F.lit(len(cells) // 3), *cells).alias("key_no", "number", "text")
+        return relations[name].select(F.lit(names.index(name)).alias("relation_no"), stacked)
+
+    def rows_in(name: str) -> str:
+        return f"rows_{names.index(name)}"
+
+    def offending_rows(number: int, rule: Rule) -> Column:
+        rows = rows_in(rule.relation)
+        applies = F.expr(f"key_no = {keys.index(rule.key)} AND {rows} > 0")
+        parents = rule.parent and rows_in(rule.parent)
+        return F.when(applies & _is_offence(number, rule, rows, parents), F.col(rows))
+
+    counts = (F.count_if(F.col("relation_no") == names.index(name)) for name in names)
+    offences = [offending_rows(number, rule) for number, rule in enumerate(rules)]
+    by_key = [offence for offence, rule in zip(offences, rules, strict=True) if rule.key]
+    is_row_mark = F.col("key_no").isin([keys.index(())] if () in keys else [])
     counts_values = _is_of_kind(rules, "unique", "unique_key", "accepted_values")
     return (
-        evidence.where(F.isnotnull("value"))
-        .groupBy(F.substring_index("source", "_", -1).cast("int").alias("rule_no"), "value")
-        .agg(F.count_if(is_own).alias("rows"), F.bool_or(~is_own).alias("has_parent"))
-        .where(counts_against)
-        .withColumn("failures", F.when(counts_values, 1).otherwise(rows))
+        reduce(DataFrame.union, map(evidence, names))
+        .where(F.isnotnull("number") | F.isnotnull("text"))
+        .groupBy("key_no", "number", "text")
+        .agg(*(count.alias(rows_in(name)) for count, name in zip(counts, names, strict=True)))
+        .where(is_row_mark | F.isnotnull(F.coalesce(*by_key, F.lit(None))))
+        .select(
+            F.coalesce("text", F.col("number").cast("string")).alias("value"),
+            F.posexplode(F.array(*offences)).alias("rule_no", "rows"),
+        )
+        .where(F.isnotnull("rows"))
+        .withColumn("failures", F.when(counts_values, 1).otherwise(F.col("rows")))
     )
 
 
-def _evidence(rules: Sequence[Rule], name: str, rows: DataFrame) -> DataFrame:
-    """What one relation contributes, to its own rules and as the parent in those of others."""
-    columns = {}
-    for number, rule in enumerate(rules):
-        if rule.relation == name:
-            columns[f"own_{number}"] = _own_evidence(rule)
-        if rule.parent == name:
-            columns[f"parent_{number}"] = F.col(rule.column).cast("string")
-    chosen = rows.select(*(column.alias(source) for source, column in columns.items()))
-    return chosen.unpivot([], list(columns), "source", "value")
+def _is_integral(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, IntegralType)
+
+
+def _broken_row_rules(rules: Sequence[Rule], name: str) -> Column:
+    """The numbers of the relation's rules on nulls that a row breaks; empty for a sound row."""
+    marks = (
+        F.when(reduce(or_, map(F.isnull, rule.arguments or [rule.column])), str(number))
+        for number, rule in enumerate(rules)
+        if rule.relation == name and rule.kind in ("not_null", "key_nulls")
+    )
+    return F.concat_ws(",", *marks)
 
 
-def _own_evidence(rule: Rule) -> Column:
-    """A row's evidence as text; null if the row has nothing to show."""
+def _is_offence(number: int, rule: Rule, rows: str, parents: str | None) -> Column:
+    """Whether a value counts against a rule, given the columns with its rows and its parents."""
     match rule.kind:
-        case "not_null":
-            return F.when(F.isnull(rule.column), "")
-        case "key_nulls":
-            return F.when(reduce(or_, map(F.isnull, rule.arguments)), "")
+        case "not_null" | "key_nulls":
+            return F.expr(f"find_in_set('{number}', text) > 0")
         case "non_empty":
-            return F.lit("")
-        case "unique" | "relationships":
-            return F.col(rule.column).cast("string")
-        case "unique_key":
-            return F.to_json(F.struct(*rule.arguments))
+            return F.lit(True)
+        case "unique" | "unique_key":
+            return F.col(rows) > 1
+        case "relationships":
+            return F.col(parents) == 0
         case "accepted_values":
-            value = F.col(rule.column).cast("string")
-            return F.when(~value.isin(*rule.arguments), value)
+            return ~F.coalesce("text", F.col("number").cast("string")).isin(*rule.arguments)
     raise ValueError(f"Unknown kind of rule: {rule.kind}")
 
 
