@@ -12,11 +12,11 @@ from launchboard import schemas
 from launchboard.jobs import LoadRejected
 from launchboard.operators import catalog as catalog_ops
 from launchboard.operators import ledger, loads, quality
-from launchboard.operators.groups import replacing
+from launchboard.operators.groups import join_hot_keys, replacing
 from launchboard.operators.pages import MAX_ATTEMPTS, RUN_KEY, chain_stops, up_to_stop
 from launchboard.operators.rules import LOAD_RULES
 from launchboard.sources.page_files import read_page_files
-from launchboard.sources.service import CatalogService
+from launchboard.sources.service import CatalogService, as_landed, fetch_failures
 from launchboard.storage.scratch import checkpointed, staged
 from launchboard.storage.tables import DatedTable, Table
 from launchboard.storage.warehouse import Warehouse
@@ -75,17 +75,34 @@ def ingest_pages(
 def ingest_from_service(
     warehouse: Warehouse, service: CatalogService, as_of: date, run_id: str | None = None
 ) -> DataFrame:
-    """Fetch both segments of a date as one run and load them. Returns the run's verdict."""
+    """Fetch both segments of a date as one run and load them. Returns the run's verdict.
+
+    Every attempt is stored, and if a page cannot be fetched, the ledger tells why.
+    """
     run = _single_run(warehouse.spark, as_of, run_id or str(uuid.uuid4()))
     policy = service.policy
 
     def fetch_and_load() -> DataFrame:
-        responses = service.fetch_runs(run)
-        return load_pages(warehouse.history, responses, policy.max_pages, policy.attempts)
+        attempts = _fetched(warehouse, service, run)
+        pages = as_landed(attempts)
+        verdict = load_pages(warehouse.history, pages, policy.max_pages, policy.attempts)
+        causes = fetch_failures(attempts).select(*RUN_KEY, "error_message")
+        return checkpointed(verdict.join(causes, list(RUN_KEY), "left"))
 
     return _recorded(warehouse, run, fetch_and_load)
 
 
+def record_fetch_failures(
+    warehouse: Warehouse, service: CatalogService, runs: DataFrame
+) -> DataFrame:
+    """Fetch runs without loading them, and enter those that fail in the ledger. Returns why."""
+    started_at = _now()
+    failures = checkpointed(fetch_failures(_fetched(warehouse, service, runs)))
+    entries = ledger.aborted_entries(failures, started_at, _now(), F.col("error_message"))
+    warehouse.ledger.merge(entries, replacing("run_id"))
+    return failures
+
+
 def ingest_catalog(
     warehouse: Warehouse,
     catalog: DataFrame,
@@ -119,20 +136,31 @@ def land_page_files(spark: SparkSession, pages_dir: str, output_dir: str) -> Lan
         return LandedFiles(results.rebuild(loads.kept_results(candidates, sound)), failed_folders)
 
 
+def _fetched(warehouse: Warehouse, service: CatalogService, runs: DataFrame) -> DataFrame:
+    """Fetch the runs, and store their attempts, without bodies, in place of any earlier ones."""
+
+    def replace_runs(stored: DataFrame, made: DataFrame) -> DataFrame:
+        return join_hot_keys(stored, runs, RUN_KEY, "left_anti").unionByName(made)
+
+    attempts = service.fetch_runs(runs)
+    warehouse.fetch_attempts.merge(attempts.drop("body"), replace_runs)
+    return attempts
+
+
 def _recorded(warehouse: Warehouse, runs: DataFrame, load: Callable[[], DataFrame]) -> DataFrame:
     """Open the runs in the ledger, load them, and close them whichever way that ends."""
 
-    def record(entries: DataFrame) -> None:
-        warehouse.ledger.merge(entries, replacing("run_id"))
+    def close(entries: DataFrame) -> None:
+        warehouse.ledger.merge(entries, replacing("run_id"), moves_rows=False)
 
     started_at = _now()
-    record(ledger.opened_entries(runs, started_at))
+    warehouse.ledger.merge(ledger.opened_entries(runs, started_at), replacing("run_id"))
     try:
         verdicts = load()
     except Exception as error:
-        record(ledger.aborted_entries(runs, started_at, _now(), f"{type(error).__name__}: {error}"))
+        close(ledger.aborted_entries(runs, started_at, _now(), f"{type(error).__name__}: {error}"))
         raise
-    record(ledger.closed_entries(verdicts, started_at, _now()))
+    close(ledger.closed_entries(verdicts, started_at, _now()))
     return verdicts
 
 

@@ -21,13 +21,17 @@ def opened_entries(runs: DataFrame, started_at: datetime) -> DataFrame:
 
 
 def closed_entries(verdicts: DataFrame, started_at: datetime, completed_at: datetime) -> DataFrame:
-    """Ledger rows for validated runs: their counters, or the message for their failure."""
+    """Ledger rows for validated runs: their counters, or the message for their failure.
+
+    A verdict's own ``error_message``, if it has one, goes before the general message.
+    """
     messages = F.create_map(*(F.lit(text) for pair in FAILURE_MESSAGES.items() for text in pair))
-    return _entries(verdicts, started_at, completed_at, messages[F.col("failure")])
+    own = F.col("error_message") if "error_message" in verdicts.columns else F.lit(None)
+    return _entries(verdicts, started_at, completed_at, F.coalesce(own, messages[F.col("failure")]))
 
 
 def aborted_entries(
-    runs: DataFrame, started_at: datetime, completed_at: datetime, message: str
+    runs: DataFrame, started_at: datetime, completed_at: datetime, message: str | Column
 ) -> DataFrame:
     """Ledger rows for runs whose load broke off with an error."""
     return _entries(_without_counts(runs, "failed"), started_at, completed_at, F.lit(message))

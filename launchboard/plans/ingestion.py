@@ -17,6 +17,15 @@ def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_log(CatalogService(RecordedTransport(recorded)).fetch(chains))
 
 
+def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every recorded run, store its attempts, and record why each failed one failed."""
+    recorded = read_table(spark, data_dir, "api_pages")
+    warehouse = inputs.empty_warehouse(spark)
+    warehouse.import_ledger(read_table(spark, data_dir, "ingestion_runs"))
+    service, runs = CatalogService(RecordedTransport(recorded)), recorded.select(*pages.RUN_KEY)
+    return ingest.record_fetch_failures(warehouse, service, runs.distinct())
+
+
 def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each chain of landed pages can be followed, why it ends, and what is left over."""
     return pages.page_chains(read_table(spark, data_dir, "api_pages"))

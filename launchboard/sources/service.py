@@ -1,34 +1,26 @@
 """Fetching chains of pages from the catalog service, on the executors.
 
-A chain's length is unknown until its last page arrives. Chains are therefore fetched in waves:
-first one span of pages each, then ever more spans at once for the chains that go on. Most chains
-end in the first wave. A very long one is spread over many tasks and takes few waves, at the price
-of one page asked for in vain by each span beyond its end.
+A chain's length is unknown until its last page arrives, and no page is ever asked for unless the
+one before it leads there. The transport says how a chain is nevertheless shared among tasks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from launchboard import schemas
 from launchboard.functions.dates import SEGMENTS, snapshot_window
-from launchboard.operators.pages import CHAIN_KEY, PAGE_KEY, up_to_stop
+from launchboard.operators.groups import join_hot_keys
+from launchboard.operators.pages import CHAIN_KEY, PAGE_KEY, RUN_KEY
 from launchboard.sources.transport import FetchPolicy, Transport, fetch_span
 from launchboard.storage.scratch import checkpointed
 
-ATTEMPT_LOG = schemas.struct_of(
-    schemas.API_PAGES,
-    waited_seconds=schemas.DOUBLE,
-    result_count=schemas.INT,
-    outcome=schemas.STRING,
-)
-_GROWTH_PER_WAVE = 4
+ATTEMPT_LOG = schemas.struct_of(schemas.FETCH_ATTEMPTS, body=schemas.STRING)
 _RESPONSES_PER_BATCH = 256
 
 
@@ -44,26 +36,10 @@ class CatalogService:
         return self.fetch(runs.withColumn("segment", F.explode(F.lit(list(SEGMENTS)))))
 
     def fetch(self, chains: DataFrame) -> DataFrame:
-        """Fetch each chain to its end. Returns one landed response per attempt, with its outcome.
+        """Fetch each chain to its end. Returns every attempt made, with its answer and outcome.
 
         Responses are kept in the shared folder, so using the result asks for nothing again.
         """
-        cap, span_pages = self.policy.max_pages, self.policy.span_pages
-        waves, fetched_pages = [], 0
-        while True:
-            first_page = fetched_pages + 1
-            fetched_pages = max(span_pages, _GROWTH_PER_WAVE * fetched_pages)
-            last_page = fetched_pages if cap is None else min(fetched_pages, cap)
-            wave = self._fetch_pages(chains, first_page, last_page)
-            stops = _stop_pages(wave)
-            # After the first wave, spans beyond a chain's end may have found pages of their own.
-            reached = up_to_stop(wave, stops.fillna(last_page)) if waves else wave
-            waves.append(reached.select(*ATTEMPT_LOG.names))
-            chains = stops.where(F.isnull("stop_page"))
-            if last_page == cap or chains.isEmpty():
-                return reduce(DataFrame.unionByName, waves)
-
-    def _fetch_pages(self, chains: DataFrame, first_page: int, last_page: int) -> DataFrame:
         transport, policy = self.transport, self.policy
         arrow_schema = to_arrow_schema(ATTEMPT_LOG)
 
@@ -73,15 +49,8 @@ class CatalogService:
             for rows in batched(attempts, _RESPONSES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-        starts = F.sequence(F.lit(first_page), F.lit(last_page), F.lit(policy.span_pages))
-        end = F.least(F.col("first_page") + (policy.span_pages - 1), F.lit(last_page))
-        spans = (
-            _with_date_range(chains.select(*CHAIN_KEY))
-            .withColumn("first_page", F.explode(starts))
-            .withColumn("last_page", end)
-        )
-        tasks = transport.distribute(spans, range(first_page, last_page + 1), policy)
-        return checkpointed(tasks.mapInArrow(fetch_spans, ATTEMPT_LOG))
+        spans = transport.spans(_with_date_range(chains.select(*CHAIN_KEY)), policy)
+        return checkpointed(spans.mapInArrow(fetch_spans, ATTEMPT_LOG))
 
 
 def page_log(attempts: DataFrame) -> DataFrame:
@@ -95,6 +64,55 @@ def page_log(attempts: DataFrame) -> DataFrame:
     )
 
 
+def fetch_failures(attempts: DataFrame) -> DataFrame:
+    """For each run with a page that no attempt could fetch, that page and its last error.
+
+    Where there are several, it is the first by segment and date.
+    """
+    page = F.struct("segment", "first_date", "page_number", "cause", "http_status", "last_date")
+    cause = F.concat_ws(", status ", "cause", "http_status")
+    message = F.format_string(
+        "Page %d of the %s titles from %s to %s could not be fetched: %s.",
+        *("page_number", "segment"),
+        *(F.col(name).cast("string") for name in ("first_date", "last_date")),
+        cause,
+    )
+    return (
+        attempts.where(F.col("outcome") == "failed")
+        .groupBy(*RUN_KEY)
+        .agg(F.min(page).alias("page"))
+        .select(*RUN_KEY, "page.*")
+        .select(*PAGE_KEY, "cause", "http_status", message.alias("error_message"))
+    )
+
+
+def as_landed(attempts: DataFrame) -> DataFrame:
+    """Each page's last attempt as a landed response, with a segment's date slices as one chain.
+
+    Pages are numbered on from slice to slice, the nearest dates first, and the last page of a slice
+    leads on to the next. A page without results is kept only at the very end.
+    """
+    distance = F.abs(F.datediff("first_date", "snapshot_date"))
+    date_slice, chain = [*CHAIN_KEY, "first_date"], Window.partitionBy(*CHAIN_KEY)
+    pages, has_no_results = attempts.where("outcome != 'retry'"), F.col("outcome") == "empty"
+    slices = (
+        pages.groupBy(*date_slice)
+        .agg(F.count_if(~has_no_results).alias("pages"))
+        .withColumn("earlier", F.sum("pages").over(chain.orderBy(distance)) - F.col("pages"))
+        .withColumn("is_final", distance == F.max(distance).over(chain))
+    )
+    # The last of a repeated key counts.
+    leading_on = F.regexp_replace("body", r"\}\s*\z", ', "next": "the following dates"}')
+    ends_slice = (F.col("outcome") == "last") & ~F.col("is_final")
+    return (
+        join_hot_keys(pages, slices, date_slice)
+        .where(~has_no_results | F.col("is_final"))
+        .withColumn("page_number", (F.col("earlier") + F.col("page_number")).cast("int"))
+        .withColumn("body", F.when(ends_slice, leading_on).otherwise(F.col("body")))
+        .select(*schemas.API_PAGES.names)
+    )
+
+
 def _with_date_range(chains: DataFrame) -> DataFrame:
     """Add what a segment asks for. The nearest releases come first, so that they survive a cap."""
     window, is_upcoming = snapshot_window(), F.col("segment") == "upcoming"
@@ -106,9 +124,3 @@ def _with_date_range(chains: DataFrame) -> DataFrame:
             "ordering": F.when(is_upcoming, "released").otherwise("-released"),
         }
     )
-
-
-def _stop_pages(wave: DataFrame) -> DataFrame:
-    ends_chain = ~F.col("outcome").isin("more", "retry")
-    stop_page = F.min(F.when(ends_chain, F.col("page_number")))
-    return wave.groupBy(*CHAIN_KEY).agg(stop_page.alias("stop_page"))

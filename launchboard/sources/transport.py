@@ -1,30 +1,33 @@
-"""Asking the catalog service for pages: the code that runs inside the fetching tasks.
-
-This module imports nothing from the package and travels with the tasks, so executors need no
-installed copy of the library.
-"""
+"""Asking the catalog service for pages, live or from a recording."""
 
 import json
 import os
-import sys
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchboard.operators.pages import CHAIN_KEY, HTTP_OK, chain_stops, page_outcomes
+
 KEY_VARIABLE = "LAUNCHBOARD_API_KEY"
+DEFAULT_CONNECTIONS = 4
+
+
+class Answer(NamedTuple):
+    """An HTTP status and a body. Both are None when no answer came, in time or at all."""
 
-# An HTTP status and a body. Both are None when no answer came.
-Answer = tuple[int | None, str | None]
+    status: int | None = None
+    body: str | None = None
+    timed_out: bool = False
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,8 @@ class FetchPolicy:
     """How much to fetch and how patiently.
 
     After its n-th failed attempt, a page waits n times ``backoff_seconds``. ``max_pages`` caps each
-    segment; ``span_pages`` is how many pages in a row one task fetches.
+    segment. One task fetches ``slice_days`` of release dates from the live service, or replays
+    ``span_pages`` recorded pages in a row.
     """
 
     page_size: int = 40
@@ -41,9 +45,10 @@ class FetchPolicy:
     backoff_seconds: float = 1.0
     timeout_seconds: float = 30.0
     span_pages: int = 64
+    slice_days: int = 7
 
     def __post_init__(self):
-        for name in ("page_size", "max_pages", "attempts", "span_pages"):
+        for name in ("page_size", "max_pages", "attempts", "span_pages", "slice_days"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}.")
@@ -65,9 +70,12 @@ class PageRequest:
 class Transport(ABC):
     """The way to the service. A *span* is the stretch of one chain's pages that a task fetches."""
 
-    def distribute(self, spans: DataFrame, pages: range, policy: FetchPolicy) -> DataFrame:
-        """Lay out the spans of some ``pages`` for the tasks, with any columns :meth:`get` needs."""
-        return spans
+    @abstractmethod
+    def spans(self, chains: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """Cut chains into spans, and lay them out for the tasks with what :meth:`get` needs.
+
+        A span runs from ``first_page`` to ``last_page``, or to the chain's end where that is null.
+        """
 
     @abstractmethod
     def get(self, request: PageRequest, span: Mapping) -> Answer:
@@ -78,30 +86,41 @@ class Transport(ABC):
         time.sleep(seconds)
 
 
+def key_from_environment() -> str | None:
+    """The service's key, as set for the process that calls this."""
+    return os.environ.get(KEY_VARIABLE)
+
+
 class HttpTransport(Transport):
     """The live service, over at most ``connections`` at a time.
 
-    The key is part of every URL, so neither URLs nor error texts ever leave :meth:`get`, and the
-    key is blanked where the service echoes it in a link.
+    Each executor calls ``read_key`` itself, so the key travels with no task. It is part of every
+    URL, so neither URLs nor error texts ever leave :meth:`get`, and it is blanked where the service
+    echoes it in a link.
     """
 
     def __init__(
-        self, base_url: str, key: str | None, connections: int = 4, opener: Callable = urlopen
+        self,
+        base_url: str,
+        read_key: Callable[[], str | None] = key_from_environment,
+        connections: int = DEFAULT_CONNECTIONS,
+        opener: Callable = urlopen,
     ):
-        if not key:
-            raise ValueError(f"The live service needs a key. Set {KEY_VARIABLE}.")
         self._games_url = f"{base_url.rstrip('/')}/games"
-        self._key_parameter = urlencode({"key": key})
+        self._read_key = read_key
         self._connections = connections
         self._open = opener
-
-    @classmethod
-    def from_environment(cls, base_url: str, connections: int = 4) -> "HttpTransport":
-        """Take the key from the environment, to keep it off the command line."""
-        return cls(base_url, os.environ.get(KEY_VARIABLE), connections)
-
-    def distribute(self, spans: DataFrame, pages: range, policy: FetchPolicy) -> DataFrame:
-        return spans.repartition(self._connections)
+        self._key_parameter()
+
+    def spans(self, chains: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """A span per slice of dates. A capped segment is not cut, as the cap is on all of it."""
+        if policy.max_pages is None:
+            step = F.expr(f"INTERVAL {policy.slice_days} DAYS")
+            end = F.least("last_date", F.date_add("first_date", policy.slice_days - 1))
+            starts = F.explode(F.sequence("first_date", "last_date", step))
+            chains = chains.withColumn("first_date", starts).withColumn("last_date", end)
+        pages = {"first_page": F.lit(1), "last_page": F.lit(policy.max_pages).cast("int")}
+        return chains.withColumns(pages).repartition(self._connections)
 
     def get(self, request: PageRequest, span: Mapping) -> Answer:
         query = urlencode(
@@ -112,19 +131,25 @@ class HttpTransport(Transport):
                 "page": request.page_number,
             }
         )
-        url = f"{self._games_url}?{self._key_parameter}&{query}"
+        key_parameter = self._key_parameter()
+        url = f"{self._games_url}?{key_parameter}&{query}"
         call = Request(url, headers={"Accept": "application/json", "User-Agent": "launchboard"})
         try:
             with self._open(call, timeout=request.timeout_seconds) as reply:
                 status, content = reply.status, reply.read()
         except HTTPError as refusal:
-            return refusal.code, None
-        except (OSError, HTTPException):
-            return None, None
+            return Answer(refusal.code)
+        except (OSError, HTTPException) as error:
+            return Answer(timed_out=isinstance(getattr(error, "reason", error), TimeoutError))
         try:
-            return status, content.decode("utf-8").replace(self._key_parameter, "key=")
+            return Answer(status, content.decode("utf-8").replace(key_parameter, "key="))
         except UnicodeDecodeError:
-            return status, None
+            return Answer(status)
+
+    def _key_parameter(self) -> str:
+        if not (key := self._read_key()):
+            raise ValueError(f"The live service needs a key. Set {KEY_VARIABLE}, on executors too.")
+        return urlencode({"key": key})
 
 
 class RecordedTransport(Transport):
@@ -137,24 +162,31 @@ class RecordedTransport(Transport):
         # Tasks find their answers in their spans; the table itself stays behind.
         return {}
 
-    def distribute(self, spans: DataFrame, pages: range, policy: FetchPolicy) -> DataFrame:
-        page = F.col("page_number")
-        span_key = ["snapshot_date", "run_id", "segment", "first_page"]
+    def spans(self, chains: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """The recording tells where each chain stops, so all spans up to there start at once."""
+        page, size = F.col("page_number"), policy.span_pages
+        outcomes = page_outcomes(self._responses, max_attempts=policy.attempts)
+        stop = F.coalesce("stop_page", F.lit(1)).cast("int")
+        span_key = [*CHAIN_KEY, "first_page"]
         # A set of at most span_pages times attempts answers, however long the chain is.
         recorded = (
-            self._responses.where(page.between(pages[0], pages[-1]))
-            .where(F.col("attempt").between(1, policy.attempts))
-            .withColumn("first_page", page - (page - 1) % policy.span_pages)
+            self._responses.where((page >= 1) & F.col("attempt").between(1, policy.attempts))
+            .withColumn("first_page", page - (page - 1) % size)
             .groupBy(*span_key)
             .agg(F.collect_set(F.struct(page, "attempt", "http_status", "body")).alias("recorded"))
         )
-        return spans.join(recorded, span_key, "left")
+        return (
+            chains.join(chain_stops(outcomes, policy.max_pages), list(CHAIN_KEY), "left")
+            .withColumn("first_page", F.explode(F.sequence(F.lit(1), stop, F.lit(size))))
+            .withColumn("last_page", F.least(F.col("first_page") + (size - 1), stop))
+            .join(recorded, span_key, "left")
+        )
 
     def get(self, request: PageRequest, span: Mapping) -> Answer:
         for answer in span["recorded"] or ():
             if (answer["page_number"], answer["attempt"]) == (request.page_number, request.attempt):
-                return answer["http_status"], answer["body"]
-        return None, None
+                return Answer(answer["http_status"], answer["body"], answer["http_status"] is None)
+        return Answer()
 
     def wait(self, seconds: float) -> None:
         """Recorded answers do not improve with time."""
@@ -162,9 +194,9 @@ class RecordedTransport(Transport):
 
 def fetch_span(span: Mapping, transport: Transport, policy: FetchPolicy) -> Iterator[dict]:
     """Fetch a span's pages in turn until one does not lead on. Yields a row for every attempt."""
-    chain = {name: span[name] for name in ("snapshot_date", "run_id", "segment")}
+    chain = {name: span[name] for name in (*CHAIN_KEY, "first_date", "last_date")}
     page, attempt, waited = span["first_page"], 1, 0.0
-    while page <= span["last_page"]:
+    while span["last_page"] is None or page <= span["last_page"]:
         request = PageRequest(
             span["first_date"],
             span["last_date"],
@@ -174,17 +206,19 @@ def fetch_span(span: Mapping, transport: Transport, policy: FetchPolicy) -> Iter
             attempt,
             policy.timeout_seconds,
         )
-        status, body = transport.get(request, span)
-        outcome, result_count = _classify(status, body)
-        if outcome == "failed" and attempt < policy.attempts:
+        answer = transport.get(request, span)
+        outcome, result_count = _classify(answer)
+        cause = _cause(answer) if outcome == "failed" else None
+        if cause and attempt < policy.attempts:
             outcome = "retry"
         yield {
             **chain,
             "page_number": page,
             "attempt": attempt,
             "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-            "http_status": status,
-            "body": body,
+            "http_status": answer.status,
+            "cause": cause,
+            "body": answer.body,
             "waited_seconds": waited,
             "result_count": result_count,
             "outcome": outcome,
@@ -199,9 +233,16 @@ def fetch_span(span: Mapping, transport: Transport, policy: FetchPolicy) -> Iter
             return
 
 
-def _classify(status: int | None, body: str | None) -> tuple[str, int | None]:
+def _cause(answer: Answer) -> str:
+    """Why an answer is of no use."""
+    if answer.status is None:
+        return "timeout" if answer.timed_out else "no_answer"
+    return "bad_body" if answer.status == HTTP_OK else "http_error"
+
+
+def _classify(answer: Answer) -> tuple[str, int | None]:
     """An answer's outcome and its number of results."""
-    page = _json_object(body) if status == 200 and body else None
+    page = _json_object(answer.body) if answer.status == HTTP_OK and answer.body else None
     if page is None:
         return "failed", None
     results = page.get("results")
@@ -219,6 +260,3 @@ def _json_object(text: str) -> dict | None:
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

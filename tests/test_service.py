@@ -7,9 +7,10 @@ from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext, cloudpickle
 
-from launchboard.jobs.ingest import ingest_from_service
-from launchboard.operators.pages import CHAIN_KEY
+from launchboard.jobs.ingest import ingest_from_service, record_fetch_failures
+from launchboard.operators.pages import CHAIN_KEY, RUN_KEY
 from launchboard.plans.cross_check import sql_for
 from launchboard.sources.service import CatalogService, page_log
 from launchboard.sources.tables import read_table
@@ -21,7 +22,7 @@ from launchboard.sources.transport import (
     fetch_span,
 )
 from tests.compare import assert_matches_sql
-from tests.rows import AS_OF, page, responses, result, values
+from tests.rows import AS_OF, day, page, responses, result, values
 
 KEY = "made-up-key"
 SPAN = {
@@ -48,7 +49,7 @@ def fetch_scripted(monkeypatch, script: list, policy: FetchPolicy) -> tuple[list
         return addinfourl(BytesIO(answer), {}, request.full_url, 200)
 
     monkeypatch.setattr("time.sleep", pauses.append)
-    transport = HttpTransport("https://api.example", KEY, opener=open_url)
+    transport = HttpTransport("https://api.example", lambda: KEY, opener=open_url)
     return list(fetch_span(SPAN, transport, policy)), pauses
 
 
@@ -59,6 +60,7 @@ def test_failed_attempts_are_retried_after_growing_pauses(monkeypatch):
     rows, pauses = fetch_scripted(monkeypatch, script, policy)
     assert [row["http_status"] for row in rows] == [502, None, 200, 200, 200]
     assert [row["outcome"] for row in rows] == ["retry"] * 4 + ["last"]
+    assert [row["cause"] for row in rows] == ["http_error", "timeout", "bad_body", "bad_body", None]
     assert pauses == [0.5, 1.0, 1.5, 2.0]
 
 
@@ -73,7 +75,7 @@ def test_a_page_fails_after_its_last_attempt_and_the_key_is_never_landed(monkeyp
 def test_the_live_service_needs_a_key(monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=KEY_VARIABLE):
-        HttpTransport.from_environment("https://api.example")
+        HttpTransport("https://api.example")
 
 
 def test_a_policy_must_allow_an_attempt():
@@ -90,7 +92,7 @@ def test_a_live_load_asks_for_each_segment_up_to_the_cap(spark, warehouse):
         body = json.dumps({"next": "more", "results": [asked]})
         return addinfourl(BytesIO(body.encode()), {}, request.full_url, 200)
 
-    transport = HttpTransport("https://api.example/", KEY, opener=endless_service)
+    transport = HttpTransport("https://api.example/", lambda: KEY, opener=endless_service)
     ingest_from_service(warehouse, CatalogService(transport, FetchPolicy(25, max_pages=2)), AS_OF)
     assert values(warehouse.history.read(), "game_id", "segment", "name") == [
         (-2, "recent", "25 of 2023-03-05,2024-03-04"),
@@ -110,9 +112,83 @@ def test_short_spans_fetch_the_same_pages_as_a_walk(spark, awkward_dir):
     assert_matches_sql(fetched, sql_for("api_page_fetch"), awkward_dir)
 
 
-def test_a_long_chain_ends_at_its_first_stop_though_later_spans_found_pages(spark):
+def test_a_long_chain_ends_at_its_first_stop_though_later_pages_were_recorded(spark):
     chain = [page("run", number, [result(number)], more=number != 30) for number in range(1, 60)]
     recorded = responses(spark, *chain)
     service = CatalogService(RecordedTransport(recorded), FetchPolicy(span_pages=4))
     fetched = service.fetch(recorded.select(*CHAIN_KEY).distinct())
     assert values(fetched, "page_number") == list(range(1, 31))
+
+
+def test_the_key_travels_with_no_task(monkeypatch):
+    monkeypatch.setenv(KEY_VARIABLE, KEY)
+    assert KEY.encode() not in cloudpickle.dumps(HttpTransport("https://api.example"))
+
+
+def test_every_request_is_logged_and_none_goes_past_the_end(warehouse, tmp_path):
+    # One title per page: 260 on a single date, and three on dates of their own.
+    releases = [str(day(offset)) for offset in (*[-20] * 260, -365, 0, 365)]
+    calls = str(tmp_path / "calls")
+
+    def service(request, timeout):
+        query = dict(parse_qsl(urlsplit(request.full_url).query))
+        (first, last), number = query["dates"].split(","), int(query["page"])
+        with open(calls, "a") as log:
+            log.write(f"{first} {number} {TaskContext.get().partitionId()}\n")
+        ids = [game_id for game_id, released in enumerate(releases) if first <= released <= last]
+        if number > max(len(ids), 1):
+            raise HTTPError("", 404, "", {}, None)
+        results = [{"id": game_id} for game_id in ids[number - 1 : number]]
+        body = json.dumps({"next": "more" if number < len(ids) else None, "results": results})
+        return addinfourl(BytesIO(body.encode()), {}, request.full_url, 200)
+
+    transport = HttpTransport("https://api.example", lambda: KEY, 6, service)
+    ingest_from_service(warehouse, CatalogService(transport), AS_OF)
+    made = [line.split() for line in (tmp_path / "calls").read_text().splitlines()]
+    logged = values(warehouse.fetch_attempts.read(), "first_date", "page_number", "http_status")
+    assert [(str(first), *rest) for first, *rest in logged] == sorted(
+        (first, int(number), 200) for first, number, _ in made
+    )
+    assert len({task for *_, task in made}) == 6
+    assert values(warehouse.history.read(), "game_id") == list(range(263))
+    assert values(warehouse.runs(), "status", "pages_fetched", "segments_fetched") == [
+        ("succeeded", 263, 2)
+    ]
+
+
+def test_the_ledger_tells_that_the_key_was_refused(warehouse):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 401, "", {}, None)
+
+    transport = HttpTransport("https://api.example", lambda: KEY, opener=refuse)
+    ingest_from_service(warehouse, CatalogService(transport, FetchPolicy(attempts=1)), AS_OF)
+    (entry,) = warehouse.runs().collect()
+    assert entry.status == "failed" and "http_error, status 401" in entry.error_message
+    assert KEY not in repr([entry, *warehouse.fetch_attempts.read().collect()])
+
+
+def test_failed_runs_are_recorded_once_with_their_last_error(spark, warehouse):
+    sound = [page(run_id, 1, [], segment="upcoming") for run_id in ("slow", "broken", "healed")]
+    recorded = responses(
+        spark,
+        *sound,
+        page("slow", 1, [], http_status=500),
+        page("slow", 1, [], attempt=3, http_status=None, body=None),
+        page("broken", 1, [result(1)], more=True),
+        page("broken", 2, [], attempt=3, body="[]"),
+        page("healed", 1, [], attempt=2),
+        page("refused", 1, [], attempt=3, http_status=429),
+        page("halved", 1, []),
+    )
+    service, runs = CatalogService(RecordedTransport(recorded)), recorded.select(*RUN_KEY)
+    for _ in range(2):
+        found = record_fetch_failures(warehouse, service, runs.distinct())
+    assert values(found, "run_id", "segment", "page_number", "cause", "http_status") == [
+        ("broken", "recent", 2, "bad_body", 200),
+        ("halved", "upcoming", 1, "no_answer", None),
+        ("refused", "recent", 1, "http_error", 429),
+        ("slow", "recent", 1, "timeout", None),
+    ]
+    assert values(warehouse.runs(), "error_message") == values(found, "error_message")
+    assert set(values(warehouse.runs(), "status", "rows_loaded")) == {("failed", 0)}
+    assert warehouse.fetch_attempts.read().count() == 4 + 5 + 3 + 6 + 4
