@@ -5,11 +5,15 @@ agree in platform, release date and genres are interchangeable, so they are coun
 and a crowded date costs no more than a quiet one.
 
 The titles that share any of a cell's genres follow by inclusion and exclusion from counts per
-subset of genres. That is linear in the cells but exponential in a cell's genres, so the rare cells
-with very many genres are compared directly with the cells of their fortnight instead.
+subset of genres. Subsets are grown one genre at a time, and only while they tell nearby cells
+apart. Once all cells with a subset share a further genre, its supersets cancel each other in pairs,
+so even cells with very long lists of genres are done with after a few steps.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchboard.functions.dates import is_upcoming
@@ -18,18 +22,13 @@ from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
 RIVAL_DAYS = 7
-MAX_EXPANDED_GENRES = 8
 
 _CELL = ("primary_platform", "day", "genres")
+_FIELD = ("near", "same_day", "near_added")
 
 
-def release_competition(
-    snapshot: DataFrame, within_days: int = RIVAL_DAYS, max_expanded: int = MAX_EXPANDED_GENRES
-) -> DataFrame:
-    """Each upcoming title's number of rivals, of same-day rivals, and the rivals' total interest.
-
-    ``max_expanded`` only chooses between the two exact methods; it never changes the result.
-    """
+def release_competition(snapshot: DataFrame, within_days: int = RIVAL_DAYS) -> DataFrame:
+    """Each upcoming title's rivals and same-day rivals, counted, and their total interest."""
     titles = checkpointed(
         snapshot.where(F.datediff("released", "snapshot_date") > -within_days).select(
             "game_id",
@@ -45,14 +44,12 @@ def release_competition(
         titles.where(F.size("genres") > 0)
         .groupBy(*_CELL)
         .agg(F.count("*").alias("titles"), F.sum("own_added").alias("added"))
-        .withColumn("is_broad", F.size("genres") > max_expanded)
     )
     fields = (
-        _among_narrow_cells(cells.where(~F.col("is_broad")), within_days)
-        .unionByName(_with_broad_cells(cells, within_days))
+        reduce(DataFrame.union, _signed_terms(cells, within_days))
         .where(F.col("day") > 0)
         .groupBy(*_CELL)
-        .agg(*(F.sum(name).alias(name) for name in ("near", "same_day", "near_added")))
+        .agg(*(F.sum(name).alias(name) for name in _FIELD))
     )
     # A cell's field includes the title itself. Titles without genres have no cell and no rivals.
     return join_hot_keys(titles.where("is_upcoming"), fields, _CELL, "left").select(
@@ -65,61 +62,68 @@ def release_competition(
     )
 
 
-def _among_narrow_cells(cells: DataFrame, within_days: int) -> DataFrame:
-    """Signed terms per cell, which add up to the titles of narrow cells that overlap it."""
-    terms = cells.withColumn("subset", F.explode(_non_empty_subsets(F.col("genres"))))
-    slot = ["primary_platform", "subset", "day"]
-    nearby = (
-        Window.partitionBy("primary_platform", "subset")
-        .orderBy("day")
-        .rangeBetween(-within_days, within_days)
+def _signed_terms(cells: DataFrame, within_days: int) -> Iterator[DataFrame]:
+    """For subsets of one genre, of two and so on, the terms that add up to each cell's field.
+
+    Time is cut into periods, and a cell takes part in each period that has days within its reach.
+    """
+    own, earliest, latest = (
+        F.floor((F.col("day") + shift) / (4 * within_days + 1))
+        for shift in (0, -within_days, within_days)
     )
-    sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
-    tallies = (
-        terms.groupBy(*slot)
-        .agg(F.sum("titles").alias("titles"), F.sum("added").alias("added"))
-        .select(
-            *slot,
-            (sign * F.sum("titles").over(nearby)).alias("near"),
-            (sign * F.col("titles")).alias("same_day"),
-            (sign * F.sum("added").over(nearby)).alias("near_added"),
-        )
+    growing = cells.select(
+        "*",
+        F.explode(F.sequence(earliest, latest)).alias("period"),
+        F.array().cast("array<string>").alias("subset"),
+        F.col("genres").alias("rest"),
+        F.lit(None).cast("long").alias("holders"),
     )
-    return terms.join(tallies, slot).select(*_CELL, "near", "same_day", "near_added")
+    while True:
+        terms = checkpointed(_extended(growing, within_days))
+        yield terms.where(F.col("period") == own).select(*_CELL, *_FIELD)
+        growing = terms.where(F.size("rest") > 0).drop(*_FIELD)
+        if growing.isEmpty():
+            return
 
 
-def _with_broad_cells(cells: DataFrame, within_days: int) -> DataFrame:
-    """What overlapping cells add to each other, where at least one of the two is broad."""
-    cell, day = F.struct("day", "genres", "titles", "added", "is_broad"), F.col("day")
-    broad = cells.where("is_broad").select(
-        "primary_platform",
-        cell.alias("broad"),
-        F.explode(F.sequence(day - within_days, day + within_days)).alias("met_on"),
-    )
-    others = cells.select("primary_platform", cell.alias("other"), day.alias("met_on"))
+def _extended(terms: DataFrame, within_days: int) -> DataFrame:
+    """Extend each cell's ``subset`` by each genre of its ``rest``, and count who else has that.
 
-    def credit(receiver: Column, rival: Column) -> Column:
-        same_day = F.when(receiver["day"] == rival["day"], rival["titles"]).otherwise(0)
-        return F.struct(
-            receiver["day"].alias("day"),
-            receiver["genres"].alias("genres"),
-            rival["titles"].alias("near"),
-            same_day.alias("same_day"),
-            rival["added"].alias("near_added"),
+    ``holders`` is the number of a period's cells with the subset.
+    """
+    group = ["primary_platform", "period", "subset"]
+    slot = [*group, "genre", "day"]
+    extended = terms.select("*", F.posexplode("rest").alias("index", "genre")).withColumn(
+        "rest", F.slice("rest", F.col("index") + 2, F.size("rest"))
+    )
+    same_genre = Window.partitionBy(*group, "genre")
+    nearby = same_genre.orderBy("day").rangeBetween(-within_days, within_days)
+    sign = F.when(F.size("subset") % 2 == 0, 1).otherwise(-1)
+    held_by_all = F.when(F.col("holders") == F.col("group_size"), F.col("genre"))
+    tallies = (
+        extended.groupBy(*slot)
+        .agg(
+            *(F.sum(sign * F.col(name)).alias(name) for name in ("titles", "added")),
+            F.count("*").alias("cells"),
+            F.max("holders").alias("group_size"),
         )
-
-    # Two broad cells meet twice, once from each side, so only a narrow one is credited in return.
-    one, other = F.col("broad"), F.col("other")
-    both_ways = F.array(credit(one, other), F.when(~other["is_broad"], credit(other, one)))
-    return (
-        broad.join(others, ["primary_platform", "met_on"])
-        .where(F.arrays_overlap(one["genres"], other["genres"]))
-        .select("primary_platform", F.inline(both_ways))
+        .withColumn("holders", F.sum("cells").over(same_genre))
+        .select(
+            *slot,
+            "holders",
+            F.sum("titles").over(nearby).alias("near"),
+            F.col("titles").alias("same_day"),
+            F.sum("added").over(nearby).alias("near_added"),
+            F.min(held_by_all).over(Window.partitionBy(*group)).alias("universal"),
+        )
+        # Of the supersets of a subset with a universal genre, all but the one with just it cancel.
+        .where(F.col("genre") == F.coalesce("universal", "genre"))
     )
-
-
-def _non_empty_subsets(items: Column) -> Column:
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 1)
-    return F.transform(
-        masks, lambda mask: F.filter(items, lambda _, index: F.bit_get(mask, index) == 1)
+    rest = F.when(F.isnull("universal"), F.col("rest")).otherwise(F.array())
+    return (
+        join_hot_keys(extended.drop("holders"), tallies, slot)
+        .withColumns({"subset": F.array_append("subset", F.col("genre")), "rest": rest})
+        # The term of a sole holder cancels against those of its supersets, if it has any.
+        .where((F.col("holders") > 1) | (F.size("rest") == 0))
+        .drop("index", "genre", "universal")
     )

@@ -1,38 +1,34 @@
 """The rated releases most like each upcoming title, by Jaccard similarity of their tags.
 
-Nearly all titles share some tag, so a join on tags would pair everything with everything. The
-search works on subsets of tags instead, and is exact:
+Nearly all titles share some tag, so a join on tags would pair everything with everything. Instead,
+each tag set is put in several random orders, and every start of such an order is a key (MinHash in
+the manner of Bawa, Condie and Ganesan, "LSH Forest", 2005). Similar sets share long keys.
 
-1. Of the candidates that contain a given subset, those with the fewest tags are the most similar
-   to any title that shares just this subset with them. So every subset keeps a shortlist, and a
-   title's best matches are on the shortlists of its own subsets. This is linear in the tag sets.
-2. A long tag set has too many subsets, so only its rarest tags are expanded, and step 1 may miss
-   matches that involve one. But its results tell how many tags a better match would have to share.
-   A second join on subsets of that size finds all such matches (prefix filtering; Bayardo, Ma and
-   Srikant, "Scaling Up All Pairs Similarity Search", 2007).
+Of the candidates with a key, those with the fewest tags are the most similar to any title that
+shares just those tags with them. So every key keeps a shortlist, and a title is scored exactly
+against the shortlists of its own keys. The work is linear in the tags of all distinct sets.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchboard.functions.dates import is_upcoming
 from launchboard.functions.measures import positive
 from launchboard.functions.tags import TAG_LISTS, qualified_names
-from launchboard.operators.groups import first_per_group, join_hot_keys, most_common
+from launchboard.operators.groups import first_per_group, join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
 MATCHES_PER_TITLE = 5
-MAX_EXPANDED_TAGS = 12
-
-_TAGS_ORDERED_BY_FREQUENCY = 48
+ORDERS = 16
 
 
 def comparable_titles(
-    snapshot: DataFrame, matches: int = MATCHES_PER_TITLE, max_expanded: int = MAX_EXPANDED_TAGS
+    snapshot: DataFrame, matches: int = MATCHES_PER_TITLE, orders: int = ORDERS
 ) -> DataFrame:
-    """For each upcoming title, the most similar titles that are out and have a rating.
+    """For each upcoming title, very similar titles that are out and have a rating.
 
-    ``max_expanded`` shifts work between the two steps; the similarities found are the same.
+    Similarities are exact, and a title gets fewer than ``matches`` only if no more candidates share
+    a tag with it. A better match may be missed; more ``orders`` make that rarer.
     """
     is_candidate = ~is_upcoming() & F.isnotnull(positive("rating"))
     titles = checkpointed(
@@ -43,128 +39,46 @@ def comparable_titles(
             qualified_names(*TAG_LISTS).alias("tags"),
         )
     ).where(F.size("tags") > 0)
-
-    sets = _distinct_tag_sets(titles, matches)
-    sought = sets.where("NOT is_candidate AND copy = 1").select(
-        F.col("game_id").alias("set_id"), "tags", "hashes", "size"
-    )
-    candidates = sets.where("is_candidate").select(
-        F.col("game_id").alias("match_id"),
-        *(F.col(name).alias(f"match_{name}") for name in ("rating", "tags", "size")),
-        "hashes",
-    )
-    index = _subsets(candidates, max_expanded).select("subset", "match_id", "match_size")
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        scored = (
-            pairs.join(candidates.drop("hashes"), "match_id")
-            .join(sought, "set_id")
-            .withColumn("similarity", _jaccard(F.size(F.array_intersect("tags", "match_tags"))))
-        )
-        return _most_similar(scored.drop("match_tags", "match_size"), matches)
-
-    found = checkpointed(best_of(_shortlisted_pairs(sought, index, matches, max_expanded)))
-    pairs = found.select("set_id", "match_id").union(
-        _possibly_better_pairs(found.where(F.col("place") == matches), index, max_expanded)
-    )
-    return (
-        titles.where("NOT is_candidate")
-        .join(best_of(pairs.distinct()), "tags")
-        .select("game_id", "place", "match_id", "similarity", "match_rating")
-    )
-
-
-def _distinct_tag_sets(titles: DataFrame, copies: int) -> DataFrame:
-    """The first few titles with each set of tags, with the tags' ``hashes``, rarest first.
-
-    Titles with equal tags are equally similar to all others, so no further copy is ever needed.
-    """
-    common = F.lit(most_common(titles, "tags", _TAGS_ORDERED_BY_FREQUENCY)[::-1])
-    rarest_first = F.concat(F.array_except("tags", common), F.array_intersect(common, "tags"))
-    first = first_per_group(titles, ["is_candidate", "tags"], ["game_id"], copies, "copy")
-    return checkpointed(
-        _on_all_tasks(first, "game_id")
-        .withColumn("hashes", F.transform(rarest_first, lambda tag: F.xxhash64(tag)))
-        .withColumn("size", F.size("tags"))
-    )
-
-
-def _on_all_tasks(sets: DataFrame, key: str) -> DataFrame:
-    """Keep partitions from being merged for being small: each row is about to become dozens."""
-    return sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
-def _shortlisted_pairs(
-    sought: DataFrame, index: DataFrame, matches: int, max_expanded: int
-) -> DataFrame:
-    """Each tag set's best candidates among the shortlists of its subsets."""
-    shortlists = first_per_group(index, ["subset"], ["match_size", "match_id"], matches, "place")
-    at_least = _jaccard(F.col("subset_size"))
-    # The last entry of any full shortlist sets a bar, which rules out most of the other lists.
-    last_entries = shortlists.where(F.col("place") == matches)
-    bars = (
-        join_hot_keys(_subsets(sought, max_expanded), last_entries, ["subset"])
-        .groupBy("set_id")
-        .agg(F.max(at_least).alias("bar"))
+    upcoming = titles.where("NOT is_candidate")
+
+    # Titles with equal tags are equally similar to all others, so no further copy is ever needed.
+    candidates = first_per_group(titles.where("is_candidate"), ["tags"], ["game_id"], matches, "no")
+    smallest_first = [F.size("tags"), F.xxhash64("key", "game_id")]
+    shortlists = (
+        first_per_group(_with_keys(candidates, orders), ["key"], smallest_first, matches, "no")
+        .select("key", "game_id", "rating", "tags")
+        .toDF("key", "match_id", "match_rating", "match_tags")
     )
-    bar = F.coalesce("bar", F.lit(0.0))
-    bounds = (
-        _subsets(_on_all_tasks(sought, "set_id").join(bars, "set_id", "left"), max_expanded)
-        .where(F.col("subset_size") / F.col("size") >= bar)
-        .join(shortlists, "subset")
-        .where(at_least >= bar)
-        .groupBy("set_id", "match_id")
-        .agg(F.max(at_least).alias("similarity"))
+    shared = F.size(F.array_intersect("tags", "match_tags"))
+    best_first = Window.partitionBy("tags").orderBy(F.desc("similarity"), "match_id")
+    best = (
+        join_hot_keys(_with_keys(upcoming.select("tags").distinct(), orders), shortlists, ["key"])
+        .withColumn("similarity", shared / (F.size("tags") + F.size("match_tags") - shared))
+        .withColumn("place", F.dense_rank().over(best_first))
+        .where(F.col("place") <= matches)
+        .select("tags", "place", "match_id", "similarity", "match_rating")
+        .distinct()
     )
-    return _most_similar(bounds, matches).select("set_id", "match_id")
+    return join_hot_keys(upcoming.select("tags", "game_id"), best, ["tags"]).drop("tags")
 
 
-def _possibly_better_pairs(last_found: DataFrame, index: DataFrame, max_expanded: int) -> DataFrame:
-    """The pairs with a long tag set that may share enough tags to beat the last match found."""
-    size, match_size, bar = F.col("size"), F.col("match_size"), F.col("similarity")
-    sizes = F.sequence(F.lit(1), F.ceil(size / bar).cast("int"))
-    # The least overlap whose similarity exceeds the bar; the margin absorbs rounding at a tie.
-    needed = F.floor(bar * (size + match_size) / (1 + bar) + 1e-9) + 1
-    # All sets are in one order, so at most this many shared tags lie beyond an expanded part.
-    unexpanded = F.greatest(size, match_size) - max_expanded
-    targets = (
-        last_found.drop("match_id")
-        .withColumn("match_size", F.explode(sizes))
-        .where((unexpanded > 0) & (needed <= F.least(size, match_size)))
-        .withColumn("probe_size", F.greatest(needed - unexpanded, F.lit(1)))
-    )
-    return (
-        _subsets(targets, max_expanded)
-        .where(F.col("subset_size") == F.col("probe_size"))
-        .join(index, ["subset", "match_size"])
-        .select("set_id", "match_id")
-    )
+def _with_keys(sets: DataFrame, orders: int) -> DataFrame:
+    """One row per ``key`` of a set: a hash of each start of each order, and of each tag alone."""
 
+    def extend(keys: Column, tag: Column) -> Column:
+        return F.array_prepend(keys, F.coalesce(F.get(keys, 0).bitwiseXOR(tag), tag))
 
-def _subsets(sets: DataFrame, max_expanded: int) -> DataFrame:
-    """One row for each non-empty subset of the first tags, and for each further tag alone.
+    def starts(order: Column) -> Column:
+        shuffled = F.sort_array(
+            F.transform("hashes", lambda tag: F.struct(F.xxhash64(tag, order), tag.alias("tag")))
+        )
+        return F.aggregate(shuffled["tag"], F.array().cast("array<long>"), extend)
 
-    ``subset`` is a 64-bit fingerprint. It only proposes pairs, which are scored on the tags.
-    """
-    expanded = f"least(size(hashes), {max_expanded})"
-    # A positive choice is a bit mask of the first tags; a negative one counts from the last tag.
-    choices = f"sequence({expanded} - size(hashes), shiftleft(1, {expanded}) - 1)"
-    bits = range(max_expanded)
-    chosen = " ^ ".join(f"if(choice & {1 << bit} = 0, 0, hashes[{bit}])" for bit in bits)
-    # Spark would repeat the whole formula in a null check of the join key, were it nullable.
-    fingerprint = f"coalesce(if(choice > 0, {chosen}, element_at(hashes, choice)), 0)"
+    keys = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(orders)), starts))
+    # Partitions must not be merged for being small, as each row is about to become dozens.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sets.selectExpr("*", f"explode({choices}) AS choice")
-        .where("choice != 0")
-        .selectExpr(
-            "*", f"{fingerprint} AS subset", "if(choice > 0, bit_count(choice), 1) AS subset_size"
-        )
+        sets.withColumn("hashes", F.transform("tags", lambda tag: F.xxhash64(tag)))
+        .repartition(tasks, "hashes")
+        .withColumn("key", F.explode(F.array_union("hashes", keys)))
     )
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("match_size") - shared)
-
-
-def _most_similar(pairs: DataFrame, matches: int) -> DataFrame:
-    return first_per_group(pairs, ["set_id"], [F.desc("similarity"), "match_id"], matches, "place")

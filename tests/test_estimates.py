@@ -1,16 +1,17 @@
 """The sketches against exact counts, and the similarity search against brute force."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from launchboard.operators import sketches
-from launchboard.operators.similarity import comparable_titles
-from launchboard.plans import history, inputs, market
+from launchboard.plans import history, market
 from tests.compare import shared_rows
-from tests.rows import AS_OF, platforms
+from tests.rows import AS_OF, genres, platforms, title, write_tables
 
 
 def test_title_reach_is_close_to_the_exact_count(spark, data_dir):
@@ -79,7 +80,8 @@ def test_common_lineups_among_far_more_than_a_sketch_holds(spark):
     assert found.approx_listings == pytest.approx(200, abs=100)
 
 
-def assert_best_matches(found: list, data_dir: str) -> None:
+def shares_of_best(found: list, data_dir: str) -> list[float]:
+    """Check each title's matches, and give their similarities as a share of the best possible."""
     titles = shared_rows(
         data_dir,
         """
@@ -92,7 +94,7 @@ def assert_best_matches(found: list, data_dir: str) -> None:
         for game_id, _, _, lists in titles
     }
     ratings = {game_id: rating for game_id, is_due, rating, _ in titles if rating and not is_due}
-    matches = defaultdict(list)
+    matches, shares = defaultdict(list), []
     for row in sorted(found):
         matches[row.game_id].append(row)
 
@@ -103,19 +105,29 @@ def assert_best_matches(found: list, data_dir: str) -> None:
             for other in ratings
             if own & tags[other]
         }
-        assert [row.similarity for row in rows] == sorted(scores.values(), reverse=True)[:5]
+        best = sorted(scores.values(), reverse=True)[:5]
+        assert len(rows) == len(best)
+        shares.append(sum(row.similarity for row in rows) / sum(best) if best else 1.0)
         chosen = sorted({row.match_id for row in rows}, key=lambda other: (-scores[other], other))
         assert [row[1:] for row in rows] == [
             (place, other, scores[other], ratings[other]) for place, other in enumerate(chosen, 1)
         ]
     assert not matches
+    return shares
 
 
-def test_comparable_titles_are_the_most_similar(spark, data_dir):
-    assert_best_matches(market.comparable_titles(spark, data_dir).collect(), data_dir)
+def test_comparable_titles_are_all_but_the_most_similar(spark, data_dir):
+    shares = shares_of_best(market.comparable_titles(spark, data_dir).collect(), data_dir)
+    assert mean(share >= 0.9 for share in shares) >= 0.98
+    assert mean(shares) >= 0.99
 
 
-@pytest.mark.parametrize("max_expanded", [1, 4])
-def test_comparable_titles_stay_exact_when_most_tag_sets_are_long(spark, data_dir, max_expanded):
-    found = comparable_titles(inputs.current_snapshot(spark, data_dir), max_expanded=max_expanded)
-    assert_best_matches(found.collect(), data_dir)
+def test_comparable_titles_are_found_among_long_tag_sets(spark, tmp_path):
+    draw, names = random.Random(1), [f"Genre {number}" for number in range(40)]
+    rows = [
+        title(no, no % 2, rating=3.0, genres_json=genres(*draw.sample(names, 24)))
+        for no in range(600)
+    ]
+    tables = write_tables(tmp_path, game_snapshots=rows)
+    shares = shares_of_best(market.comparable_titles(spark, tables).collect(), tables)
+    assert mean(share >= 0.9 for share in shares) >= 0.9
