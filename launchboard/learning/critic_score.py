@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from launchboard.functions.measures import log_count, positive
 from launchboard.functions.tags import GENRES, PLATFORMS, qualified_names
 from launchboard.learning import features
-from launchboard.operators.groups import most_common
 from launchboard.storage.scratch import checkpointed
 
 UNINFORMED_SCORE = 50.0
 TOP_RATING = 5.0
-MAX_TAGS = 500
-MIN_TITLES_PER_TAG = 30
 
 # A rating from this many users is given half the weight of one from very many.
 _HALF_TRUST_VOTES = 5
-# Divided by the number of examples, so that it fades as evidence grows.
+# Divided by the number of examples, so that it fades as evidence grows. It applies to unscaled
+# weights, which keeps those of rare tags near zero.
 _PENALTY = 50.0
 
 
@@ -40,9 +38,10 @@ def predict_critic_scores(snapshot: DataFrame) -> DataFrame:
     if least == greatest:
         scored = titles.withColumn("prediction", F.lit(float(least) if count else UNINFORMED_SCORE))
     else:
-        tags = most_common(training, "tokens", MAX_TAGS, MIN_TITLES_PER_TAG)
-        titles = features.with_features(titles, numbers, tags)
-        regression = LinearRegression(labelCol="metacritic", regParam=_PENALTY / count)
+        titles = features.with_features(titles, numbers)
+        regression = LinearRegression(
+            labelCol="metacritic", regParam=_PENALTY / count, standardization=False
+        )
         scored = regression.fit(features.training_rows(titles)).transform(titles)
     score = F.greatest(F.lit(0.0), F.least("prediction", F.lit(100.0)))
     return scored.select(

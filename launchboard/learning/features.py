@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLDOUT_MODULUS = 5
+HASHED_FLAGS = 1 << 14
 
 # Sums over partitions arrive in any order, which disturbs the last bits of a fitted model.
 STABLE_DECIMALS = 6
@@ -28,10 +29,11 @@ def training_rows(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("split") == "train")
 
 
-def with_features(titles: DataFrame, numbers: Iterable[str], vocabulary: list[str]) -> DataFrame:
-    """Add ``features``: the ``numbers``, then a flag for each known word in ``tokens``."""
-    parts = list(numbers)
-    if vocabulary:
-        flags = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "flags", binary=True)
-        titles, parts = flags.transform(titles), [*parts, "flags"]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(titles)
+def with_features(titles: DataFrame, numbers: Iterable[str]) -> DataFrame:
+    """Add ``features``: the ``numbers``, then a flag for the hash of each word in ``tokens``.
+
+    Hashing keeps the model's size fixed however many words there are, and leaves none out.
+    """
+    flags = HashingTF(inputCol="tokens", outputCol="flags", numFeatures=HASHED_FLAGS, binary=True)
+    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
+    return assembler.transform(flags.transform(titles))

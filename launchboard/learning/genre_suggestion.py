@@ -1,24 +1,24 @@
-"""Suggesting a genre for titles that have none, from their name, platforms and stores."""
+"""Suggesting a genre for titles that have none, from their name, platforms and stores.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+The model is naive Bayes, kept as a table with a weight for each token and genre that occur
+together. It is applied by a join, so neither tokens nor genres need to be few.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.tags import GENRES, PLATFORMS, STORES, qualified_names
 from launchboard.learning import features
-from launchboard.operators.groups import most_common
+from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
-# The model has a weight for each genre and word, so these two bound what every task is sent.
-MAX_GENRES = 128
-MAX_WORDS = 32768
-MIN_TITLES_PER_WORD = 3
-
 _WORD = r"[\p{L}\p{N}]+"
+# A token's genres are pulled towards those of all titles, as they would be by this many examples.
+_PRIOR_EXAMPLES = 10
 
 
 def suggest_genres(snapshot: DataFrame) -> DataFrame:
-    """Every title's most likely genre by naive Bayes, and whether it is one of its own."""
+    """Every title's most likely genre, and whether it is one of its own. Ties go by name."""
     # Going through upper case also folds letters whose capital is two letters, such as ß.
     folded = F.lower(F.upper(F.coalesce("name", F.lit(""))))
     words = F.regexp_extract_all(folded, F.lit(_WORD), 0)
@@ -29,26 +29,43 @@ def suggest_genres(snapshot: DataFrame) -> DataFrame:
         )
     ).withColumn("split", features.split_of(F.size("genres") > 0))
 
-    training = features.training_rows(titles)
-    genres = most_common(training, "genres", MAX_GENRES)
-    vocabulary = most_common(training, "tokens", MAX_WORDS, MIN_TITLES_PER_WORD)
-    known = F.lit(genres).cast("array<string>")
-    if len(genres) < 2 or not vocabulary:
-        suggestion = F.get(known, 0)
-    else:
-        titles = features.with_features(titles, [], vocabulary)
-        # A title is an example of each of its genres.
-        examples = (
-            features.training_rows(titles)
-            .withColumn("genre", F.explode("genres"))
-            .withColumn("label", (F.array_position(known, F.col("genre")) - 1).cast("double"))
-            .where(F.col("label") >= 0)
-        )
-        titles = NaiveBayes().fit(examples).transform(titles)
-        suggestion = F.get(known, F.col("prediction").cast("int"))
-
     is_own = F.coalesce(F.array_contains("genres", F.col("suggested_genre")), F.lit(False))
     is_hit = F.when(F.size("genres") > 0, is_own)
-    return titles.withColumn("suggested_genre", suggestion).select(
+    return titles.join(_likeliest_genres(titles), "game_id").select(
         "game_id", "split", "suggested_genre", is_hit.alias("is_hit")
     )
+
+
+def _likeliest_genres(titles: DataFrame) -> DataFrame:
+    # A title is an example of each of its genres.
+    examples = features.training_rows(titles).select("tokens", F.explode("genres").alias("genre"))
+    sizes = examples.groupBy("genre").agg(F.count("*").alias("size"))
+    total, largest, commonest = sizes.agg(F.sum("size"), F.max("size"), _best("size")).first()
+    expected = _PRIOR_EXAMPLES * F.col("size") / F.lit(total)
+    weights = join_hot_keys(
+        examples.withColumn("token", F.explode("tokens")).groupBy("token", "genre").count(),
+        sizes,
+        ["genre"],
+    ).withColumn("weight", _exact(F.log1p(F.col("count") / expected)))
+
+    evidence = join_hot_keys(
+        titles.select("game_id", F.explode("tokens").alias("token")), weights, ["token"]
+    ).select("game_id", "genre", "size", "weight")
+    # Of the genres that none of a title's tokens speaks for, only the commonest can win.
+    fallback = titles.select("game_id", F.lit(commonest), F.lit(largest), F.lit(0))
+    return (
+        evidence.union(fallback)
+        .groupBy("game_id", "genre")
+        .agg((_exact(F.log(F.max("size"))) + F.sum("weight")).alias("score"))
+        .groupBy("game_id")
+        .agg(_best("score").alias("suggested_genre"))
+    )
+
+
+def _best(measure: str) -> Column:
+    return F.min(F.struct(-F.col(measure), "genre"))["genre"]
+
+
+def _exact(weight: Column) -> Column:
+    """A weight as a whole number, so that sums do not depend on the order of their terms."""
+    return (weight * 10**features.STABLE_DECIMALS).cast("long")

@@ -1,7 +1,8 @@
 """Predicting which announced releases will slip, from the first sight of each title."""
 
+import json
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +10,13 @@ from launchboard.functions.dates import is_upcoming
 from launchboard.functions.measures import log_count
 from launchboard.functions.tags import GENRES, PLATFORMS, qualified_names
 from launchboard.learning import features
-from launchboard.operators.groups import most_common
 from launchboard.storage.scratch import checkpointed
 
 UNINFORMED_PROBABILITY = 0.5
-MAX_TAGS = 500
-MIN_TITLES_PER_TAG = 200
 
 _KNOWN_AT_FIRST = ("snapshot_date", "released", "tba", "added", PLATFORMS.column, GENRES.column)
-# Divided by the number of examples, so that it fades as evidence grows.
+# Divided by the number of examples, so that it fades as evidence grows. It applies to unscaled
+# weights, which keeps those of rare tags near zero.
 _PENALTY = 10.0
 
 
@@ -54,9 +53,10 @@ def predict_slips(snapshots: DataFrame) -> DataFrame:
     if not count or slip_rate in (0.0, 1.0):
         probability = F.lit(slip_rate if count else UNINFORMED_PROBABILITY)
     else:
-        tags = most_common(training, "tokens", MAX_TAGS, MIN_TITLES_PER_TAG)
-        titles = features.with_features(titles, numbers, tags)
-        regression = LogisticRegression(regParam=_PENALTY / count, maxIter=30, tol=1e-4)
+        titles = features.with_features(titles, numbers)
+        regression = LogisticRegression(
+            regParam=_PENALTY / count, standardization=False, maxIter=30, tol=1e-4
+        )
         model = regression.fit(features.training_rows(titles))
         probability = F.round(_probability(model), features.STABLE_DECIMALS)
     return titles.select("game_id", "split", "slipped", probability.alias("slip_probability"))
@@ -64,8 +64,11 @@ def predict_slips(snapshots: DataFrame) -> DataFrame:
 
 def _probability(model: LogisticRegressionModel) -> Column:
     """The model's formula. The model itself holds on to its session and may not serialize."""
-    weights = F.lit(model.coefficients.toArray())
-    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    sparse = F.unwrap_udt("features")
+    terms = F.zip_with(
+        sparse["indices"], sparse["values"], lambda index, value: F.get(weights, index) * value
+    )
     margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-margin))
 

@@ -3,21 +3,21 @@
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.measures import log_count, positive
 from launchboard.functions.tags import PLATFORMS
+from launchboard.learning.features import STABLE_DECIMALS, evenly_spread
 from launchboard.storage.scratch import checkpointed
 
 SEGMENTS = 6
 SEED = 7
 
 _FEATURES = ("rating", "log_added", "log_votes", "log_platforms")
-_TITLES_PER_TASK = 20_000
-_MAX_TASKS = 4096
+_MAX_ITERATIONS = 200
+# The segments are settled when no more than this share of the titles is nearer to another's mean.
+_RESTLESS_SHARE = 0.01
 
 
 def segment_titles(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -26,7 +26,7 @@ def segment_titles(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     Features are scaled to mean 0 and deviation 1, so that each counts alike.
     """
     titles = checkpointed(
-        snapshot.where(F.isnotnull(positive("rating"))).select(
+        evenly_spread(snapshot.where(F.isnotnull(positive("rating")))).select(
             "game_id",
             "rating",
             log_count("added").alias("log_added"),
@@ -37,13 +37,46 @@ def segment_titles(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     scaled, count = _standardized(titles)
     if count == 0:
         return _described(scaled.withColumn("prediction", F.lit(0)))
-    # The seeding samples by position, so rows are laid out in a way that depends on nothing else.
-    laid_out = scaled.repartition(min(count // _TITLES_PER_TASK + 1, _MAX_TASKS), "game_id")
-    points = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        checkpointed(laid_out.sortWithinPartitions("game_id"))
-    )
-    model = KMeans(k=segments, seed=SEED, maxIter=100, tol=0.005).fit(points)
-    return _described(model.transform(points))
+    return _described(_settled(scaled, _seeds(scaled, segments), count))
+
+
+def _squared_distance(centre: tuple[float, ...]) -> str:
+    gaps = (f"({name} - {value!r}D)" for name, value in zip(_FEATURES, centre, strict=True))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def _distances(centres: list[tuple]) -> Column:
+    return F.expr(f"array({', '.join(map(_squared_distance, centres))})")
+
+
+def _nearest(centres: list[tuple]) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances))
+
+
+def _seeds(titles: DataFrame, segments: int) -> list[tuple]:
+    """Starting centres by k-means++. Lots are hashes of ids, so partitioning has no say in them."""
+    centres = []
+    for draw in range(segments):
+        lot = (F.hash("game_id", F.lit(SEED), F.lit(draw)) + 2**31 + 0.5) / 2**32
+        weight = F.array_min(_distances(centres)) if centres else F.lit(1)
+        priority = F.struct(weight / -F.log(lot), "game_id")
+        centres.append(tuple(titles.agg(F.max_by(F.array(*_FEATURES), priority)).first()[0]))
+    return centres
+
+
+def _settled(titles: DataFrame, centres: list[tuple], count: int) -> DataFrame:
+    """Add each title's segment as ``prediction``, by Lloyd's iteration at one aggregation each."""
+    means, before = [F.round(F.avg(name), STABLE_DECIMALS) for name in _FEATURES], F.lit(0)
+    for _ in range(_MAX_ITERATIONS):
+        nearest = _nearest(centres)
+        assigned = titles.withColumns({"prediction": before, "nearest": nearest})
+        moved = F.count_if(F.col("prediction") != F.col("nearest"))
+        segments = sorted(assigned.groupBy("nearest").agg(moved, *means).collect())
+        if sum(segment[1] for segment in segments) <= _RESTLESS_SHARE * count:
+            return assigned
+        centres, before = [segment[2:] for segment in segments], nearest
+    raise ArithmeticError(f"The segments did not settle in {_MAX_ITERATIONS} iterations.")
 
 
 def _standardized(titles: DataFrame) -> tuple[DataFrame, int]:

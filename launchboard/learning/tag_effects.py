@@ -4,9 +4,7 @@ This is a ridge regression on one flag per tag. Its normal equations need only t
 per pair of tags, which one aggregation gives, however many titles there are.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from launchboard.functions.measures import positive
@@ -15,18 +13,18 @@ from launchboard.operators.history import newest_rows
 from launchboard.storage.scratch import checkpointed
 
 PENALTY = 10.0
-MAX_TAGS_SOLVED_DIRECTLY = 1000
+MAX_ITERATIONS = 300
 
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-10
 
 
 def adjusted_ratings(
-    snapshots: DataFrame, penalty: float = PENALTY, max_direct: int = MAX_TAGS_SOLVED_DIRECTLY
+    snapshots: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Per tag, its titles' mean rating, and the overall mean plus the tag's own effect.
 
-    ``penalty`` pulls the effect of a rare tag towards zero, as would that many average titles. Up
-    to ``max_direct`` tags the equations are solved at once, beyond it by iterating on the cluster.
+    ``penalty`` pulls the effect of a rare tag towards zero, as would that many average titles. If
+    the equations are not solved within ``max_iterations``, an ``ArithmeticError`` is raised.
     """
     lineups = checkpointed(
         newest_rows(snapshots, "rating", GENRES.column, PLATFORMS.column)
@@ -47,9 +45,9 @@ def adjusted_ratings(
         .groupBy("tag", "other")
         .agg((F.sum("titles") + diagonal).alias("weight"))
     )
-    solve = _solve_directly if tags.count() <= max_direct else _solve_iteratively
+    effects = _solve(checkpointed(matrix), tags, penalty, max_iterations)
     kind_and_name = F.split("tag", ":", 2)
-    return tags.join(solve(matrix, tags.select("tag", "excess")), "tag").select(
+    return tags.join(effects, "tag").select(
         kind_and_name[0].alias("kind"),
         kind_and_name[1].alias("tag_name"),
         "titles",
@@ -58,44 +56,40 @@ def adjusted_ratings(
     )
 
 
-def _solve_directly(matrix: DataFrame, targets: DataFrame) -> DataFrame:
-    excess = dict(targets.collect())
-    index = {tag: number for number, tag in enumerate(sorted(excess))}
-    dense = np.zeros((len(index), len(index)))
-    for tag, other, weight in matrix.collect():
-        dense[index[tag], index[other]] = weight
-    effects = np.linalg.solve(dense, np.array([excess[tag] for tag in index]))
-    solution = pa.table({"tag": pa.array(index, pa.string()), "effect": effects})
-    return matrix.sparkSession.createDataFrame(solution)
+def _solve(matrix: DataFrame, tags: DataFrame, penalty: float, max_iterations: int) -> DataFrame:
+    """Each tag's ``effect``, by conjugate gradients that are scaled by the diagonal.
 
-
-def _solve_iteratively(matrix: DataFrame, targets: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by the diagonal. Each step is one join and one aggregation."""
-    matrix = checkpointed(matrix)
-    residual, direction, scale = F.col("residual"), F.col("direction"), F.col("scale")
-    scales = matrix.where("tag = other").select("tag", F.col("weight").alias("scale"))
-    state = targets.toDF("tag", "residual").join(scales, "tag")
-    state = state.withColumns({"effect": F.lit(0.0), "direction": residual / scale})
-
-    def total(rows: DataFrame, term: Column) -> float:
-        return rows.agg(F.sum(term)).first()[0]
-
-    error = total(state, residual * residual / scale)
-    goal = error * _TOLERANCE**2
-    while error > goal:
-        products = (
-            matrix.join(state.select(F.col("tag").alias("other"), direction), "other")
-            .groupBy("tag")
-            .agg(F.sum(F.col("weight") * direction).alias("product"))
-        )
-        state = checkpointed(state.join(products, "tag"))
-        step = error / total(state, direction * F.col("product"))
+    In the form of Chronopoulos and Gear (1989), both inner products of an iteration are taken at
+    once. So an iteration is a single query: a join, an aggregation and two sums on the side.
+    """
+    residual, product = F.col("residual"), F.col("product")
+    scaled = residual / F.col("diagonal")
+    state = tags.select(
+        "tag",
+        (F.col("titles") + penalty).alias("diagonal"),
+        F.col("excess").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "image")),
+    )
+    sums = [F.sum(name).alias(name) for name in (*state.columns[1:], "product")]
+    products = F.sum(scaled * residual).alias("error"), F.sum(scaled * product).alias("curvature")
+    errors, step = [], 1.0
+    for _ in range(max_iterations):
+        terms = matrix.join(state.select("tag", scaled).toDF("other", "scaled"), "other")
+        terms = terms.select("tag", (F.col("weight") * F.col("scaled")).alias("product"))
+        state = state.unionByName(terms, allowMissingColumns=True).groupBy("tag").agg(*sums)
+        state = checkpointed(state.observe(observed := Observation(), *products))
+        errors.append(observed.get["error"] or 0.0)
+        if errors[-1] <= errors[0] * _TOLERANCE**2:
+            return state.select("tag", "effect")
+        carry = errors[-1] / errors[-2] if errors[:-1] else 0.0
+        step = errors[-1] / (observed.get["curvature"] - carry * errors[-1] / step)
+        direction, image = scaled + carry * F.col("direction"), product + carry * F.col("image")
         state = state.withColumns(
             {
                 "effect": F.col("effect") + step * direction,
-                "residual": residual - step * F.col("product"),
+                "residual": residual - step * image,
+                "direction": direction,
+                "image": image,
             }
         ).drop("product")
-        previous, error = error, total(state, residual * residual / scale)
-        state = state.withColumn("direction", residual / scale + error / previous * direction)
-    return state.select("tag", "effect")
+    raise ArithmeticError(f"The tag effects did not converge in {max_iterations} iterations.")

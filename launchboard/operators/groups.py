@@ -44,13 +44,6 @@ def first_per_group(
     return rows.withColumn(place, number).where(F.col(place) <= limit)
 
 
-def most_common(rows: DataFrame, array: str, limit: int, min_rows: int = 1) -> list:
-    """The most frequent elements of an array column, at most ``limit`` of them."""
-    counts = rows.select(F.explode(array).alias("element")).groupBy("element").count()
-    common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "element")
-    return [row.element for row in common.limit(limit).collect()]
-
-
 def join_hot_keys(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

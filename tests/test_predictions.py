@@ -226,7 +226,7 @@ def test_tag_effects_are_the_ridge_solution(spark, data_dir):
         assert (row.titles, row.raw_rating) == pytest.approx((len(ratings), np.mean(ratings)))
 
 
-def test_tag_effects_for_a_vocabulary_too_large_to_solve_directly(spark):
+def test_tag_effects_keep_kinds_apart_and_are_never_returned_unsolved(spark):
     titles = [
         (["Deck"], ["A: B"], 4.5),
         (["Deck"], [], 3.0),
@@ -237,7 +237,28 @@ def test_tag_effects_for_a_vocabulary_too_large_to_solve_directly(spark):
         title(game_id, platforms_json=platforms(*on), genres_json=genres(*kinds), rating=rating)
         for game_id, (on, kinds, rating) in enumerate(titles)
     ]
-    found = adjusted_ratings(snapshots(spark, *rows), max_direct=2).collect()
+    with pytest.raises(ArithmeticError, match="converge"):
+        adjusted_ratings(snapshots(spark, *rows), max_iterations=2)
+    found = adjusted_ratings(snapshots(spark, *rows)).collect()
     assert {(row.kind, row.tag_name): row.adjusted_rating for row in found} == pytest.approx(
         ridge_solution(titles), abs=1e-9
     )
+
+
+def test_every_one_of_many_separable_genres_is_suggested(spark):
+    rows = [
+        title(no, name=f"Word{no // 5} quest", genres_json=genres(f"Genre {no // 5}"))
+        for no in range(1000)
+    ]
+    held_out = suggest_genres(snapshots(spark, *rows)).where(IS_HELD_OUT).collect()
+    assert len({row.suggested_genre for row in held_out if row.is_hit}) == 200
+
+
+def test_every_one_of_many_rare_tags_moves_the_critic_score(spark):
+    rows = [
+        title(game_id, genres_json=genres(f"Genre {kind}"), metacritic=(20, 80)[kind % 2])
+        for game_id in range(3000)
+        for kind in [game_id // 5]
+    ]
+    held_out = predict_critic_scores(snapshots(spark, *rows)).where(IS_HELD_OUT).collect()
+    assert np.mean([(row.predicted_score > 50) == (row.metacritic > 50) for row in held_out]) > 0.97
