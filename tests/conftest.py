@@ -5,14 +5,14 @@ from contextlib import ExitStack
 
 import pytest
 
+from launchboard.plans.registry import named_queries
 from launchboard.session import build_session
 from launchboard.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.compare import assert_same_rows
 from tests.rows import write_tables
 from tests.settings import MANY_TASKS, changed_settings
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -32,7 +32,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample sf0.01.", pytrace=False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +67,15 @@ def configure(spark):
 @pytest.fixture
 def many_tasks(configure) -> None:
     configure(MANY_TASKS)
+
+
+@pytest.fixture
+def expect(spark, tmp_path):
+    """``expect(query, **tables)(*rows)`` checks a named query, or some of its rows and columns."""
+
+    def run(name: str, where: str = "true", columns: str = "*", **tables: list[dict]):
+        found = named_queries()[name](spark, write_tables(tmp_path, **tables))
+        found = found.where(where).select(*columns.split())
+        return lambda *rows: assert_same_rows(found.collect(), list(rows), found.columns)
+
+    return run
