@@ -6,19 +6,31 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchboard.jobs import JobFailed, layers
+from launchboard.jobs.audit import SUITE_OF_RELATION, audit_warehouse
 from launchboard.jobs.backfill import backfill_calendar
+from launchboard.jobs.catch_up import catch_up
 from launchboard.jobs.daily import TASKS, DailyJob
+from launchboard.jobs.publish import Reports
+from launchboard.operators.ledger import COUNTERS
 from launchboard.operators.models import TITLE_PAGE_PREFIX
+from launchboard.operators.quality import describe_failures
 from launchboard.plans.registry import named_queries
 from launchboard.session import build_session
 from launchboard.sinks.digest import DEFAULT_SOURCE
 from launchboard.sources.page_files import read_page_files, read_run_folder
 from launchboard.sources.service import CatalogService
 from launchboard.sources.tables import read_table, stream_table
-from launchboard.sources.transport import KEY_VARIABLE, FetchPolicy, HttpTransport
+from launchboard.sources.transport import (
+    DEFAULT_CONNECTIONS,
+    KEY_VARIABLE,
+    FetchPolicy,
+    HttpTransport,
+)
 from launchboard.storage.merging import DEFAULT_BUCKETS
+from launchboard.storage.scratch import checkpointed
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.edits import ReleaseDateStream, TrendingStream
 from launchboard.streaming.monitoring import FetchHealthStream, LedgerStream, StalledRunStream
@@ -36,6 +48,7 @@ STREAMS = {
         TrendingStream,
     )
 }
+_RUNS_SHOWN = 50
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -51,14 +64,39 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a date, rebuild the marts, pass the gate and publish."""
-    reports = _daily_job(spark, options).run()
-    print(f"{reports.calendar_rows} titles in {reports.calendar_path}, {reports.digest_path}")
+    done = _daily_job(spark, options).run()
+    print(_located(done.reports))
+    _show_runs(done.verdicts)
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load missed or refetched dates, and gate and publish each from its own snapshot."""
+    done = catch_up(
+        Warehouse(spark, options.warehouse, options.buckets),
+        read_table(spark, options.data_dir, "api_pages"),
+        options.reports_dir or f"{options.warehouse}/reports",
+        options.dates,
+        options.page_prefix,
+        options.source_line,
+    )
+    for day, ended in done.days.items():
+        print(f"{day}: {_located(ended.reports) if ended.reports else ended.outcome}")
+    _show_runs(done.verdicts)
+    if done.unpublished():
+        raise JobFailed(f"Nothing was published for {', '.join(map(str, done.unpublished()))}.")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a date, without models or reports."""
-    verdicts = _daily_job(spark, options).load()
-    verdicts.groupBy("status", "failure").agg({"run_id": "count", "rows_loaded": "sum"}).show()
+    _show_runs(_daily_job(spark, options).load())
+
+
+def _test(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the data tests and the gate's rules on a warehouse, without changing it."""
+    results = checkpointed(audit_warehouse(Warehouse(spark, options.warehouse), options.relations))
+    _deliver(results.orderBy(F.desc("failures"), *results.columns), options)
+    if broken := results.where(F.col("failures") > 0).collect():
+        raise JobFailed(f"The warehouse breaks {describe_failures(broken)}.")
 
 
 def _task(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,8 +135,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[options.query](spark, options.data_dir), options)
+    """Run a named query on a folder of input tables, or on a warehouse's history and ledger."""
+    _deliver(named_queries()[options.query](spark, options.data_dir or options.warehouse), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,6 +145,17 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _located(reports: Reports) -> str:
+    return f"{reports.calendar_rows} titles in {reports.calendar_path}, {reports.digest_path}"
+
+
+def _show_runs(verdicts: DataFrame) -> None:
+    """Print the first runs, failed ones before others, and the totals. The ledger has them all."""
+    verdicts.orderBy("status", "snapshot_date", "run_id").show(_RUNS_SHOWN, truncate=False)
+    totals = (F.sum(name).alias(name) for name in COUNTERS)
+    verdicts.groupBy("status", "failure").agg(F.count("*").alias("runs"), *totals).show()
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -135,9 +184,15 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Cat
         return read_run_folder(spark, options.run_folder, options.as_of, f"files-{options.as_of}")
     if options.service_url:
         policy = FetchPolicy(
-            options.page_size, options.max_pages, options.attempts, options.backoff, options.timeout
+            options.page_size,
+            options.max_pages,
+            options.attempts,
+            options.backoff,
+            options.timeout,
+            slice_days=options.slice_days,
         )
-        return CatalogService(HttpTransport.from_environment(options.service_url), policy)
+        transport = HttpTransport(options.service_url, connections=options.connections)
+        return CatalogService(transport, policy)
     return None
 
 
@@ -147,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for new title tables")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
-    daily = _daily_options()
+    published, daily = _report_options(), _daily_options()
 
     parser = argparse.ArgumentParser(prog="launchboard", description="Release analytics on Spark.")
     parser.add_argument(
@@ -172,6 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, stored, shown).add_argument("statement")
     command("import", _import, stored).add_argument("--data-dir", required=True)
 
+    missed = command("catch-up", _catch_up, stored, published)
+    missed.add_argument("--data-dir", required=True, help="folder with the table api_pages")
+    missed.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all landed")
+
+    test = command("test", _test, stored, shown)
+    test.add_argument("--relations", nargs="+", choices=SUITE_OF_RELATION, help="default: all")
+
     backfill = command("backfill", _backfill, stored)
     backfill.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all")
 
@@ -183,18 +245,25 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, shown)
     query.add_argument("query", choices=named_queries(), metavar="query", help="%(choices)s")
-    query.add_argument("--data-dir", required=True, help="folder of input tables")
+    tables = query.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data-dir", help="folder of input tables")
+    tables.add_argument("--warehouse", help="root folder of the stored tables")
     return parser
 
 
-def _daily_options() -> argparse.ArgumentParser:
-    options, policy = argparse.ArgumentParser(add_help=False), FetchPolicy()
-    today = datetime.now(UTC).date()
-    options.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+def _report_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--reports-dir", help="default: <warehouse>/reports")
-    options.add_argument("--max-pages", type=int, help="cap per segment; default: none")
     options.add_argument("--page-prefix", default=TITLE_PAGE_PREFIX, help="start of a title's link")
     options.add_argument("--source-line", default=DEFAULT_SOURCE, help="credit in the digest")
+    return options
+
+
+def _daily_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False, parents=[_report_options()])
+    today, policy = datetime.now(UTC).date(), FetchPolicy()
+    options.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+    options.add_argument("--max-pages", type=int, help="cap per segment; default: none")
 
     source = options.add_mutually_exclusive_group()
     source.add_argument("--data-dir", help="load from the table api_pages in this folder")
@@ -204,6 +273,8 @@ def _daily_options() -> argparse.ArgumentParser:
 
     live = options.add_argument_group("live service")
     live.add_argument("--page-size", type=int, default=policy.page_size)
+    live.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+    live.add_argument("--slice-days", type=int, default=policy.slice_days, help="dates per task")
     live.add_argument("--attempts", type=int, default=policy.attempts)
     live.add_argument("--backoff", type=float, default=policy.backoff_seconds, help="seconds")
     live.add_argument("--timeout", type=float, default=policy.timeout_seconds, help="seconds")

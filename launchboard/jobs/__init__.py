@@ -15,3 +15,7 @@ class LoadRejected(JobFailed):
 
 class QualityGateFailed(JobFailed):
     """The marts break a rule that guards publication."""
+
+
+class TaskNotDue(JobFailed):
+    """A task was called before the one that it follows had succeeded."""

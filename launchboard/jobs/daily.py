@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchboard import schemas
-from launchboard.jobs import LoadRejected, ingest, layers, publish
+from launchboard.jobs import LoadRejected, TaskNotDue, ingest, layers, publish
 from launchboard.operators.loads import succeeded_runs
 from launchboard.operators.models import TITLE_PAGE_PREFIX, base_games
 from launchboard.sinks.digest import DEFAULT_SOURCE
@@ -33,6 +33,14 @@ _PASS_THROUGH_MODELS = ("base_games", "base_runs")
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class DailyRun:
+    """What a day loaded, as one verdict with its counters per run, and what it published."""
+
+    verdicts: DataFrame
+    reports: publish.Reports
+
+
 @dataclass(frozen=True)
 class DailyJob:
     """One as-of date's work.
@@ -50,13 +58,15 @@ class DailyJob:
     page_prefix: str = TITLE_PAGE_PREFIX
     source_line: str = DEFAULT_SOURCE
 
-    def run(self) -> publish.Reports:
+    def run(self) -> DailyRun:
         """Do the whole job. If the load or the gate fails, it raises and publishes nothing."""
-        self.load()
+        if self._status(TASKS[0]):
+            self._skip_from(TASKS[0])
+        verdicts = self.load()
         games = self._games()
         layers.rebuild_marts(self.warehouse, games)
         publish.enforce_gate(self.warehouse, games)
-        return self._export()
+        return DailyRun(verdicts, self._export())
 
     def load(self) -> DataFrame:
         """Load the date's runs and return their verdicts. At least one must succeed."""
@@ -74,11 +84,13 @@ class DailyJob:
     def run_task(self, task: str) -> int:
         """Run one task, again if it fails, and log how it ended. Returns its row count.
 
-        Later tasks are logged as skipped until they have run on what this one leaves behind.
+        It is refused unless the tasks before it have succeeded. Later tasks are logged as skipped
+        until they have run on what this one leaves behind.
         """
-        for stale in reversed(TASKS[TASKS.index(task) :]):
-            if self._status(stale) != "skipped":
-                self._log(stale, "skipped")
+        for earlier in TASKS[: TASKS.index(task)]:
+            if self._status(earlier) != "succeeded":
+                raise TaskNotDue(f"Task {task} of {self.as_of} waits for {earlier} to succeed.")
+        self._skip_from(task)
         for retries_left in range(self.retries, -1, -1):
             try:
                 row_count = self._perform(task)
@@ -130,6 +142,11 @@ class DailyJob:
         entry = files.read_text(self.warehouse.spark, f"{self._log_folder}/{task}.json")
         return json.loads(entry)["status"] if entry else None
 
+    def _skip_from(self, task: str) -> None:
+        for stale in reversed(TASKS[TASKS.index(task) :]):
+            if self._status(stale) != "skipped":
+                self._log(stale, "skipped")
+
     def _log(self, task: str, status: str, row_count: int | None = None) -> None:
         values = (TASKS.index(task) + 1, task, status, row_count)
         entry = json.dumps(dict(zip(TASK_LOG.names, values, strict=True)))

@@ -69,16 +69,22 @@ def build_layer(
     return built
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the raw tables and all models available to ``spark.sql``, without rebuilding any."""
+def stored_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The raw tables and all models of a warehouse by name, without rebuilding any."""
     games, runs = current_games(warehouse), warehouse.runs()
     stored = {
         "game_snapshots": warehouse.history.read(),
         "ingestion_runs": runs,
+        "fetch_attempts": warehouse.fetch_attempts.read(),
         "release_calendar": warehouse.calendar.read(),
         "top_titles": warehouse.top_titles.read(),
     }
-    for name, rows in (stored | base_models(games, runs) | intermediate_models(games)).items():
+    return stored | base_models(games, runs) | intermediate_models(games)
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the :func:`stored_relations` available to ``spark.sql``."""
+    for name, rows in stored_relations(warehouse).items():
         rows.createOrReplaceTempView(name)
 
 

@@ -1,4 +1,4 @@
-"""The daily job, for the newest date that has landed pages."""
+"""The daily job on the landed pages: for their newest date, or for all their dates."""
 
 import logging
 from datetime import date
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchboard.jobs import JobFailed
+from launchboard.jobs.catch_up import catch_up
 from launchboard.jobs.daily import DailyJob
 from launchboard.plans import inputs
 from launchboard.schemas import CALENDAR_CSV
@@ -22,7 +23,7 @@ def daily_release_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job and read the published calendar back; no rows if nothing was published."""
     job = _job(inputs.copied_warehouse(spark, data_dir), data_dir)
     try:
-        return read_calendar(spark, job.run().calendar_path)
+        return read_calendar(spark, job.run().reports.calendar_path)
     except JobFailed as failure:
         logger.warning("Nothing was published for %s: %s", job.as_of, failure)
         return no_rows(spark, CALENDAR_CSV)
@@ -39,6 +40,13 @@ def scheduled_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.task_log()
 
 
+def catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, gate and publish every landed date, and give each run with the outcome of its date."""
+    warehouse = inputs.copied_warehouse(spark, data_dir)
+    responses = read_table(spark, data_dir, "api_pages")
+    return catch_up(warehouse, responses, f"{warehouse.root}/reports").summary()
+
+
 def _job(warehouse: Warehouse, data_dir: str) -> DailyJob:
     responses = read_table(warehouse.spark, data_dir, "api_pages")
     as_of = responses.agg(F.max("snapshot_date")).first()[0] or date.today()

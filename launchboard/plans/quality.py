@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchboard.jobs import layers, publish
+from launchboard.jobs import audit, ingest, layers, publish
 from launchboard.operators import profiling, quality
 from launchboard.operators.rules import MODEL_RULES, SOURCE_RULES
 from launchboard.plans import inputs
@@ -26,6 +26,14 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.evaluate(MODEL_RULES, _views(spark, data_dir)).drop("rows_affected")
 
 
+def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed dates into a warehouse, rebuild its marts, and run every rule on it."""
+    warehouse = inputs.copied_warehouse(spark, data_dir)
+    ingest.ingest_pages(warehouse, read_table(spark, data_dir, "api_pages"))
+    layers.rebuild_marts(warehouse, layers.current_games(warehouse))
+    return audit.audit_warehouse(warehouse)
+
+
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind every failure of the source and model tests, to know what to repair."""
     relations = _raw_tables(spark, data_dir) | _views(spark, data_dir)

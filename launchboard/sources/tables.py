@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from launchboard.schemas import INPUT_TABLES
 from launchboard.session import accept_repeated_json_keys
 from launchboard.storage.files import exists
+from launchboard.storage.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    reader = accept_repeated_json_keys(spark).read.schema(INPUT_TABLES[table])
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    """An input table, read with its declared schema.
+
+    The folder may also be the root of a warehouse, which then gives its history and its ledger.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    if not exists(spark, path) and exists(spark, f"{data_dir}/raw"):
+        if table == "game_snapshots":
+            return Warehouse(spark, data_dir).history.read()
+        if table == "ingestion_runs":
+            return Warehouse(spark, data_dir).runs()
+    return accept_repeated_json_keys(spark).read.schema(INPUT_TABLES[table]).parquet(path)
 
 
 def stream_table(

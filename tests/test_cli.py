@@ -32,7 +32,12 @@ def record_pages(folder: Path) -> Path:
 def test_run_a_folder_of_pages_and_ask_sql(spark, launch, tmp_path, capsys):
     folder, answer = record_pages(tmp_path / "pages"), tmp_path / "answer"
     assert launch("run", "--as-of", AS_OF, "--run-folder", folder, "--page-prefix", "/games/") == 0
-    assert capsys.readouterr().out.startswith("3 titles in ")
+    printed = capsys.readouterr().out
+    assert printed.startswith("3 titles in ") and f"files-{AS_OF}" in printed
+
+    assert launch("query", "source_data_tests", "--output", tmp_path / "tested") == 0
+    assert values(spark.read.parquet(str(tmp_path / "tested")), "failures") == [0] * 18
+    assert launch("test") == 0
 
     statement = "SELECT source_url, genre_name FROM genre_bridge JOIN top_titles USING (game_id)"
     assert launch("sql", statement, "--output", answer) == 0
@@ -69,9 +74,26 @@ def test_a_stream_and_a_named_query(spark, launch, tmp_path):
     assert values(spark.read.parquet(chains), "pages_kept") == [1, 2]
 
 
-def test_a_failed_task_ends_with_status_1_and_says_why(launch, capsys):
-    assert launch("task", "quality") == 1
+def test_a_failed_task_says_why_and_no_later_one_may_run(launch, warehouse, tmp_path, capsys):
+    tables = write_tables(tmp_path / "tables", api_pages=[page("run", 1, [result(1, name=None)])])
+    statuses = [launch("task", task, "--as-of", AS_OF, "--data-dir", tables) for task in cli.TASKS]
+    assert statuses == [0, 0, 0, 0, 1, 1]
+    said = capsys.readouterr().err
+    assert "key_nulls on release_calendar" in said and "waits for quality" in said
+    assert not Path(warehouse.root, "reports").exists()
+    assert "skipped" in Path(warehouse.root, f"task_log/{AS_OF}/export.json").read_text()
+
+
+def test_testing_chosen_relations_signals_their_failures(launch, warehouse, capsys):
+    assert launch("test", "--relations", "ingestion_runs") == 0
+    assert launch("test", "--relations", "release_calendar") == 1
     assert "non_empty on release_calendar" in capsys.readouterr().err
+    assert not Path(warehouse.root).exists()
+
+
+def test_catching_up_signals_a_date_without_pages(launch, empty_dir, capsys):
+    assert launch("catch-up", "--data-dir", empty_dir, "--dates", AS_OF) == 1
+    assert f"Nothing was published for {AS_OF}" in capsys.readouterr().err
 
 
 def test_resuming_a_date_without_pages_fails_at_the_load(launch, empty_dir, capsys):

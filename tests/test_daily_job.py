@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from launchboard.jobs import LoadRejected, QualityGateFailed, layers
+from launchboard.jobs.catch_up import catch_up
 from launchboard.jobs.daily import TASKS, DailyJob
-from launchboard.plans import daily
+from launchboard.plans import daily, quality
 from launchboard.plans.cross_check import sql_for, with_shared_relations
 from launchboard.sinks.calendar_csv import read_numbered_calendar
 from launchboard.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, connect
-from tests.rows import AS_OF, data_files, page, responses, result, tag, values
+from tests.rows import AS_OF, data_files, day, page, responses, result, tag, values
 
 LINEUP = {"platforms": [{"platform": tag("Deck")}], "genres": [tag("Cozy"), tag("Logic")]}
 PAGES = [
@@ -38,7 +39,9 @@ def task_states(job: DailyJob) -> list[tuple]:
 
 def test_stopping_after_every_task_publishes_the_same_as_one_go(spark, warehouse, tmp_path):
     unbroken = job_for(Warehouse(spark, str(tmp_path / "unbroken")), PAGES)
-    calendar = read_numbered_calendar(spark, unbroken.run().calendar_path)
+    done = unbroken.run()
+    assert values(done.verdicts, "run_id", "pages_fetched", "rows_loaded") == [("run", 3, 5)]
+    calendar = read_numbered_calendar(spark, done.reports.calendar_path)
     assert [row[1] for row in values(calendar, "row_no", "game_id")] == [4, 5, 2, 1, 3]
 
     job_for(warehouse, PAGES).resume(until="ingest")
@@ -131,3 +134,52 @@ def test_the_sample_day_counts_the_rows_of_each_task(spark, sample_dir, loaded_d
     assert sorted(daily.scheduled_run_restart(spark, sample_dir).collect()) == [
         (number, task, "succeeded", rows) for number, (task, rows) in enumerate(expected, start=1)
     ]
+
+
+def test_catching_up_publishes_each_sound_date_from_its_own_rows(spark, warehouse):
+    landed = responses(
+        spark,
+        *PAGES,
+        page("older", 1, [result(7), result(8)], snapshot_date=day(-1)),
+        page("older-void", 1, [], snapshot_date=day(-1)),
+        page("nameless", 1, [result(9, -200, name=None)], snapshot_date=day(-2)),
+        page("void", 1, [], snapshot_date=day(-3)),
+        page("unasked", 1, [result(1)], snapshot_date=day(1)),
+    )
+    reports = Path(warehouse.root, "reports")
+    done = catch_up(warehouse, landed, str(reports), [day(-age) for age in range(5)])
+    assert sorted(done.summary().collect()) == [
+        (day(-3), "void", "failed", 0, 0, 0, "load_failed", None, None),
+        (day(-2), "nameless", "succeeded", 1, 1, 1, "gate_failed", 2, None),
+        (day(-1), "older", "succeeded", 1, 1, 2, "published", 0, 2),
+        (day(-1), "older-void", "failed", 0, 0, 0, "published", 0, 2),
+        (AS_OF, "run", "succeeded", 3, 2, 5, "published", 0, 5),
+    ]
+    assert done.unpublished() == [day(-4), day(-3), day(-2)]
+    assert len(list(reports.glob("release_*"))) == 4
+    older = read_numbered_calendar(spark, done.days[day(-1)].reports.calendar_path)
+    assert values(older, "game_id") == [7, 8]
+    assert values(warehouse.calendar.read(), "game_id") == [1, 2, 3, 4, 5]
+    assert warehouse.history.dates() == [day(-2), day(-1), AS_OF]
+
+
+def test_the_loaded_warehouse_has_the_failures_of_its_tables(spark, data_dir, tmp_path):
+    ledger = f"""
+        WITH landed AS ({sql_for("ingest_snapshot")})
+        FROM ingestion_runs ANTI JOIN landed USING (run_id)
+        UNION ALL BY NAME
+        SELECT DISTINCT ON (run_id)
+            * EXCLUDE (failure), snapshot_date::TIMESTAMP AS started_at,
+            snapshot_date - 365 AS window_start_date, snapshot_date + 365 AS window_end_date
+        FROM landed
+    """
+    with connect(data_dir) as connection:
+        history = connection.sql(sql_for("snapshot_replace"))
+        history.write_parquet(f"{tmp_path}/game_snapshots.parquet")
+        connection.sql(ledger).write_parquet(f"{tmp_path}/ingestion_runs.parquet")
+    suites = {"source": "source_data_tests", "model": "model_data_tests", "gate": "quality_gate"}
+    expected = " UNION ALL ".join(
+        f"SELECT '{suite}' AS suite, relation, rule, column_name, failures FROM ({sql_for(name)})"
+        for suite, name in suites.items()
+    )
+    assert_matches_sql(quality.warehouse_data_tests(spark, data_dir), expected, str(tmp_path))
