@@ -30,13 +30,16 @@ FAMILY_NAMES = frozenset(
     """.split()
 )
 # Common top-level domains, and mailboxes that belong to a role instead of a person.
-TOP_LEVEL_DOMAINS = frozenset("com org net edu gov info io uk us ca au de at ch fr be es mx".split())
+TOP_LEVEL_DOMAINS = frozenset(
+    "com org net edu gov info io at au be ca ch de es fr it mx nl uk us".split()
+)
 ROLE_MAILBOXES = frozenset("admin info noreply no-reply postmaster sales support webmaster".split())
 # Leading digits of the large card networks, of private address ranges, and calling codes.
 CARD_ISSUERS = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 PRIVATE_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
 CALLING_CODES = ("+1", "+31", "+33", "+34", "+39", "+41", "+43", "+44", "+49", "+52", "+61", "+81")
-IBAN_COUNTRIES = ("AT", "BE", "CH", "DE", "DK", "ES", "FR", "GB", "IE", "IT", "NL", "PL", "PT", "SE")
+# Some countries that use international bank account numbers.
+IBAN_COUNTRIES = tuple("AT BE CH DE DK ES FR GB IE IT NL PL PT SE".split())
 # Words that announce something other than personal data.
 IMPERSONAL_CUES = frozenset(
     "version build release order invoice serial isbn sku model tracking chapter product".split()

@@ -39,7 +39,8 @@ class Vocabulary:
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         node = {prefix: number for number, prefix in enumerate(ordered)}
         # Nodes are numbered breadth first, so the keys of the edges into them come sorted.
-        self._edges = np.array([-1, *(node[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered[1:])])
+        keys = (node[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered[1:])
+        self._edges = np.array([-1, *keys])
         self.piece_at = np.full(len(ordered), -1)
         self.piece_at[[node[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
 
@@ -67,7 +68,8 @@ class Lattice:
         data, offsets = bytes_of(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" "))
         stretches = -(-np.diff(offsets) // _STRETCH_BYTES)
         self.word_of = np.repeat(np.arange(len(words)), stretches)
-        borders = np.append(offsets[self.word_of] + ranges(0, stretches) * _STRETCH_BYTES, len(data))
+        within_word = ranges(0, stretches) * _STRETCH_BYTES
+        borders = np.append(offsets[self.word_of] + within_word, len(data))
         # 0xFF is no part of UTF-8. One after each stretch gives it a last state of its own.
         data = np.insert(data, borders[1:], 0xFF)
         lengths = np.diff(borders)
@@ -199,9 +201,7 @@ def keep_identified(
 
     By default any language that the model knows will do.
     """
-    rows = docs.select(
-        F.struct(*map(named, docs.columns)).alias("row"), named(text).alias("text")
-    )
+    rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), named(text).alias("text"))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     is_accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
     return identify(rows, model, keep=["row"]).where(is_accepted).select("row.*")

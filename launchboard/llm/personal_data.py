@@ -101,7 +101,8 @@ def fit_label_model(candidates: DataFrame) -> LabelModel:
     Spark counts each pattern of votes. There are at most three to the number of labelers per kind.
     """
     patterns = candidates.groupBy("kind", "votes").count().toArrow()
-    kinds, votes, counts = patterns["kind"].to_numpy(), _votes(patterns), patterns["count"].to_numpy()
+    kinds, counts = patterns["kind"].to_numpy(), patterns["count"].to_numpy()
+    votes = _votes(patterns)
     model = LabelModel(np.full(len(LABELERS), _FIRST_RELIABILITY), np.full(len(KINDS), 0.5))
     for _ in range(_EM_ITERATIONS):
         personal = counts * model.probabilities(kinds, votes)

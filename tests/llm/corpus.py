@@ -32,7 +32,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "...!? 12",
     "One",
-    "Ünïcödé ΟΔΟΣ İstanbul é ́ straße ǅ 日本語のテキスト 😀👍🏽 a b   c\x00d",
+    "Ünï ΟΔΟΣ İstanbul é ́ straße ǅ 日本語のテキスト 😀👍🏽 a b   c\x00d",
     "x" * 70_001,
     prose(0, 70_000),
 ]

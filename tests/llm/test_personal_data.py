@@ -24,15 +24,16 @@ def digits(text: str) -> list[int]:
     return [int(sign) for sign in text if sign.isdigit()]
 
 
-def passes_luhn(text: str) -> bool:
+def is_card(text: str) -> bool:
     weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(text)[::-1]))
-    return sum(value - 9 * (value > 9) for value in weighted) % 10 == 0
+    checksum = sum(value - 9 * (value > 9) for value in weighted)
+    return 16 <= len(digits(text)) <= 19 and checksum % 10 == 0
 
 
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and passes_luhn(found)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
 }
 

@@ -64,7 +64,8 @@ def test_the_join_finds_every_similar_pair(spark, many_tasks, monkeypatch, thres
     first = {number: sets.index(own) for number, own in enumerate(sets)}
     assert {key: row.class_id for key, row in by_id(classes).items()} == first
     pairs = combinations(sorted(set(first.values())), 2)
-    expected = [(a, b, value) for a, b in pairs if (value := jaccard(sets[a], sets[b])) >= threshold]
+    scored = ((one, other, jaccard(sets[one], sets[other])) for one, other in pairs)
+    expected = [pair for pair in scored if pair[2] >= threshold]
     assert sorted(spot_signatures.similar_classes(classes, threshold).collect()) == expected
 
 

@@ -67,7 +67,7 @@ def test_odd_rows_get_defined_results(spark, model):
     assert {row.expected_severity for row in rows if not row.text} == {0.0}
 
 
-@pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(0, 2)], 2), ([(0, 0), (1, 0), (2, 1)], 0)])
+@pytest.mark.parametrize("labels, grade", [([], 0), ([(0, 2)], 2), ([(0, 0), (1, 0), (2, 1)], 0)])
 def test_too_few_labels_still_give_a_model(spark, labels, grade):
     docs = documents(spark, ["one", "two", "three"])
     fitted = toxicity.fit(docs, labels_of(spark, labels), "severity")

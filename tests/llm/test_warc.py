@@ -26,7 +26,8 @@ def test_every_page_is_a_response_or_revisits_the_first_equal_one(spark, sample_
     # Made up for the test: a payload that looks like a record, and a URL that looks like a header.
     bodies = [row["html"] for row in sample_rows(sample_dir, "pages")]
     bodies += [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"] * 2 + bodies[:3]
-    urls = [[None, "", "http://é.example/a b\r\nWARC-Type: x"][at % 3] for at in range(len(bodies))]
+    odd_urls = [None, "", "http://é.example/a b\r\nWARC-Type: x"]
+    urls = [odd_urls[number % 3] for number in range(len(bodies))]
     pages_of(spark, bodies, urls=urls).write.parquet(f"{tmp_path}/pages.parquet")
     rows = by_id(queries.archived_pages(spark, str(tmp_path)), "page_id")
     payloads = [(body or "").encode() for body in bodies]
@@ -72,7 +73,8 @@ def test_small_payloads_null_ids_and_repeated_rows(spark, many_tasks, tmp_path):
 def test_captures_of_a_url_follow_each_other_in_time(spark, many_tasks, tmp_path):
     draw = random.Random(2)
     hosts = draw.choices(["busy"] * 10 + list("abcdefghij"), k=600)
-    times = [draw.choice([None, datetime(2024, 3, 10, draw.randrange(24), tzinfo=UTC)]) for _ in hosts]
+    hours = [datetime(2024, 3, 10, hour, tzinfo=UTC) for hour in range(24)]
+    times = draw.choices([None, *hours], k=len(hosts))
     ids = range(-300, 300)
     urls = [f"https://www.{host}.example/" for host in hosts]
     pages = pa.table({"page_id": list(ids), "url": urls, "html": hosts, "seen": times})
