@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from launchboard.functions import let
 from launchboard.llm.columns import named
+from launchboard.operators.ordering import number_blocks
 from launchboard.storage.scratch import stored
 
 # The most that weights may add up to. It bounds the period, and so everything that is broadcast.
@@ -119,6 +120,22 @@ def mix(
     return mixed.select("document.*")
 
 
+def with_positions(mixed: DataFrame) -> DataFrame:
+    """Add to a :func:`mix` that was written to files and read again each row's ``position``.
+
+    Spark reads files in any order, but their names and the rows within them keep that of the mix.
+    """
+    file = F.input_file_name()
+    split = F.struct(F.length(file), file, F.input_file_block_start(), F.spark_partition_id())
+    rows = mixed.select(
+        F.struct(*map(named, mixed.drop("position").columns)).alias("row"),
+        split.alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    numbered = number_blocks(rows, [], "split", "serial")
+    return numbered.select("row.*", (F.col("position") - 1).alias("position"))
+
+
 def _check(weights: Weights, block_size: int) -> None:
     if block_size < 1:
         raise ValueError("A block holds at least one document.")

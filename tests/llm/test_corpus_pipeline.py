@@ -25,7 +25,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
     encoded = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, ""))
     assert sorted(encoded) == kept[3]
     shares = Counter(row.source for row in encoded.values())
-    assert shares == {"large": 18, "a": 2, "b": 2, "c": 2, None: 2}
+    # The large source weighs 18, and has three more turns before a small one is due again.
+    assert shares == {"large": 21, "a": 2, "b": 2, "c": 2, None: 2}
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in encoded.values())
 
 

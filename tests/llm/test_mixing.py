@@ -7,6 +7,7 @@ from math import ceil, floor
 import pytest
 
 from launchboard.llm import mixing, queries
+from launchboard.storage.scratch import stored
 from tests.llm.corpus import by_id, documents, with_clashes
 
 pytestmark = pytest.mark.usefixtures("only_spark_functions")
@@ -53,6 +54,13 @@ def test_positions_do_not_depend_on_partitioning(spark, configure, sample_dir):
     assert by_id(queries.source_mix(spark, sample_dir)) == first
 
 
+def test_a_stored_mix_gives_back_its_positions(spark, many_tasks):
+    docs, weights = with_clashes(sourced(spark, {"a": 300, "b": 200})), {"a": 2, "b": 1}
+    expected = mixing.schedule(docs, weights).where("in_mix").select("doc_id", "position")
+    reread = mixing.with_positions(stored(mixing.mix(docs, weights), "mix"))
+    assert by_id(reread.select("doc_id", "position")) == by_id(expected)
+
+
 def test_damped_weights_hold_back_only_the_large_source(spark):
     docs = sourced(spark, {"large": 400, "a": 40, "b": 40, "c": 19, None: 1})
     assert mixing.damped_weights(docs) == {"large": 200, "a": 40, "b": 40, "c": 19, None: 1}
