@@ -33,8 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and by what they decode to."""
+    """Replace each text by its token ids and what they decode to, with its place in the mix."""
     tokenizer = bpe.BpeTokenizer(tokenizer_file(TRAINING_TOKENIZER))
+    docs = mixing.with_positions(docs)
     return bpe.encode(docs, tokenizer, keep=docs.drop("text").columns, with_decoded=True)
 
 
