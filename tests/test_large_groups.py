@@ -68,10 +68,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert values(found, "node", "root") == sorted(expected.items())
 
 
-@pytest.mark.parametrize("max_expanded", [0, 2])
-def test_rivals_do_not_depend_on_the_counting_method(spark, data_dir, max_expanded):
-    found = release_competition(inputs.current_snapshot(spark, data_dir), max_expanded=max_expanded)
-    assert_matches_sql(found, sql_for("release_competition"), data_dir)
+@pytest.mark.parametrize("within_days", [0, 2, 40])
+def test_rivals_are_counted_across_periods_of_any_length(spark, data_dir, within_days):
+    found = release_competition(inputs.current_snapshot(spark, data_dir), within_days)
+    by_pairs = sql_for("release_competition").replace("<= 7 AND", f"<= {within_days} AND")
+    assert_matches_sql(found, by_pairs, data_dir)
 
 
 def test_small_and_large_page_caps_agree(spark, sample_dir):
