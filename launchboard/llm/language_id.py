@@ -7,6 +7,7 @@ product over the words, and a task works it out once for each distinct word of i
 """
 
 import base64
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ MAX_LANGUAGES = 500
 # A longer run of letters is spelled as several stretches, which bounds the steps of a sweep.
 _STRETCH_BYTES = 96
 _SMOOTHING = 0.05
+_UNKNOWN_PRIOR = 1e-4
 
 
 class Vocabulary:
@@ -122,17 +124,23 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, and its posterior probability.
+
+        Besides the languages, an unknown one competes in which all pieces are equally likely. So
+        text in a script that the model never saw scores near 0.
+        """
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))
         words = letter_words(texts)
         lattice = Lattice(words.distinct, self.vocabulary)
-        evidence = self.log_priors[:, None] + [
+        pieces = len(self.vocabulary.pieces)
+        evidence = np.append(self.log_priors, math.log(_UNKNOWN_PRIOR))[:, None] + [
             np.bincount(words.rows, lattice.log_likelihoods(row)[words.codes], len(texts))
-            for row in self.log_probabilities
+            for row in (*self.log_probabilities, np.full(pieces, -math.log(pieces)))
         ]
-        best = pa.array(self.languages).take(evidence.argmax(axis=0))
-        posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        known = evidence[:-1]
+        best = pa.array(self.languages).take(known.argmax(axis=0))
+        posterior = np.exp(known.max(axis=0) - np.logaddexp.reduce(evidence))
         has_letter = pc.match_substring_regex(texts, r"\pL")
         return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)
 

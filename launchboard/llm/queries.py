@@ -71,7 +71,10 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language. Those ``held_out`` from learning show how accurate that is."""
+    """Every document's language. Those ``held_out`` from learning show how accurate that is.
+
+    A document without an id is held out.
+    """
     docs = read_table(spark, data_dir, "documents")
     marked = docs.withColumn("held_out", _is_held_out())
     return language_id.identify(marked, language_model(docs), keep=["doc_id", "held_out"])
@@ -132,7 +135,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return F.zeroifnull(F.crc32(F.col("doc_id").cast("string"))) % 5 == 0
 
 
 def _where(spans: Column, field: str, value: object) -> Column:

@@ -72,7 +72,8 @@ def test_odd_rows_get_defined_results(spark, model):
 
 
 def test_the_filter_keeps_rows_whole_and_repeated(spark, model):
-    docs = with_clashes(documents(spark, ["abab", "abab", "xyxy", "12"], [1, 1, 2, 3]))
+    texts = ["abab", "abab", "xyxy", "12", "日本語" * 20]
+    docs = with_clashes(documents(spark, texts, [1, 1, 2, 3, 4]))
     assert language_id.keep_identified(docs, model).count() == 3
     kept = language_id.keep_identified(docs, model, languages=["ab"])
     assert kept.collect() == docs.where("doc_id = 1").collect()
@@ -81,7 +82,7 @@ def test_the_filter_keeps_rows_whole_and_repeated(spark, model):
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same", "same"], lang=["b", "a"])
     rows = language_id.identify(docs, language_id.fit(docs, VOCABULARY, iterations=1)).collect()
-    assert {(row.lang_pred, row.score) for row in rows} == {("a", 0.5)}
+    assert [(row.lang_pred, row.score) for row in rows] == [("a", pytest.approx(0.5))] * 2
 
 
 def test_without_labels_nothing_is_identified(spark):
