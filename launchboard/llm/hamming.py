@@ -23,6 +23,7 @@ from launchboard.operators.components import EDGES, as_stars
 from launchboard.storage.scratch import checkpointed, stored
 
 BITS = 64
+PARTS = 3
 BLOCK_SIZE = 256
 
 # Shuffling one probe costs about as much as verifying this many candidates.
@@ -41,19 +42,21 @@ class Part(NamedTuple):
 def near_links(
     values: DataFrame,
     max_distance: int,
-    plan: Sequence[Part] | None = None,
+    parts: int | Sequence[Part] = PARTS,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Edges that connect two values exactly if steps of at most ``max_distance`` bits do.
 
-    ``values`` has one bigint column. Those that agree in a part form a bucket, and a bucket of more
-    than ``block_size`` is cut into blocks of about that size, which go to different tasks. Blocks
-    are compared in NumPy, which passes on a spanning forest instead of all the pairs that it finds.
+    ``values`` has one bigint column, and ``parts`` is a plan or goes to :func:`plan_search`. Values
+    that agree in a part form a bucket, and a bucket of more than ``block_size`` is cut into blocks
+    of about that size, which go to different tasks. Blocks are compared in NumPy, which passes on a
+    spanning forest instead of all the pairs that it finds.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1}.")
     values = checkpointed(values.toDF("value").distinct())
-    plan = [part for part in plan or plan_search(values, max_distance) if part.threshold >= 0]
+    plan = plan_search(values, max_distance, parts) if isinstance(parts, int) else parts
+    plan = [part for part in plan if part.threshold >= 0]
     keys = F.array(*(F.col("value").bitwiseAND(_mask(part.bits)) for part in plan))
     entries = values.select("value", F.posexplode(keys).alias("part", "key"))
     crowded = stored(
@@ -93,16 +96,17 @@ def near_links(
     return candidates.mapInArrow(verify, EDGES)
 
 
-def plan_search(values: DataFrame, max_distance: int) -> list[Part]:
-    """The parts and thresholds with the least estimated work for a column ``value``.
+def plan_search(values: DataFrame, max_distance: int, parts: int = PARTS) -> list[Part]:
+    """The bits and thresholds of so many parts, with the least estimated work for ``value``.
 
-    Every number of parts is tried. The more values there are, the fewer and wider the parts get,
-    which trades candidates, whose number grows with the square, for probes, whose number does not.
+    Fewer and wider parts trade chance candidates for probes. At distance 4, three parts cost each
+    value about 24 probes and meet one in 130,000 of the others; two cost 280 and meet one in 15
+    million, which pays from about a hundred million values.
     """
     count, correlations = _bit_correlations(values)
-    layouts = [group_bits(correlations, parts) for parts in range(1, max_distance + 2)]
-    sections = {s for layout in layouts for bits in layout for s in batched(bits, _HISTOGRAM_BITS)}
-    distances = _distance_distributions(values, sorted(sections))
+    layout = group_bits(correlations, parts)
+    sections = [section for bits in layout for section in batched(bits, _HISTOGRAM_BITS)]
+    distances = _distance_distributions(values, sections)
 
     def costs(bits: tuple[int, ...]) -> list[float]:
         """For each threshold from -1, the probes and the candidates that one value causes."""
@@ -113,8 +117,7 @@ def plan_search(values: DataFrame, max_distance: int) -> list[Part]:
         ]
         return [0.0, *np.cumsum(steps)]
 
-    options = [(*allocate([costs(bits) for bits in layout]), layout) for layout in layouts]
-    _, thresholds, layout = min(options)
+    _, thresholds = allocate([costs(bits) for bits in layout])
     return [Part(*part) for part in zip(layout, thresholds, strict=True)]
 
 
@@ -200,7 +203,8 @@ def _distance_distributions(values: DataFrame, sections: list[tuple[int, ...]])
         seen, counts = pattern[section == number].view(np.uint64), count[section == number]
         shares = counts / counts.sum()
         distances = np.bitwise_count(seen[:, None] ^ seen).ravel()
-        distributions[bits] = np.bincount(distances, np.outer(shares, shares).ravel(), len(bits) + 1)
+        pair_shares = np.outer(shares, shares).ravel()
+        distributions[bits] = np.bincount(distances, pair_shares, len(bits) + 1)
     return distributions
 
 

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from launchboard.llm.batches import with_computed
 from launchboard.llm.columns import identity, only_documents, whole_text
-from launchboard.llm.hamming import near_links
+from launchboard.llm.hamming import PARTS, near_links
 from launchboard.operators.components import connected_components
 from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
@@ -51,14 +51,18 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    parts: int = PARTS,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id of the group, and that document is the one kept.
+    ``component_id`` is the smallest id of the group, and that document is the one kept. ``parts``
+    tunes the search and never changes the result; see :func:`launchboard.llm.hamming.plan_search`.
     """
-    return _with_keepers(docs, shingle_words, max_distance, doc_id, text).select(
+    prints = _fingerprints(docs, shingle_words, doc_id, text)
+    rooted = checkpointed(_with_roots(prints, max_distance, parts))
+    return join_hot_keys(rooted, _keepers(rooted), ["root"]).select(
         "document.doc_id",
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),
@@ -70,27 +74,29 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    parts: int = PARTS,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    keepers = _keepers(_with_roots(docs, shingle_words, max_distance, doc_id, text))
+    prints = _fingerprints(docs, shingle_words, doc_id, text)
+    keepers = _keepers(_with_roots(prints, max_distance, parts))
     return only_documents(docs, keepers.select("keeper"), doc_id, text)
 
 
-def _with_roots(
-    docs: DataFrame, shingle_words: int, max_distance: int, doc_id: str, text: str
-) -> DataFrame:
-    """Each ``document`` with its ``fingerprint`` and the least one of its group, the ``root``."""
-
+def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         encoded = texts.cast(pa.binary()).to_pylist()
         return [pa.array([fingerprint_of(one, shingle_words) for one in encoded], pa.int64())]
 
     texts = docs.select(identity(doc_id, text).alias("document"), whole_text(text).alias("text"))
     prints = with_computed(texts, F.col("text"), compute, "fingerprint long", keep=["document"])
-    prints = checkpointed(prints.distinct())
-    links = near_links(prints.select("fingerprint"), max_distance)
+    return checkpointed(prints.distinct())
+
+
+def _with_roots(prints: DataFrame, max_distance: int, parts: int) -> DataFrame:
+    """Add to each document the least fingerprint of its group, the ``root``."""
+    links = near_links(prints.select("fingerprint"), max_distance, parts)
     roots = connected_components(links).toDF("fingerprint", "root")
     return join_hot_keys(prints, roots, ["fingerprint"], "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
@@ -100,10 +106,3 @@ def _with_roots(
 def _keepers(rooted: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"]
     return rooted.groupBy("root").agg(first.alias("keeper"))
-
-
-def _with_keepers(
-    docs: DataFrame, shingle_words: int, max_distance: int, doc_id: str, text: str
-) -> DataFrame:
-    rooted = checkpointed(_with_roots(docs, shingle_words, max_distance, doc_id, text))
-    return join_hot_keys(rooted, _keepers(rooted), ["root"])

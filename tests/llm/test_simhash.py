@@ -28,8 +28,8 @@ def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - 3, 1) if words else 0)
     hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + 4]).encode(), 42) for at in starts]
-    set_in = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * set_in[bit] > len(hashes))
+    column = np.array(hashes, np.uint64)
+    return sum(1 << bit for bit in range(64) if 2 * (column >> bit & 1).sum() > len(hashes))
 
 
 def distance(one: int, other: int) -> int:
@@ -56,7 +56,7 @@ def test_odd_texts_have_the_defined_fingerprint(number):
 UNEVEN = [Part(tuple(range(start, 64, 3)), limit) for start, limit in enumerate([2, -1, 1])]
 
 
-@pytest.mark.parametrize("plan", [None, UNEVEN])
+@pytest.mark.parametrize("plan", [2, hamming.PARTS, UNEVEN])
 def test_no_link_is_lost_in_crowded_buckets_or_at_the_limit(spark, many_tasks, plan):
     draw = random.Random(3)
     values = [draw.getrandbits(64) for _ in range(40)]
@@ -74,7 +74,7 @@ def test_no_link_is_lost_in_crowded_buckets_or_at_the_limit(spark, many_tasks, p
 def test_bits_that_move_together_form_a_part_that_is_not_probed(spark):
     draw, together = random.Random(5), sum(1 << bit for bit in range(0, 64, 4))
     values = [draw.getrandbits(64) & ~together | draw.choice([0, together]) for _ in range(3000)]
-    plan = hamming.plan_search(values_frame(spark, [value - 2**63 for value in values]), 4)
+    plan = hamming.plan_search(values_frame(spark, [value - 2**63 for value in values]), 4, parts=4)
     assert sorted(bit for part in plan for bit in part.bits) == list(range(64))
     assert sum(part.threshold + 1 for part in plan) == 5
     assert set(plan[0].bits) <= set(range(0, 64, 4)) and plan[0].threshold == -1
