@@ -139,8 +139,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     asking = records.drop("payload_bytes", "refers_to").withColumn(
         "response_id", F.coalesce("refers_to_record", "record_id")
     )
+    # Spark takes the records to be as small as the manifest that they come from, and would
+    # broadcast the responses however many there are.
     return (
-        join_hot_keys(asking, responses, ["response_id"], "left")
+        join_hot_keys(asking, responses.hint("merge"), ["response_id"], "left")
         .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("refers_to")))
         .drop("response_id")
     )
