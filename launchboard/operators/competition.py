@@ -5,13 +5,15 @@ agree in platform, release date and genres are interchangeable, so they are coun
 and a crowded date costs no more than a quiet one.
 
 The titles that share any of a cell's genres follow by inclusion and exclusion from counts per
-subset of genres. Subsets are grown one genre at a time, and only while they tell nearby cells
-apart. Once all cells with a subset share a further genre, its supersets cancel each other in pairs,
-so even cells with very long lists of genres are done with after a few steps.
+subset of genres. Subsets are grown one genre at a time, and only while another nearby cell shares
+them. Once all cells that go beyond a subset share a further genre, its supersets cancel in pairs,
+so a few cells with very long lists are done with in a few steps. Only many nearby cells with long,
+largely overlapping lists cost more, up to two to the power of their genres each.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from launchboard.storage.scratch import checkpointed
 
 RIVAL_DAYS = 7
 
-_CELL = ("primary_platform", "day", "genres")
+# A digest stands for the genres, so that a long list is not carried along with each subset.
+_CELL = ("primary_platform", "day", "lineup")
+_HOLDER = (*_CELL, "titles", "added", "period", "subset")
 _FIELD = ("near", "same_day", "near_added")
 
 
@@ -39,10 +43,10 @@ def release_competition(snapshot: DataFrame, within_days: int = RIVAL_DAYS) -> D
             GENRES.names().alias("genres"),
             F.zeroifnull("added").alias("own_added"),
         )
-    )
+    ).withColumn("lineup", F.unhex(F.sha2(F.to_json("genres"), 256)))
     cells = (
         titles.where(F.size("genres") > 0)
-        .groupBy(*_CELL)
+        .groupBy(*_CELL, "genres")
         .agg(F.count("*").alias("titles"), F.sum("own_added").alias("added"))
     )
     fields = (
@@ -63,67 +67,70 @@ def release_competition(snapshot: DataFrame, within_days: int = RIVAL_DAYS) -> D
 
 
 def _signed_terms(cells: DataFrame, within_days: int) -> Iterator[DataFrame]:
-    """For subsets of one genre, of two and so on, the terms that add up to each cell's field.
+    """Terms that add up to each cell's field: itself, then others by one genre, by two and so on.
 
     Time is cut into periods, and a cell takes part in each period that has days within its reach.
     """
+    yield cells.select(*_CELL, "titles", "titles", "added").toDF(*_CELL, *_FIELD)
     own, earliest, latest = (
         F.floor((F.col("day") + shift) / (4 * within_days + 1))
         for shift in (0, -within_days, within_days)
     )
-    growing = cells.select(
-        "*",
-        F.explode(F.sequence(earliest, latest)).alias("period"),
-        F.array().cast("array<string>").alias("subset"),
-        F.col("genres").alias("rest"),
-        F.lit(None).cast("long").alias("holders"),
+    extensions = (
+        cells.withColumn("period", F.explode(F.sequence(earliest, latest)))
+        .withColumn("subset", F.array().cast("array<string>"))
+        .select(*_HOLDER, F.posexplode("genres").alias("index", "genre"))
     )
-    while True:
-        terms = checkpointed(_extended(growing, within_days))
-        yield terms.where(F.col("period") == own).select(*_CELL, *_FIELD)
-        growing = terms.where(F.size("rest") > 0).drop(*_FIELD)
-        if growing.isEmpty():
+    for sign in cycle([1, -1]):
+        shared = checkpointed(_shared(extensions, within_days))
+        terms = (sign * F.col(name) for name in _FIELD)
+        yield shared.where(F.col("period") == own).select(*_CELL, *terms)
+        if (growing := shared.where(F.isnull("universal"))).isEmpty():
             return
+        extensions = _grown(growing)
 
 
-def _extended(terms: DataFrame, within_days: int) -> DataFrame:
-    """Extend each cell's ``subset`` by each genre of its ``rest``, and count who else has that.
-
-    ``holders`` is the number of a period's cells with the subset.
-    """
+def _shared(extensions: DataFrame, within_days: int) -> DataFrame:
+    """Those extensions of a ``subset`` by a ``genre`` that other cells share, with their sums."""
     group = ["primary_platform", "period", "subset"]
     slot = [*group, "genre", "day"]
-    extended = terms.select("*", F.posexplode("rest").alias("index", "genre")).withColumn(
-        "rest", F.slice("rest", F.col("index") + 2, F.size("rest"))
-    )
-    same_genre = Window.partitionBy(*group, "genre")
+    same_subset, same_genre = Window.partitionBy(*group), Window.partitionBy(*group, "genre")
     nearby = same_genre.orderBy("day").rangeBetween(-within_days, within_days)
-    sign = F.when(F.size("subset") % 2 == 0, 1).otherwise(-1)
-    held_by_all = F.when(F.col("holders") == F.col("group_size"), F.col("genre"))
+    held_by_all = F.when(F.col("holders") == F.col("extenders"), F.col("genre"))
     tallies = (
-        extended.groupBy(*slot)
+        extensions.groupBy(*slot)
         .agg(
-            *(F.sum(sign * F.col(name)).alias(name) for name in ("titles", "added")),
+            F.sum("titles").alias("same_day"),
+            F.sum("added").alias("added"),
             F.count("*").alias("cells"),
-            F.max("holders").alias("group_size"),
+            F.count_if(F.col("index") == 0).alias("firsts"),
         )
+        .withColumn("extenders", F.sum("firsts").over(same_subset))
         .withColumn("holders", F.sum("cells").over(same_genre))
+        .where(F.col("holders") > 1)
         .select(
             *slot,
-            "holders",
-            F.sum("titles").over(nearby).alias("near"),
-            F.col("titles").alias("same_day"),
+            "same_day",
+            F.sum("same_day").over(nearby).alias("near"),
             F.sum("added").over(nearby).alias("near_added"),
-            F.min(held_by_all).over(Window.partitionBy(*group)).alias("universal"),
+            F.min(held_by_all).over(same_subset).alias("universal"),
         )
         # Of the supersets of a subset with a universal genre, all but the one with just it cancel.
         .where(F.col("genre") == F.coalesce("universal", "genre"))
     )
-    rest = F.when(F.isnull("universal"), F.col("rest")).otherwise(F.array())
+    own_share = {"near": "titles", "same_day": "titles", "near_added": "added"}
+    return join_hot_keys(extensions, tallies, slot).withColumns(
+        {name: F.col(name) - F.col(own) for name, own in own_share.items()}
+    )
+
+
+def _grown(shared: DataFrame) -> DataFrame:
+    """Make each extension a subset, and extend it by the later genres that its parent took."""
+    later = F.slice("genres", F.col("place") + 2, F.size("genres"))
     return (
-        join_hot_keys(extended.drop("holders"), tallies, slot)
-        .withColumns({"subset": F.array_append("subset", F.col("genre")), "rest": rest})
-        # The term of a sole holder cancels against those of its supersets, if it has any.
-        .where((F.col("holders") > 1) | (F.size("rest") == 0))
-        .drop("index", "genre", "universal")
+        shared.groupBy(*_HOLDER)
+        .agg(F.sort_array(F.collect_list("genre")).alias("genres"))
+        .select("*", F.posexplode("genres").alias("place", "taken"))
+        .withColumn("subset", F.array_append("subset", F.col("taken")))
+        .select(*_HOLDER, F.posexplode(later).alias("index", "genre"))
     )

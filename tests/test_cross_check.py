@@ -15,7 +15,7 @@ from tests.compare import assert_matches_sql
 from tests.settings import MANY_TASKS, changed_settings
 
 QUERIES = named_queries()
-ROWS_WITHOUT_INPUT = {"scheduled_run_restart": 6, "release_digest": 9}
+ROWS_WITHOUT_INPUT = {"scheduled_run_restart": 6, "release_digest": 9, "warehouse_data_tests": 103}
 
 
 def check_selected(request, check: Callable[[str], None]) -> dict[str, Future]:

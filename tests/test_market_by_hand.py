@@ -18,6 +18,7 @@ def listed(game_id: int, days: int | None, runs_on="", kinds=(), sold_at="", **c
     return title(game_id, days, **lists, **columns)
 
 
+MANY_GENRES = [f"Genre {number}" for number in range(60)]
 TITLES = [
     listed(1, 0, "ABA", "XY", "SS", rating=4.0, metacritic=90, added=5),
     listed(2, 1, "A", "YX", "ST", rating=0.0, metacritic=0),
@@ -123,10 +124,19 @@ def test_rivals_count_once_and_within_seven_days(expect):
     )
 
 
-def test_twice_the_long_genre_lists_on_a_day_take_far_less_than_four_times_the_rows(
-    spark, monkeypatch
-):
-    draw, names, work = random.Random(1), [f"Genre {number}" for number in range(60)], []
+def assert_rivals_by_pairs(spark, sets: list[set]) -> None:
+    rows = snapshots(spark, *(listed(no, 5, kinds=own) for no, own in enumerate(sets)))
+    found = values(competition.release_competition(rows), "game_id", "rivals")
+    assert found == [(no, sum(bool(a & b) for b in sets) - 1) for no, a in enumerate(sets)]
+
+
+def test_titles_that_share_dozens_of_genres_are_not_expanded_into_all_subsets(spark):
+    lists = [MANY_GENRES[1:], MANY_GENRES[:-1], MANY_GENRES[5:50], MANY_GENRES[:3], ["Other"]]
+    assert_rivals_by_pairs(spark, list(map(set, lists)))
+
+
+def test_twice_the_long_lists_on_a_day_do_not_take_four_times_the_rows(spark, monkeypatch):
+    draw, work = random.Random(1), []
 
     def counted(rows):
         rows = checkpointed(rows)
@@ -136,8 +146,5 @@ def test_twice_the_long_genre_lists_on_a_day_take_far_less_than_four_times_the_r
     monkeypatch.setattr(competition, "checkpointed", counted)
     for count in (300, 600):
         work.append(0)
-        sets = [set(draw.sample(names, 9)) for _ in range(count)] + [{*names[1:]}, {*names[:-1]}]
-        rows = snapshots(spark, *(listed(no, 5, kinds=own) for no, own in enumerate(sets)))
-        found = values(competition.release_competition(rows), "game_id", "rivals")
-        assert found == [(no, sum(bool(a & b) for b in sets) - 1) for no, a in enumerate(sets)]
+        assert_rivals_by_pairs(spark, [set(draw.sample(MANY_GENRES, 9)) for _ in range(count)])
     assert work[1] < 3 * work[0]
