@@ -78,8 +78,8 @@ def fit(
 
     ``grade`` is a whole number, 0 for harmless text. It is a column of ``labels``, or an expression
     of their columns and the text. Rows with a null id or grade are ignored. Equal texts count once,
-    with their highest grade. Every feature that goes with higher grades with ``min_evidence`` gets
-    a weight. With a single grade the model always gives that one, and without labels grade 0.
+    with their highest grade. Every feature that marks toxic text with ``min_evidence`` gets a
+    weight. With a single grade the model always gives that one, and without labels grade 0.
     """
     drawn = labels.drop(text).dropna(subset=[doc_id]).distinct()
     drawn = drawn.orderBy(F.xxhash64(named(doc_id))).limit(max_labelled_rows)
@@ -166,7 +166,8 @@ def _feature_counts(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np
     per_word = counts.sum(axis=1)
     repeats = per_word[words.codes]
     found = features[counts][ranges(offsets_of(per_word)[words.codes], repeats)]
-    keys, tally = np.unique(np.repeat(words.rows, repeats) << _HASH_BITS | found, return_counts=True)
+    rows = np.repeat(words.rows, repeats)
+    keys, tally = np.unique(rows << _HASH_BITS | found, return_counts=True)
     rows, found = np.divmod(keys, 1 << _HASH_BITS)
     return rows, found, tally, np.bincount(words.rows, minlength=len(texts))
 
@@ -185,7 +186,7 @@ def _design(texts: pa.Array, features: np.ndarray) -> SparseRows:
 def _telling_features(
     examples: DataFrame, sizes: dict[int, int], min_evidence: float
 ) -> np.ndarray:
-    """The features that are significantly more common above some threshold than below it."""
+    """The features that are significantly more common above the lowest grade than in it."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -201,19 +202,17 @@ def _telling_features(
             F.when(part > 0, total * part * F.log(part)).otherwise(0) for part in (share, 1 - share)
         )
 
-    total, tests = sum(sizes.values()), []
-    for threshold in list(sizes)[:-1]:
-        high = sum(size for grade, size in sizes.items() if grade > threshold)
-        above = F.sum(F.when(F.col("grade") > threshold, F.col("texts")).otherwise(0))
-        below = F.sum("texts") - above
-        apart = log_likelihood(above, high) + log_likelihood(below, total - high)
-        evidence = 2 * (apart - log_likelihood(above + below, total))
-        tests.append((above / high > below / (total - high)) & (evidence >= min_evidence))
+    total, mild = sum(sizes.values()), sizes[min(sizes)]
+    above, below = F.col("above"), F.col("holders") - F.col("above")
+    apart = log_likelihood(above, total - mild) + log_likelihood(below, mild)
+    is_above = (F.col("grade") > min(sizes)).cast("int")
     telling = (
         examples.mapInArrow(count_texts, "grade long, feature long, texts long")
         .groupBy("feature")
-        .agg(F.array_contains(F.array(*tests), True).alias("is_telling"))
-        .where("is_telling")
+        .agg(F.sum("texts").alias("holders"), F.sum(F.col("texts") * is_above).alias("above"))
+        .where(above / (total - mild) > below / mild)
+        .where(2 * (apart - log_likelihood(above + below, total)) >= min_evidence)
+        .select("feature")
     )
     return np.sort(telling.toArrow()["feature"].to_numpy())
 
