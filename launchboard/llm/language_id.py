@@ -170,7 +170,7 @@ def fit(
         raise ValueError(f"{lang} holds more than {MAX_LANGUAGES} languages.")
     languages, priors = list(sizes), np.array(list(sizes.values()), float)
 
-    drawn = first_per_group(labelled.drop("text"), ["lang"], ["lot"], docs_per_language, "place")
+    drawn = _lowest_lots(labelled.drop("text"), sizes, docs_per_language)
     sample = labelled.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
     word_counts = checkpointed(
         with_computed(sample, F.col("text"), _word_lists, "words array<binary>", keep=["lang"])
@@ -215,6 +215,15 @@ def keep_identified(
     return identify(rows, model, keep=["row"]).where(is_accepted).select("row.*")
 
 
+def _lowest_lots(lots: DataFrame, sizes: dict[str, int], count: int) -> DataFrame:
+    """Each language's ``count`` lowest lots. Those far too high for that are not even shuffled."""
+    place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int")
+    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), place - 1)
+    expected_rank = (F.col("lot") / 2.0**64 + 0.5) * size
+    likely = lots.where(expected_rank <= count + 10 * math.sqrt(count))
+    return first_per_group(likely, ["lang"], ["lot"], count, "place")
+
+
 def _word_lists(texts: pa.Array) -> list[pa.Array]:
     words = letter_words(texts)
     offsets = offsets_of(np.bincount(words.rows, minlength=len(texts)))
