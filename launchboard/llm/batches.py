@@ -62,6 +62,8 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist()
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch[start:stop]
+            # Arrow would keep what the slice needed, on top of what NumPy and Python keep.
+            pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -28,6 +28,7 @@ from launchboard.llm.columns import named, whole_text
 # Ids are stored as training code reads them: little-endian unsigned 32-bit integers in a row.
 ID_TYPE = np.dtype("<u4")
 
+_REMEMBERED_PHRASES = 400_000
 _NO_RANK = -1
 _ENDS_WHITE_SPACE = np.isin(
     np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
@@ -156,15 +157,15 @@ class BpeTokenizer:
         for token, letter in self._added.items():
             self._letter_ids[ord(letter)] = ids[token]
 
+        self._known = pa.array([], pa.string()), self._merge([])
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        phrases = _phrases(texts)
-        coded = phrases.values.dictionary_encode()
-        words = pa.array(map(self._words, coded.dictionary.to_pylist()), pa.list_(pa.string()))
-        distinct = words.values.dictionary_encode()
-        word_ids = self._merge(distinct.dictionary.to_pylist())
-        phrase_ids = _joined(word_ids.take(distinct.indices), words.offsets)
-        return _joined(phrase_ids.take(coded.indices), phrases.offsets)
+        """The ids of each text. Those of the first phrases met are remembered for later calls."""
+        phrases, (known, known_ids) = _phrases(texts), self._known
+        coded = pa.concat_arrays([known, phrases.values]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_phrases(coded.dictionary[len(known) :])])
+        self._known = coded.dictionary[:_REMEMBERED_PHRASES], ids[:_REMEMBERED_PHRASES]
+        return _joined(ids.take(coded.indices[len(known) :]), phrases.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Special tokens are kept, and unknown ids are skipped."""
@@ -177,6 +178,12 @@ class BpeTokenizer:
             return pc.binary_join(lists, " ")
         return pa.array([self._decoder.decode(row.as_py()) for row in lists], pa.string())
 
+    def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
+        words = pa.array(map(self._words, phrases.to_pylist()), pa.list_(pa.string()))
+        distinct = words.values.dictionary_encode()
+        word_ids = self._merge(distinct.dictionary.to_pylist())
+        return _joined(word_ids.take(distinct.indices), words.offsets)
+
     def _words(self, phrase: str) -> list[str]:
         words = []
         for part in self._around_added.split(phrase):
@@ -190,7 +197,8 @@ class BpeTokenizer:
     def _merge(self, words: list[str]) -> pa.ListArray:
         letters = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le"), np.uint32)
         ends_word = np.append(letters[1:] == ord(" "), True)
-        symbols = PairIndex(self._letter_ids[letters, ends_word.view(np.int8)], self._merges).merged()
+        spelled = self._letter_ids[letters, ends_word.view(np.int8)]
+        symbols = PairIndex(spelled, self._merges).merged()
         is_border = symbols == self._merges.border
         offsets = np.flatnonzero(is_border) - np.arange(len(words) + 1)
         return pa.ListArray.from_arrays(offsets, symbols[~is_border].astype(ID_TYPE))
