@@ -1,8 +1,9 @@
 """Connected components of a graph whose links do not fit on one machine.
 
 This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), with its small-star step widened to everything that is connected within a task.
-Chains shorten geometrically, and no step gathers the neighbours of a busy node.
+Beyond" (2014), with its small-star step widened to everything that a stretch of edges connects.
+Chains shorten geometrically, no step gathers the neighbours of a busy node, and a task holds one
+stretch at a time however large its partition is.
 """
 
 from collections.abc import Iterator
@@ -16,18 +17,20 @@ from launchboard.operators.groups import join_hot_keys
 from launchboard.storage.scratch import checkpointed
 
 EDGES = "node bigint, root bigint"
+EDGES_AT_ONCE = 1 << 21
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """For each ``node`` but the least of its component, that least node as its ``root``.
 
-    ``links`` has two bigint columns, in any direction and with any repeats.
+    ``links`` has two bigint columns, in any direction and with any repeats. ``edges_at_once``
+    bounds the memory of a task and never changes the result.
     """
     edges = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     )
     while True:
-        edges = checkpointed(_merge_within_tasks(edges.repartition("node")))
+        edges = checkpointed(_merge_stretches(edges, edges_at_once))
         if _are_stars(edges):
             return edges
         edges = _skip_to_grandparents(edges)
@@ -46,15 +49,25 @@ def as_stars(links: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
 
 
-def _merge_within_tasks(edges: DataFrame) -> DataFrame:
-    """Point every node at the least node that the edges of the same task connect it to."""
+def _merge_stretches(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """Point every node at the least node that the edges of the same stretch connect it to."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if parts:
-            yield as_stars(np.concatenate(parts, axis=1))
+    def merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return as_stars(np.hstack([[end.to_numpy() for end in batch.columns] for batch in batches]))
 
-    return edges.mapInArrow(merge, EDGES)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                stars = merged(held)
+                # The greatest node may have more edges in the next stretch, and must meet them.
+                yield stars[:-1]
+                held = [stars[-1:]]
+        if held:
+            yield merged(held)
+
+    return edges.repartition("node").sortWithinPartitions("node").mapInArrow(merge, EDGES)
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from launchboard.operators import catalog, ordering
 from launchboard.operators.competition import release_competition
-from launchboard.operators.components import connected_components
+from launchboard.operators.components import EDGES_AT_ONCE, connected_components
 from launchboard.plans import inputs
 from launchboard.plans.cross_check import sql_for
 from launchboard.sources.tables import read_table
@@ -54,7 +54,9 @@ def test_exact_percentiles(skewed):
     assert_same_rows(found.collect(), expected.collect(), found.columns)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("edges_at_once", [EDGES_AT_ONCE, 2])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, configure, edges_at_once):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once})
     ids = random.Random(5).sample(range(-(10**12), 10**12), 1000)
     chain, hub, ring = ids[:600], ids[600:990], ids[990:]
     links = [
@@ -64,7 +66,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ]
     table = pa.table(dict(zip(("one", "other"), zip(*links, strict=True), strict=True)))
     expected = {node: min(part) for part in (chain, hub, ring) for node in sorted(part)[1:]}
-    found = connected_components(spark.createDataFrame(table))
+    found = connected_components(spark.createDataFrame(table), edges_at_once)
     assert values(found, "node", "root") == sorted(expected.items())
 
 
