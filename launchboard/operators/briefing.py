@@ -43,68 +43,24 @@ def range_figures(
 
     Ranges may overlap. Each has its own conditional aggregates, so no row is copied.
     """
-    by_rating, by_interest = _merit("rating"), _merit("added", "rating")
-    merit = F.when(F.col("days_from_snapshot") <= 0, by_rating).otherwise(by_interest)
-
-    def figures(number: int, span: DayRange) -> Column:
-        inside = span.holds()
-        rating = F.when(inside, F.col("rating"))
-        return F.struct(
-            F.lit(number).alias("window_no"),
-            F.lit(span.name).alias("window_name"),
-            F.lit("rating" if span.is_past else "added").alias("measure"),
-            F.count_if(inside).alias("titles"),
-            positive_count(rating).alias("rated_titles"),
-            positive_mean(rating).alias("avg_rating"),
-            F.min(F.when(inside, F.col("merit"))).alias("standout"),
-        )
-
-    all_ranges = F.array(*(figures(number, span) for number, span in enumerate(ranges, start=1)))
-    return (
-        titles.withColumn("merit", merit)
-        .groupBy(*per)
-        .agg(all_ranges.alias("ranges"))
-        .select(*per, F.inline("ranges"))
-    )
+    return _by_range(titles, ranges, per).select(*per, F.inline("ranges"))
 
 
 def window_summary(titles: DataFrame, ranges: Sequence[DayRange] = RELEASE_RANGES) -> DataFrame:
     """One date's release ranges as the briefing shows them, with the mean rating rounded."""
-    is_empty = F.col("titles") == 0
-    metric = F.concat_ws(" ", "measure", display("standout.value", schemas.DOUBLE))
-    return range_figures(titles, ranges=ranges).select(
-        "window_no",
-        "window_name",
-        "titles",
-        "rated_titles",
-        two_decimals("avg_rating").cast("double").alias("avg_rating"),
-        F.when(is_empty, MISSING).otherwise(F.col("standout.game_name")).alias("standout"),
-        F.when(is_empty, MISSING).otherwise(metric).alias("standout_metric"),
-    )
+    return range_figures(titles, ranges=ranges).select(*_summary_columns())
 
 
 def headline_metrics(titles: DataFrame) -> DataFrame:
     """One row for one date: the dates covered, six counts and the two headline titles."""
-    in_last_90, in_next_90 = LAST_90.holds(), NEXT_90.holds()
-    as_of = F.max("snapshot_date")
-    best_recent = F.min(F.when(in_last_90, _merit("rating", "metacritic")))
-    most_awaited = F.min(F.when(in_next_90, _merit("added", "rating")))
-    return titles.agg(
-        as_of.alias("snapshot_date"),
-        F.min("window_start_date").alias("recent_start"),
-        F.date_add(as_of, 1).alias("upcoming_start"),
-        F.max("window_end_date").alias("upcoming_end"),
-        F.count("*").alias("titles"),
-        F.count_if(LAST_30.holds()).alias("last_30"),
-        F.count_if(in_last_90).alias("last_90"),
-        F.count_if(NEXT_30.holds()).alias("next_30"),
-        F.count_if(in_next_90).alias("next_90"),
-        positive_count(F.when(in_last_90, F.col("rating"))).alias("rated_last_90"),
-        best_recent["game_name"].alias("best_recent_name"),
-        best_recent["value"].alias("best_recent_rating"),
-        most_awaited["game_name"].alias("most_awaited_name"),
-        most_awaited["value"].cast("int").alias("most_awaited_added"),
-    )
+    return titles.agg(*_headline_figures())
+
+
+def summary_with_headline(titles: DataFrame) -> DataFrame:
+    """The :func:`window_summary` with the :func:`headline_metrics` as ``headline`` on every row."""
+    headline = F.struct(*_headline_figures()).alias("headline")
+    figures = _by_range(titles, RELEASE_RANGES, (), headline).select("headline", F.inline("ranges"))
+    return figures.select(*_summary_columns(), "headline")
 
 
 def highlight_cells(top_titles: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
@@ -154,7 +110,9 @@ def highlight_cells(top_titles: DataFrame, limit: int = TABLE_ROWS) -> DataFrame
 
 def platform_mix(calendar: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
     """The most frequent primary platforms among the releases of the next 90 days."""
-    return _most_frequent(calendar, F.col("primary_platform"), "platform", limit)
+    return upcoming_mixes(calendar, ["platform"], limit).select(
+        "place", F.col("name").alias("platform"), "titles"
+    )
 
 
 def genre_mix(calendar: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
@@ -162,11 +120,32 @@ def genre_mix(calendar: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
 
     Genres are read off the joined text, as a reader of the calendar would: every comma parts two.
     """
-    return _most_frequent(
-        calendar, F.explode(comma_separated_tokens("genre_names")), "genre", limit
+    return upcoming_mixes(calendar, ["genre"], limit).select(
+        "place", F.col("name").alias("genre"), "titles"
     )
 
 
+def upcoming_mixes(
+    calendar: DataFrame, kinds: Sequence[str] = ("platform", "genre"), limit: int = TABLE_ROWS
+) -> DataFrame:
+    """Several mixes at once: ``kind``, ``name``, its ``titles`` and its ``place`` in the kind."""
+    names = {
+        "platform": F.array("primary_platform"),
+        "genre": comma_separated_tokens("genre_names"),
+    }
+    lists = (F.struct(F.lit(kind).alias("kind"), names[kind].alias("names")) for kind in kinds)
+    counts = (
+        calendar.where(NEXT_90.holds())
+        .select(F.inline(F.array(*lists)))
+        .select("kind", F.explode("names").alias("name"))
+        .groupBy("kind", "name")
+        .agg(F.count("*").alias("titles"))
+    )
+    # A lone mix is cut without a shuffle by kind.
+    keys = ["kind"] if len(kinds) > 1 else []
+    return first_per_group(counts, keys, [F.desc("titles"), "name"], limit, "place")
+
+
 def calendar_display(games: DataFrame) -> DataFrame:
     """Every base game's values as report text."""
     timed = with_release_timing(games)
@@ -191,12 +170,62 @@ def _merit(measure: str, tie_break: str | None = None) -> Column:
     )
 
 
-def _most_frequent(calendar: DataFrame, value: Column, label: str, limit: int) -> DataFrame:
-    counts = (
-        calendar.where(NEXT_90.holds())
-        .select(value.alias(label))
-        .groupBy(label)
-        .agg(F.count("*").alias("titles"))
-    )
-    first = first_per_group(counts, [], [F.desc("titles"), label], limit, "place")
-    return first.select("place", label, "titles")
+def _by_range(
+    titles: DataFrame, ranges: Sequence[DayRange], per: Sequence[str], *further: Column
+) -> DataFrame:
+    """One row per group, with a list of the figures of all ``ranges`` and further aggregates."""
+    by_rating, by_interest = _merit("rating"), _merit("added", "rating")
+    merit = F.when(F.col("days_from_snapshot") <= 0, by_rating).otherwise(by_interest)
+
+    def figures(number: int, span: DayRange) -> Column:
+        inside = span.holds()
+        rating = F.when(inside, F.col("rating"))
+        return F.struct(
+            F.lit(number).alias("window_no"),
+            F.lit(span.name).alias("window_name"),
+            F.lit("rating" if span.is_past else "added").alias("measure"),
+            F.count_if(inside).alias("titles"),
+            positive_count(rating).alias("rated_titles"),
+            positive_mean(rating).alias("avg_rating"),
+            F.min(F.when(inside, F.col("merit"))).alias("standout"),
+        )
+
+    all_ranges = F.array(*(figures(number, span) for number, span in enumerate(ranges, start=1)))
+    return titles.withColumn("merit", merit).groupBy(*per).agg(all_ranges.alias("ranges"), *further)
+
+
+def _summary_columns() -> list[Column | str]:
+    is_empty = F.col("titles") == 0
+    metric = F.concat_ws(" ", "measure", display("standout.value", schemas.DOUBLE))
+    return [
+        "window_no",
+        "window_name",
+        "titles",
+        "rated_titles",
+        two_decimals("avg_rating").cast("double").alias("avg_rating"),
+        F.when(is_empty, MISSING).otherwise(F.col("standout.game_name")).alias("standout"),
+        F.when(is_empty, MISSING).otherwise(metric).alias("standout_metric"),
+    ]
+
+
+def _headline_figures() -> list[Column]:
+    in_last_90, in_next_90 = LAST_90.holds(), NEXT_90.holds()
+    as_of = F.max("snapshot_date")
+    best_recent = F.min(F.when(in_last_90, _merit("rating", "metacritic")))
+    most_awaited = F.min(F.when(in_next_90, _merit("added", "rating")))
+    return [
+        as_of.alias("snapshot_date"),
+        F.min("window_start_date").alias("recent_start"),
+        F.date_add(as_of, 1).alias("upcoming_start"),
+        F.max("window_end_date").alias("upcoming_end"),
+        F.count("*").alias("titles"),
+        F.count_if(LAST_30.holds()).alias("last_30"),
+        F.count_if(in_last_90).alias("last_90"),
+        F.count_if(NEXT_30.holds()).alias("next_30"),
+        F.count_if(in_next_90).alias("next_90"),
+        positive_count(F.when(in_last_90, F.col("rating"))).alias("rated_last_90"),
+        best_recent["game_name"].alias("best_recent_name"),
+        best_recent["value"].alias("best_recent_rating"),
+        most_awaited["game_name"].alias("most_awaited_name"),
+        most_awaited["value"].cast("int").alias("most_awaited_added"),
+    ]

@@ -67,13 +67,10 @@ def digest_lines(calendar: DataFrame, top_titles: DataFrame) -> DataFrame:
         F.lit(1).alias("row_no"),
         F.lit(EMPTY_TABLE).alias("line"),
     )
-    windows = briefing.window_summary(calendar).withColumnRenamed("window_name", "window")
     parts = [
-        _table_lines(WINDOWS, windows),
+        _figure_lines(briefing.summary_with_headline(calendar)),
         _highlight_lines(briefing.highlight_cells(top_titles)),
-        _table_lines(PLATFORM_MIX, briefing.platform_mix(calendar)),
-        _table_lines(GENRE_MIX, briefing.genre_mix(calendar)),
-        _bullet_lines(briefing.headline_metrics(calendar)),
+        _mix_lines(briefing.upcoming_mixes(calendar)),
         placeholders,
     ]
     lines = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -88,17 +85,30 @@ def _markdown_row(cells: Column) -> Column:
     return F.concat(F.lit("| "), F.array_join(cells, " | "), F.lit(" |"))
 
 
-def _table_lines(section: str, table: DataFrame) -> DataFrame:
-    """A table whose first column numbers its rows and is not shown."""
-    row_no, *shown = table.columns
-    return table.select(
-        F.lit(section).alias("section"),
-        F.col(row_no).alias("row_no"),
-        _markdown_row(F.array(*display_columns(table, *shown))).alias("line"),
-        F.lit(shown).alias("header"),
+def _line(section: Column, row_no: Column, line: Column, header: Column) -> Column:
+    return F.struct(
+        section.alias("section"), row_no.alias("row_no"), line.alias("line"), header.alias("header")
     )
 
 
+def _figure_lines(summary: DataFrame) -> DataFrame:
+    """The rows of the window summary. The first brings the headline's bullets with it."""
+    summary = summary.withColumnRenamed("window_name", "window")
+    shown = summary.drop("window_no", "headline").columns
+    cells = _markdown_row(F.array(*display_columns(summary, *shown)))
+    own = _line(F.lit(WINDOWS), F.col("window_no"), cells, F.lit(shown))
+    rows = summary.select(own.alias("own"), "headline.*")
+    bullets = F.when(F.col("own.row_no") == 1, _bullets(rows.drop("own"))).otherwise(F.array())
+    return rows.select(F.inline(F.concat(F.array("own"), bullets)))
+
+
+def _mix_lines(mixes: DataFrame) -> DataFrame:
+    section = F.when(F.col("kind") == "platform", PLATFORM_MIX).otherwise(GENRE_MIX)
+    cells = _markdown_row(F.array(*display_columns(mixes, "name", "titles")))
+    line = _line(section, F.col("place"), cells, F.array("kind", F.lit("titles")))
+    return mixes.select(line.alias("own")).select("own.*")
+
+
 def _highlight_lines(cells: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "cell")))
     return (
@@ -113,7 +123,7 @@ def _highlight_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def _bullet_lines(headline: DataFrame) -> DataFrame:
+def _bullets(headline: DataFrame) -> Column:
     text = dict(zip(headline.columns, display_columns(headline, *headline.columns), strict=True))
 
     def title(count: str, name: str, label: str, measure: str) -> Column:
@@ -140,15 +150,16 @@ def _bullet_lines(headline: DataFrame) -> DataFrame:
         ],
     }
     rows = [
-        F.struct(
-            F.lit(section).alias("section"),
-            F.lit(row_no).alias("row_no"),
-            F.format_string(f"- {template}", *(text[name] for name in names)).alias("line"),
+        _line(
+            F.lit(section),
+            F.lit(row_no),
+            F.format_string(f"- {template}", *(text[name] for name in names)),
+            F.lit(None).cast("array<string>"),
         )
         for section, entries in bullets.items()
         for row_no, (template, *names) in enumerate(entries, start=1)
     ]
-    return headline.select(F.inline(F.array(*rows)))
+    return F.array(*rows)
 
 
 def _as_markdown(lines: list[Row], source: str) -> str:

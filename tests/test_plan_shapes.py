@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchboard import schemas
 from launchboard.operators import pages
 from launchboard.operators.groups import join_hot_keys
 from launchboard.plans.registry import named_queries
+from launchboard.sinks.digest import digest_lines
 from tests.rows import AS_OF
 
 QUERIES = named_queries()
@@ -91,6 +93,12 @@ def test_top_lists_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plan(name))
 
 
+def test_the_digest_reads_the_calendar_twice(spark, sample_dir):
+    calendar = QUERIES["release_calendar"](spark, sample_dir)
+    lines = digest_lines(calendar, spark.createDataFrame([], schemas.TOP_TITLES))
+    assert plan_of(lines).count("FileScan") == 2
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("catalog_segments")
     assert "GreaterThanOrEqual(released,2023-03-05), LessThanOrEqual(released,2025-03-04)" in text
