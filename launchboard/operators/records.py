@@ -48,7 +48,10 @@ def title_id() -> Column:
 
 
 def snapshot_fields() -> dict[str, Column]:
-    """The raw snapshot columns that follow from the columns ``result`` and ``snapshot_date``."""
+    """The raw snapshot columns that follow from the columns ``result`` and ``snapshot_date``.
+
+    Any number is loadable: a count beyond 32 bits is null, and a rating beyond a double infinite.
+    """
     name = F.col("result.name")
     counts = ("ratings_count", "metacritic", "added")
     lists = ("platforms", "genres", "stores")
