@@ -157,20 +157,27 @@ def fit(
     """Learn piece probabilities by expectation-maximisation over all segmentations.
 
     They are fitted on the whole texts of at most ``docs_per_language`` ids per language, drawn by
-    hash. The priors count all labelled rows. Rows with a null language are ignored; without any
-    other, the model knows no language. More than ``MAX_LANGUAGES`` labels are refused.
+    hash; an id counts once however many rows have it, and so does null. The priors count all
+    labelled rows. Rows with a null language are ignored; without any other, the model knows no
+    language. More than ``MAX_LANGUAGES`` labels are refused.
     """
     labelled = docs.select(
         F.xxhash64(named(doc_id)).alias("lot"),
         named(lang).cast("string").alias("lang"),
         whole_text(text).alias("text"),
     ).where(F.isnotnull("lang"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    sizes = (
+        labelled.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.approx_count_distinct("lot").alias("lots"))
+        .orderBy("lang")
+        .take(MAX_LANGUAGES + 1)
+    )
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang} holds more than {MAX_LANGUAGES} languages.")
-    languages, priors = list(sizes), np.array(list(sizes.values()), float)
+    lots = {size.lang: size.lots for size in sizes}
+    languages, priors = list(lots), np.array([size.rows for size in sizes], float)
 
-    drawn = _lowest_lots(labelled.drop("text"), sizes, docs_per_language)
+    drawn = _lowest_lots(labelled.drop("text"), lots, docs_per_language)
     sample = labelled.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
     word_counts = checkpointed(
         with_computed(sample, F.col("text"), _word_lists, "words array<binary>", keep=["lang"])
@@ -220,7 +227,7 @@ def _lowest_lots(lots: DataFrame, sizes: dict[str, int], count: int) -> DataFram
     place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int")
     size = F.get(F.lit(list(sizes.values())).cast("array<long>"), place - 1)
     expected_rank = (F.col("lot") / 2.0**64 + 0.5) * size
-    likely = lots.where(expected_rank <= count + 10 * math.sqrt(count))
+    likely = lots.where(expected_rank <= count + 10 * math.sqrt(count)).distinct()
     return first_per_group(likely, ["lang"], ["lot"], count, "place")
 
 

@@ -85,6 +85,14 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert [(row.lang_pred, row.score) for row in rows] == [("a", pytest.approx(0.5))] * 2
 
 
+def test_a_language_is_learned_when_all_its_rows_lack_an_id(spark):
+    texts, languages = ["xyxy"] * 500 + ["abab"], ["xy"] * 500 + ["ab"]
+    docs = documents(spark, texts, [None] * 500 + [1], lang=languages)
+    learned = language_id.fit(docs, VOCABULARY, docs_per_language=4, iterations=1)
+    likeliest = learned.log_probabilities[learned.languages.index("xy")].argmax()
+    assert VOCABULARY.pieces[likeliest] == b"xy"
+
+
 def test_without_labels_nothing_is_identified(spark):
     empty = documents(spark, [], lang=[])
     blank = language_id.fit(empty, VOCABULARY)
