@@ -74,12 +74,13 @@ def fit(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> SeverityModel:
-    """Fit the model on the whole texts of at most ``max_labelled_rows`` labels, drawn by hash.
+    """Fit the model on at most ``max_labelled_rows`` whole labelled texts, drawn by hash.
 
     ``grade`` is a whole number, 0 for harmless text. It is a column of ``labels``, or an expression
     of their columns and the text. Rows with a null id or grade are ignored. Equal texts count once,
-    with their highest grade. Every feature that marks toxic text with ``min_evidence`` gets a
-    weight. With a single grade the model always gives that one, and without labels grade 0.
+    with their highest grade, and texts that share an id share its labels. Every feature that marks
+    toxic text with ``min_evidence`` gets a weight. With a single grade the model always gives that
+    one, and without labels grade 0.
     """
     drawn = labels.drop(text).dropna(subset=[doc_id]).distinct()
     drawn = drawn.orderBy(F.xxhash64(named(doc_id))).limit(max_labelled_rows)
@@ -92,6 +93,9 @@ def fit(
         .agg(F.max("grade").alias("grade"))
         .select("grade", "text")
     )
+    # Any number of texts may share a labelled id, so the bound is applied to them as well.
+    lots = examples.select(F.xxhash64("text").alias("lot")).orderBy("lot").limit(max_labelled_rows)
+    examples = examples.where(F.xxhash64("text") <= F.lit(lots.agg(F.max("lot")).first()[0]))
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     grades = np.array(list(sizes) or [0])
     if len(grades) == 1:

@@ -73,3 +73,17 @@ def test_too_few_labels_still_give_a_model(spark, labels, grade):
     fitted = toxicity.fit(docs, labels_of(spark, labels), "severity")
     assert {row.grade for row in toxicity.score(docs, fitted).collect()} == {grade}
     assert toxicity.score(documents(spark, []), fitted).isEmpty()
+
+
+def test_the_bound_holds_when_many_texts_share_a_labelled_id(spark, monkeypatch):
+    fit_cumulative_link, fitted_rows = toxicity.fit_cumulative_link, []
+
+    def counted(design, *arguments):
+        fitted_rows.append(design.shape[0])
+        return fit_cumulative_link(design, *arguments)
+
+    monkeypatch.setattr(toxicity, "fit_cumulative_link", counted)
+    docs = documents(spark, [f"text {number}" for number in range(300)], [1, 2] * 150)
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, grade int")
+    toxicity.fit(docs, labels, max_labelled_rows=40)
+    assert fitted_rows == [40]
