@@ -33,6 +33,8 @@ MAX_LABELLED_ROWS = 30_000
 # The likelihood-ratio statistic that a feature unrelated to the grades passes once in 10,000 times.
 MIN_EVIDENCE = 13.8
 
+# A text is dense in a feature if at least one in so many of its words has it.
+_DENSE_WORDS = 100
 _HASH_BITS = 28
 _STEM_BYTES = range(4, 9)
 # A word's hash adds up one random number for each byte and its place, so stems come for free.
@@ -190,15 +192,21 @@ def _design(texts: pa.Array, features: np.ndarray) -> SparseRows:
 def _telling_features(
     examples: DataFrame, sizes: dict[int, int], min_evidence: float
 ) -> np.ndarray:
-    """The features that are significantly more common above the lowest grade than in it."""
+    """The features that are significantly more common above the lowest grade than in it.
+
+    A long harmless text holds almost any stem once, which hides a marker when labels are few. So a
+    feature is tested twice: by all the texts that hold it, and by those that are dense in it.
+    """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows, features, _, _ = _feature_counts(batch["text"])
-            grades = batch["grade"].to_numpy().astype(np.int64)[rows]
-            keys, texts = np.unique(grades << _HASH_BITS | features, return_counts=True)
-            grades, features = np.divmod(keys, 1 << _HASH_BITS)
-            yield pa.record_batch({"grade": grades, "feature": features, "texts": texts})
+            rows, features, counts, lengths = _feature_counts(batch["text"])
+            held = batch["grade"].to_numpy().astype(np.int64)[rows] << _HASH_BITS | features
+            keys, texts = np.unique(held, return_counts=True)
+            is_dense = counts * _DENSE_WORDS >= lengths[rows]
+            dense = np.bincount(keys.searchsorted(np.sort(held[is_dense])), minlength=len(keys))
+            columns = [*np.divmod(keys, 1 << _HASH_BITS), texts, dense]
+            yield pa.record_batch(columns, names=["grade", "feature", "texts", "dense"])
 
     def log_likelihood(holders: Column, total: int) -> Column:
         share = holders / total
@@ -206,16 +214,19 @@ def _telling_features(
             F.when(part > 0, total * part * F.log(part)).otherwise(0) for part in (share, 1 - share)
         )
 
-    total, mild = sum(sizes.values()), sizes[min(sizes)]
-    above, below = F.col("above"), F.col("holders") - F.col("above")
-    apart = log_likelihood(above, total - mild) + log_likelihood(below, mild)
-    is_above = (F.col("grade") > min(sizes)).cast("int")
+    def is_telling(texts: Column) -> Column:
+        total, mild = sum(sizes.values()), sizes[min(sizes)]
+        above = F.sum(texts * (F.col("grade") > min(sizes)).cast("int"))
+        below = F.sum(texts) - above
+        apart = log_likelihood(above, total - mild) + log_likelihood(below, mild)
+        evidence = 2 * (apart - log_likelihood(above + below, total))
+        return (above / (total - mild) > below / mild) & (evidence >= min_evidence)
+
     telling = (
-        examples.mapInArrow(count_texts, "grade long, feature long, texts long")
+        examples.mapInArrow(count_texts, "grade long, feature long, texts long, dense long")
         .groupBy("feature")
-        .agg(F.sum("texts").alias("holders"), F.sum(F.col("texts") * is_above).alias("above"))
-        .where(above / (total - mild) > below / mild)
-        .where(2 * (apart - log_likelihood(above + below, total)) >= min_evidence)
+        .agg((is_telling(F.col("texts")) | is_telling(F.col("dense"))).alias("is_telling"))
+        .where("is_telling")
         .select("feature")
     )
     return np.sort(telling.toArrow()["feature"].to_numpy())

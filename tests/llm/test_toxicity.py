@@ -75,6 +75,17 @@ def test_too_few_labels_still_give_a_model(spark, labels, grade):
     assert toxicity.score(documents(spark, []), fitted).isEmpty()
 
 
+def test_a_marker_is_learned_although_long_harmless_texts_mention_it(spark):
+    toxic = [f"{prose(seed, 20)} {ABUSE[1]} {ABUSE[1]}" for seed in range(20)]
+    mentions = [f"{prose(seed, 400)} {ABUSE[1]}" for seed in range(20, 70)]
+    texts = [*toxic, *mentions, *(prose(seed, 20) for seed in range(70, 80))]
+    labels = labels_of(spark, [(number, int(text in toxic)) for number, text in enumerate(texts)])
+    fitted = toxicity.fit(documents(spark, texts), labels, "severity")
+    unseen = [f"{ABUSE[1]} {prose(90, 20)} {ABUSE[1]}", prose(91, 20)]
+    rows = by_id(toxicity.score(documents(spark, unseen), fitted))
+    assert (rows[0].toxic, rows[1].toxic) == (True, False)
+
+
 def test_the_bound_holds_when_many_texts_share_a_labelled_id(spark, monkeypatch):
     fit_cumulative_link, fitted_rows = toxicity.fit_cumulative_link, []
 
