@@ -15,14 +15,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchboard.functions import let
 from launchboard.llm.columns import named
+from launchboard.llm.deadlines import earliest_deadline_first, quotient
 from launchboard.operators.ordering import number_blocks
 from launchboard.storage.scratch import stored
 
-# The most that weights may add up to. It bounds the period, and so everything that is broadcast.
-MAX_PERIOD = 4096
 OTHER_SOURCES = None
+_TURNS_PER_ROW = 1024
 
 Weights = Mapping[str | None, int]
 
@@ -31,22 +30,12 @@ def damped_weights(docs: DataFrame, source: str = "source", block_size: int = 1)
     """Weights that hold large sources back without asking any source for more than it has.
 
     A source of above-average size weighs the geometric mean of its size and the average; any other
-    weighs its size. Those too small for a weight of their own are pooled with the null source as
-    ``OTHER_SOURCES``, so there are at most ``MAX_PERIOD`` weights for any number of sources.
+    weighs its size, and so is mixed in whole. Weights count blocks, of which the last may be short.
     """
     sizes = stored(docs.groupBy(named(source).cast("string").alias("source")).count(), "sources")
     size = F.col("count")
-    quotas = sizes.withColumn(
-        "quota", F.least(size, F.ceil(F.sqrt(size * sizes.agg(F.avg(size)).scalar())))
-    )
-    total = quotas.agg(F.sum("quota")).first()[0] or 1
-    docs_per_part = block_size * -(-total // (block_size * MAX_PERIOD))
-    weights = (
-        quotas.groupBy(F.when(F.col("quota") >= docs_per_part, F.col("source")))
-        .agg(_quotient(F.sum("quota"), F.lit(docs_per_part)).alias("weight"))
-        .where("weight > 0")
-    )
-    return dict(weights.collect())
+    quota = F.least(size, F.ceil(F.sqrt(size * sizes.agg(F.avg(size)).scalar())))
+    return dict(sizes.select("source", _blocks(quota, block_size).alias("weight")).collect())
 
 
 def schedule(
@@ -62,48 +51,56 @@ def schedule(
     The added columns are the source's target ``share``, the row's ``block`` in its source, that
     block's ``release``, ``deadline`` and ``slot``, the row's ``position`` from 0, and ``in_mix``.
     The mix ends where a source first has no document for its turn; rows beyond are left over.
+    But a source with just as many blocks as its weight has met it, even if its last block is short:
+    the rest of that block's positions stay unused.
 
     Null sources and those without a weight count as the one source ``OTHER_SOURCES``. If that has
     no weight either, or a weight is 0, the rows get nulls and are not in the mix. Equal deadlines
     go by source name. Rows that share an id or have none each get a position, in no fixed order.
     """
-    _check(weights, block_size)
-    spark = docs.sparkSession
-    names = sorted(weights, key=lambda name: (name is OTHER_SOURCES, name))
-    parts = [weights[name] for name in names]
-    period = F.lit(max(sum(parts), 1)).cast("long")
+    if block_size < 1:
+        raise ValueError("A block holds at least one document.")
+    lanes = _lanes(docs.sparkSession, weights)
+    total, other_lane = lanes.agg(
+        F.sum("weight"), F.max(F.when(F.isnull("source"), F.col("lane")))
+    ).first()
+    period, weight = F.lit(total or 1).cast("long"), F.col("weight")
 
     rows = docs.select(
         F.struct(*map(named, docs.columns)).alias("row"),
-        _lane(named(source).cast("string"), names).alias("lane"),
+        named(source).cast("string").alias("source"),
         F.xxhash64(named(doc_id), F.lit(seed)).alias("lot"),
     )
+    lane = F.coalesce("lane", F.lit(other_lane), F.lit(-1))
+    rows = rows.join(lanes, "source", "left").select("row", lane.alias("lane"), "lot")
     ranked, sizes = _ranked(rows, F.col("row")[doc_id])
-    lanes = _period_slots(spark, parts)
-
-    weight = F.size("slots").cast("long")
 
-    def slot_of(block: Column) -> Column:
-        return _quotient(block, weight) * period + F.get("slots", (block % weight).cast("int"))
+    weighted = lanes.where("weight > 0").select("lane", "weight")
+    size = F.zeroifnull("size")
+    first_missing = F.when(_blocks(size, block_size) == weight, weight * block_size).otherwise(size)
+    gaps = stored(weighted.join(sizes, "lane", "left").withColumn("rank", first_missing), "gaps")
+    block = quotient(F.col("rank"), F.lit(block_size))
+    horizon = gaps.agg(F.least(F.max(_deadline(block, weight, period)), period)).first()[0]
+    slots = _period_slots(weighted, period, horizon)
 
-    def position_of(rank: Column) -> Column:
-        return slot_of(_quotient(rank, F.lit(block_size))) * block_size + rank % block_size
+    def with_slot(rows: DataFrame) -> DataFrame:
+        turns = rows.withColumn("turn", block % weight).join(slots, ["lane", "turn"], "left")
+        return turns.withColumn("slot", quotient(block, weight) * period + F.col("slot"))
 
-    first_gap = F.min(position_of(F.coalesce("size", F.lit(0))))
-    end = lanes.join(sizes, "lane", "left").agg(first_gap).first()[0] or 0
-    block, position = _quotient(F.col("rank"), F.lit(block_size)), position_of(F.col("rank"))
+    position = F.col("slot") * block_size + F.col("rank") % block_size
+    end = with_slot(gaps).agg(F.min(position)).first()[0] or 0
     added = {
         "share": weight / period,
         "block": block,
         "release": _release(block, weight, period),
         "deadline": _deadline(block, weight, period),
-        "slot": slot_of(block),
+        "slot": F.col("slot"),
         "position": position,
     }
-    return ranked.join(F.broadcast(lanes), "lane", "left").select(
+    return with_slot(ranked.join(weighted, "lane", "left")).select(
         *(F.col("row")[name].alias(name) for name in docs.drop(*added, "in_mix").columns),
-        *(F.when(F.isnotnull("slots"), value).alias(name) for name, value in added.items()),
-        (F.isnotnull("slots") & (position < end)).alias("in_mix"),
+        *(F.when(F.isnotnull(weight), value).alias(name) for name, value in added.items()),
+        (F.isnotnull(weight) & (position < end)).alias("in_mix"),
     )
 
 
@@ -136,59 +133,58 @@ def with_positions(mixed: DataFrame) -> DataFrame:
     return numbered.select("row.*", (F.col("position") - 1).alias("position"))
 
 
-def _check(weights: Weights, block_size: int) -> None:
-    if block_size < 1:
-        raise ValueError("A block holds at least one document.")
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise ValueError("Weights are whole numbers from 0, such as parts per thousand.")
-    if sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"Weights may add up to {MAX_PERIOD} at most.")
+def _blocks(size: Column, block_size: int) -> Column:
+    return quotient(size + block_size - 1, F.lit(block_size))
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _product(left: Column, right: Column) -> Column:
+    """The product of two counts, which may need more than 64 bits."""
+    return left.cast("decimal(19, 0)") * right
 
 
 def _release(block: Column, weight: Column, period: Column) -> Column:
-    return _quotient(block * period, weight)
+    return quotient(_product(block, period), weight)
 
 
 def _deadline(block: Column, weight: Column, period: Column) -> Column:
-    return _quotient((block + 1) * period + weight - 1, weight)
-
-
-def _lane(source: Column, names: list[str | None]) -> Column:
-    """The source's place among ``names``. Any other takes the place after the last named one."""
-    listed = [name for name in names if name is not OTHER_SOURCES]
-    place = F.array_position(F.lit(listed).cast("array<string>"), source)
-    return F.when(place > 0, place - 1).otherwise(len(listed)).cast("int")
-
-
-def _period_slots(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """For each ``lane`` that has a weight, the ``slots`` that it wins in one period."""
-    weights, period = F.lit(parts).cast("array<long>"), F.lit(sum(parts))
-
-    def fill(won: Column, slot: Column) -> Column:
-        def bid(slots: Column, lane: Column) -> Column:
-            block, weight = F.size(slots).cast("long"), F.get(weights, lane)
-            is_released = (weight > 0) & (_release(block, weight, period) <= slot)
-            deadline = _deadline(block, weight, period).alias("deadline")
-            return F.when(is_released, F.struct(deadline, lane.alias("lane")))
-
-        return let(
-            F.array_min(F.transform(won, bid))["lane"],
-            lambda winner: F.transform(
-                won,
-                lambda slots, lane: F.when(lane == winner, F.array_append(slots, slot)).otherwise(
-                    slots
-                ),
-            ),
-        )
+    return quotient(_product(block + 1, period) + weight - 1, weight)
 
-    nothing_won = F.array_repeat(F.array(), len(parts)).cast("array<array<int>>")
-    won = F.aggregate(F.sequence(F.lit(0), period - 1), nothing_won, fill)
-    lanes = spark.range(1, numPartitions=1).select(F.posexplode(won).alias("lane", "slots"))
-    return stored(lanes.where(F.size("slots") > 0), "period")
+
+def _lanes(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``source`` with its ``weight`` and a ``lane``, a number that rises with its name."""
+    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
+        raise ValueError("Weights are whole numbers from 0, such as parts per thousand.")
+    pairs = F.arrays_zip(
+        F.lit(list(weights)).cast("array<string>").alias("source"),
+        F.lit(list(weights.values())).cast("array<long>").alias("weight"),
+    )
+    weights = spark.range(1, numPartitions=1).select(F.inline(pairs))
+    by_name = weights.select("source", "weight").orderBy(F.asc_nulls_last("source"))
+    return stored(by_name.withColumn("lane", F.monotonically_increasing_id()), "lanes")
+
+
+def _period_slots(lanes: DataFrame, period: Column, horizon: int) -> DataFrame:
+    """The ``slot`` of each ``turn`` of each ``lane`` that is due by ``horizon``, within a period.
+
+    Turns that are due later are less urgent, and so move none of these.
+    """
+    weight, turn, start = F.col("weight"), F.col("turn"), F.col("start")
+    last = quotient(_product(weight, F.lit(horizon)), period) - 1
+    # Partitions must not be merged for being small, as each row is about to become many.
+    tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = (
+        lanes.where(last >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_TURNS_PER_ROW))))
+        .repartition(tasks, "lane", "start")
+        .withColumn("turn", F.explode(F.sequence(start, F.least(start + _TURNS_PER_ROW - 1, last))))
+        .select(
+            "lane",
+            "turn",
+            _release(turn, weight, period).alias("release"),
+            _deadline(turn, weight, period).alias("deadline"),
+        )
+    )
+    return stored(earliest_deadline_first(turns, horizon).select("lane", "turn", "slot"), "period")
 
 
 def _ranked(rows: DataFrame, tie_break: Column) -> tuple[DataFrame, DataFrame]:

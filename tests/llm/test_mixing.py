@@ -1,12 +1,13 @@
 """The mix follows earliest-deadline-first and stays within a block of every share."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
 
 import pytest
 
-from launchboard.llm import mixing, queries
+from launchboard.llm import deadlines, mixing, queries
 from launchboard.storage.scratch import stored
 from tests.llm.corpus import by_id, documents, with_clashes
 
@@ -48,6 +49,36 @@ def test_the_order_is_that_of_a_simulation_and_never_strays_a_block(spark, many_
         assert all(abs(seen[name] - length * weights[name] / 25) < block_size for name in weights)
 
 
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 4096, "b": 1},
+        {"heavy": 2777, **{f"s{number}": 1 + number**3 // 100 for number in range(30)}},
+        {"a": 3 * 10**17 + 1, "b": 2 * 10**17, "c": 10**17 - 7},
+    ],
+)
+def test_long_periods_follow_the_simulation(spark, monkeypatch, weights):
+    monkeypatch.setattr(deadlines, "_SLOTS_PER_TASK", 300)
+    sizes = {name: min(weight + 2, 4200) for name, weight in weights.items()}
+    rows = mixing.schedule(sourced(spark, sizes), weights).collect()
+    mixed = sorted((row.position, row.source) for row in rows if row.in_mix)
+    assert mixed == list(enumerate(simulate(weights, sizes, 1)))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+@pytest.mark.parametrize("block_size", [1, 3])
+def test_no_source_of_below_average_size_loses_rows(spark, block_size):
+    draw = random.Random(1)
+    sizes = {"hot": 20_000, **{f"s{number}": draw.randint(5, 40) for number in range(1000)}}
+    docs = sourced(spark, sizes)
+    weights = mixing.damped_weights(docs, block_size=block_size)
+    rows = mixing.schedule(docs, weights, block_size).where("in_mix").collect()
+    del sizes["hot"]
+    assert Counter(row.source for row in rows if row.source != "hot") == sizes
+    assert len({row.position for row in rows}) == len(rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_positions_do_not_depend_on_partitioning(spark, configure, sample_dir):
     first = by_id(queries.source_mix(spark, sample_dir))
     configure({"spark.sql.shuffle.partitions": 3})
@@ -66,10 +97,10 @@ def test_damped_weights_hold_back_only_the_large_source(spark):
     assert mixing.damped_weights(docs) == {"large": 200, "a": 40, "b": 40, "c": 19, None: 1}
 
 
-def test_any_number_of_small_sources_share_one_weight(spark):
+def test_any_number_of_small_sources_keep_their_own_weights(spark):
     docs = sourced(spark, {"large": 3000, **{f"small{number}": 1 for number in range(6000)}})
     weights = mixing.damped_weights(docs)
-    assert set(weights) == {"large", mixing.OTHER_SOURCES}
+    assert weights == {"large": 68, **{f"small{number}": 1 for number in range(6000)}}
     assert mixing.mix(docs, weights).where("source != 'large'").count() == 6000
 
 
@@ -89,7 +120,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert mixing.mix(docs, mixing.damped_weights(docs)).isEmpty()
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": mixing.MAX_PERIOD, "b": 1}])
+@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="Weights"):
         mixing.schedule(sourced(spark, {"a": 1}), weights)
