@@ -23,19 +23,21 @@ from launchboard.storage.scratch import stored
 OTHER_SOURCES = None
 _TURNS_PER_ROW = 1024
 
-Weights = Mapping[str | None, int]
+# A table of weights has one row per ``source``, with its whole ``weight``.
+Weights = Mapping[str | None, int] | DataFrame
 
 
-def damped_weights(docs: DataFrame, source: str = "source", block_size: int = 1) -> Weights:
+def damped_weights(docs: DataFrame, source: str = "source", block_size: int = 1) -> DataFrame:
     """Weights that hold large sources back without asking any source for more than it has.
 
     A source of above-average size weighs the geometric mean of its size and the average; any other
     weighs its size, and so is mixed in whole. Weights count blocks, of which the last may be short.
+    Every source has a positive one of its own, also the null source, and none is collected.
     """
     sizes = stored(docs.groupBy(named(source).cast("string").alias("source")).count(), "sources")
     size = F.col("count")
     quota = F.least(size, F.ceil(F.sqrt(size * sizes.agg(F.avg(size)).scalar())))
-    return dict(sizes.select("source", _blocks(quota, block_size).alias("weight")).collect())
+    return sizes.select("source", _blocks(quota, block_size).alias("weight"))
 
 
 def schedule(
@@ -152,13 +154,14 @@ def _deadline(block: Column, weight: Column, period: Column) -> Column:
 
 def _lanes(spark: SparkSession, weights: Weights) -> DataFrame:
     """Each ``source`` with its ``weight`` and a ``lane``, a number that rises with its name."""
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise ValueError("Weights are whole numbers from 0, such as parts per thousand.")
-    pairs = F.arrays_zip(
-        F.lit(list(weights)).cast("array<string>").alias("source"),
-        F.lit(list(weights.values())).cast("array<long>").alias("weight"),
-    )
-    weights = spark.range(1, numPartitions=1).select(F.inline(pairs))
+    if isinstance(weights, Mapping):
+        if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
+            raise ValueError("Weights are whole numbers from 0, such as parts per thousand.")
+        pairs = F.arrays_zip(
+            F.lit(list(weights)).cast("array<string>").alias("source"),
+            F.lit(list(weights.values())).cast("array<long>").alias("weight"),
+        )
+        weights = spark.range(1, numPartitions=1).select(F.inline(pairs))
     by_name = weights.select("source", "weight").orderBy(F.asc_nulls_last("source"))
     return stored(by_name.withColumn("lane", F.monotonically_increasing_id()), "lanes")
 

@@ -94,16 +94,30 @@ def test_a_stored_mix_gives_back_its_positions(spark, many_tasks):
 
 def test_damped_weights_hold_back_only_the_large_source(spark):
     docs = sourced(spark, {"large": 400, "a": 40, "b": 40, "c": 19, None: 1})
-    assert mixing.damped_weights(docs) == {"large": 200, "a": 40, "b": 40, "c": 19, None: 1}
+    weights = dict(mixing.damped_weights(docs).collect())
+    assert weights == {"large": 200, "a": 40, "b": 40, "c": 19, None: 1}
 
 
 def test_any_number_of_small_sources_keep_their_own_weights(spark):
     docs = sourced(spark, {"large": 3000, **{f"small{number}": 1 for number in range(6000)}})
     weights = mixing.damped_weights(docs)
-    assert weights == {"large": 68, **{f"small{number}": 1 for number in range(6000)}}
+    assert dict(weights.collect()) == {"large": 68, **{f"small{no}": 1 for no in range(6000)}}
     assert mixing.mix(docs, weights).where("source != 'large'").count() == 6000
 
 
+def test_tiny_sources_beside_a_hot_one_get_their_own_turns(spark, many_tasks):
+    sizes = {"hot": 30_000, "a": 3000, "b": 3000, "tiny": 2, None: 1}
+    docs = sourced(spark, sizes)
+    weights = mixing.damped_weights(docs)
+    rows = mixing.schedule(docs, weights).where("in_mix").collect()
+    del sizes["hot"]
+    assert Counter(row.source for row in rows if row.source != "hot") == sizes
+    assert sorted(row.position for row in rows) == list(range(len(rows)))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    total = sum(row.weight for row in weights.collect())
+    assert {row.share for row in rows if row.source == "tiny"} == {2 / total}
+
+
 def test_unweighted_sources_stay_out_and_odd_ids_each_get_a_position(spark):
     sizes, ids = {"a": 4, "zero": 1, "unlisted": 1, None: 1}, [None, None, 7, 7, 1, 2, 3]
     docs = with_clashes(sourced(spark, sizes, ids))
