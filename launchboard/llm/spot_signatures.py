@@ -34,6 +34,8 @@ FUNCTION_WORDS = """
 CHAIN_LENGTH = 3
 SPOT_DISTANCE = 1
 THRESHOLD = 0.8
+# So many words in a row without an anchor are taken for content, such as a list, and not a menu.
+LONG_STRETCH = 24
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Allows for rounding where a bound is computed from the threshold.
@@ -47,8 +49,9 @@ def fingerprint_of(
     """The sorted set of the 64-bit signatures of a whole text. It is never empty.
 
     A chain takes every ``spot_distance``-th content word after its anchor, and is shorter where the
-    text ends. Case and punctuation are ignored. In a text without anchors every word starts a
-    chain, and a text without words is its own signature; null counts as the empty text.
+    text ends. Case and punctuation are ignored. In a stretch without anchors that has at least
+    ``LONG_STRETCH`` words or is the whole text, every word starts a chain of the words after it.
+    A text without words is its own signature; null counts as the empty text.
     """
     text = F.coalesce(text, F.lit(""))
     steps = [spot_distance * link - 1 for link in range(1, chain_length + 1)]
@@ -71,17 +74,25 @@ def fingerprint_of(
             ),
         )
 
+    def unanchored(words: Column) -> Column:
+        anchors = F.transform(words, lambda word, place: F.when(word.isin(ANCHORS), place))
+        enough = F.least(F.lit(LONG_STRETCH), F.size(words))
+
+        def stretch(ends: Column, end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
+            return F.when(end - start >= enough, F.sequence(start, end - 1))
+
+        stretches = let(
+            F.array_append(F.array_compact(anchors), F.size(words)),
+            lambda ends: F.transform(ends, lambda end, number: stretch(ends, end, number)),
+        )
+        places = F.flatten(F.array_compact(stretches))
+        return F.transform(places, lambda place: signature(F.get(words, place), words, place + 1))
+
     def signatures(words: Column) -> Column:
         flags = F.transform(words, lambda word: word.isin(ANCHORS + FUNCTION_WORDS))
-        everywhere = F.transform(words, lambda word, place: signature(word, words, place + 1))
-        return let(
-            let(flags, lambda is_common: spots(words, is_common)),
-            lambda anchored: (
-                F.when(F.size(anchored) > 0, anchored)
-                .when(F.size(words) > 0, everywhere)
-                .otherwise(F.array(F.xxhash64(text)))
-            ),
-        )
+        chains = F.concat(let(flags, lambda is_common: spots(words, is_common)), unanchored(words))
+        return F.when(F.size(words) > 0, chains).otherwise(F.array(F.xxhash64(text)))
 
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(let(words, signatures)))

@@ -1,6 +1,6 @@
 """Signatures and their pruned comparison against plain sets of word chains."""
 
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 import regex
@@ -26,6 +26,9 @@ def chains(text: str | None, length: int = 3, distance: int = 1) -> frozenset:
         passed += word not in COMMON
         if word in ANCHORS:
             anchored.add(chain(word, content, passed))
+    for is_anchor, group in groupby(range(len(words)), lambda place: words[place] in ANCHORS):
+        if not is_anchor and len(places := list(group)) >= spot_signatures.LONG_STRETCH:
+            anchored |= {chain(words[place], words, place + 1) for place in places}
     everywhere = {chain(word, words, place + 1) for place, word in enumerate(words)}
     return frozenset(anchored or everywhere or [text or ""])
 
@@ -53,6 +56,16 @@ def test_menus_around_a_text_leave_its_fingerprint_alone(spark):
     assert first == second
 
 
+def test_one_anchor_does_not_stand_for_a_long_text(spark):
+    items, parts = (" ".join(f"{stem}{no}" for no in range(60)) for stem in ("item", "part"))
+    footer = "under the same free terms"
+    pairs = documents(spark, [f"{items} {footer}"] * 2, other=[items, f"{parts} {footer}"])
+    alike = likeness(fingerprint_of(F.col("text")), fingerprint_of(F.col("other")), 0.01)
+    rows = by_id(pairs.select("doc_id", alike.alias("likeness")))
+    assert rows[0].likeness > 0.8
+    assert rows[1].likeness < 0.05
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_join_finds_every_similar_pair(spark, many_tasks, monkeypatch, threshold):
     monkeypatch.setattr(spot_signatures, "_POSTINGS_PER_BLOCK", 4)
