@@ -73,6 +73,8 @@ class Kind(NamedTuple):
 
     A match of ``strict`` that ``is_valid`` is always reported. Other matches of either pattern are
     only candidates. ``lookup`` gives the gazetteer's vote, and ``cues`` tend to stand before it.
+    Where a pattern matches numbers of any length, ``is_plausible`` tells which could be of the kind
+    even in an unusual layout.
     """
 
     strict: re.Pattern | None
@@ -81,6 +83,7 @@ class Kind(NamedTuple):
     usual_layout: re.Pattern
     lookup: Callable[[str], int]
     cues: str
+    is_plausible: Callable[[str], bool] = lambda value: True
 
 
 def _vote(speaks_for: object, speaks_against: object = False) -> int:
@@ -120,6 +123,8 @@ def _look_up_mailbox(value: str) -> int:
 
 def _look_up_name(value: str) -> int:
     *first, last = _words(value)
+    if not first:
+        return YES if last in GIVEN_NAMES or last in FAMILY_NAMES else NO
     return (NO, ABSTAIN, YES)[bool(GIVEN_NAMES.intersection(first)) + (last in FAMILY_NAMES)]
 
 
@@ -150,6 +155,7 @@ KINDS = {
         re.compile(r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -]?)\d{6}\2\d{5}"),
         lambda value: _vote(value.startswith(CARD_ISSUERS), len(value) < 13),
         "card visa mastercard amex credit debit karte carte tarjeta",
+        lambda value: 12 <= len(_DIGIT.findall(value)) <= 19,
     ),
     "phone": Kind(
         re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
@@ -158,6 +164,7 @@ KINDS = {
         re.compile(r"(\+\d{1,3}[ .-]?)?(\(\d{1,5}\) ?|\d{1,5}[ ./-]?)\d{2,4}([ .-]?\d{2,4}){1,3}"),
         lambda value: _vote(value.startswith(CALLING_CODES)),
         "phone call tel mobile cell fax telefon téléphone teléfono",
+        lambda value: len(_DIGIT.findall(value)) >= 7,
     ),
     "national_id": Kind(
         None,
@@ -179,11 +186,12 @@ KINDS = {
         None,
         re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?: [A-ZÀ-Þ][a-zß-ÿ]++)++"),
         _is_name,
-        re.compile(r"\w{3,12}( \w{2,12})? \w{3,14}"),
+        re.compile(r"(\w{3,12}( \w{2,12})? )?\w{3,14}"),
         _look_up_name,
         "mr mrs ms dr name named dear signed herr frau monsieur madame señor señora",
     ),
 }
+_NAME_CUES = frozenset(KINDS["name"].cues.title().split())
 
 
 def candidates_in(text: str) -> list[Candidate]:
@@ -192,15 +200,34 @@ def candidates_in(text: str) -> list[Candidate]:
     for name, pattern in _promising_patterns(text):
         kind = KINDS[name]
         for match in pattern.finditer(text):
-            start, end = match.span()
-            is_base = pattern is kind.strict and kind.is_valid(match[0])
-            if is_base or kind.usual_layout.fullmatch(match[0]):
+            value = match[0]
+            is_base = pattern is kind.strict and kind.is_valid(value)
+            if not (is_base or kind.is_plausible(value) or kind.usual_layout.fullmatch(value)):
+                continue
+            for start, end in _names_in(match) if name == "name" else [match.span()]:
                 before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
                 after = text[end : end + _CONTEXT_CHARACTERS]
-                found.append(Candidate(name, start, end, is_base, match[0], before, after))
+                found.append(Candidate(name, start, end, is_base, text[start:end], before, after))
     return found
 
 
+def _names_in(run: re.Match) -> Iterator[tuple[int, int]]:
+    """The spans of a run of capitalised words, without the titles and greetings that lead them.
+
+    One word is enough after such a cue. A cue that closes a name may be a family name, and stays.
+    """
+    start = place = run.start()
+    for word in run[0].split(" "):
+        end = place + len(word)
+        if word in _NAME_CUES and (place == start or end < run.end()):
+            if place > start and (start > run.start() or " " in run.string[start : place - 1]):
+                yield start, place - 1
+            start = end + 1
+        place = end + 1
+    if start < run.end():
+        yield start, run.end()
+
+
 def _promising_patterns(text: str) -> Iterator[tuple[str, re.Pattern]]:
     """The patterns, without those that need a character which the text lacks."""
     possible = {"email": "@" in text or "at]" in text or "at)" in text, "name": True}
@@ -211,10 +238,8 @@ def _promising_patterns(text: str) -> Iterator[tuple[str, re.Pattern]]:
 
 
 def by_layout(span: Candidate) -> int:
-    """Whether a number or address is written the usual way. Any two words look like a name."""
-    if span.kind == "name":
-        return ABSTAIN
-    return YES if KINDS[span.kind].usual_layout.fullmatch(span.value) else NO
+    """Whether the span is written the usual way. A name can only fail, as any two words pass."""
+    return _vote(span.kind != "name", not KINDS[span.kind].usual_layout.fullmatch(span.value))
 
 
 def by_validity(span: Candidate) -> int:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from launchboard.llm import personal_data, queries
+from launchboard.llm import labelers, personal_data, queries
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashes
 
 FRAGMENTS = [
@@ -80,6 +80,9 @@ def test_the_classifier_adds_what_strict_patterns_miss_and_no_look_alikes(spark)
     sentences = {
         "please call (555) 010-4477 today": "(555) 010-4477",
         "signed by Maria Schmidt yesterday": "Maria Schmidt",
+        "we met Dr Sarah Miller there": "Sarah Miller",
+        "ask Mr Smith about it": "Smith",
+        "sent. Dear Mr John Smith, welcome": "John Smith",
         "write to jo.doe [at] example [dot] org soon": "jo.doe [at] example [dot] org",
         "the ssn 123-45-6789 was on file": "123-45-6789",
         "bank account DE89 3704 0044 0532 0130 00 is closed": "DE89 3704 0044 0532 0130 00",
@@ -95,6 +98,27 @@ def test_the_classifier_adds_what_strict_patterns_miss_and_no_look_alikes(spark)
         assert found == ([expected] if expected else [])
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Dear Mr John Smith", ["John Smith"]),
+        ("Ask Dr Miller", ["Miller"]),
+        ("Jane Moore Signed Frau Anna Herr", ["Jane Moore", "Anna Herr"]),
+        ("Dear Mr", []),
+    ],
+)
+def test_titles_and_greetings_are_no_part_of_a_name(text, names):
+    assert [span.value for span in labelers.candidates_in(text)] == names
+
+
+@pytest.mark.parametrize(
+    "text", ["Jo Smith", "Anna Maria Sophie Weber", "4222 222 222 222", "DE89 37040044 0532013000"]
+)
+def test_an_unusual_layout_is_a_vote_and_no_veto(text):
+    votes = {span.value: labelers.by_layout(span) for span in labelers.candidates_in(text)}
+    assert votes[text] == labelers.NO
+
+
 def test_odd_rows_get_defined_results(spark):
     runs = ["a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "+1" + " " * 300_000, "Aa " * 50_000]
     texts = [*ODD_TEXTS, *runs, *[f"{prose(1, 50_000)} jo@example.org"] * 2]
