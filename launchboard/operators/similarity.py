@@ -6,7 +6,10 @@ the manner of Bawa, Condie and Ganesan, "LSH Forest", 2005). Similar sets share
 
 Of the candidates with a key, those with the fewest tags are the most similar to any title that
 shares just those tags with them. So every key keeps a shortlist, and a title is scored exactly
-against the shortlists of its own keys. The work is linear in the tags of all distinct sets.
+against the shortlists of its own keys. That work is linear in the tags of all distinct sets.
+
+A larger set can be crowded off every shortlist, so those matches only set a bar. All candidates
+whose size and rarest shared tag leave them a chance to clear it are then scored too, in blocks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,14 +24,16 @@ from launchboard.storage.scratch import checkpointed
 MATCHES_PER_TITLE = 5
 ORDERS = 16
 
+_CANDIDATES_PER_BLOCK = 1000
+
 
 def comparable_titles(
     snapshot: DataFrame, matches: int = MATCHES_PER_TITLE, orders: int = ORDERS
 ) -> DataFrame:
-    """For each upcoming title, very similar titles that are out and have a rating.
+    """For each upcoming title, the most similar titles that are out and have a rating.
 
     Similarities are exact, and a title gets fewer than ``matches`` only if no more candidates share
-    a tag with it. A better match may be missed; more ``orders`` make that rarer.
+    a tag with it. No better match is missed; more ``orders`` only leave fewer pairs to score.
     """
     is_candidate = ~is_upcoming() & F.isnotnull(positive("rating"))
     titles = checkpointed(
@@ -43,23 +48,69 @@ def comparable_titles(
 
     # Titles with equal tags are equally similar to all others, so no further copy is ever needed.
     candidates = first_per_group(titles.where("is_candidate"), ["tags"], ["game_id"], matches, "no")
+    candidates = checkpointed(candidates.select("game_id", "rating", "tags"))
     smallest_first = [F.size("tags"), F.xxhash64("key", "game_id")]
     shortlists = (
         first_per_group(_with_keys(candidates, orders), ["key"], smallest_first, matches, "no")
         .select("key", "game_id", "rating", "tags")
         .toDF("key", "match_id", "match_rating", "match_tags")
     )
-    shared = F.size(F.array_intersect("tags", "match_tags"))
+    keys = _with_keys(upcoming.select("tags").distinct(), orders)
+    likely = checkpointed(_best(_scored(join_hot_keys(keys, shortlists, ["key"])), matches))
+    # A set with fewer matches has met no full shortlist, and so has seen all of its candidates.
+    bars = likely.where(F.col("place") == matches).select("tags", F.col("similarity").alias("bar"))
+    best = _best(likely.drop("place").unionByName(_above_bar(bars, candidates)), matches)
+    return join_hot_keys(upcoming.select("tags", "game_id"), best, ["tags"]).drop("tags")
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.size("tags") + F.size("match_tags") - shared)
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("similarity", _jaccard(F.size(F.array_intersect("tags", "match_tags"))))
+
+
+def _best(scored: DataFrame, matches: int) -> DataFrame:
+    """The most similar matches of each tag set, once each and with their ``place``."""
     best_first = Window.partitionBy("tags").orderBy(F.desc("similarity"), "match_id")
-    best = (
-        join_hot_keys(_with_keys(upcoming.select("tags").distinct(), orders), shortlists, ["key"])
-        .withColumn("similarity", shared / (F.size("tags") + F.size("match_tags") - shared))
-        .withColumn("place", F.dense_rank().over(best_first))
+    return (
+        scored.withColumn("place", F.dense_rank().over(best_first))
         .where(F.col("place") <= matches)
         .select("tags", "place", "match_id", "similarity", "match_rating")
         .distinct()
     )
-    return join_hot_keys(upcoming.select("tags", "game_id"), best, ["tags"]).drop("tags")
+
+
+def _above_bar(bars: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every match that is more similar to a tag set than its ``bar``, some of them repeatedly."""
+    counts = candidates.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    blocks = F.ceil(F.col("count") / _CANDIDATES_PER_BLOCK)
+
+    def postings(sets: DataFrame) -> DataFrame:
+        """If a tag is the rarest that the set shares with another, they share at most ``reach``."""
+        commonest_first = Window.partitionBy(*sets.columns).orderBy(F.desc("count"), "tag")
+        tags = join_hot_keys(sets.withColumn("tag", F.explode("tags")), counts, ["tag"])
+        return tags.withColumn("reach", F.row_number().over(commonest_first))
+
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = (
+        postings(bars)
+        .where(F.col("reach") / F.size("tags") > F.col("bar"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .repartition(tasks, "tag", "block")
+    )
+    offered = (
+        postings(candidates)
+        .select("tag", F.pmod(F.xxhash64("game_id"), blocks), "reach", "game_id", "rating", "tags")
+        .toDF("tag", "block", "match_reach", "match_id", "match_rating", "match_tags")
+    )
+    has_chance = _jaccard(F.least("reach", "match_reach")) > F.col("bar")
+    return (
+        _scored(wanted.join(offered, ["tag", "block"]).where(has_chance))
+        .where("similarity > bar")
+        .select("tags", "match_id", "similarity", "match_rating")
+    )
 
 
 def _with_keys(sets: DataFrame, orders: int) -> DataFrame:

@@ -8,7 +8,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from launchboard.operators import sketches
+from launchboard.operators import similarity, sketches
 from launchboard.plans import history, market
 from tests.compare import shared_rows
 from tests.rows import AS_OF, genres, platforms, title, write_tables
@@ -131,3 +131,16 @@ def test_comparable_titles_are_found_among_long_tag_sets(spark, tmp_path):
     tables = write_tables(tmp_path, game_snapshots=rows)
     shares = shares_of_best(market.comparable_titles(spark, tables).collect(), tables)
     assert mean(share >= 0.9 for share in shares) >= 0.9
+
+
+def test_small_tag_sets_do_not_crowd_out_better_matches(spark, tmp_path, monkeypatch, many_tasks):
+    monkeypatch.setattr(similarity, "_CANDIDATES_PER_BLOCK", 16)
+    draw, names = random.Random(1), [f"Genre {number}" for number in range(40)]
+    shapes = [(1, 8)] * 100 + [(0, 1)] * 600 + [(0, 30)] * 60
+    rows = [
+        title(no, days, rating=3.0, genres_json=genres(*draw.sample(names, size)))
+        for no, (days, size) in enumerate(shapes)
+    ]
+    tables = write_tables(tmp_path, game_snapshots=rows)
+    shares = shares_of_best(market.comparable_titles(spark, tables).collect(), tables)
+    assert shares == pytest.approx([1.0] * 100)
