@@ -8,11 +8,18 @@ Of the candidates with a key, those with the fewest tags are the most similar to
 shares just those tags with them. So every key keeps a shortlist, and a title is scored exactly
 against the shortlists of its own keys. That work is linear in the tags of all distinct sets.
 
-A larger set can be crowded off every shortlist, so those matches only set a bar. All candidates
-whose size and rarest shared tag leave them a chance to clear it are then scored too, in blocks.
+A larger set can be crowded off every shortlist, so those matches only set a bar. A candidate that
+clears it has one of the set's rarest tags. The candidates with such a tag are searched in blocks:
+shared tags are counted for a whole block at once, and only its best few matches ever become rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from launchboard.functions.dates import is_upcoming
@@ -24,7 +31,10 @@ from launchboard.storage.scratch import checkpointed
 MATCHES_PER_TITLE = 5
 ORDERS = 16
 
-_CANDIDATES_PER_BLOCK = 1000
+_CANDIDATES_PER_BLOCK = 65_536
+_SETS_PER_BLOCK = 16_384
+# A tag that one in so many of a block's candidates has is quicker to count by a flag for each.
+_FLAGGED_FROM_ONE_IN = 64
 
 
 def comparable_titles(
@@ -33,7 +43,7 @@ def comparable_titles(
     """For each upcoming title, the most similar titles that are out and have a rating.
 
     Similarities are exact, and a title gets fewer than ``matches`` only if no more candidates share
-    a tag with it. No better match is missed; more ``orders`` only leave fewer pairs to score.
+    a tag with it. No better match is missed; more ``orders`` only leave fewer blocks to search.
     """
     is_candidate = ~is_upcoming() & F.isnotnull(positive("rating"))
     titles = checkpointed(
@@ -47,72 +57,158 @@ def comparable_titles(
     upcoming = titles.where("NOT is_candidate")
 
     # Titles with equal tags are equally similar to all others, so no further copy is ever needed.
-    candidates = first_per_group(titles.where("is_candidate"), ["tags"], ["game_id"], matches, "no")
-    candidates = checkpointed(candidates.select("game_id", "rating", "tags"))
-    smallest_first = [F.size("tags"), F.xxhash64("key", "game_id")]
-    shortlists = (
-        first_per_group(_with_keys(candidates, orders), ["key"], smallest_first, matches, "no")
-        .select("key", "game_id", "rating", "tags")
-        .toDF("key", "match_id", "match_rating", "match_tags")
+    rated = first_per_group(titles.where("is_candidate"), ["tags"], ["game_id"], matches, "no")
+    distinct = upcoming.select("is_candidate", "tags").distinct()
+    coded = _coded(rated.drop("no").unionByName(distinct, allowMissingColumns=True))
+    sets = coded.where("NOT is_candidate").select("set_id", "tags", "size", "codes")
+    candidates = (
+        coded.where("is_candidate")
+        .select("game_id", "rating", "tags", "size", "codes")
+        .toDF("match_id", "match_rating", "tags", "match_size", "match_codes")
     )
-    keys = _with_keys(upcoming.select("tags").distinct(), orders)
-    likely = checkpointed(_best(_scored(join_hot_keys(keys, shortlists, ["key"])), matches))
+
+    keyed = _with_keys(candidates, orders)
+    smallest_first = ["match_size", F.xxhash64("key", "match_id")]
+    shortlists = first_per_group(keyed, ["key"], smallest_first, matches, "no")
+    # Spark takes the keys to be no larger than their sets, and would broadcast them.
+    pairs = join_hot_keys(_with_keys(sets, orders).hint("merge"), shortlists, ["key"])
+    likely = checkpointed(_best(_spread(_scored(pairs), "set_id"), matches))
     # A set with fewer matches has met no full shortlist, and so has seen all of its candidates.
-    bars = likely.where(F.col("place") == matches).select("tags", F.col("similarity").alias("bar"))
-    best = _best(likely.drop("place").unionByName(_above_bar(bars, candidates)), matches)
-    return join_hot_keys(upcoming.select("tags", "game_id"), best, ["tags"]).drop("tags")
+    bars = likely.where(F.col("place") == matches).selectExpr("set_id", "similarity AS bar")
+    better = _above_bar(sets.drop("tags").join(bars, "set_id"), candidates.drop("tags"), matches)
+    best = _best(likely.drop("place").unionByName(better), matches)
+    members = join_hot_keys(upcoming, sets, ["tags"]).select("set_id", "game_id")
+    return join_hot_keys(members, best, ["set_id"]).drop("set_id")
+
+
+def _coded(sets: DataFrame) -> DataFrame:
+    """Add a ``set_id``, the ``size``, and the tags as numbers, commonest first, in ``codes``."""
+    serial = F.monotonically_increasing_id()
+    sets = checkpointed(sets.withColumn("set_id", serial))
+    tags = sets.select("set_id", F.explode("tags").alias("tag"))
+    vocabulary = checkpointed(tags.groupBy("tag").count().withColumn("code", serial))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "code")), asc=False)["code"]
+    codes = (
+        join_hot_keys(tags, vocabulary, ["tag"])
+        .groupBy("set_id")
+        .agg(F.count("*").cast("int").alias("size"), commonest_first.alias("codes"))
+    )
+    return checkpointed(sets.join(codes, "set_id"))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.size("tags") + F.size("match_tags") - shared)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partitions that are not merged for being small, for rows that each stand for much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("similarity", _jaccard(F.size(F.array_intersect("tags", "match_tags"))))
+    shared = F.size(F.array_intersect("codes", "match_codes"))
+    return pairs.withColumn("similarity", shared / (F.col("size") + F.col("match_size") - shared))
 
 
 def _best(scored: DataFrame, matches: int) -> DataFrame:
     """The most similar matches of each tag set, once each and with their ``place``."""
-    best_first = Window.partitionBy("tags").orderBy(F.desc("similarity"), "match_id")
+    best_first = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "match_id")
     return (
         scored.withColumn("place", F.dense_rank().over(best_first))
         .where(F.col("place") <= matches)
-        .select("tags", "place", "match_id", "similarity", "match_rating")
+        .select("set_id", "place", "match_id", "similarity", "match_rating")
         .distinct()
     )
 
 
-def _above_bar(bars: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every match that is more similar to a tag set than its ``bar``, some of them repeatedly."""
-    counts = candidates.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    blocks = F.ceil(F.col("count") / _CANDIDATES_PER_BLOCK)
+def _above_bar(bars: DataFrame, candidates: DataFrame, matches: int) -> DataFrame:
+    """The best ``matches`` of each block among those more similar to a tag set than its ``bar``."""
+    # If a tag is the rarest that the set shares with another, they share no tag that follows it.
+    wanted = checkpointed(
+        bars.select("*", F.posexplode("codes").alias("commoner", "code"))
+        .where((F.col("commoner") + 1) / F.col("size") > F.col("bar"))
+        .drop("commoner")
+    )
+    offered = candidates.distinct().withColumn("code", F.explode("match_codes"))
 
-    def postings(sets: DataFrame) -> DataFrame:
-        """If a tag is the rarest that the set shares with another, they share at most ``reach``."""
-        commonest_first = Window.partitionBy(*sets.columns).orderBy(F.desc("count"), "tag")
-        tags = join_hot_keys(sets.withColumn("tag", F.explode("tags")), counts, ["tag"])
-        return tags.withColumn("reach", F.row_number().over(commonest_first))
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("code").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
 
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = (
-        postings(bars)
-        .where(F.col("reach") / F.size("tags") > F.col("bar"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .repartition(tasks, "tag", "block")
+    grid = checkpointed(
+        blocks(wanted, _SETS_PER_BLOCK, "block").join(
+            blocks(offered, _CANDIDATES_PER_BLOCK, "match_block"), "code"
+        )
     )
-    offered = (
-        postings(candidates)
-        .select("tag", F.pmod(F.xxhash64("game_id"), blocks), "reach", "game_id", "rating", "tags")
-        .toDF("tag", "block", "match_reach", "match_id", "match_rating", "match_tags")
+
+    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> GroupedData:
+        """Each row lies in one block of its own side, and meets every block of the other."""
+        cell = ("code", "block", "match_block")
+        placed = (
+            join_hot_keys(rows, grid, ["code"])
+            .withColumn(own, F.pmod(F.xxhash64(row_id), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("blocks", "match_blocks")
+        )
+        return _spread(placed, *cell).groupBy(*cell)
+
+    def search(sets: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_block(sets, block, matches)
+
+    return (
+        dealt(wanted, "set_id", "block", "match_block")
+        .cogroup(dealt(offered, "match_id", "match_block", "block"))
+        .applyInArrow(search, "match_id long, match_rating double, set_id long, similarity double")
     )
-    has_chance = _jaccard(F.least("reach", "match_reach")) > F.col("bar")
+
+
+def _search_block(sets: pa.Table, block: pa.Table, matches: int) -> pa.Table:
+    """Each set's best ``matches`` above its bar, the smallest ids first among equals."""
+    sets = sets.sort_by([("size", "ascending"), ("bar", "ascending")])
+    block = block.sort_by("match_id", null_placement="at_start")
+    sizes = block["match_size"].to_numpy()
+    counter = np.min_scalar_type(sizes.max(initial=0))
+    shared_with = _shared_tag_counter(block["match_codes"].combine_chunks(), counter)
+
+    set_ids, chosen, similarities = [], [], []
+    rows = sets.select(["set_id", "size", "bar", "codes"]).to_pylist()
+    for (size, bar), alike in groupby(rows, lambda row: (row["size"], row["bar"])):
+        too_few = np.minimum((size + sizes) * bar / (1 + bar), sizes).astype(counter)
+        for row in alike:
+            shared = shared_with(row["codes"])
+            if len(found := np.flatnonzero(shared > too_few)):
+                similarity = shared[found] / (size + sizes[found] - shared[found])
+                best = np.argsort(-similarity, kind="stable")[:matches]
+                best = best[similarity[best] > bar]
+                set_ids += [row["set_id"]] * len(best)
+                chosen += found[best].tolist()
+                similarities += similarity[best].tolist()
     return (
-        _scored(wanted.join(offered, ["tag", "block"]).where(has_chance))
-        .where("similarity > bar")
-        .select("tags", "match_id", "similarity", "match_rating")
+        block.select(["match_id", "match_rating"])
+        .take(pa.array(chosen, pa.int64()))
+        .append_column("set_id", pa.array(set_ids, pa.int64()))
+        .append_column("similarity", pa.array(similarities, pa.float64()))
     )
 
 
+def _shared_tag_counter(lists: pa.Array, counter: np.dtype) -> Callable[[list[int]], np.ndarray]:
+    """A function that tells how many of some codes each of the ``lists`` holds."""
+    codes = pc.list_flatten(lists).to_numpy()
+    owners = pc.list_parent_indices(lists).to_numpy()[np.argsort(codes)]
+    distinct, counts = np.unique(codes, return_counts=True)
+    holders = dict(zip(distinct.tolist(), np.split(owners, counts.cumsum())[:-1], strict=True))
+    flags = {
+        code: np.bincount(holders[code], minlength=len(lists)).astype(counter)
+        for code in distinct[counts * _FLAGGED_FROM_ONE_IN >= len(lists)].tolist()
+    }
+
+    def shared_with(own: list[int]) -> np.ndarray:
+        shared = np.zeros(len(lists), counter)
+        for code in own:
+            if code in flags:
+                shared += flags[code]
+            elif code in holders:
+                shared[holders[code]] += 1
+        return shared
+
+    return shared_with
+
+
 def _with_keys(sets: DataFrame, orders: int) -> DataFrame:
     """One row per ``key`` of a set: a hash of each start of each order, and of each tag alone."""
 
@@ -126,10 +222,9 @@ def _with_keys(sets: DataFrame, orders: int) -> DataFrame:
         return F.aggregate(shuffled["tag"], F.array().cast("array<long>"), extend)
 
     keys = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(orders)), starts))
-    # Partitions must not be merged for being small, as each row is about to become dozens.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = sets.withColumn("hashes", F.transform("tags", lambda tag: F.xxhash64(tag)))
     return (
-        sets.withColumn("hashes", F.transform("tags", lambda tag: F.xxhash64(tag)))
-        .repartition(tasks, "hashes")
+        _spread(hashed.drop("tags"), "hashes")
         .withColumn("key", F.explode(F.array_union("hashes", keys)))
+        .drop("hashes")
     )

@@ -5,13 +5,15 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from launchboard.operators import similarity, sketches
 from launchboard.plans import history, market
 from tests.compare import shared_rows
-from tests.rows import AS_OF, genres, platforms, title, write_tables
+from tests.rows import AS_OF, genres, platforms, snapshots, title, write_tables
+from tests.tasks import recorded_tasks
 
 
 def test_title_reach_is_close_to_the_exact_count(spark, data_dir):
@@ -144,3 +146,51 @@ def test_small_tag_sets_do_not_crowd_out_better_matches(spark, tmp_path, monkeyp
     tables = write_tables(tmp_path, game_snapshots=rows)
     shares = shares_of_best(market.comparable_titles(spark, tables).collect(), tables)
     assert shares == pytest.approx([1.0] * 100)
+
+
+def test_pairs_above_the_bar_do_not_all_become_rows(spark, tmp_path):
+    draw, names = random.Random(1), [f"Genre {number}" for number in range(40)]
+    shapes = [(1, 8)] * 1000 + [(0, 1)] * 600 + [(0, 30)] * 500
+    rows = [
+        title(no, days, rating=3.0, genres_json=genres(*draw.sample(names, size)))
+        for no, (days, size) in enumerate(shapes)
+    ]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = similarity.comparable_titles(snapshots(spark, *rows), orders=1).collect()
+    assert len(found) == 5 * 1000
+    assert sum(task.rows_made for task in tasks) < 800_000
+
+
+def test_blocks_of_rare_and_common_tags_miss_no_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "_CANDIDATES_PER_BLOCK", 32)
+    monkeypatch.setattr(similarity, "_SETS_PER_BLOCK", 8)
+    draw, names = random.Random(2), [f"Genre {number}" for number in range(300)]
+    shapes = [(30, 8)] * 300 + [(300, 6)] * 200 + [(300, 290)] * 20
+    rows = [
+        title(no, no % 2, rating=3.0, genres_json=genres(*draw.sample(names[:among], size)))
+        for no, (among, size) in enumerate(shapes)
+    ]
+    tables = write_tables(tmp_path, game_snapshots=rows)
+    shares = shares_of_best(market.comparable_titles(spark, tables).collect(), tables)
+    assert shares == pytest.approx([1.0] * 260)
+
+
+def test_a_block_gives_only_its_best_matches_however_many_clear_the_bar():
+    draw = random.Random(3)
+    lists = [[0, *draw.sample(range(1, 9), 3), draw.randrange(9, 900)] for _ in range(2020)]
+    sets = [{"set_id": no, "size": 5, "bar": 0.25, "codes": lists[no]} for no in range(20)]
+    block = [
+        {"match_id": no, "match_rating": 3.0, "match_size": 5, "match_codes": lists[no]}
+        for no in draw.sample(range(20, 2020), 2000)
+    ]
+    expected = []
+    for no in range(20):
+        own = set(lists[no])
+        scores = {
+            other: len(own.intersection(lists[other])) / len(own.union(lists[other]))
+            for other in range(20, 2020)
+        }
+        best = sorted(scores, key=lambda other: (-scores[other], other))[:5]
+        expected += [(other, 3.0, no, scores[other]) for other in best]
+    found = similarity._search_block(pa.Table.from_pylist(sets), pa.Table.from_pylist(block), 5)
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
