@@ -1,10 +1,17 @@
 """Suggesting a genre for titles that have none, from their name, platforms and stores.
 
 The model is naive Bayes, kept as a table with a weight for each token and genre that occur
-together. It is applied by a join, so neither tokens nor genres need to be few.
+together. The commonest tokens occur in most titles and with nearly every genre, so a bounded number
+of their weights is sent to all tasks. All other weights reach their titles by a join, so neither
+tokens nor genres need to be few. A title's scores are added up in place, and never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchboard.functions.tags import GENRES, PLATFORMS, STORES, qualified_names
@@ -16,6 +23,10 @@ _WORD = r"[\p{L}\p{N}]+"
 # A token's genres are pulled towards those of all titles, as they would be by this many examples.
 _PRIOR_EXAMPLES = 10
 
+_SHARED_TOKENS = 4096
+_SHARED_WEIGHTS = 1_000_000
+_SCORES_AT_ONCE = 1_000_000
+
 
 def suggest_genres(snapshot: DataFrame) -> DataFrame:
     """Every title's most likely genre, and whether it is one of its own. Ties go by name."""
@@ -42,26 +53,92 @@ def _likeliest_genres(titles: DataFrame) -> DataFrame:
     sizes = examples.groupBy("genre").agg(F.count("*").alias("size"))
     total, largest, commonest = sizes.agg(F.sum("size"), F.max("size"), _best("size")).first()
     expected = _PRIOR_EXAMPLES * F.col("size") / F.lit(total)
-    weights = join_hot_keys(
-        examples.withColumn("token", F.explode("tokens")).groupBy("token", "genre").count(),
-        sizes,
-        ["genre"],
-    ).withColumn("weight", _exact(F.log1p(F.col("count") / expected)))
-
-    evidence = join_hot_keys(
-        titles.select("game_id", F.explode("tokens").alias("token")), weights, ["token"]
-    ).select("game_id", "genre", "size", "weight")
+    counts = examples.withColumn("token", F.explode("tokens")).groupBy("token", "genre").count()
+    term = _term(F.col("genre"), F.col("size"), F.log1p(F.col("count") / expected))
+    weights = checkpointed(join_hot_keys(counts, sizes, ["genre"]).select("token", "count", term))
+
+    common = F.broadcast(checkpointed(_commonest_tokens(weights)))
+    shared = titles.sparkSession.sparkContext.broadcast(
+        _terms_per_token(weights.join(common, "token", "left_semi")).toArrow()
+    )
+    tokens = titles.select("game_id", F.explode("tokens").alias("token"))
+    joined = join_hot_keys(
+        tokens.join(common, "token", "left_anti"), _terms_per_token(weights), ["token"]
+    ).drop("token")
     # Of the genres that none of a title's tokens speaks for, only the commonest can win.
-    fallback = titles.select("game_id", F.lit(commonest), F.lit(largest), F.lit(0))
-    return (
-        evidence.union(fallback)
-        .groupBy("game_id", "genre")
-        .agg((_exact(F.log(F.max("size"))) + F.sum("weight")).alias("score"))
+    fallback = _term(F.lit(commonest).cast("string"), F.lit(largest or 1), F.lit(0))
+    evidence = (
+        titles.select("game_id", "tokens", F.array(fallback).alias("terms"))
+        .unionByName(joined, allowMissingColumns=True)
+        .repartition("game_id")
         .groupBy("game_id")
-        .agg(_best("score").alias("suggested_genre"))
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("tokens", "terms")))
+    )
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _highest_scores(batch, shared.value)
+
+    return evidence.mapInArrow(choose, "game_id long, suggested_genre string")
+
+
+def _term(genre: Column, size: Column, weight: Column) -> Column:
+    """A ``weight`` for a ``genre``, with the ``prior`` that the genre's score starts from."""
+    fields = {"genre": genre, "prior": _exact(F.log(size)), "weight": _exact(weight)}
+    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("term")
+
+
+def _terms_per_token(weights: DataFrame) -> DataFrame:
+    return weights.repartition("token").groupBy("token").agg(F.collect_list("term").alias("terms"))
+
+
+def _commonest_tokens(weights: DataFrame) -> DataFrame:
+    """As many of the most used tokens as the bounds on shared tokens and weights allow."""
+    most_used_first = [F.desc("uses"), "token"]
+    return (
+        weights.groupBy("token")
+        .agg(F.sum("count").alias("uses"), F.count("*").alias("weights"))
+        .orderBy(*most_used_first)
+        .limit(_SHARED_TOKENS)
+        .withColumn("weights", F.sum("weights").over(Window.orderBy(*most_used_first)))
+        .where(F.col("weights") <= _SHARED_WEIGHTS)
+        .select("token")
     )
 
 
+def _highest_scores(titles: pa.RecordBatch, shared: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each title's best genre, by its own ``terms`` and the ``shared`` ones of its ``tokens``."""
+    own_terms = pc.list_flatten(titles["terms"])
+    shared_lists = shared["terms"].combine_chunks()
+    shared_terms = pc.list_flatten(shared_lists)
+    named = pa.concat_arrays([own_terms.field("genre"), shared_terms.field("genre")])
+    genres = named.unique().sort()
+    column = pc.index_in(named, genres).to_numpy()
+    weight, prior = (
+        np.concatenate([own_terms.field(name), shared_terms.field(name)])
+        for name in ("weight", "prior")
+    )
+    # For each shared token, the positions of its terms in the arrays above.
+    after_own = np.arange(len(own_terms), len(named))
+    positions = pa.ListArray.from_arrays(shared_lists.offsets, after_own)
+    step, own_start = max(1, _SCORES_AT_ONCE // len(genres)), 0
+
+    for start in range(0, len(titles), step):
+        some = titles.slice(start, step)
+        own_rows = pc.list_parent_indices(some["terms"]).to_numpy()
+        hits = positions.take(pc.index_in(pc.list_flatten(some["tokens"]), shared["token"]))
+        hit_rows = pc.list_parent_indices(some["tokens"]).take(pc.list_parent_indices(hits))
+        terms = np.concatenate([own_start + np.arange(len(own_rows)), pc.list_flatten(hits)])
+        cells = np.concatenate([own_rows, hit_rows]) * len(genres) + column[terms]
+        own_start += len(own_rows)
+
+        scores = np.full(len(some) * len(genres), -1)
+        scores[cells] = prior[terms]
+        np.add.at(scores, cells, weight[terms])
+        best = genres.take(scores.reshape(len(some), -1).argmax(axis=1))
+        yield pa.record_batch({"game_id": some["game_id"], "suggested_genre": best})
+
+
 def _best(measure: str) -> Column:
     return F.min(F.struct(-F.col(measure), "genre"))["genre"]
 

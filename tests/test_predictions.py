@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from launchboard.learning import genre_suggestion
 from launchboard.learning.critic_score import predict_critic_scores
 from launchboard.learning.genre_suggestion import suggest_genres
 from launchboard.learning.interest_forecast import backtest_interest
@@ -16,6 +17,7 @@ from launchboard.learning.tag_effects import adjusted_ratings
 from launchboard.plans import inputs, predictions
 from tests.compare import shared_rows
 from tests.rows import day, genres, platforms, snapshots, title, values
+from tests.tasks import recorded_tasks
 
 IS_HELD_OUT = "game_id % 5 = 0"
 
@@ -169,6 +171,40 @@ def test_genre_suggestions_without_examples_or_with_one(spark):
     assert set(values(suggest_genres(one_example), "suggested_genre")) == {"Logic"}
 
 
+def titles_of_many_genres(spark):
+    """All share one platform, and a word of the name gives each title's genre away."""
+    rows = [
+        title(no, name=f"Saga w{no % 199}", genres_json=genres(f"Genre {no % 199}"))
+        for no in range(1000)
+    ]
+    return snapshots(spark, *(row | {"platforms_json": platforms("Deck")} for row in rows))
+
+
+def test_genre_suggestions_shuffle_no_row_per_title_and_genre(spark, tmp_path):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        rows = suggest_genres(titles_of_many_genres(spark)).collect()
+    assert [row.is_hit for row in rows] == [True] * 1000
+    assert sum(task.rows_shuffled for task in tasks) < 20 * 1000
+
+
+@pytest.mark.parametrize("shared_weights", [0, 250])
+def test_genre_suggestions_are_the_same_with_joined_weights(spark, monkeypatch, shared_weights):
+    undecided = [title(2000, name="Saga w7 w8"), title(2001, name=None), title(2002, name="Saga")]
+    titles = titles_of_many_genres(spark).union(snapshots(spark, *undecided))
+    expected = values(suggest_genres(titles), "game_id", "suggested_genre")
+    monkeypatch.setattr(genre_suggestion, "_SHARED_WEIGHTS", shared_weights)
+    assert values(suggest_genres(titles), "game_id", "suggested_genre") == expected
+
+
+def test_genre_suggestions_among_more_scores_than_are_held_at_once(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    rows = [
+        title(no, name=f"Saga w{no // 2} only{no} just{no}", genres_json=genres(f"Genre {no // 2}"))
+        for no in range(3000)
+    ]
+    assert values(suggest_genres(snapshots(spark, *rows)), "is_hit") == [True] * 3000
+
+
 def test_segments_are_tight_stable_and_numbered_by_size(spark, data_dir):
     rows = np.array(
         shared_rows(
