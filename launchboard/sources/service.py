@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from launchboard import schemas
 from launchboard.functions.dates import SEGMENTS, snapshot_window
-from launchboard.operators.groups import join_hot_keys
 from launchboard.operators.pages import CHAIN_KEY, PAGE_KEY, RUN_KEY
 from launchboard.sources.transport import FetchPolicy, Transport, fetch_span
 from launchboard.storage.scratch import checkpointed
@@ -91,6 +90,8 @@ def as_landed(attempts: DataFrame) -> DataFrame:
 
     Pages are numbered on from slice to slice, the nearest dates first, and the last page of a slice
     leads on to the next. A page without results is kept only at the very end.
+
+    Pages arrive in one task per connection, however many they are, so they are dealt out by size.
     """
     distance = F.abs(F.datediff("first_date", "snapshot_date"))
     date_slice, chain = [*CHAIN_KEY, "first_date"], Window.partitionBy(*CHAIN_KEY)
@@ -104,12 +105,15 @@ def as_landed(attempts: DataFrame) -> DataFrame:
     # The last of a repeated key counts.
     leading_on = F.regexp_replace("body", r"\}\s*\z", ', "next": "the following dates"}')
     ends_slice = (F.col("outcome") == "last") & ~F.col("is_final")
+    # The slices are few, whatever they hold. Spark takes the pages to be as small as the requests
+    # for them, and would broadcast those instead.
     return (
-        join_hot_keys(pages, slices, date_slice)
+        pages.join(F.broadcast(slices), date_slice)
         .where(~has_no_results | F.col("is_final"))
         .withColumn("page_number", (F.col("earlier") + F.col("page_number")).cast("int"))
         .withColumn("body", F.when(ends_slice, leading_on).otherwise(F.col("body")))
         .select(*schemas.API_PAGES.names)
+        .hint("rebalance")
     )
 
 

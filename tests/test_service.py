@@ -1,6 +1,7 @@
 """Fetching without a network. The key and the service's answers are made up for the tests."""
 
 import json
+from collections import Counter
 from io import BytesIO
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
@@ -8,11 +9,12 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark import TaskContext, cloudpickle
+from pyspark.sql import functions as F
 
 from launchboard.jobs.ingest import ingest_from_service, record_fetch_failures
 from launchboard.operators.pages import CHAIN_KEY, RUN_KEY
 from launchboard.plans.cross_check import sql_for
-from launchboard.sources.service import CatalogService, page_log
+from launchboard.sources.service import CatalogService, as_landed, page_log
 from launchboard.sources.tables import read_table
 from launchboard.sources.transport import (
     KEY_VARIABLE,
@@ -192,3 +194,26 @@ def test_failed_runs_are_recorded_once_with_their_last_error(spark, warehouse):
     assert values(warehouse.runs(), "error_message") == values(found, "error_message")
     assert set(values(warehouse.runs(), "status", "rows_loaded")) == {("failed", 0)}
     assert warehouse.fetch_attempts.read().count() == 4 + 5 + 3 + 6 + 4
+
+
+def test_fetched_pages_are_dealt_out_by_size_and_not_broadcast(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+    def open_url(request, timeout):
+        number = int(dict(parse_qsl(urlsplit(request.full_url).query))["page"])
+        body = {"next": "more" if number < 400 else None, "results": [{"id": number}]}
+        return addinfourl(BytesIO(json.dumps(body).encode()), {}, request.full_url, 200)
+
+    transport = HttpTransport("https://api.example", lambda: KEY, connections=1, opener=open_url)
+    chain = spark.range(1).select(*(F.lit(SPAN[name]).alias(name) for name in CHAIN_KEY))
+    landed = as_landed(CatalogService(transport, FetchPolicy(slice_days=999)).fetch(chain))
+    placed = landed.withColumn("task", F.spark_partition_id())
+    rows = placed.collect()
+    assert sorted(row.page_number for row in rows) == list(range(1, 401))
+    assert max(Counter(row.task for row in rows).values()) <= 100
+    assert "BuildLeft" not in placed._jdf.queryExecution().executedPlan().toString()
