@@ -26,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 16
+
 
 def build_session(
     app_name: str = "launchboard", settings: Mapping[str, str] | None = None
@@ -45,6 +48,17 @@ def accept_repeated_json_keys(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_open_files(spark: SparkSession) -> int:
+    """Let a task write several partitions of a table at once, unless the session says otherwise.
+
+    Returns the number of open files at which a task goes back to sorting its rows by partition.
+    The setting stays, as taking it back would break a write that another thread has just planned.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    return int(spark.conf.get(OPEN_FILES_SETTING))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one fills the cores that another leaves idle.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from launchboard.session import allow_open_files
 from launchboard.storage import files
 
 
@@ -76,10 +77,20 @@ class PartitionedTable(StoredTable):
 
 
 class DatedTable(PartitionedTable):
-    """A table with one folder per snapshot date, so that a date can be replaced alone."""
+    """A table with one folder per snapshot date, so that a date can be replaced alone.
+
+    Tasks pass their rows straight to an open file per date. To sort them by date first, a task
+    would have to hold its whole share, at many times its size in Parquet.
+    """
 
     partition_column = "snapshot_date"
 
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows. Dates too many for a file each are gathered in even parts."""
+        if rows.select(self.partition_column).distinct().count() >= allow_open_files(self.spark):
+            rows = rows.hint("rebalance", self.partition_column)
+        super().create(rows)
+
     def dates(self) -> list[date]:
         """The dates that have a folder, oldest first. No data is read."""
         return [date.fromisoformat(value) for value in self._partition_values(self.path)]
