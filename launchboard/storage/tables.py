@@ -108,6 +108,7 @@ class DatedTable(PartitionedTable):
 
         Old rows go only after all new files are complete, so a stopped load can be run again.
         """
+        allow_open_files(self.spark)
         self._writer(rows, "overwrite").parquet(self.path)
 
 

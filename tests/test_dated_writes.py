@@ -10,6 +10,7 @@ from tests.tasks import recorded_tasks
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 JOBS = [
     "catch_up_run",
+    "daily_release_run",
 ]
 
 
@@ -52,3 +53,11 @@ def test_the_callers_limit_on_open_files_is_kept(spark, warehouse):
     warehouse.import_history(snapshots(spark, *history_of(5)))
     assert spark.conf.get(OPEN_FILES) == "0"
     assert warehouse.history.read().count() == 1200
+
+
+def test_dates_are_replaced_without_holding_their_rows(spark, warehouse, tmp_path):
+    rows = snapshots(spark, *history_of(2)).coalesce(1)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        warehouse.history.replace_dates(rows)
+    assert [task.peak_memory for task in tasks if task.rows_written] == [0]
+    assert_same_rows(warehouse.history.read().collect(), rows.collect(), rows.columns)
