@@ -11,6 +11,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 JOBS = [
     "catch_up_run",
     "daily_release_run",
+    "scheduled_run_restart",
 ]
 
 
