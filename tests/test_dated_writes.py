@@ -12,6 +12,7 @@ JOBS = [
     "catch_up_run",
     "daily_release_run",
     "scheduled_run_restart",
+    "warehouse_data_tests",
 ]
 
 
