@@ -13,7 +13,7 @@ from launchboard.jobs import LoadRejected
 from launchboard.operators import catalog as catalog_ops
 from launchboard.operators import ledger, loads, quality
 from launchboard.operators.groups import join_hot_keys, replacing
-from launchboard.operators.pages import MAX_ATTEMPTS, RUN_KEY, chain_stops, up_to_stop
+from launchboard.operators.pages import MAX_ATTEMPTS, RUN_KEY
 from launchboard.operators.rules import LOAD_RULES
 from launchboard.sources.page_files import read_page_files
 from launchboard.sources.service import CatalogService, as_landed, fetch_failures
@@ -129,10 +129,9 @@ def land_page_files(spark: SparkSession, pages_dir: str, output_dir: str) -> Lan
     results = Table(spark, output_dir, "page_results", PAGE_RESULTS)
     failed = Table(spark, output_dir, "failed_folders", UNREADABLE_PAGES)
     with staged(spark, loads.candidate_rows(read_page_files(spark, pages_dir))) as candidates:
-        stops = checkpointed(chain_stops(loads.one_per_page(candidates)))
-        unreadable = candidates.where(F.col("outcome") == "failed")
-        failed_folders = failed.rebuild(up_to_stop(unreadable, stops))
-        sound = stops.join(failed_folders, list(RUN_KEY), "left_anti")
+        pages = loads.reached_pages(candidates)
+        failed_folders = failed.rebuild(pages.where(F.col("outcome") == "failed"))
+        sound = pages.join(failed_folders, list(RUN_KEY), "left_anti")
         return LandedFiles(results.rebuild(loads.kept_results(candidates, sound)), failed_folders)
 
 

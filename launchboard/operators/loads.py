@@ -7,9 +7,11 @@ from launchboard import schemas
 from launchboard.operators.groups import join_hot_keys
 from launchboard.operators.pages import (
     MAX_ATTEMPTS,
+    PAGE_KEY,
     RUN_KEY,
+    best_readings,
     chain_stops,
-    page_outcomes,
+    page_readings,
     up_to_stop,
 )
 from launchboard.operators.records import first_fault, result_type, snapshot_fields
@@ -27,19 +29,24 @@ CANDIDATES = schemas.struct_of(
     schemas.GAME_SNAPSHOTS,
     attempt=schemas.INT,
     outcome=schemas.STRING,
+    reading_no=schemas.LONG,
     result_no=schemas.INT,
     is_malformed=schemas.BOOLEAN,
 )
 
+_READING_KEY = (*PAGE_KEY, "reading_no")
+
 
 def candidate_rows(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Each page's results as snapshot rows, with the page's ``outcome`` and ``is_malformed``.
+    """The results of every reading of a page as snapshot rows, with its ``outcome`` and number.
 
-    A page without results leaves one row whose ``result_no`` is null. This is the only step of a
-    load that parses JSON; store its result, and the later steps read just the columns they need.
+    A reading without results leaves one row whose ``result_no`` is null. This is the only step of a
+    load that parses JSON, and it holds one response at a time. Its result must be stored: that
+    fixes each ``reading_no``, and lets the later steps read just the columns they need.
     """
     return (
-        page_outcomes(responses, result_type(), max_attempts)
+        page_readings(responses, result_type(), max_attempts)
+        .withColumn("reading_no", F.monotonically_increasing_id())
         .select("*", F.posexplode_outer("results").alias("index", "result"))
         .withColumns(
             {
@@ -53,18 +60,30 @@ def candidate_rows(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
     )
 
 
-def one_per_page(candidates: DataFrame) -> DataFrame:
-    """The first candidate row of every page."""
+def one_per_reading(candidates: DataFrame) -> DataFrame:
+    """The first candidate row of every reading."""
     return candidates.where(F.coalesce("result_no", F.lit(1)) == 1)
 
 
-def validate_runs(candidates: DataFrame, stops: DataFrame) -> DataFrame:
+def one_per_page(candidates: DataFrame) -> DataFrame:
+    """Every page with the ``reading_no``, ``attempt`` and ``outcome`` of its best reading."""
+    readings = one_per_reading(candidates).select(*_READING_KEY, "attempt", "outcome")
+    return best_readings(readings, "reading_no")
+
+
+def reached_pages(candidates: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The rows of :func:`one_per_page` from the start of each chain to the page it stops at."""
+    pages = checkpointed(one_per_page(candidates))
+    return checkpointed(up_to_stop(pages, chain_stops(pages, max_pages)).select(*pages.columns))
+
+
+def validate_runs(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per run: its ``status``, its ``failure`` and, if it succeeded, its counters.
 
     A title listed twice for a date fails every run that lists it, since neither copy is known to be
     the right one.
     """
-    reached, title = up_to_stop(candidates, stops), ["snapshot_date", "game_id"]
+    reached, title = _on_pages(candidates, pages), ["snapshot_date", "game_id"]
     repeated = (
         reached.where(F.isnotnull("game_id") & ~F.col("is_malformed"))
         .groupBy(*title)
@@ -119,14 +138,19 @@ def succeeded_runs(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") == "succeeded")
 
 
-def kept_results(candidates: DataFrame, stops: DataFrame) -> DataFrame:
-    """The results that the chains in ``stops`` lead to."""
-    return up_to_stop(candidates.where(F.isnotnull("result_no")), stops)
+def kept_results(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """The results on some of the :func:`reached_pages`."""
+    return _on_pages(candidates.where(F.isnotnull("result_no")), pages)
 
 
 def settle_runs(candidates: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The verdicts, and the rows of the runs that passed. Those hold a title once per date."""
-    stops = checkpointed(chain_stops(one_per_page(candidates), max_pages))
-    verdicts = checkpointed(validate_runs(candidates, stops))
-    accepted_chains = stops.join(succeeded_runs(verdicts), list(RUN_KEY), "left_semi")
-    return verdicts, kept_results(candidates, accepted_chains)
+    pages = reached_pages(candidates, max_pages)
+    verdicts = checkpointed(validate_runs(candidates, pages))
+    accepted_pages = pages.join(succeeded_runs(verdicts), list(RUN_KEY), "left_semi")
+    return verdicts, kept_results(candidates, accepted_pages)
+
+
+def _on_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """The candidates from the readings that ``pages`` name."""
+    return candidates.join(pages, list(_READING_KEY), "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchboard.functions.json_values import read_json
+from launchboard.operators.groups import greatest_per_key
 from launchboard.storage.scratch import checkpointed
 
 RUN_KEY = ("snapshot_date", "run_id")
@@ -47,44 +48,55 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return answered.select(*RESPONSE_KEY, "http_status", "body").distinct()
 
 
-def page_outcomes(
+def page_readings(
     responses: DataFrame, result_type: str = UNREAD_RESULT, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
-    """One row per page: its first usable ``attempt``, that one's ``results`` and an ``outcome``.
+    """Each response read by itself: its ``attempt`` if usable, its ``results`` and an ``outcome``.
 
     The outcome is ``failed`` without a usable attempt, ``empty`` without results, ``last`` without
-    a link to a next page, else ``more``. Page 1 and the successor of every landed page get a row
-    even if they never landed, with the outcome ``missing``. So each chain has a page to stop at.
+    a link to a next page, else ``more``. A response also gives page 1 and its own successor a
+    reading with the outcome ``missing``. So each chain has a page to stop at.
     """
     page, has_landed = F.col("page_number").cast("bigint"), F.col("role") == 0
     is_counted = F.col("attempt").between(1, max_attempts)
+    mentioned = F.array_distinct(F.array(page, page + 1, F.lit(1)))
     mentions = responses.select(
         *CHAIN_KEY,
         "attempt",
         "http_status",
         "body",
-        F.posexplode(F.array(page, page + 1, F.lit(1))).alias("role", "page_number"),
+        F.posexplode(mentioned).alias("role", "page_number"),
     ).withColumn("content", F.when(has_landed & is_counted, page_content(result_type)))
 
     usable_attempt = F.when(F.isnotnull("content"), F.col("attempt"))
     outcome = (
-        F.when(~F.col("has_landed"), "missing")
+        F.when(~has_landed, "missing")
         .when(F.isnull("content"), "failed")
         .when(F.coalesce(F.array_size("content.results"), F.lit(0)) == 0, "empty")
         .when(F.col("content.next") != "", "more")
         .otherwise("last")
     )
-    return (
-        mentions.groupBy(*PAGE_KEY)
-        .agg(
-            F.bool_or(has_landed).alias("has_landed"),
-            F.min(usable_attempt).alias("attempt"),
-            F.min_by("content", usable_attempt).alias("content"),
-        )
-        .select(*PAGE_KEY, "attempt", outcome.alias("outcome"), "content.results")
+    return mentions.select(
+        *PAGE_KEY, usable_attempt.alias("attempt"), outcome.alias("outcome"), "content.results"
     )
 
 
+def best_readings(readings: DataFrame, *tie_breakers: str) -> DataFrame:
+    """One reading per page: that of its first usable attempt, else a failed one, else any."""
+    preference = [-F.col("attempt"), F.col("outcome") != "missing", *tie_breakers]
+    return greatest_per_key(readings, PAGE_KEY, preference)
+
+
+def page_outcomes(
+    responses: DataFrame, result_type: str = UNREAD_RESULT, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """One row per page: its first usable ``attempt``, that one's ``results`` and an ``outcome``.
+
+    Tasks sort the results along with their pages, so this suits a ``result_type`` of few keys.
+    """
+    return best_readings(page_readings(responses, result_type, max_attempts))
+
+
 def chain_stops(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Each chain's ``stop_page`` and ``pages_landed``, from one row per page with its outcome."""
     page, outcome = F.col("page_number"), F.col("outcome")

@@ -43,7 +43,8 @@ class SnapshotIngestStream(StreamJob):
         days = changes.agg(F.collect_set("snapshot_date")).first()[0]
         arrived = loads.candidate_rows(changes).withColumn("batch", F.lit(batch_id))
         self.candidates.replace_slices(arrived)
-        candidates = self.candidates.read_dates(days)
+        # Older slices hold one reading per page, without a number.
+        candidates = self.candidates.read_dates(days).fillna(0, "reading_no")
 
         touched = candidates.where(F.col("batch") == batch_id).select(*RUN_KEY).distinct()
         unsettled = _with_clashing(touched, candidates)
@@ -113,7 +114,7 @@ def _best_copies(candidates: DataFrame) -> DataFrame:
     """Each page from one batch: that with its first usable attempt, else one in which it landed."""
     preference = F.struct(F.isnull("attempt"), "attempt", F.col("outcome") == "missing", "batch")
     chosen = (
-        loads.one_per_page(candidates)
+        loads.one_per_reading(candidates)
         .groupBy(*PAGE_KEY)
         .agg(F.min_by("batch", preference).alias("batch"))
     )
