@@ -152,5 +152,9 @@ def settle_runs(candidates: DataFrame, max_pages: int | None = None) -> tuple[Da
 
 
 def _on_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
-    """The candidates from the readings that ``pages`` name."""
-    return candidates.join(pages, list(_READING_KEY), "left_semi")
+    """The candidates from the readings that ``pages`` name.
+
+    A task holds only the keys of its pages, and the candidates stream past them. Spark would
+    otherwise sort the candidates, with all their texts, once the pages are too many to broadcast.
+    """
+    return candidates.join(pages.hint("shuffle_hash"), list(_READING_KEY), "left_semi")

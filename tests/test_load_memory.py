@@ -39,6 +39,11 @@ def test_attempts_are_chosen_without_holding_their_results(spark, tmp_path, conf
     assert share_of_names_held(spark, tmp_path) < 0.1
 
 
+def test_accepted_results_are_written_without_holding_them(spark, tmp_path, configure, many_tasks):
+    configure({"spark.sql.shuffle.partitions": 1})
+    assert share_of_names_held(spark, tmp_path) < 0.1
+
+
 def test_copies_and_retries_in_other_tasks_add_no_rows(spark, warehouse, many_tasks):
     first = page("run", 1, [result(1), result(2)], more=True, attempt=2)
     last = page("run", 2, [result(3)])

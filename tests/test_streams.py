@@ -6,10 +6,12 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from launchboard.cli import STREAMS
 from launchboard.plans.cross_check import sql_for
 from launchboard.sources.tables import read_table, stream_table
+from launchboard.storage.scratch import checkpointed
 from launchboard.storage.warehouse import Warehouse
 from launchboard.streaming.snapshots import SnapshotIngestStream
 from tests.awkward import awkward_tables
@@ -81,6 +83,17 @@ def test_a_batch_rewrites_only_the_earlier_pages_that_it_overrules(land):
     assert first_files < data_files(job.folder)
 
 
+def test_pages_stored_without_a_reading_number_still_count(land):
+    job, stream = land(SnapshotIngestStream, [page("a", 1, [result(1)], more=True)])
+    older = [field for field in job.candidates.schema if field.name != "reading_no"]
+    job.catch_up(stream)
+    stored = checkpointed(job.candidates.read())
+    job.candidates.schema = StructType(older)
+    job.candidates.replace_slices(stored)
+    job, stream = land(SnapshotIngestStream, [page("a", 2, [result(2)])])
+    assert values(job.catch_up(stream), "game_id") == [1, 2]
+
+
 def test_a_missing_table_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "api_pages")
