release_competition: count genre subsets in one pass

Symptom: Counting rivals cost more per title as more titles shared a platform and fortnight.
Evidence: Subsets were grown level by level while a nearby title shared them, so ten times the titles made 14 times the joined rows of two or more genres (7,488 -> 106,174), in a plan of 46 exchanges.
Fix: Count all subsets in one pass, and compare a long genre list with its neighbours directly while that takes fewer rows than its subsets. Results are unchanged.
Effect: at 1 GB of input CPU 472 -> 343 s, shuffle 1.12 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 107 -> 102 MB; at 6 GB of input CPU 1589 -> 527 s, shuffle 11.66 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 226 -> 122 MB; with hot keys, at 1 GB of input CPU 447 -> 311 s, shuffle 1.03 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 106 -> 102 MB.

@@ -1,21 +1,16 @@
-"""Counting each upcoming title's rivals without pairing titles.
+"""Counting each upcoming title's rivals without pairing all titles.
 
 A rival has the same primary platform, a genre in common and a release within a week. Titles that
 agree in platform, release date and genres are interchangeable, so they are counted as one *cell*,
 and a crowded date costs no more than a quiet one.
 
 The titles that share any of a cell's genres follow by inclusion and exclusion from counts per
-subset of genres. Subsets are grown one genre at a time, and only while another nearby cell shares
-them. Once all cells that go beyond a subset share a further genre, its supersets cancel in pairs,
-so a few cells with very long lists are done with in a few steps. Only many nearby cells with long,
-largely overlapping lists cost more, up to two to the power of their genres each.
+subset of genres. A cell has the same subsets however many others come out near it. But their number
+doubles with each genre, so a long list is compared with the nearby cells instead, unless there are
+so many like it that comparing them with each other would take more rows than their subsets.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import cycle
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from launchboard.functions.dates import is_upcoming
@@ -25,10 +20,10 @@ from launchboard.storage.scratch import checkpointed
 
 RIVAL_DAYS = 7
 
-# A digest stands for the genres, so that a long list is not carried along with each subset.
-_CELL = ("primary_platform", "day", "lineup")
-_HOLDER = (*_CELL, "titles", "added", "period", "subset")
+_CELL = ("day", "primary_platform", "genres")
 _FIELD = ("near", "same_day", "near_added")
+# Spreads the comparisons of a crowded date that is still too small for adaptive execution to split.
+_SALTS = 16
 
 
 def release_competition(snapshot: DataFrame, within_days: int = RIVAL_DAYS) -> DataFrame:
@@ -43,17 +38,25 @@ def release_competition(snapshot: DataFrame, within_days: int = RIVAL_DAYS) -> D
             GENRES.names().alias("genres"),
             F.zeroifnull("added").alias("own_added"),
         )
-    ).withColumn("lineup", F.unhex(F.sha2(F.to_json("genres"), 256)))
-    cells = (
+    )
+    # A number stands for the cell, so that its genres are not carried along with each subset.
+    # The checkpoint gives every later step the same numbers.
+    cells = checkpointed(
         titles.where(F.size("genres") > 0)
-        .groupBy(*_CELL, "genres")
+        .groupBy(*_CELL)
         .agg(F.count("*").alias("titles"), F.sum("own_added").alias("added"))
+        .withColumn("cell", F.monotonically_increasing_id())
     )
+    # A cell's terms lie in different tasks, so summing them before the shuffle only takes memory.
     fields = (
-        reduce(DataFrame.union, _signed_terms(cells, within_days))
-        .where(F.col("day") > 0)
-        .groupBy(*_CELL)
-        .agg(*(F.sum(name).alias(name) for name in _FIELD))
+        _signed_terms(cells, within_days)
+        .unionByName(cells.select("cell", *_CELL), allowMissingColumns=True)
+        .repartition("cell")
+        .groupBy("cell")
+        .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in _CELL),
+            *(F.sum(name).alias(name) for name in _FIELD),
+        )
     )
     # A cell's field includes the title itself. Titles without genres have no cell and no rivals.
     return join_hot_keys(titles.where("is_upcoming"), fields, _CELL, "left").select(
@@ -66,71 +69,102 @@ def release_competition(snapshot: DataFrame, within_days: int = RIVAL_DAYS) -> D
     )
 
 
-def _signed_terms(cells: DataFrame, within_days: int) -> Iterator[DataFrame]:
-    """Terms that add up to each cell's field: itself, then others by one genre, by two and so on.
+def _signed_terms(cells: DataFrame, within_days: int) -> DataFrame:
+    """Terms that add up to each cell's field: one per subset, and one for its comparisons."""
+    cells = _with_method(cells, within_days)
+    shared = _shared(_grown(cells.where(~F.col("is_compared"))), within_days)
+    signed = ((F.col("sign") * F.col(name)).alias(name) for name in _FIELD)
+    return shared.select("cell", *signed).unionByName(_compared(cells, within_days))
 
-    Time is cut into periods, and a cell takes part in each period that has days within its reach.
+
+def _with_method(cells: DataFrame, within_days: int) -> DataFrame:
+    """Add ``is_compared``: whether comparing a cell with others takes fewer rows than its subsets.
+
+    A compared cell takes a row per salt and day within reach, and two per *peer*, a nearby cell
+    with as many genres. Limiting the peers also limits how many compared cells any other one meets.
     """
-    yield cells.select(*_CELL, "titles", "titles", "added").toDF(*_CELL, *_FIELD)
-    own, earliest, latest = (
-        F.floor((F.col("day") + shift) / (4 * within_days + 1))
-        for shift in (0, -within_days, within_days)
+    length = F.size("genres")
+    most_peers = (F.pow(2, length) - _SALTS * (2 * within_days + 1)) / 2
+    long_lists = cells.where(most_peers >= 1).withColumn("length", length)
+    slot = ["day", "primary_platform", "length"]
+    peers = F.sum("count").over(_nearby("length", within_days)).alias("peers")
+    # Each of these rows becomes hundreds, which adaptive execution cannot tell from their size.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    decided = checkpointed(
+        long_lists.join(long_lists.groupBy(*slot).count().select(*slot, peers), slot)
+        .select(*cells.columns, (F.col("peers") <= most_peers).alias("is_compared"))
+        .repartition(tasks, "cell")
     )
-    extensions = (
-        cells.withColumn("period", F.explode(F.sequence(earliest, latest)))
-        .withColumn("subset", F.array().cast("array<string>"))
-        .select(*_HOLDER, F.posexplode("genres").alias("index", "genre"))
+    return cells.where(most_peers < 1).withColumn("is_compared", F.lit(False)).unionByName(decided)
+
+
+def _grown(cells: DataFrame) -> DataFrame:
+    """One row for each non-empty ``subset`` of a cell's genres, with the ``sign`` of its term.
+
+    The subsets are numbered, and the binary digits of a number say which genres it takes.
+    """
+    choices = F.sequence(F.lit(1), F.pow(2, F.size("genres")).cast("long") - 1)
+    subset = F.filter("genres", lambda _, place: F.getbit("choice", place) == 1)
+    sign = F.when(F.bit_count("choice") % 2 == 1, 1).otherwise(-1)
+    # As a key, text is smaller to shuffle and to hold than an array.
+    return cells.withColumn("choice", F.explode(choices)).withColumns(
+        {"subset": F.to_json(subset), "sign": sign}
     )
-    for sign in cycle([1, -1]):
-        shared = checkpointed(_shared(extensions, within_days))
-        terms = (sign * F.col(name) for name in _FIELD)
-        yield shared.where(F.col("period") == own).select(*_CELL, *terms)
-        if (growing := shared.where(F.isnull("universal"))).isEmpty():
-            return
-        extensions = _grown(growing)
-
-
-def _shared(extensions: DataFrame, within_days: int) -> DataFrame:
-    """Those extensions of a ``subset`` by a ``genre`` that other cells share, with their sums."""
-    group = ["primary_platform", "period", "subset"]
-    slot = [*group, "genre", "day"]
-    same_subset, same_genre = Window.partitionBy(*group), Window.partitionBy(*group, "genre")
-    nearby = same_genre.orderBy("day").rangeBetween(-within_days, within_days)
-    held_by_all = F.when(F.col("holders") == F.col("extenders"), F.col("genre"))
+
+
+def _shared(subsets: DataFrame, within_days: int) -> DataFrame:
+    """The subsets of upcoming cells, each with the sums of all nearby cells that share it."""
+    slot = ["day", "primary_platform", "subset"]
+    nearby = _nearby("subset", within_days)
     tallies = (
-        extensions.groupBy(*slot)
-        .agg(
-            F.sum("titles").alias("same_day"),
-            F.sum("added").alias("added"),
-            F.count("*").alias("cells"),
-            F.count_if(F.col("index") == 0).alias("firsts"),
-        )
-        .withColumn("extenders", F.sum("firsts").over(same_subset))
-        .withColumn("holders", F.sum("cells").over(same_genre))
-        .where(F.col("holders") > 1)
+        subsets.groupBy(*slot)
+        .agg(F.sum("titles").alias("same_day"), F.sum("added").alias("added"))
         .select(
             *slot,
             "same_day",
             F.sum("same_day").over(nearby).alias("near"),
             F.sum("added").over(nearby).alias("near_added"),
-            F.min(held_by_all).over(same_subset).alias("universal"),
         )
-        # Of the supersets of a subset with a universal genre, all but the one with just it cancel.
-        .where(F.col("genre") == F.coalesce("universal", "genre"))
-    )
-    own_share = {"near": "titles", "same_day": "titles", "near_added": "added"}
-    return join_hot_keys(extensions, tallies, slot).withColumns(
-        {name: F.col(name) - F.col(own) for name, own in own_share.items()}
     )
+    return join_hot_keys(subsets.where(F.col("day") > 0), tallies, slot)
 
 
-def _grown(shared: DataFrame) -> DataFrame:
-    """Make each extension a subset, and extend it by the later genres that its parent took."""
-    later = F.slice("genres", F.col("place") + 2, F.size("genres"))
+def _compared(cells: DataFrame, within_days: int) -> DataFrame:
+    """Each cell's sums over the nearby cells with a genre in common, where either is compared."""
+    reach = F.sequence(F.col("day") - within_days, F.col("day") + within_days)
+    ones = (
+        cells.where("is_compared")
+        .withColumn("other_day", F.explode(reach))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    )
+    others = cells.withColumns({"other_day": F.col("day"), "salt": F.pmod(F.hash("cell"), _SALTS)})
+    pairs = (
+        others.alias("other")
+        .join(ones.alias("one"), ["other_day", "primary_platform", "salt"])
+        .where(F.arrays_overlap("other.genres", "one.genres"))
+    )
+    # Two compared cells meet again the other way round, so each meeting counts for one of them.
+    forth, back = _term("one", "other"), _term("other", "one")
+    terms = F.when(F.col("other.is_compared"), F.array(forth)).otherwise(F.array(forth, back))
     return (
-        shared.groupBy(*_HOLDER)
-        .agg(F.sort_array(F.collect_list("genre")).alias("genres"))
-        .select("*", F.posexplode("genres").alias("place", "taken"))
-        .withColumn("subset", F.array_append("subset", F.col("taken")))
-        .select(*_HOLDER, F.posexplode(later).alias("index", "genre"))
+        pairs.select(F.inline(terms))
+        .groupBy("cell")
+        .agg(*(F.sum(name).alias(name) for name in _FIELD))
+    )
+
+
+def _term(own: str, rival: str) -> Column:
+    """What the side ``rival`` of a pair of cells adds to the field of the side ``own``."""
+    titles, on_same_day = F.col(f"{rival}.titles"), F.col(f"{own}.day") == F.col(f"{rival}.day")
+    return F.struct(
+        f"{own}.cell",
+        titles.alias("near"),
+        F.when(on_same_day, titles).otherwise(0).alias("same_day"),
+        F.col(f"{rival}.added").alias("near_added"),
     )
+
+
+def _nearby(alike_in: str, within_days: int) -> WindowSpec:
+    """The days within reach, among daily rows of one platform that agree in a further column."""
+    alike = Window.partitionBy(alike_in, "primary_platform")
+    return alike.orderBy("day").rangeBetween(-within_days, within_days)
